@@ -63,7 +63,7 @@ def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each response is usable, empty or to be quarantined."""
     branch = Warehouse(spark, folder).branch()
     return ingest.classify_responses(
-        branch, branch.read(NOTE_RESPONSES), branch.read(REACTION_RESPONSES)
+        branch, branch.responses(NOTE_RESPONSES), branch.responses(REACTION_RESPONSES)
     )
 
 
@@ -107,7 +107,7 @@ def compact_reactions(spark: SparkSession, folder: str, settings: Settings = DEF
 def upsert_note_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The current text of every note."""
     branch = Warehouse(spark, folder).branch()
-    return current.upsert_note_edits(branch, branch.read(NOTE_RESPONSES))
+    return current.upsert_note_edits(branch, branch.responses(NOTE_RESPONSES))
 
 
 def upsert_user_directory(
@@ -115,7 +115,7 @@ def upsert_user_directory(
 ) -> DataFrame:
     """The current name and host of every user."""
     branch = Warehouse(spark, folder).branch()
-    responses = branch.read(REACTION_RESPONSES)
+    responses = branch.responses(REACTION_RESPONSES)
     return current.upsert_user_directory(branch, responses, settings.home_host)
 
 

@@ -29,7 +29,7 @@ from kudoscope.plans.responses import (
     with_reason,
     with_source,
 )
-from kudoscope.scratch import materialize_measuring
+from kudoscope.scratch import materialize
 from kudoscope.sources.tables import Table
 from kudoscope.sources.warehouse import Warehouse
 
@@ -79,26 +79,23 @@ def classify_responses(
 def _set_aside_failures(warehouse: Warehouse, pages: DataFrame, strict: bool = False) -> DataFrame:
     """Quarantine the pages with a `reason`, and return all pages, decoded once and for all."""
     failed = F.col("reason").isNotNull()
-    pages, measured = materialize_measuring(
-        pages.withColumn("body", F.when(failed, F.col("body"))),
-        landed=F.count("*"),
-        failed=F.count("reason"),
-        example=F.min(F.when(failed, F.concat_ws(": ", "request_key", "reason"))),
-    )
-    _log.info("read %(landed)d responses, of which %(failed)d failed", measured)
-    if measured["failed"]:
+    pages = materialize(pages.withColumn("body", F.when(failed, F.col("body"))))
+    example = pages.where(failed).select("request_key", "reason").first()
+    if example is not None:
+        message = f"responses failed, such as one for {example.request_key}: {example.reason}"
         if strict:
-            raise FailedResponsesError("{failed} failed, such as {example}".format(**measured))
+            raise FailedResponsesError(message)
         quarantine = warehouse.table(catalog.REJECTED_RESPONSES)
         held = quarantine.read()
         rejects = pages.where(failed).select(held.columns).distinct()
         quarantine.append(unseen(rejects, held, ["source", *RESPONSE_KEY, "body"]))
+        _log.warning("%s; see %s", message, quarantine.path)
     return pages
 
 
 def _append_unseen(store: Table, sightings: DataFrame, key: list[str]) -> DataFrame:
-    # `distinct` removes copies of a response. Repeats within one body differ in position and stay.
-    earliest = first_seen(sightings.distinct(), key, "fetched_at")
     # When few notes were polled, this drops the rest of the history at the scan, unshuffled.
     related = matching(store.read(), sightings.select("noteid"))
-    return store.append(unseen(earliest, related, key))
+    # `distinct` removes copies of a response. Repeats within one body differ in position and stay.
+    new = unseen(sightings, related, key).distinct()
+    return store.append(first_seen(new, key, "fetched_at"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from kudoscope.functions.text import hashtags
 from kudoscope.functions.times import wall_clock
+from kudoscope.models.linear import linear_score
 from kudoscope.operators.joins import split_join
 from kudoscope.plans.facts import with_reaction_counts
-from kudoscope.scratch import materialize_measuring
+from kudoscope.scratch import materialize
 
 # An account's record is pulled towards the overall mean as if by this many average notes.
 _PRIOR_NOTES = 5
@@ -37,20 +38,18 @@ def predict_note_reactions(
         .select("noteid", "row.*")
     )
     label = F.when(F.col("timestamp") < F.lit(start), F.log1p("reactions"))
-    examples, measured = materialize_measuring(
-        with_reaction_counts(latest, reactions).withColumn("label", label),
-        mean=F.avg("label"),
-        varies=F.min("label") < F.max("label"),
-    )
-    mean = measured["mean"] or 0.0
+    examples = materialize(with_reaction_counts(latest, reactions).withColumn("label", label))
+    mean, varies = examples.agg(F.zeroifnull(F.avg("label")), F.min("label") < F.max("label")).first()
     examples = _with_features(examples, mean)
+    prediction = F.lit(mean)
+    if varies:
+        training = examples.dropna(subset="label").select(
+            array_to_vector(F.col("features")).alias("features"), "label"
+        )
+        model = LinearRegression(regParam=0.01, solver="normal").fit(training)
+        prediction = linear_score(model, "features")
     unlabelled = examples.where(F.col("label").isNull())
-    if measured["varies"]:
-        regression = LinearRegression(regParam=0.01, solver="normal", predictionCol="predicted_log")
-        scored = regression.fit(examples.dropna(subset="label")).transform(unlabelled)
-    else:
-        scored = unlabelled.withColumn("predicted_log", F.lit(mean))
-    return scored.select("noteid", "reactions", "predicted_log")
+    return unlabelled.select("noteid", "reactions", prediction.alias("predicted_log"))
 
 
 def _traits(zone: str) -> Column:
@@ -75,5 +74,5 @@ def _with_features(examples: DataFrame, mean: float) -> DataFrame:
     others_sum = F.zeroifnull("label_sum") - F.zeroifnull("label")
     others = F.col("labelled") - F.col("label").isNotNull().cast("int")
     record = (others_sum + _PRIOR_NOTES * mean) / (others + _PRIOR_NOTES)
-    features = array_to_vector(F.array_append("traits", record))
+    features = F.array_append("traits", record)
     return split_join(examples, records, "accountid").withColumn("features", features)

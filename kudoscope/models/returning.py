@@ -3,12 +3,13 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kudoscope.models.linear import linear_score
 from kudoscope.plans.facts import user_days
-from kudoscope.scratch import materialize_measuring
+from kudoscope.scratch import materialize
 
 _HALF_LIVES_IN_DAYS = (3, 10, 30)
 
@@ -23,21 +24,19 @@ def predict_returning_reactors(
     as the store knows, and is there to judge the prediction by.
     """
     training_start = start - timedelta(days=horizon_days)
-    is_training = F.col("start") == F.lit(training_start)
-    states, measured = materialize_measuring(
-        _user_states(user_days(notes, reactions, zone), [training_start, start], horizon_days),
-        examples=F.count_if(is_training),
-        returns=F.count_if(is_training & F.col("returned")),
+    days = user_days(notes, reactions, zone)
+    states = materialize(_user_states(days, [training_start, start], horizon_days))
+    training = states.where(F.col("start") == F.lit(training_start)).select(
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("returned").cast("double").alias("label"),
     )
-    states = states.withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("returned").cast("double")}
-    )
-    current = states.where(~is_training)
-    if 0 < measured["returns"] < measured["examples"]:
-        model = LogisticRegression(regParam=1e-3, maxIter=25).fit(states.where(is_training))
-        current, probability = model.transform(current), vector_to_array(F.col("probability"))[1]
+    examples, returns = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if 0 < returns < examples:
+        model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(training)
+        probability = 1 / (1 + F.exp(-linear_score(model, "features")))
     else:
-        probability = F.lit((measured["returns"] + 1) / (measured["examples"] + 2))
+        probability = F.lit((returns + 1) / (examples + 2))
+    current = states.where(F.col("start") == F.lit(start))
     return current.select("userid", "past_reactions", "returned", probability.alias("probability"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.plans.facts import user_days
-from kudoscope.scratch import materialize, materialize_measuring
+from kudoscope.scratch import materialize
 from kudoscope.settings import Settings
 
 _TRAITS = ("reactions", "active_days", "idle_days")
@@ -21,18 +21,18 @@ def reactor_segments(
     from 0 for the least active. Users with equal figures are clustered as one weighted point.
     """
     idle_days = F.greatest(F.datediff(F.lit(settings.as_of), F.max("day")), F.lit(0))
-    users, deviations = materialize_measuring(
+    users = materialize(
         user_days(notes, reactions, settings.zone)
         .groupBy("userid")
         .agg(
             F.sum("reactions").alias("reactions"),
             F.count("*").alias("active_days"),
             idle_days.alias("idle_days"),
-        ),
-        **{trait: F.stddev_pop(F.log1p(trait)) for trait in _TRAITS},
+        )
     )
+    spreads = users.agg(*[F.stddev_pop(F.log1p(trait)).alias(trait) for trait in _TRAITS]).first()
     # Distances do not depend on the mean, so scaling is all the standardising that is needed.
-    scaled = [F.log1p(trait) / spread for trait, spread in deviations.items() if spread]
+    scaled = [F.log1p(trait) / spreads[trait] for trait in _TRAITS if spreads[trait]]
     if not scaled:
         return users.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*scaled))

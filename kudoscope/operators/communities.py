@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.operators.joins import split_join
-from kudoscope.scratch import materialize, materialize_measuring
+from kudoscope.scratch import materialize
 
 
 def bipartite_communities(
@@ -20,12 +20,12 @@ def bipartite_communities(
     """`(member, community, inside, volume)` from distinct `(member, hub, weight)` edges.
 
     Weights are positive whole numbers, whose sums do not depend on the order of the rows. A
-    community is named after one of its hubs. `inside` is the member's weight within it and
+    community is named after the hub that it grew from. `inside` is the member's weight within it and
     `volume` all of the member's weight. Sweeps stop when modularity rises by less than `min_gain`.
     """
-    edges, measured = materialize_measuring(edges, total=F.sum("weight"))
-    total = float(measured["total"] or 1)
+    edges = materialize(edges)
     hubs = materialize(_volumes(edges, "hub").withColumn("community", F.col("hub")))
+    total = float(hubs.agg(F.sum("volume")).first()[0] or 1)
     edges = materialize(split_join(edges, _volumes(edges, "member"), "member"))
 
     members, modularity = _place_members(edges, hubs, total)
@@ -66,16 +66,14 @@ def _place_members(edges: DataFrame, hubs: DataFrame, total: float) -> tuple[Dat
         .groupBy("member", "volume", "community", "pull")
         .agg(F.sum("weight").alias("weight"))
     )
-    members, measured = materialize_measuring(
-        _best_communities(options, "member", total), shortfall=F.sum("shortfall")
-    )
-    return members, -(measured["shortfall"] or 0.0) / total
+    members = materialize(_best_communities(options, "member", total))
+    return members, -(members.agg(F.sum("shortfall")).first()[0] or 0.0) / total
 
 
 def _place_hubs(ties: DataFrame, hubs: DataFrame, total: float) -> DataFrame:
     options = split_join(ties, _volumes(ties, "community", "pull"), "community")
     options = split_join(options, hubs.select("hub", "volume"), "hub")
-    return materialize(_best_communities(options, "hub", total).select("hub", "volume", "community"))
+    return materialize(_best_communities(options, "hub", total))
 
 
 def _merge_communities(hubs: DataFrame, ties: DataFrame, total: float) -> DataFrame:

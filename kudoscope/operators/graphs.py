@@ -10,10 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kudoscope.operators.joins import broadcast_if_small, key_bytes, split_join
-from kudoscope.scratch import materialize, materialize_measuring
+from kudoscope.operators.joins import broadcast_if_small, hash_table_bytes, split_join
+from kudoscope.scratch import materialize
 
+# How many iterations go into one plan before its lineage is cut.
 _LEVELS_PER_TABLE = 16
+_WALK_STEPS_PER_TABLE = 4
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -79,12 +81,13 @@ def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
     nodes = arcs.groupBy("src").agg(F.count("*").alias("degree"))
     nodes = nodes.withColumn("initial_degree", F.col("degree"))
     while True:
-        nodes, measured = materialize_measuring(nodes, weak=key_bytes(F.when(weak, F.col("src"))))
-        if not measured["weak"]:
+        nodes = materialize(nodes)
+        dropped = nodes.where(weak).select("src")
+        dropped_bytes = hash_table_bytes(dropped, "src")
+        if not dropped_bytes:
             return nodes.withColumnRenamed("src", "node")
-        dropped = broadcast_if_small(nodes.where(weak).select("src"), measured["weak"])
         losses = (
-            split_join(arcs, dropped, "src", "left_semi")
+            split_join(arcs, broadcast_if_small(dropped, dropped_bytes), "src", "left_semi")
             .groupBy(F.col("dst").alias("src"))
             .agg(F.count("*").alias("lost"))
         )
@@ -103,14 +106,13 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     reached, hops = level, 0
     while True:
         hops += 1
-        level, measured = materialize_measuring(
+        level = materialize(
             split_join(edges, level.select(F.col("node").alias("src")), "src", "left_semi")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
-            .join(reached.select("node"), "node", "left_anti"),
-            nodes=F.count("*"),
+            .join(reached.select("node"), "node", "left_anti")
         )
-        if not measured["nodes"]:
+        if level.isEmpty():
             return reached
         reached = reached.unionByName(level)
         if hops % _LEVELS_PER_TABLE == 0:
@@ -127,39 +129,40 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     small part of a graph in which most nodes only point at others.
     """
     edges = materialize(edges)
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), F.col("weight"), F.lit(False).alias("receives")),
-        F.struct(F.col("dst").alias("node"), F.lit(0).alias("weight"), F.lit(True).alias("receives")),
-    )
-    nodes, measured = materialize_measuring(
-        edges.select(F.inline(ends))
+    nodes = materialize(
+        edges.select(F.col("src").alias("node"), "weight")
+        .unionByName(edges.select(F.col("dst").alias("node")), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("weight").alias("out_weight"), F.bool_or("receives").alias("receives")),
-        count=F.count("*"),
+        .agg(F.sum("weight").alias("outgoing"), F.bool_or(F.isnull("weight")).alias("receives"))
     )
     steps = split_join(edges, nodes.withColumnRenamed("node", "src"), "src").withColumn(
-        "passed", damping * F.col("weight") / F.col("out_weight")
+        "passed", damping * F.col("weight") / F.col("outgoing")
     )
-    inner_steps = materialize(steps.where("receives").select("src", "dst", "passed"))
+    walks = _walks(nodes, steps, iterations)
+    # One row per walk length is collected.
+    masses = dict(walks.groupBy("length").sum("amount").collect()) or {0: 1.0}
+    bases = _base_amounts([masses.get(length, 0.0) for length in range(iterations + 1)])
+    base = F.get(F.lit(bases), iterations - F.col("length"))
+    return walks.groupBy("node").agg(F.sum(F.col("amount") * base).alias("score"))
+
 
-    arrivals, masses = [nodes.select("node", F.lit(1.0).alias("amount"))], [measured["count"] or 1]
-    moving = steps.withColumn("amount", F.lit(1.0))
-    for _ in range(iterations):
-        arrived, measured = materialize_measuring(
-            moving.groupBy(F.col("dst").alias("node")).agg(
-                F.sum(F.col("amount") * F.col("passed")).alias("amount")
-            ),
-            mass=F.sum("amount"),
+def _walks(nodes: DataFrame, steps: DataFrame, max_length: int) -> DataFrame:
+    """`(node, length, amount)`: what arrives after `length` steps if each node starts with 1."""
+    inner_steps = materialize(steps.where("receives").select("src", "dst", "passed"))
+    arrived = nodes.select("node", F.lit(0).alias("length"), F.lit(1.0).alias("amount"))
+    written, pending = [arrived], []
+    for length in range(1, max_length + 1):
+        leaving = arrived.select(F.col("node").alias("src"), "amount")
+        arrived = (
+            split_join(steps if length == 1 else inner_steps, leaving, "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("amount") * F.col("passed")).alias("amount"))
         )
-        arrivals.append(arrived)
-        masses.append(measured["mass"] or 0.0)
-        moving = split_join(inner_steps, arrived.withColumnRenamed("node", "src"), "src")
-
-    terms = [
-        arrived.select("node", (F.col("amount") * base).alias("score"))
-        for arrived, base in zip(arrivals, reversed(_base_amounts(masses)), strict=True)
-    ]
-    return reduce(DataFrame.unionByName, terms).groupBy("node").agg(F.sum("score").alias("score"))
+        pending.append(arrived.withColumn("length", F.lit(length)))
+        if len(pending) == _WALK_STEPS_PER_TABLE or length == max_length:
+            written.append(materialize(reduce(DataFrame.unionByName, pending)))
+            arrived, pending = written[-1].where(F.col("length") == length), []
+    return reduce(DataFrame.unionByName, written)
 
 
 def _base_amounts(masses: list[float]) -> list[float]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -40,9 +40,9 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     return _null_safe_filter(batch, stored.select(*keys).distinct(), "left_anti")
 
 
-def key_bytes(key: Column) -> Column:
-    """Aggregate: the memory that the non-null values of a string key take in a hash table."""
-    return F.coalesce(F.sum(F.octet_length(key) + _ENTRY_OVERHEAD_BYTES), F.lit(0))
+def hash_table_bytes(rows: DataFrame, key: str) -> int:
+    """Measure the memory that the values of a string column would take in a hash table."""
+    return rows.agg(F.sum(F.octet_length(key) + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:

@@ -42,10 +42,10 @@ def account_list_members(
 ) -> DataFrame:
     """`(accountid, userid, list_id, num, percent)`: the rule for each account that has a list."""
     lists = accounts.select("accountid", F.col("target_list_id").alias("list_id")).dropna()
-    owners = split_join(note_owners(notes), lists, "accountid")
+    owners = split_join(note_owners(notes), lists.select("accountid"), "accountid", "left_semi")
     counts = (
         split_join(exclude_users(reactions, excluded), owners, "noteid")
-        .groupBy("accountid", "list_id", "userid", "username")
+        .groupBy("accountid", "userid", "username")
         .agg(F.count("*").alias("num"))
     )
     totals = counts.groupBy("accountid").agg(F.sum("num").alias("total"))
@@ -54,6 +54,8 @@ def account_list_members(
     )
     return (
         at_least_share(shares, min_share)
-        .groupBy("accountid", "userid", "list_id")
+        .groupBy("accountid", "userid")
         .agg(F.max("num").alias("num"), F.max("percent").alias("percent"))
+        .transform(split_join, lists, "accountid")
+        .select("accountid", "userid", "list_id", "num", "percent")
     )

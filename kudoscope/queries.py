@@ -76,7 +76,7 @@ def latest_notes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 def reaction_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every polled sighting of a reaction, as flat rows."""
     store = Warehouse(spark, folder)
-    return responses.reaction_feed(store.read(catalog.REACTION_RESPONSES), settings.home_host)
+    return responses.reaction_feed(store.responses(catalog.REACTION_RESPONSES), settings.home_host)
 
 
 def notes_local_time(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -188,7 +188,7 @@ def store_audit(spark: SparkSession, folder: str) -> DataFrame:
 def user_name_history(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which name and host each user had over which period."""
     store = Warehouse(spark, folder)
-    return names.user_name_history(store.read(catalog.REACTION_RESPONSES), settings.home_host)
+    return names.user_name_history(store.responses(catalog.REACTION_RESPONSES), settings.home_host)
 
 
 def name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,27 +202,27 @@ def withdrawn_reactions(
 ) -> DataFrame:
     """The stored reactions that their note's latest poll no longer shows."""
     store = Warehouse(spark, folder)
-    polled = store.read(catalog.REACTION_RESPONSES)
+    polled = store.responses(catalog.REACTION_RESPONSES)
     return polls.withdrawn_reactions(polled, store.reactions(), settings.page_size)
 
 
 def poll_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per account, the failed polls and the gaps through which notes may have been missed."""
     store = Warehouse(spark, folder)
-    polled = store.read(catalog.NOTE_RESPONSES)
+    polled = store.responses(catalog.NOTE_RESPONSES)
     return polls.poll_coverage(polled, store.accounts(), settings.page_size)
 
 
 def repoll_yield(spark: SparkSession, folder: str) -> DataFrame:
     """How many new reactions a repeated poll finds at each age of a note."""
     store = Warehouse(spark, folder)
-    return polls.repoll_yield(store.read(catalog.REACTION_RESPONSES), store.notes())
+    return polls.repoll_yield(store.responses(catalog.REACTION_RESPONSES), store.notes())
 
 
 def repoll_queue(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The notes whose latest reaction poll failed or filled a whole page."""
     store = Warehouse(spark, folder)
-    return polls.repoll_queue(store.read(catalog.REACTION_RESPONSES), settings.page_size)
+    return polls.repoll_queue(store.responses(catalog.REACTION_RESPONSES), settings.page_size)
 
 
 def top_notes_per_week(

@@ -60,6 +60,14 @@ class Warehouse:
             self.read(spec).createOrReplaceTempView(spec.name)
         return self.spark.sql(query, args=parameters)
 
+    def responses(self, spec: TableSpec) -> DataFrame:
+        """An archive of responses, in enough partitions to decode it on every core.
+
+        Bodies compress so well that a few small files can hold minutes of parsing.
+        """
+        rows, cores = self.read(spec), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
     def notes(self) -> DataFrame:
         """The note store."""
         return self.read(catalog.NOTES)

@@ -21,7 +21,7 @@ from kudoscope.plans.responses import (
     reaction_pages,
     with_source,
 )
-from kudoscope.scratch import materialize, materialize_measuring
+from kudoscope.scratch import materialize
 from kudoscope.settings import Settings
 from kudoscope.sources.warehouse import Warehouse
 from kudoscope.streaming.runner import start
@@ -55,14 +55,12 @@ def stream_reactor_totals(
         shown = materialize(exclude_users(_found_reactions(batch), warehouse.excluded()))
         history = found.read()
         held = matching(history, shown.select("noteid")).withColumnRenamed("found_at", "held_at")
-        news, measured = materialize_measuring(
-            shown.join(held, REACTION_KEY, "left").where(
-                F.col("held_at").isNull() | (F.col("found_at") < F.col("held_at"))
-            ),
-            moved=F.count("held_at"),
-        )
+        is_news = F.col("held_at").isNull() | (F.col("found_at") < F.col("held_at"))
+        news = materialize(shown.join(held, REACTION_KEY, "left").where(is_news))
         changed = _add_news(totals.read(), news, batch_id)
-        totals.upsert(_correct_last_found(changed, news, history) if measured["moved"] else changed)
+        if not news.where(F.col("held_at").isNotNull()).isEmpty():
+            changed = _correct_last_found(changed, news, history)
+        totals.upsert(changed)
         found.upsert(news)
 
     return start(warehouse, name, responses, update, interval)
