@@ -3,7 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "doubtful",
+}
 
 
 def parse_objects(body: Column, element: str) -> Column:
@@ -14,15 +18,19 @@ def parse_objects(body: Column, element: str) -> Column:
     a small frame document exposes both in the same single pass.
     """
     framed = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"values ARRAY<ARRAY<{element}>>, closed BOOLEAN", _STANDARD_JSON)
+    schema = f"values ARRAY<ARRAY<{element}>>, closed BOOLEAN, doubtful STRING"
+    # The parser skips over a field that it cannot read. That is right for a field of another
+    # type but not for a broken one, so these rare bodies get a second pass for syntax alone.
+    well_formed = F.from_json(framed, "closed BOOLEAN", _STRICT)["closed"]
 
-    def content(parsed: Column) -> Column:
-        items = F.get(parsed["values"], 0)
-        whole = parsed["closed"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(whole & F.forall(items, lambda item: item.isNotNull()), items)
+    def content(frame: Column) -> Column:
+        items = F.get(frame["values"], 0)
+        whole = frame["closed"] & (F.array_size(frame["values"]) == 1)
+        objects = F.forall(items, lambda item: item.isNotNull())
+        return F.when(whole & objects & (frame["doubtful"].isNull() | well_formed), items)
 
     # As a lambda argument the frame is parsed once, however often `content` uses it.
-    return F.get(F.transform(F.array(frame), content), 0)
+    return F.get(F.transform(F.array(F.from_json(framed, schema, _STRICT)), content), 0)
 
 
 def page_kind(elements: Column) -> Column:

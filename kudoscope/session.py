@@ -9,6 +9,9 @@ _RECOMMENDED = {
     # Joins leave it to adaptive execution to split the partition of a viral note or busy user.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loops and micro-batches run the same plans again and again; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The action ledger never forgets a request, so its state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
