@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope import catalog
-from kudoscope.operators.joins import matching, split_join, unseen
+from kudoscope.operators.joins import matching, prefilter, unseen
 from kudoscope.operators.ranking import first_seen
 from kudoscope.plans.facts import REACTION_KEY
 from kudoscope.plans.responses import (
@@ -61,7 +61,7 @@ def ingest_reactions(
     """
     if notes is not None:
         wanted = notes.select(F.col("noteid").alias("request_key"))
-        responses = split_join(responses, wanted, "request_key", "left_semi")
+        responses = matching(responses, materialize(wanted), "request_key")
     decoded = with_reason(reaction_pages(responses)).withColumn("source", F.lit(REACTIONS))
     pages = _set_aside_failures(warehouse, decoded)
     sightings = flatten_reactions(pages.where(F.col("reason").isNull()), home_host)
@@ -94,8 +94,7 @@ def _set_aside_failures(warehouse: Warehouse, pages: DataFrame, strict: bool = F
 
 
 def _append_unseen(store: Table, sightings: DataFrame, key: list[str]) -> DataFrame:
-    # When few notes were polled, this drops the rest of the history at the scan, unshuffled.
-    related = matching(store.read(), sightings.select("noteid"))
+    related = prefilter(store.read(), sightings, "noteid")
     # `distinct` removes copies of a response. Repeats within one body differ in position and stay.
     new = unseen(sightings, related, key).distinct()
     return store.append(first_seen(new, key, "fetched_at"))

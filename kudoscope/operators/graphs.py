@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kudoscope.operators.joins import broadcast_if_small, hash_table_bytes, split_join
+from kudoscope.operators.joins import matching, split_join
 from kudoscope.scratch import materialize
 
 # How many iterations go into one plan before its lineage is cut.
@@ -82,12 +82,11 @@ def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
     nodes = nodes.withColumn("initial_degree", F.col("degree"))
     while True:
         nodes = materialize(nodes)
-        dropped = nodes.where(weak).select("src")
-        dropped_bytes = hash_table_bytes(dropped, "src")
-        if not dropped_bytes:
+        dropped = nodes.where(weak)
+        if dropped.isEmpty():
             return nodes.withColumnRenamed("src", "node")
         losses = (
-            split_join(arcs, broadcast_if_small(dropped, dropped_bytes), "src", "left_semi")
+            matching(arcs, dropped, "src")
             .groupBy(F.col("dst").alias("src"))
             .agg(F.count("*").alias("lost"))
         )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 _ENTRY_OVERHEAD_BYTES = 64
 
 
@@ -25,26 +25,41 @@ def split_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def _null_safe_filter(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in other.columns]
-    return rows.join(other.toDF(*[f"_other_{key}" for key in other.columns]), same, how)
-
-
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `wanted` in all its columns; null matches null."""
-    return _null_safe_filter(rows, wanted.distinct(), "left_semi")
-
-
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in `stored`; null matches null."""
-    return _null_safe_filter(batch, stored.select(*keys).distinct(), "left_anti")
-
+    held = stored.select([F.col(key).alias(f"_held_{key}") for key in keys]).distinct()
+    same = [F.col(key).eqNullSafe(F.col(f"_held_{key}")) for key in keys]
+    return batch.join(held, same, "left_anti")
 
-def hash_table_bytes(rows: DataFrame, key: str) -> int:
-    """Measure the memory that the values of a string column would take in a hash table."""
-    return rows.agg(F.sum(F.octet_length(key) + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
 
+def prefilter(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop as many rows without a `key` in `wanted` as can be dropped before any shuffle.
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark `rows` for broadcast if their size allows. Otherwise a join with them shuffles."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+    The result holds at least the rows that match, where null matches null. The range of the
+    wanted keys always reaches the scan, which skips whole files if keys grow with time, as note
+    ids do. The keys themselves are broadcast only if their measured size allows.
+    """
+    return _prefilter(history, wanted, key)[0]
+
+
+def matching(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows with a non-null `key` in `wanted`, unshuffled if `wanted` is small."""
+    wanted = wanted.dropna(subset=key)
+    rows, exact = _prefilter(history, wanted, key)
+    return rows if exact else split_join(rows, wanted.select(key).distinct(), key, "left_semi")
+
+
+def _prefilter(history: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """The rows that may match on a string key, and whether they all do."""
+    column = F.col(key)
+    size, least, greatest, wants_null = wanted.agg(
+        F.sum(F.zeroifnull(F.octet_length(key)) + _ENTRY_OVERHEAD_BYTES),
+        F.min(key),
+        F.max(key),
+        F.bool_or(column.isNull()),
+    ).first()
+    in_range = history.where(column.between(least, greatest) | (column.isNull() & F.lit(wants_null)))
+    if (size or 0) > BROADCAST_LIMIT_BYTES:
+        return in_range, False
+    keys = F.broadcast(wanted.select(column.alias("_wanted")))
+    return in_range.join(keys, column.eqNullSafe(F.col("_wanted")), "left_semi"), True

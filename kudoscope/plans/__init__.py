@@ -1 +1 @@
-"""The rules of the product, as lazy functions from DataFrames to DataFrames."""
+"""The rules of the product, as functions from DataFrames to DataFrames."""

@@ -27,6 +27,12 @@ def distinct_reactions(reactions: DataFrame) -> DataFrame:
     return reactions.select(REACTION_KEY).dropna().distinct()
 
 
+def with_copies(reactions: DataFrame, *further: str) -> DataFrame:
+    """Each complete `(noteid, userid, *further)` once, with its number of rows as `copies`."""
+    complete = reactions.dropna(subset=REACTION_KEY)
+    return complete.groupBy(*REACTION_KEY, *further).agg(F.count("*").alias("copies"))
+
+
 def reactions_per_note(reactions: DataFrame) -> DataFrame:
     """`(noteid, reactions)`: the number of users who reacted, for notes that have any."""
     return distinct_reactions(reactions).groupBy("noteid").agg(F.count("*").alias("reactions"))

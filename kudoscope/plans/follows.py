@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kudoscope.operators.joins import split_join
+from kudoscope.operators.joins import prefilter, split_join
+from kudoscope.plans.facts import with_copies
 from kudoscope.settings import Settings
 
 
@@ -25,25 +26,27 @@ def above_threshold(counts: DataFrame, threshold: int) -> DataFrame:
 
 def recent_reactions(notes: DataFrame, reactions: DataFrame, cutoff: datetime) -> DataFrame:
     """The pairs that the rule counts, with each note's time and text, oldest note first."""
-    note_columns = ["noteid", "timestamp", "text"]
+    recent = since(notes, cutoff).select("noteid", "timestamp", "text")
+    # Sorting by user and input partition too spreads a viral note, or a much-repeated row, over
+    # many ranges.
+    rows = prefilter(reactions, recent, "noteid").withColumn("origin", F.spark_partition_id())
     return (
-        split_join(reactions, since(notes, cutoff).select(note_columns), "noteid")
-        .select(*note_columns, "userid", "username", "host")
-        # With the user in the sort key, a viral note is spread over many ranges.
-        .orderBy("timestamp", "noteid", "userid")
+        split_join(rows, recent, "noteid")
+        .orderBy("timestamp", "noteid", "userid", "origin")
+        .select(*recent.columns, "userid", "username", "host")
     )
 
 
 def count_pairs(notes: DataFrame, reactions: DataFrame, *note_columns: str) -> DataFrame:
     """`num`, the pairs of a note row and a reaction row, per user and value of `note_columns`.
 
-    Repeated notes become a weight first, so the join never multiplies rows.
+    Repeats on both sides become weights first, so the join never multiplies rows.
     """
-    weights = notes.groupBy("noteid", *note_columns).agg(F.count("*").alias("copies"))
+    weights = notes.groupBy("noteid", *note_columns).agg(F.count("*").alias("note_copies"))
     return (
-        split_join(reactions.select("noteid", "userid").dropna(), weights, "noteid")
+        split_join(with_copies(prefilter(reactions, notes, "noteid")), weights, "noteid")
         .groupBy(*note_columns, "userid")
-        .agg(F.sum("copies").alias("num"))
+        .agg(F.sum(F.col("copies") * F.col("note_copies")).alias("num"))
     )
 
 

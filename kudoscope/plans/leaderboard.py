@@ -13,10 +13,10 @@ def count_by_user(reactions: DataFrame) -> DataFrame:
 
 
 def reaction_leaderboard(reactions: DataFrame, excluded: DataFrame) -> DataFrame:
-    """`(username, num)`: each user's full count, once under every name that they have had."""
+    """`(userid, username, num)`: each user's full count under every name that they have had."""
     taken = exclude_users(reactions, excluded)
     names = taken.select("userid", "username").distinct()
-    return split_join(names, count_by_user(taken), "userid").select("username", "num")
+    return split_join(names, count_by_user(taken), "userid")
 
 
 def reaction_histogram(reactions: DataFrame, excluded: DataFrame) -> DataFrame:

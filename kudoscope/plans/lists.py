@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kudoscope.operators.joins import split_join
 from kudoscope.operators.ranking import with_share
-from kudoscope.plans.facts import exclude_users, note_owners
+from kudoscope.plans.facts import exclude_users, note_owners, with_copies
 
 
 def at_least_share(shares: DataFrame, min_share: float) -> DataFrame:
@@ -44,9 +44,9 @@ def account_list_members(
     lists = accounts.select("accountid", F.col("target_list_id").alias("list_id")).dropna()
     owners = split_join(note_owners(notes), lists.select("accountid"), "accountid", "left_semi")
     counts = (
-        split_join(exclude_users(reactions, excluded), owners, "noteid")
+        split_join(with_copies(exclude_users(reactions, excluded), "username"), owners, "noteid")
         .groupBy("accountid", "userid", "username")
-        .agg(F.count("*").alias("num"))
+        .agg(F.sum("copies").alias("num"))
     )
     totals = counts.groupBy("accountid").agg(F.sum("num").alias("total"))
     shares = split_join(counts, totals, "accountid").withColumn(

@@ -64,7 +64,8 @@ def reaction_shares(spark: SparkSession, folder: str) -> DataFrame:
 def reaction_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's all-time count under every name that they have had, largest first."""
     store = Warehouse(spark, folder)
-    return largest_first(leaderboard.reaction_leaderboard(store.reactions(), store.excluded()))
+    counts = leaderboard.reaction_leaderboard(store.reactions(), store.excluded())
+    return largest_first(counts.select("username", "userid", "num")).drop("userid")
 
 
 def latest_notes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

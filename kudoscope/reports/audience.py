@@ -12,12 +12,15 @@ from kudoscope.plans.leaderboard import count_by_user
 # Spark SQL for `Warehouse.sql`. Reactions to unknown notes are kept, under a null account.
 REACTIONS_PER_ACCOUNT_FROM_HOST = """
     SELECT n.accountid,
-           count(*) AS reactions,
+           sum(r.copies * coalesce(n.copies, 1)) AS reactions,
            count(DISTINCT r.noteid) AS notes,
            count(DISTINCT r.userid) AS users
-    FROM reactionlist AS r
-    LEFT JOIN notelist AS n ON n.noteid = r.noteid
-    WHERE r.host = :host
+    FROM (
+        SELECT noteid, userid, count(*) AS copies FROM reactionlist WHERE host = :host GROUP BY ALL
+    ) AS r
+    LEFT JOIN (
+        SELECT noteid, accountid, count(*) AS copies FROM notelist GROUP BY ALL
+    ) AS n ON n.noteid = r.noteid
     GROUP BY n.accountid
 """
 

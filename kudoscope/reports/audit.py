@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kudoscope.operators.joins import split_join
 from kudoscope.plans.facts import REACTION_KEY
 
+_KEY_CHECKS = ("null_key", "repeated_key", "conflicting_key")
+
 
 def store_audit(notes: DataFrame, reactions: DataFrame) -> DataFrame:
     """Per table and check, the number of failing rows. A row can fail several checks.
@@ -18,41 +19,44 @@ def store_audit(notes: DataFrame, reactions: DataFrame) -> DataFrame:
     """
     # Comparing digests keeps the texts out of the shuffle.
     digested = notes.withColumn("text", F.unhex(F.sha2("text", 256)))
-    undated = F.count_if(F.col("timestamp").isNull()).alias("undated")
-    note_keys = _by_key(digested, ["noteid"], undated)
+    undated = F.count_if(F.col("timestamp").isNull()).alias("null_timestamp")
+    by_note = _key_checks(digested, ["noteid"], undated)
 
     known = notes.select("noteid").distinct().withColumn("known", F.lit(True))
-    reaction_keys = split_join(_by_key(reactions, REACTION_KEY), known, "noteid", "left")
-    unknown = F.when(F.col("noteid").isNotNull() & F.col("known").isNull(), F.col("rows"))
-    return _tally("notelist", note_keys, null_timestamp=F.col("undated")).unionByName(
-        _tally("reactionlist", reaction_keys, unknown_note=unknown)
+    unknown = F.col("noteid").isNotNull() & F.col("known").isNull()
+    by_reacted_note = (
+        _key_checks(reactions, REACTION_KEY)
+        .groupBy("noteid")
+        .agg(*_sums(["total_rows", *_KEY_CHECKS]))
+        .join(known, "noteid", "left")
+        .withColumn("unknown_note", F.when(unknown, F.col("total_rows")))
+    )
+    return _tally("notelist", by_note, "null_timestamp").unionByName(
+        _tally("reactionlist", by_reacted_note, "unknown_note")
     )
 
 
-def _by_key(table: DataFrame, key: Sequence[str], *further: Column) -> DataFrame:
+def _key_checks(table: DataFrame, key: Sequence[str], *further: Column) -> DataFrame:
+    """Per key, its rows and how many of them fail each check."""
     content = F.struct(*[name for name in table.columns if name not in key])
+    complete, rows = F.concat(*key).isNotNull(), F.count("*")
     return table.groupBy(*key).agg(
-        F.concat(*key).isNotNull().alias("complete"),
-        F.count("*").alias("rows"),
-        (F.min(content) != F.max(content)).alias("conflicting"),
+        rows.alias("total_rows"),
+        F.when(~complete, rows).alias("null_key"),
+        F.when(complete, rows - 1).alias("repeated_key"),
+        F.when(complete & (F.min(content) != F.max(content)), rows).alias("conflicting_key"),
         *further,
     )
 
 
-def _tally(table_name: str, keys: DataFrame, **further: Column) -> DataFrame:
-    complete, rows = F.col("complete"), F.col("rows")
-    checks = {
-        "null_key": F.when(~complete, rows),
-        "repeated_key": F.when(complete, rows - 1),
-        "conflicting_key": F.when(complete & F.col("conflicting"), rows),
-        **further,
-    }
-    sums = [
-        F.coalesce(F.sum(amount), F.lit(0)).alias(name)
-        for name, amount in {**checks, "total_rows": rows}.items()
-    ]
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+
+
+def _tally(table_name: str, counts: DataFrame, own_check: str) -> DataFrame:
+    checks = [*_KEY_CHECKS, own_check]
     return (
-        keys.agg(*sums)
-        .unpivot("total_rows", list(checks), "check_name", "failing_rows")
+        counts.agg(*_sums(["total_rows", *checks]))
+        .unpivot("total_rows", checks, "check_name", "failing_rows")
         .select(F.lit(table_name).alias("table_name"), "check_name", "failing_rows", "total_rows")
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.functions.times import elapsed_days
-from kudoscope.operators.joins import split_join
+from kudoscope.operators.joins import prefilter, split_join
 from kudoscope.operators.sequences import in_blocks, with_previous
-from kudoscope.plans.facts import REACTION_KEY, note_times
+from kudoscope.plans.facts import REACTION_KEY, distinct_reactions, note_times
 from kudoscope.plans.responses import RESPONSE_KEY, note_pages, reaction_pages
 from kudoscope.scratch import materialize
 
@@ -32,7 +32,7 @@ def withdrawn_reactions(responses: DataFrame, reactions: DataFrame, page_size: i
         .where(F.array_size("shown") < page_size)
     )
     missing = (
-        split_join(reactions.select(REACTION_KEY).dropna(), latest, "noteid")
+        split_join(distinct_reactions(prefilter(reactions, polls, "noteid")), latest, "noteid")
         .where(F.array_position("shown", F.col("userid")) == 0)
         .select(*REACTION_KEY, "checked_at")
     )

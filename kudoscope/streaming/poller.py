@@ -1,7 +1,7 @@
 """Watch the poller through its responses, which may arrive in any order and more than once.
 
 Both streams note each response in a log without its body, and recount from that log only the
-hours or minutes that a batch touches.
+hours or minutes that a batch spans.
 """
 
 from datetime import timedelta
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kudoscope import catalog
 from kudoscope.functions.times import floor_instant
-from kudoscope.operators.joins import matching, split_join
+from kudoscope.operators.joins import split_join
 from kudoscope.plans.responses import REACTIONS, RESPONSE_KEY, classify, decode, with_source
 from kudoscope.sources.tables import KeyedTable
 from kudoscope.sources.warehouse import Warehouse
@@ -23,10 +23,12 @@ _RATE_LIMITED = 429
 
 
 def _log_batch(log: KeyedTable, batch: DataFrame, period: timedelta) -> DataFrame:
-    """Note a batch in the log, and return all logged responses of the periods that it touches."""
+    """Note a batch in the log, and return all logged responses of the periods that it spans."""
     responses = classify(decode(batch.dropna(subset=RESPONSE_KEY)))
     logged = log.upsert(responses.withColumn("period", floor_instant("fetched_at", period)))
-    return matching(log.read(), logged.select("period"))
+    first, last = logged.agg(F.unix_micros(F.min("period")), F.unix_micros(F.max("period"))).first()
+    bounds = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
+    return log.read().where(F.col("period").between(*bounds))
 
 
 def stream_poll_health(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kudoscope import catalog
-from kudoscope.operators.joins import matching, split_join
+from kudoscope.operators.joins import matching, prefilter, split_join
 from kudoscope.operators.ranking import top_per_group
 from kudoscope.plans.facts import REACTION_KEY, exclude_users
 from kudoscope.plans.follows import since
@@ -54,7 +54,7 @@ def stream_reactor_totals(
     def update(batch: DataFrame, batch_id: int) -> None:
         shown = materialize(exclude_users(_found_reactions(batch), warehouse.excluded()))
         history = found.read()
-        held = matching(history, shown.select("noteid")).withColumnRenamed("found_at", "held_at")
+        held = prefilter(history, shown, "noteid").withColumnRenamed("found_at", "held_at")
         is_news = F.col("held_at").isNull() | (F.col("found_at") < F.col("held_at"))
         news = materialize(shown.join(held, REACTION_KEY, "left").where(is_news))
         changed = _add_news(totals.read(), news, batch_id)
@@ -75,7 +75,7 @@ def _add_news(totals: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
         F.max("held_at").alias("latest_moved"),
     )
     return (
-        changes.join(matching(totals, news.select("userid")), "userid", "left")
+        changes.join(prefilter(totals, news, "userid"), "userid", "left")
         .where(~F.col("batch_id").eqNullSafe(batch_id))
         .select(
             "userid",
@@ -91,9 +91,8 @@ def _add_news(totals: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
 def _correct_last_found(changed: DataFrame, news: DataFrame, history: DataFrame) -> DataFrame:
     """Look up `last_found_at` in the history, for the stale users only."""
     changed = materialize(changed)
-    stale = changed.where("stale").select("userid")
     corrected = (
-        matching(history.unionByName(news.drop("held_at")), stale)
+        matching(history.unionByName(news.drop("held_at")), changed.where("stale"), "userid")
         .groupBy(REACTION_KEY)
         .agg(F.min("found_at").alias("found_at"))
         .groupBy("userid")
@@ -127,10 +126,11 @@ def stream_follow_alerts(
         new_notes = recent.upsert(by_note.agg(F.min("fetched_at").alias("recent_at")))
         new_reactions = found.upsert(_found_reactions(batch.where(F.col("source") == REACTIONS)))
 
-        waiting = matching(found.read(), new_notes.select("noteid"))
+        notes = recent.read()
+        reactions = prefilter(found.read(), notes, "noteid")
+        waiting = split_join(reactions, new_notes, "noteid", "left_semi")
         users = materialize(new_reactions.unionByName(waiting).select("userid").distinct())
-        relevant = matching(matching(found.read(), users), recent.read().select("noteid"))
-        known = split_join(relevant, recent.read(), "noteid").select(
+        known = split_join(matching(reactions, users, "userid"), notes, "noteid").select(
             "userid", F.greatest("found_at", "recent_at").alias("known_at")
         )
         alerts.upsert(_earned_follows(materialize(known), settings.follow_threshold))

@@ -78,7 +78,7 @@ def test_a_lookup_in_a_keyed_table_is_done_before_its_parts_are_combined(spark,
     for noteid in "ab":
         table.upsert(frame(spark, table.spec.schema, [(noteid, "u", None)]))
 
-    plan = plan_of(matching(table.read(), frame(spark, "noteid STRING", [("a",)])))
+    plan = plan_of(matching(table.read(), frame(spark, "noteid STRING", [("a",), ("c",)]), "noteid"))
     assert plan.index("partial_min") < plan.index("LeftSemi")
 
 
