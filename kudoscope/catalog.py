@@ -11,6 +11,7 @@ class TableSpec:
         keys: For a table that is updated by key, the columns that identify a row.
         keeps_least: An update by key lowers the stored values, instead of replacing them.
         partition_by: The columns by which files are laid out.
+        sort_by: The order that consolidation gives the rows, if not that of the keys.
     """
 
     name: str
@@ -18,6 +19,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     keeps_least: bool = False
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 # The fields that are read from the elements of a response body.
@@ -40,8 +42,12 @@ INSTANCE_CONFIG = TableSpec(
 )
 
 # The two append-only stores.
-NOTES = TableSpec("notelist", "text STRING, noteid STRING, timestamp TIMESTAMP, accountid STRING")
-REACTIONS = TableSpec("reactionlist", _REACTION)
+NOTES = TableSpec(
+    "notelist",
+    "text STRING, noteid STRING, timestamp TIMESTAMP, accountid STRING",
+    sort_by=("noteid",),
+)
+REACTIONS = TableSpec("reactionlist", _REACTION, sort_by=("noteid", "userid"))
 
 SOURCE_TABLES = (
     NOTE_RESPONSES,
@@ -65,7 +71,7 @@ COMPACTED_REACTIONS = TableSpec(
     partition_by=("note_date",),
 )
 KEYLESS_REACTIONS = TableSpec("keyless_reactions", _REACTION)
-DAILY_REACH = TableSpec("daily_reach", "day DATE, reactions BIGINT, sketch BINARY")
+DAILY_REACH = TableSpec("daily_reach", "day DATE, reactions BIGINT, sketch BINARY", keys=("day",))
 CURRENT_NOTES = TableSpec(
     "current_notes",
     "noteid STRING, text STRING, seen_at TIMESTAMP, outcome STRING",
@@ -78,6 +84,7 @@ USER_DIRECTORY = TableSpec(
 )
 
 # Kept up to date by the streams.
+NAME_COUNTS = TableSpec("name_counts", "userid STRING, username STRING, num BIGINT, last_part INT")
 FOUND_REACTIONS = TableSpec(
     "found_reactions",
     "noteid STRING, userid STRING, found_at TIMESTAMP",
@@ -99,8 +106,8 @@ POLL_LOG = TableSpec(
     "poll_log",
     "source STRING, request_key STRING, fetched_at TIMESTAMP, period TIMESTAMP, kind STRING, "
     "status INT, elements INT",
-    # The last two follow from the response. As keys, filters on them reach the scan.
-    keys=("source", "request_key", "fetched_at", "period", "kind"),
+    # The first two follow from the response. As keys, filters on them reach the scan.
+    keys=("period", "kind", "source", "request_key", "fetched_at"),
 )
 POLL_HEALTH = TableSpec(
     "poll_health",

@@ -16,7 +16,6 @@ from kudoscope.jobs import chart, current, cycle, ingest, maintenance, reach
 from kudoscope.session import build_session
 from kudoscope.settings import DEFAULTS, Settings
 from kudoscope.sources.landing import Landing
-from kudoscope.sources.tables import MissingTableError
 from kudoscope.sources.warehouse import Warehouse
 from kudoscope.streaming import ledger, loading, poller, reactors
 
@@ -191,9 +190,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         _settings(options)
     except ValueError as error:
         parser.error(str(error))
+    store = Warehouse(spark or build_session(), options.warehouse)
     try:
-        result = options.handler(_Run(Warehouse(spark or build_session(), options.warehouse), options))
-    except (MissingTableError, ingest.FailedResponsesError) as error:
+        result = options.handler(_Run(store, options))
+    except (FileNotFoundError, ingest.FailedResponsesError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if result is None:
         return

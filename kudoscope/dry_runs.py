@@ -142,7 +142,7 @@ def stream_ingest_reactions(
     branch = Warehouse(spark, folder).branch()
     responses = _land(branch, REACTION_RESPONSES).stream(REACTION_RESPONSES)
     loading.stream_reactions(branch, responses, settings.home_host).awaitTermination()
-    return branch.table(catalog.REACTIONS).written()
+    return branch.table(catalog.REACTIONS).appended_after(0)
 
 
 def stream_refresh_outbox(
@@ -173,7 +173,7 @@ def stream_follow_alerts(
     branch = archive.branch()
     streams = archive.stream_history(NOTE_RESPONSES), archive.stream_history(REACTION_RESPONSES)
     reactors.stream_follow_alerts(branch, *streams, settings).awaitTermination()
-    return branch.keyed_table(catalog.FOLLOW_ALERTS).read()
+    return reactors.follow_alerts(branch, settings)
 
 
 def stream_poll_health(spark: SparkSession, folder: str) -> DataFrame:

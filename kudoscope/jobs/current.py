@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope import catalog
+from kudoscope.operators.joins import prefilter
 from kudoscope.plans.responses import flatten_notes, flatten_reactions, note_pages, reaction_pages
+from kudoscope.scratch import materialize
 from kudoscope.sources.tables import KeyedTable
 from kudoscope.sources.warehouse import Warehouse
 
@@ -68,14 +70,15 @@ def _merge(
     table: KeyedTable, latest: DataFrame, values: Sequence[str], greater_wins_ties: bool
 ) -> DataFrame:
     """Upsert the rows of `latest` that are newer than the table's, and return the table."""
-    keys = list(table.spec.keys)
-    stored = table.read().select(
-        *keys, F.struct(*values).alias("held"), F.col("seen_at").alias("held_at")
+    (key,) = table.spec.keys
+    latest = materialize(latest)
+    stored = prefilter(table.read(), latest, key).select(
+        key, F.struct(*values).alias("held"), F.col("seen_at").alias("held_at")
     )
     seen, held = F.struct(*values), F.col("held")
     seen_at, held_at = F.col("seen_at"), F.col("held_at")
     wins_tie = seen > held if greater_wins_ties else seen < held
     newer = held_at.isNull() | (seen_at > held_at) | ((seen_at == held_at) & wins_tie)
     outcome = F.when(held.isNull(), "inserted").when(seen != held, "updated").otherwise("unchanged")
-    table.upsert(latest.join(stored, keys, "left").where(newer).withColumn("outcome", outcome))
+    table.upsert(latest.join(stored, key, "left").where(newer).withColumn("outcome", outcome))
     return table.read()

@@ -23,9 +23,16 @@ def write_follow_requests(warehouse: Warehouse, settings: Settings) -> DataFrame
     return Outbox(warehouse, settings.as_of).follows.replace(requests)
 
 
-def write_list_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Replace the run's list requests, and return them as read back."""
-    users = lists.list_members(warehouse.reactions(), warehouse.excluded(), settings.min_share)
+def write_list_requests(
+    warehouse: Warehouse, settings: Settings, name_counts: DataFrame | None = None
+) -> DataFrame:
+    """Replace the run's list requests, and return them as read back.
+
+    A caller that keeps the store's counts by name can pass them, which spares the scan.
+    """
+    if name_counts is None:
+        name_counts = lists.count_by_name(warehouse.reactions())
+    users = lists.list_members(name_counts, warehouse.excluded(), settings.min_share)
     requests = home_list_requests(users, warehouse.instances())
     return Outbox(warehouse, settings.as_of).list_adds.replace(requests)
 

@@ -1,21 +1,38 @@
 """Distinct reacting users per period, from one small stored summary per day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope import catalog
 from kudoscope.functions.times import week_start
+from kudoscope.operators.joins import prefilter
 from kudoscope.plans.facts import dated_reactions
+from kudoscope.plans.follows import since
+from kudoscope.settings import local_midnight
 from kudoscope.sources.warehouse import Warehouse
 
 # HyperLogLog sketches with 2**15 registers: 32 KiB at most, and a standard error of 0.6%.
 _LOG_REGISTERS = 15
 
 
-def write_daily_reach(warehouse: Warehouse, zone: str) -> DataFrame:
-    """Replace the daily summaries, and return them as read back."""
-    summaries = (
-        dated_reactions(warehouse.notes(), warehouse.reactions(), zone)
+def write_daily_reach(warehouse: Warehouse, zone: str, first_day: date | None = None) -> DataFrame:
+    """Write the daily summaries, and return all that are stored.
+
+    With `first_day`, only the days from then on are summarised anew and the others are kept.
+    """
+    table = warehouse.keyed_table(catalog.DAILY_REACH)
+    if first_day is None:
+        return table.replace(_summarise(warehouse.notes(), warehouse.reactions(), zone))
+    notes = since(warehouse.notes(), local_midnight(first_day, zone))
+    table.upsert(_summarise(notes, prefilter(warehouse.reactions(), notes, "noteid"), zone))
+    return table.read()
+
+
+def _summarise(notes: DataFrame, reactions: DataFrame, zone: str) -> DataFrame:
+    return (
+        dated_reactions(notes, reactions, zone)
         .groupBy("day")
         .agg(
             F.count("*").alias("reactions"),
@@ -23,7 +40,6 @@ def write_daily_reach(warehouse: Warehouse, zone: str) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("userid"), _LOG_REGISTERS).alias("sketch"),
         )
     )
-    return warehouse.table(catalog.DAILY_REACH).replace(summaries)
 
 
 def reach_by_period(summaries: DataFrame) -> DataFrame:

@@ -8,5 +8,6 @@ from pyspark.sql import functions as F
 
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel, inputs: str) -> Column:
     """The model's intercept plus the weighted sum of an array column."""
-    terms = (F.col(inputs)[index] * float(weight) for index, weight in enumerate(model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(inputs)[index] * weight for index, weight in enumerate(weights))
     return sum(terms, F.lit(model.intercept))

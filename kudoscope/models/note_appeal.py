@@ -27,7 +27,7 @@ def predict_note_reactions(
     """For each note from `start` on, `predicted_log`: an estimate of ln(1 + reactions).
 
     A ridge regression learns from the earlier notes, using the account's record, the time of day
-    and the make-up of the text. `reactions` is the stored count, to judge the prediction by; it
+    and the make-up of the text. `reactions` is the stored count, to check the prediction by; it
     has no influence on it.
     """
     latest = (
@@ -39,7 +39,7 @@ def predict_note_reactions(
     )
     label = F.when(F.col("timestamp") < F.lit(start), F.log1p("reactions"))
     examples = materialize(with_reaction_counts(latest, reactions).withColumn("label", label))
-    mean, varies = examples.agg(F.zeroifnull(F.avg("label")), F.min("label") < F.max("label")).first()
+    mean, varies = examples.agg(F.zeroifnull(F.avg("label")), F.var_pop("label") > 0).first()
     examples = _with_features(examples, mean)
     prediction = F.lit(mean)
     if varies:

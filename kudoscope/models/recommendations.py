@@ -38,8 +38,10 @@ def recommend_accounts(
     # Scores from the overall chart are negative, so they only fill the places that are left.
     standing = F.col("standing")
     score = F.when(F.col("chart") == _OVERALL, standing - 1).otherwise(F.col("interest") * standing)
+    # Spark takes exploded rows to be as few as before, and must not broadcast them.
+    charts = _charts(contacts, readers).hint("merge")
     offers = (
-        split_join(lookups, _charts(contacts, readers), ["chart", "rank"])
+        split_join(lookups, charts, ["chart", "rank"])
         .where(F.col("accountid") != F.col("userid"))
         .groupBy("userid", "accountid")
         .agg(F.max(score).alias("score"))

@@ -21,7 +21,7 @@ def predict_returning_reactors(
 
     A logistic regression learns from how things stood one horizon earlier and what followed, so
     nothing dated from `start` on has any influence. `returned` is what has happened since, as far
-    as the store knows, and is there to judge the prediction by.
+    as the store knows, and is there to check the prediction by.
     """
     training_start = start - timedelta(days=horizon_days)
     days = user_days(notes, reactions, zone)

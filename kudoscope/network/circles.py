@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kudoscope.operators import graphs
 from kudoscope.operators.communities import bipartite_communities
-from kudoscope.operators.joins import split_join
+from kudoscope.operators.joins import prefilter, split_join
 from kudoscope.plans import facts
 from kudoscope.plans.follows import above_threshold
 
@@ -19,8 +19,9 @@ def mutual_accounts(notes: DataFrame, reactions: DataFrame) -> DataFrame:
     """The pairs of accounts that react to each other. `balance` is 1 if they do so equally."""
     ends = ("userid", "accountid")
     forward = F.col("userid") < F.col("accountid")
+    posters = notes.select(F.col("accountid").alias("userid")).distinct()
     return (
-        facts.reaction_flows(notes, reactions)
+        facts.reaction_flows(notes, prefilter(reactions, posters, "userid"))
         .groupBy(F.least(*ends).alias("account_a"), F.greatest(*ends).alias("account_b"))
         .agg(
             F.sum(F.when(forward, F.col("num"))).alias("a_to_b"),

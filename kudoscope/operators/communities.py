@@ -20,8 +20,8 @@ def bipartite_communities(
     """`(member, community, inside, volume)` from distinct `(member, hub, weight)` edges.
 
     Weights are positive whole numbers, whose sums do not depend on the order of the rows. A
-    community is named after the hub that it grew from. `inside` is the member's weight within it and
-    `volume` all of the member's weight. Sweeps stop when modularity rises by less than `min_gain`.
+    community is named after the hub that it grew from. `inside` is the member's weight within it,
+    out of `volume` in all. Sweeps stop when modularity rises by less than `min_gain`.
     """
     edges = materialize(edges)
     hubs = materialize(_volumes(edges, "hub").withColumn("community", F.col("hub")))

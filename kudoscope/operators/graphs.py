@@ -14,8 +14,7 @@ from kudoscope.operators.joins import matching, split_join
 from kudoscope.scratch import materialize
 
 # How many iterations go into one plan before its lineage is cut.
-_LEVELS_PER_TABLE = 16
-_WALK_STEPS_PER_TABLE = 4
+_STEPS_PER_TABLE = 4
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
         if level.isEmpty():
             return reached
         reached = reached.unionByName(level)
-        if hops % _LEVELS_PER_TABLE == 0:
+        if hops % _STEPS_PER_TABLE == 0:
             reached = materialize(reached)
 
 
@@ -158,7 +157,7 @@ def _walks(nodes: DataFrame, steps: DataFrame, max_length: int) -> DataFrame:
             .agg(F.sum(F.col("amount") * F.col("passed")).alias("amount"))
         )
         pending.append(arrived.withColumn("length", F.lit(length)))
-        if len(pending) == _WALK_STEPS_PER_TABLE or length == max_length:
+        if len(pending) == _STEPS_PER_TABLE or length == max_length:
             written.append(materialize(reduce(DataFrame.unionByName, pending)))
             arrived, pending = written[-1].where(F.col("length") == length), []
     return reduce(DataFrame.unionByName, written)

@@ -1,24 +1,26 @@
 """Joins for keys of which one may hold a large part of all rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
-_ENTRY_OVERHEAD_BYTES = 64
+# What a row of one string takes in Spark's own format, besides the string.
+_ROW_OVERHEAD_BYTES = 24
 
 
 def split_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which the rows of a hot key on the left are split over many tasks.
+    """An equi-join in which the rows of a hot key are split over many tasks.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. That rules out the commonest
     case here, a join with an aggregate by the same key. Adding the key's hash as a further join
     column changes no match, but gives the join shuffles of its own, so the split always applies.
-    A side that proves small is still broadcast.
+    A side that proves small is still broadcast. In any but an inner join, the side with the hot
+    key has to be the left.
     """
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("_route", F.hash(*keys)) for side in (left, right))
@@ -37,7 +39,8 @@ def prefilter(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The result holds at least the rows that match, where null matches null. The range of the
     wanted keys always reaches the scan, which skips whole files if keys grow with time, as note
-    ids do. The keys themselves are broadcast only if their measured size allows.
+    ids do. The keys themselves are broadcast only if they measure less than the session's
+    broadcast threshold; Spark's own estimate would take no account of any filter on them.
     """
     return _prefilter(history, wanted, key)[0]
 
@@ -53,13 +56,20 @@ def _prefilter(history: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFra
     """The rows that may match on a string key, and whether they all do."""
     column = F.col(key)
     size, least, greatest, wants_null = wanted.agg(
-        F.sum(F.zeroifnull(F.octet_length(key)) + _ENTRY_OVERHEAD_BYTES),
+        F.sum(F.zeroifnull(F.octet_length(key)) + _ROW_OVERHEAD_BYTES),
         F.min(key),
         F.max(key),
         F.bool_or(column.isNull()),
     ).first()
-    in_range = history.where(column.between(least, greatest) | (column.isNull() & F.lit(wants_null)))
-    if (size or 0) > BROADCAST_LIMIT_BYTES:
+    may_match = column.between(least, greatest) | (column.isNull() & F.lit(wants_null))
+    in_range = history.where(may_match)
+    if (size or 0) > _broadcast_threshold(history.sparkSession):
         return in_range, False
     keys = F.broadcast(wanted.select(column.alias("_wanted")))
     return in_range.join(keys, column.eqNullSafe(F.col("_wanted")), "left_semi"), True
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

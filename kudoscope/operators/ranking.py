@@ -19,6 +19,16 @@ def largest_first(counts: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("num"), *[name for name in counts.columns if name != "num"])
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note the partition that each row is read in, for `sort_evenly`."""
+    return rows.withColumn("_origin", F.spark_partition_id())
+
+
+def sort_evenly(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows, settling ties by origin so that a much-repeated row is spread over many tasks."""
+    return rows.orderBy(*order, "_origin").drop("_origin")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from kudoscope.scratch import materialize
 # cells is fixed, so finding where a set's prefix ends never sorts a huge set in one task.
 _CLASSES_PER_DOUBLING = 4
 _CELLS_PER_CLASS = 1024
+# An item that is in more short prefixes than this has its pairs formed by several tasks.
+_OWNERS_PER_SLICE = 1000
 
 
 def similar_sets(members: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
@@ -95,7 +97,7 @@ def _candidates(members: DataFrame, min_jaccard: float, min_shared: int) -> Data
     needed = _needed(min_jaccard / (1 + min_jaccard), F.col("sizes"), min_shared)
     still_possible = F.least("small_beyond", "large_beyond", of_listed("small_rest", "large_rest"))
     return materialize(
-        split_join(prefix_of("short", "small"), prefix_of("long", "large"), "item")
+        _join_in_slices(prefix_of("short", "small"), prefix_of("long", "large"))
         .where(in_order & (small >= _needed(min_jaccard, large, min_shared)))
         .groupBy(
             of_listed("small_owner", "large_owner").alias("listed"),
@@ -108,6 +110,20 @@ def _candidates(members: DataFrame, min_jaccard: float, min_shared: int) -> Data
     )
 
 
+def _join_in_slices(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Join on the item. A crowded item's small sets are salted, and its large sets repeated."""
+    slices = F.ceil(F.count("*") / _OWNERS_PER_SLICE).alias("slices")
+    crowded = materialize(small.groupBy("item").agg(slices).where(F.col("slices") > 1))
+    small, large = (
+        split_join(side, crowded, "item", "left").fillna({"slices": 1}) for side in (small, large)
+    )
+    return split_join(
+        small.withColumn("slice", F.pmod(F.xxhash64("small_owner"), "slices")),
+        large.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))),
+        ["item", "slices", "slice"],
+    )
+
+
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Complete `shared` by looking up the rest of the listed set in the other one."""
     tails = members.where(F.col("cell") > F.col("short_end")).select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.operators.joins import prefilter, split_join
+from kudoscope.operators.ranking import sort_evenly, with_origin
 from kudoscope.plans.facts import with_copies
 from kudoscope.settings import Settings
 
@@ -27,14 +28,10 @@ def above_threshold(counts: DataFrame, threshold: int) -> DataFrame:
 def recent_reactions(notes: DataFrame, reactions: DataFrame, cutoff: datetime) -> DataFrame:
     """The pairs that the rule counts, with each note's time and text, oldest note first."""
     recent = since(notes, cutoff).select("noteid", "timestamp", "text")
-    # Sorting by user and input partition too spreads a viral note, or a much-repeated row, over
-    # many ranges.
-    rows = prefilter(reactions, recent, "noteid").withColumn("origin", F.spark_partition_id())
-    return (
-        split_join(rows, recent, "noteid")
-        .orderBy("timestamp", "noteid", "userid", "origin")
-        .select(*recent.columns, "userid", "username", "host")
-    )
+    rows = prefilter(reactions, recent, "noteid").select("noteid", "userid", "username", "host")
+    pairs = split_join(recent, with_origin(rows), "noteid")
+    # With the user in the sort key, a viral note is spread over many ranges.
+    return sort_evenly(pairs, "timestamp", "noteid", "userid")
 
 
 def count_pairs(notes: DataFrame, reactions: DataFrame, *note_columns: str) -> DataFrame:

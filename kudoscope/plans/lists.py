@@ -16,20 +16,24 @@ def at_least_share(shares: DataFrame, min_share: float) -> DataFrame:
     return shares.where(F.col("percent") >= min_share)
 
 
-def reaction_shares(reactions: DataFrame, excluded: DataFrame) -> DataFrame:
-    """`(userid, username, num, percent)` over all time. `percent` is a fraction from 0 to 1."""
-    named = exclude_users(reactions, excluded).groupBy("userid", "username")
-    return with_share(named.agg(F.count("noteid").alias("num")), "num", "percent")
+def count_by_name(reactions: DataFrame) -> DataFrame:
+    """`(userid, username, num)`: the rows that name a note, repeats included."""
+    return reactions.groupBy("userid", "username").agg(F.count("noteid").alias("num"))
 
 
-def list_candidates(reactions: DataFrame, excluded: DataFrame, min_share: float) -> DataFrame:
+def reaction_shares(name_counts: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The counts of the users who are not excluded, with `percent`, a fraction from 0 to 1."""
+    return with_share(exclude_users(name_counts, excluded), "num", "percent")
+
+
+def list_candidates(name_counts: DataFrame, excluded: DataFrame, min_share: float) -> DataFrame:
     """The shares that qualify. A user appears once for each name that does."""
-    return at_least_share(reaction_shares(reactions, excluded), min_share)
+    return at_least_share(reaction_shares(name_counts, excluded), min_share)
 
 
-def list_members(reactions: DataFrame, excluded: DataFrame, min_share: float) -> DataFrame:
+def list_members(name_counts: DataFrame, excluded: DataFrame, min_share: float) -> DataFrame:
     """`(userid, num)`: each qualifying user once, with the count of their most used name."""
-    candidates = list_candidates(reactions, excluded, min_share)
+    candidates = list_candidates(name_counts, excluded, min_share)
     return candidates.groupBy("userid").agg(F.max("num").alias("num"))
 
 

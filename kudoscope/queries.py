@@ -51,14 +51,15 @@ def recent_reactions(spark: SparkSession, folder: str, settings: Settings = DEFA
 def list_candidates(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The users for the regulars list, those with most reactions first."""
     store = Warehouse(spark, folder)
-    shares = lists.list_candidates(store.reactions(), store.excluded(), settings.min_share)
-    return largest_first(shares)
+    counts = lists.count_by_name(store.reactions())
+    return largest_first(lists.list_candidates(counts, store.excluded(), settings.min_share))
 
 
 def reaction_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's share of all reactions under each name, before the minimum is applied."""
     store = Warehouse(spark, folder)
-    return largest_first(lists.reaction_shares(store.reactions(), store.excluded()))
+    counts = lists.count_by_name(store.reactions())
+    return largest_first(lists.reaction_shares(counts, store.excluded()))
 
 
 def reaction_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kudoscope.operators.joins import split_join
-from kudoscope.plans.facts import user_days
+from kudoscope.operators.joins import prefilter, split_join
+from kudoscope.plans.facts import dated_reactions, user_days
 from kudoscope.plans.requests import per_instance
 from kudoscope.settings import Settings
 from kudoscope.sources.instances import Instance
@@ -35,6 +35,11 @@ def _follows(results: DataFrame) -> DataFrame:
     return results.where(F.col("action") == FOLLOW)
 
 
+def _first_follows(results: DataFrame, *keys: str) -> DataFrame:
+    successes = _follows(results).where(succeeded())
+    return successes.groupBy(*keys).agg(F.min("as_of").alias("followed_on"))
+
+
 def follow_success_tally(results: DataFrame) -> DataFrame:
     """Per run, the follow requests sent and those that succeeded, over all instances."""
     runs = _follows(results).groupBy("as_of")
@@ -95,15 +100,15 @@ def follow_effect(
 
     `lapsed` counts the users who reacted before and not after.
     """
-    followed = _follows(results).where(succeeded()).groupBy("userid")
+    followed = _first_follows(results, "userid")
+    days = user_days(notes, prefilter(reactions, followed, "userid"), zone)
     offset = F.datediff("day", "followed_on")
 
     def reactions_within(first: int, last: int) -> Column:
         return F.sum(F.when(offset.between(first, last), F.col("reactions")).otherwise(0))
 
     per_user = (
-        followed.agg(F.min("as_of").alias("followed_on"))
-        .join(user_days(notes, reactions, zone), "userid", "left")
+        followed.join(days, "userid", "left")
         .groupBy("userid", "followed_on")
         .agg(
             reactions_within(-span_days, -1).alias("before"),
@@ -129,12 +134,12 @@ def unfollow_candidates(
 
     The follow rule only ever adds, so without this the home timeline fills with past visitors.
     """
-    followed = _follows(results).where(succeeded()).groupBy("instance", "userid")
-    activity = user_days(notes, reactions, settings.zone).groupBy("userid")
+    followed = _first_follows(results, "instance", "userid")
+    dated = dated_reactions(notes, prefilter(reactions, followed, "userid"), settings.zone)
+    activity = dated.groupBy("userid").agg(F.max("day").alias("last_reacted_on"))
     quiet = F.datediff(F.lit(settings.as_of), F.greatest("followed_on", "last_reacted_on"))
     return (
-        followed.agg(F.min("as_of").alias("followed_on"))
-        .join(activity.agg(F.max("day").alias("last_reacted_on")), "userid", "left")
+        followed.join(activity, "userid", "left")
         .where(quiet >= quiet_days)
         .select("instance", "userid", "followed_on", "last_reacted_on", quiet.alias("quiet_days"))
     )

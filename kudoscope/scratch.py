@@ -6,6 +6,9 @@ planner its true size, so that later joins broadcast it only when it really is s
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from kudoscope.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -25,17 +30,29 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts until the Spark application ends."""
+    """Make a new, empty folder that lasts until the `scratch_scope` or the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/kudoscope-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, remove the folders that `scratch_folder` made within it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return a scan of that table."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    # Without dictionaries the files are quicker to write, and nearer to their size in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)

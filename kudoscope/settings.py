@@ -5,9 +5,14 @@ from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 
+def local_midnight(day: date, zone: str) -> datetime:
+    """The instant at which `day` begins in `zone`."""
+    return datetime.combine(day, time.min, ZoneInfo(zone))
+
+
 def lookback_start(as_of: date, days: int, zone: str) -> datetime:
     """Local midnight, `days` before `as_of`."""
-    return datetime.combine(as_of - timedelta(days=days), time.min, ZoneInfo(zone))
+    return local_midnight(as_of - timedelta(days=days), zone)
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,7 @@ class Settings:
     @property
     def forecast_start(self) -> datetime:
         """The instant at which the models' training data ends."""
-        return lookback_start(self.forecast_from, 0, self.zone)
+        return local_midnight(self.forecast_from, self.zone)
 
 
 DEFAULTS = Settings()

@@ -23,6 +23,14 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def pattern_for(folder: str, name: str) -> str:
+    """A glob pattern for one entry of a folder.
+
+    A file stream refuses a plain path that is a single file or does not exist yet, but not this.
+    """
+    return f"{literal(folder)}/{{{name}}}"
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern."""
     file_system, location = locate(spark, f"{literal(folder)}/{pattern}")

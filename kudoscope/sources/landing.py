@@ -25,25 +25,29 @@ class Landing:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """All landed records of one kind."""
-        path = files.literal(self._folder(spec))
-        return _keep_unreadable(self.spark.read.load(path, **_read_options(spec)))
+        self._check_root()
+        paths = [files.literal(path) for path in files.find(self.spark, self.root, spec.name)]
+        return _keep_unreadable(self.spark.read.load(paths, **_read_options(spec)))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The records of one kind as a stream, in the order in which their files landed."""
-        reader = self.spark.readStream
+        self._check_root()
+        # By default Spark ignores a new file that is dated a week before the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = files.literal(self._folder(spec))
-        return _keep_unreadable(reader.load(path, **_read_options(spec)))
+        pattern = files.pattern_for(self.root, spec.name)
+        return _keep_unreadable(reader.load(pattern, **_read_options(spec)))
 
     def land(self, spec: TableSpec, records: DataFrame) -> None:
         """Add records as new files."""
         records.write.option("timeZone", "UTC").json(
-            self._folder(spec), mode="append", timestampFormat=_MICROSECOND_FORMAT
+            f"{self.root}/{spec.name}", mode="append", timestampFormat=_MICROSECOND_FORMAT
         )
 
-    def _folder(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.name}"
+    def _check_root(self) -> None:
+        if not files.exists(self.spark, self.root):
+            raise FileNotFoundError(f"there is no landing folder {self.root}")
 
 
 def _read_options(spec: TableSpec) -> dict[str, str]:

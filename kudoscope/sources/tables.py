@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kudoscope.catalog import TableSpec
+from kudoscope.operators.ranking import sort_evenly, with_origin
 from kudoscope.sources import files
 
 WriteMode = Literal["fail", "append", "replace"]
@@ -27,7 +28,7 @@ class TableExistsError(Exception):
     """A write in mode `fail` found the table present."""
 
 
-class MissingTableError(Exception):
+class MissingTableError(FileNotFoundError):
     """A table that a job cannot do without has never been written."""
 
 
@@ -82,13 +83,21 @@ class Table:
             raise TableExistsError(self.path)
         return self.replace(rows) if mode == "replace" else self.append(rows)
 
-    def written(self) -> DataFrame:
-        """The rows that were written here, without the history."""
-        return self._rows(self._current_parts())
+    def last_part(self) -> int:
+        """The number of the latest write, which only ever rises. It is 0 before the first."""
+        return max((part.number for part in self._current_parts()), default=0)
+
+    def appended_after(self, number: int) -> DataFrame | None:
+        """The rows appended after the write of that number; None if a replacement came after it."""
+        parts = self._current_parts()
+        if parts and parts[0].generation > 0 and parts[0].number > number:
+            return None
+        return self._rows([part for part in parts if part.number > number])
 
     def consolidate(self) -> DataFrame:
-        """Rewrite the table as one part with evenly sized files."""
-        return self.replace(self.read().hint("rebalance"))
+        """Rewrite the table as one sorted part, so that a range of keys lies in few files."""
+        order = self.spec.sort_by or self.spec.keys or self._schema.names
+        return self.replace(sort_evenly(with_origin(self.read()), *order))
 
     def _find_parts(self, marker: str) -> list[_Part]:
         paths = files.find(self.spark, self.path, f"generation=*/part=*{marker}")

@@ -47,10 +47,9 @@ class Warehouse:
 
     def stream_history(self, spec: TableSpec, bytes_per_batch: int = 2**38) -> DataFrame:
         """The plain Parquet data of a source table as a stream, in no particular order."""
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = f"{files.literal(self.root)}/{{{spec.name}.parquet}}"
         if not files.exists(self.spark, self._history_path(spec)):
             raise MissingTableError(f"there is no {spec.name}.parquet in {self.root}")
+        pattern = files.pattern_for(self.root, f"{spec.name}.parquet")
         reader = self.spark.readStream.schema(spec.schema)
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 

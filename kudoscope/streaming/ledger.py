@@ -23,4 +23,4 @@ def stream_action_ledger(
         ledger.upsert(changed)
 
     changes = action_ledger(results)
-    return start(warehouse, "action_ledger_stream", changes, update, interval, "update")
+    return start(warehouse.section("action_ledger_stream"), changes, update, interval, "update")

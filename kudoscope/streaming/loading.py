@@ -1,6 +1,6 @@
 """Keep the stores, and the outbox that depends on them, up to date.
 
-Each batch goes through the batch loaders, with the stores themselves as the only state. A key is
+Each batch goes through the batch loaders, which check it against the stores themselves. A key is
 stored as it first arrives, so the result equals a batch load if polls land in time order.
 """
 
@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kudoscope.jobs.cycle import write_outbox
+from kudoscope import catalog
+from kudoscope.jobs.cycle import write_follow_requests, write_list_requests
 from kudoscope.jobs.ingest import ingest_notes, ingest_reactions
+from kudoscope.plans.lists import count_by_name
 from kudoscope.plans.responses import NOTES, REACTIONS, with_source
 from kudoscope.settings import Settings
+from kudoscope.sources.tables import Table
 from kudoscope.sources.warehouse import Warehouse
 from kudoscope.streaming.runner import start
 
@@ -26,7 +29,7 @@ def stream_notes(
     def load(batch: DataFrame, _batch_id: int) -> None:
         ingest_notes(warehouse, batch)
 
-    return start(warehouse, "note_stream", responses, load, interval)
+    return start(warehouse.section("note_stream"), responses, load, interval)
 
 
 def stream_reactions(
@@ -37,7 +40,7 @@ def stream_reactions(
     def load(batch: DataFrame, _batch_id: int) -> None:
         ingest_reactions(warehouse, batch, home_host)
 
-    return start(warehouse, "reaction_stream", responses, load, interval)
+    return start(warehouse.section("reaction_stream"), responses, load, interval)
 
 
 def monitor(
@@ -51,12 +54,32 @@ def monitor(
 
     The settings are asked for anew each time, so that `as_of` can move on with the calendar.
     """
+    section = warehouse.section("monitor_stream")
+    counts = section.table(catalog.NAME_COUNTS)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         settings = current_settings()
         ingest_notes(warehouse, batch.where(F.col("source") == NOTES))
         ingest_reactions(warehouse, batch.where(F.col("source") == REACTIONS), settings.home_host)
-        write_outbox(warehouse, settings)
+        write_follow_requests(warehouse, settings)
+        name_counts = catch_up_counts(counts, warehouse.table(catalog.REACTIONS))
+        write_list_requests(warehouse, settings, name_counts)
 
     responses = with_source(note_responses, reaction_responses)
-    return start(warehouse, "monitor_stream", responses, refresh, interval)
+    return start(section, responses, refresh, interval)
+
+
+def catch_up_counts(counts: Table, reactions: Table) -> DataFrame:
+    """Bring the all-time counts by name up to date, reading only the reactions that they lack.
+
+    They record the last write to the store that they include, so no row is ever counted twice.
+    """
+    held = counts.read()
+    any_row = held.first()
+    added = None if any_row is None else reactions.appended_after(any_row.last_part)
+    if added is None:
+        totals = count_by_name(reactions.read())
+    else:
+        both = held.drop("last_part").unionByName(count_by_name(added))
+        totals = both.groupBy("userid", "username").agg(F.sum("num").alias("num"))
+    return counts.replace(totals.withColumn("last_part", F.lit(reactions.last_part())))

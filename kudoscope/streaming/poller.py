@@ -38,8 +38,8 @@ def stream_poll_health(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of responses, failures, empty pages and rate limits per source and UTC hour."""
-    name = "poll_health_stream"
-    log = warehouse.section(name).keyed_table(catalog.POLL_LOG)
+    section = warehouse.section("poll_health_stream")
+    log = section.keyed_table(catalog.POLL_LOG)
     health = warehouse.keyed_table(catalog.POLL_HEALTH)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
@@ -54,7 +54,7 @@ def stream_poll_health(
             )
         )
 
-    return start(warehouse, name, with_source(note_responses, reaction_responses), update, interval)
+    return start(section, with_source(note_responses, reaction_responses), update, interval)
 
 
 def stream_poll_outages(
@@ -64,9 +64,9 @@ def stream_poll_outages(
 
     A late response can split an outage or join two, so the table is replaced after each batch.
     """
-    name = "poll_outages_stream"
-    log = warehouse.section(name).keyed_table(catalog.POLL_LOG)
-    minutes = warehouse.section(name).keyed_table(catalog.POLL_MINUTES)
+    section = warehouse.section("poll_outages_stream")
+    log = section.keyed_table(catalog.POLL_LOG)
+    minutes = section.keyed_table(catalog.POLL_MINUTES)
     failed = F.col("kind") == "rejected"
 
     def update(batch: DataFrame, _batch_id: int) -> None:
@@ -78,7 +78,7 @@ def stream_poll_outages(
         warehouse.table(catalog.POLL_OUTAGES).replace(_outages(minutes.read(), failures))
 
     responses = reaction_responses.withColumn("source", F.lit(REACTIONS))
-    return start(warehouse, name, responses, update, interval)
+    return start(section, responses, update, interval)
 
 
 def _outages(minutes: DataFrame, failures: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 A reaction is *found* at the earliest poll that shows it. A late poll can move that time back.
 """
 
+from datetime import UTC
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,8 +49,8 @@ def stream_reactor_totals(
     before the reactions are noted as found, and carry the id of their batch. So a replayed batch
     neither misses nor repeats an addition, wherever it was stopped.
     """
-    name = "reactor_totals_stream"
-    found = warehouse.section(name).keyed_table(catalog.FOUND_REACTIONS)
+    section = warehouse.section("reactor_totals_stream")
+    found = section.keyed_table(catalog.FOUND_REACTIONS)
     totals = warehouse.keyed_table(catalog.REACTOR_TOTALS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +65,7 @@ def stream_reactor_totals(
         totals.upsert(changed)
         found.upsert(news)
 
-    return start(warehouse, name, responses, update, interval)
+    return start(section, responses, update, interval)
 
 
 def _add_news(totals: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
@@ -112,13 +114,13 @@ def stream_follow_alerts(
     """Keep one alert per user who has earned a follow, with the moment at which they did.
 
     A reaction is known once both it and its recent note have been polled, in either order. Each
-    batch recomputes only the users with a reaction in it or a reaction to one of its notes. The
-    cutoff and the threshold have to stay the same for as long as the stream is resumed.
+    batch recomputes only the users with a reaction in it or a reaction to one of its notes.
+    Another cutoff or threshold is another stream, which starts from the first landed file.
     """
-    name = "follow_alerts_stream"
-    recent = warehouse.section(name).keyed_table(catalog.RECENT_NOTES)
-    found = warehouse.section(name).keyed_table(catalog.FOUND_REACTIONS)
-    alerts = warehouse.keyed_table(catalog.FOLLOW_ALERTS)
+    section = _alerts_section(warehouse, settings)
+    recent = section.keyed_table(catalog.RECENT_NOTES)
+    found = section.keyed_table(catalog.FOUND_REACTIONS)
+    alerts = section.keyed_table(catalog.FOLLOW_ALERTS)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         sightings = drop_textless(flatten_notes(note_pages(batch.where(F.col("source") == NOTES))))
@@ -135,7 +137,17 @@ def stream_follow_alerts(
         )
         alerts.upsert(_earned_follows(materialize(known), settings.follow_threshold))
 
-    return start(warehouse, name, with_source(note_responses, reaction_responses), update, interval)
+    return start(section, with_source(note_responses, reaction_responses), update, interval)
+
+
+def follow_alerts(warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """The alerts that the stream with these settings has raised so far."""
+    return _alerts_section(warehouse, settings).keyed_table(catalog.FOLLOW_ALERTS).read()
+
+
+def _alerts_section(warehouse: Warehouse, settings: Settings) -> Warehouse:
+    cutoff = f"{settings.cutoff.astimezone(UTC):%Y%m%dT%H%MZ}"
+    return warehouse.section(f"follow_alerts_stream/{cutoff}-above-{settings.follow_threshold}")
 
 
 def _earned_follows(known: DataFrame, threshold: int) -> DataFrame:

@@ -5,27 +5,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kudoscope.scratch import scratch_scope
 from kudoscope.sources.warehouse import Warehouse
 
 
 def start(
-    warehouse: Warehouse,
-    name: str,
+    section: Warehouse,
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch and its id to `on_batch`, from where the stream of that name left off.
+    """Hand each batch and its id to `on_batch`, resuming from the progress kept in `section`.
 
     With an `interval` such as "10 minutes" the stream keeps running. With None it works off what
     has landed so far, and then stops.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            on_batch(batch, batch_id)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/{name}/progress")
+        .option("checkpointLocation", f"{section.root}/progress")
         .trigger(**trigger)
         .start()
     )

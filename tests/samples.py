@@ -9,7 +9,8 @@ from tests.support import notes_body, reactions_body, utc
 
 CUTOFF = utc("2024-01-22T15:00:00")
 
-BAD_BODIES = [None, "", " ", "{}", '{"error":{"code":"X"}}', "<html>", "null", "[1]", "[null]", "[{"]
+BAD_BODIES = [None, "", " ", "{}", '{"error":{"code":"X"}}', "<html>", "null"]
+BAD_BODIES += ["[1]", "[null]", "[{"]
 
 _NAMES = ["ann", "Ann", "ann ", "café", "café", "～", "\U0001f600", "", None]
 _HOSTS = ["home.example", "Home.example", "far.example"]
@@ -37,7 +38,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         (_skewed(rng, [*_NOTES, None]), userid, username, host or "home.example")
         for userid, username, host in (_user(rng) for _ in range(1300))
     ]
-    reactions += [(noteid, "twin", None, host) for noteid, user, _, host in reactions if user == "u0"]
+    reactions += [(note, "twin", None, host) for note, user, _, host in reactions if user == "u0"]
     reactions.append((None, "noteless", "zero", "far.example"))
     return {
         "notelist": _with_copies(rng, notes),
@@ -108,7 +109,8 @@ def _responses(rng: random.Random, keys: list[str], count: int, page) -> list[tu
     responses = {}
     for _ in range(count):
         start = rng.choice([utc("2024-01-20T03:58:00"), utc("2024-01-27T03:55:00")])
-        fetched_at = start + timedelta(seconds=30 * rng.randrange(24), microseconds=rng.randrange(2))
+        delay = timedelta(seconds=30 * rng.randrange(24), microseconds=rng.randrange(2))
+        fetched_at = start + delay
         fails = rng.random() < (0.7 if fetched_at.minute in (59, 0, 1, 3) else 0.1)
         key, status = _skewed(rng, keys), rng.choice([200, 200, 429, None])
         body = rng.choice(BAD_BODIES) if fails else page(rng)

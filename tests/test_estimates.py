@@ -53,7 +53,8 @@ def test_a_user_exactly_at_the_share_is_found_in_any_row_order(spark, arrangemen
 
 def test_overlapping_audiences_are_found_and_distant_ones_are_not(spark, sample_folder):
     exact = {row[:4]: row[4] for row in ordered(stated("exact_audience_overlap", sample_folder))}
-    found = {row[:4]: row[4] for row in ordered(queries.approx_audience_overlap(spark, sample_folder))}
+    estimates = queries.approx_audience_overlap(spark, sample_folder)
+    found = {row[:4]: row[4] for row in ordered(estimates)}
 
     strong = {pair for pair, similarity in exact.items() if similarity >= 0.2}
     assert len(strong & found.keys()) >= 0.9 * len(strong) > 0

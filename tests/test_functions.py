@@ -35,7 +35,7 @@ def test_only_arrays_of_objects_are_decoded(spark):
     assert evaluate(spark, "STRING", expected, page_length) == expected
 
 
-def test_damaged_bodies_are_judged_as_a_standard_parser_judges_them(spark):
+def test_damaged_bodies_are_classed_as_a_standard_parser_would(spark):
     def standard_length(body):
         try:
             value = json.loads(body)
@@ -49,7 +49,8 @@ def test_damaged_bodies_are_judged_as_a_standard_parser_judges_them(spark):
     bodies = {whole[:end] for end in range(len(whole) + 1)}
     for _ in range(4000):
         place = rng.randrange(len(whole))
-        bodies.add(whole[:place] + rng.choice(["", *'[]{},:"\\ \t1']) + whole[place + rng.randrange(3) :])
+        inserted, removed = rng.choice(["", *'[]{},:"\\ \t1']), rng.randrange(3)
+        bodies.add(whole[:place] + inserted + whole[place + removed :])
 
     expected = {body: standard_length(body) for body in bodies}
     assert evaluate(spark, "STRING", bodies, page_length) == expected
@@ -94,9 +95,10 @@ def test_local_times_do_not_depend_on_the_session_zone(spark, session_zone):
 
 def test_elapsed_days_are_floored_on_both_sides_of_zero(spark):
     tick, day = timedelta(microseconds=1), timedelta(days=1)
-    expected = {CUTOFF: 0, CUTOFF - tick: -1, CUTOFF - day: -1, CUTOFF + day - tick: 0, CUTOFF + day: 1}
+    days = {0 * day: 0, -tick: -1, -day: -1, day - tick: 0, day: 1}
+    expected, start = {CUTOFF + span: number for span, number in days.items()}, F.lit(CUTOFF)
 
-    ages = evaluate(spark, "TIMESTAMP", expected, lambda end: times.elapsed_days(F.lit(CUTOFF), end))
+    ages = evaluate(spark, "TIMESTAMP", expected, lambda end: times.elapsed_days(start, end))
     assert ages == expected
 
 

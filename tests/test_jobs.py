@@ -1,8 +1,10 @@
 """The batch jobs under reruns, stops, bad input and different batchings of the same input."""
 
 from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kudoscope import Landing, Settings, Warehouse, catalog
 from kudoscope.catalog import NOTE_RESPONSES, REACTION_RESPONSES
-from kudoscope.jobs import current, cycle, maintenance
+from kudoscope.jobs import current, cycle, maintenance, reach
 from kudoscope.jobs.ingest import (
     FailedResponsesError,
     classify_responses,
@@ -35,6 +37,10 @@ from tests.support import (
 HOME = "home.example"
 CREATED = "2024-01-22T15:00:00.000Z"
 BETWEEN_THE_POLLS = utc("2024-01-25T00:00:00")
+CYCLES = {
+    "outbox_after_cycle": cycle.weekly_cycle,
+    "account_outbox_after_cycle": cycle.account_cycle,
+}
 
 
 def polls(spark, *responses):
@@ -52,12 +58,13 @@ def landed(warehouse):
 
 def test_notes_are_stored_as_first_polled_and_only_once(spark, tmp_path):
     first = notes_body(("n1", "first", CREATED), ("n1", "first", CREATED), ("n2", None, "bad"))
+    second = notes_body(("n1", "edited", CREATED), ("n2", "", None), (None, "no id", CREATED))
     responses = polls(
         spark,
         ("me", 0, notes_body(("n1", "lost with its page", CREATED), ("n3", "", "bad"))),
         ("me", 1, first),
         ("me", 1, first),
-        ("me", 2, notes_body(("n1", "edited", CREATED), ("n2", "", None), (None, "no id", CREATED))),
+        ("me", 2, second),
         ("me", 3, "<html>"),
     )
     store = Warehouse(spark, tmp_path)
@@ -120,29 +127,67 @@ def test_the_quarantine_keeps_bodies_unchanged(spark, tmp_path):
     assert bag(rejects, "source", "body") == Counter(("notes", body) for body in BAD_BODIES)
 
 
-@pytest.mark.parametrize(
-    ("run", "name"),
-    [(cycle.weekly_cycle, "outbox_after_cycle"), (cycle.account_cycle, "account_outbox_after_cycle")],
-)
-def test_a_cycle_finishes_after_a_stop_at_every_stage(spark, messy_folder, monkeypatch, run, name):
-    calm, troubled = (Warehouse(spark, messy_folder).branch() for _ in range(2))
-    landing, stopper = landed(calm), Stopper(monkeypatch)
-    run(calm, landing, Settings())
-
-    for writes in count(1):
-        stopper.after(writes, troubled.root)
-        try:
-            outbox = run(troubled, landing, Settings())
-            break
-        except Stopped:
-            continue
-
-    assert writes > 4
+def run_with_stops(run, store, stopper):
+    """Stop a cycle after its first write, then after its second, and so on until it ends."""
+    landing = landed(store)
+    for stops in count():
+        stopper.after(stops + 1, store.root)
+        with suppress(Stopped):
+            return store, stops, run(store, landing, Settings())
+
+
+def run_calmly(run, store):
+    run(store, landed(store), Settings())
+    return store
+
+
+@pytest.fixture(scope="module")
+def cycles(spark, messy_folder, pool):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        stopper, archive = Stopper(monkeypatch), Warehouse(spark, messy_folder)
+        yield {
+            name: (
+                pool.submit(run_with_stops, run, archive.branch(), stopper),
+                pool.submit(run_calmly, run, archive.branch()),
+            )
+            for name, run in CYCLES.items()
+        }
+
+
+@pytest.mark.parametrize("name", CYCLES)
+def test_a_cycle_finishes_after_a_stop_at_every_stage(cycles, messy_folder, name):
+    (troubled, stops, outbox), calm = (future.result() for future in cycles[name])
+
+    assert stops >= 4
     assert bag(outbox) == bag(stated(name, messy_folder))
     for spec in (catalog.NOTES, catalog.REACTIONS, catalog.REJECTED_RESPONSES):
         assert bag(troubled.read(spec)) == bag(calm.read(spec))
 
 
+def test_consolidation_sorts_a_store_and_keeps_every_row(spark, messy_folder):
+    store = Warehouse(spark, messy_folder).branch()
+    table = store.table(catalog.REACTIONS)
+    table.append(store.reactions())
+    before = bag(store.reactions())
+    table.consolidate()
+
+    assert bag(store.reactions()) == before
+    noteids = ordered(store.reactions().dropna(), "noteid")
+    assert noteids == sorted(noteids)
+
+
+def test_recent_days_of_reach_are_refreshed_on_their_own(spark, messy_folder):
+    store = Warehouse(spark, messy_folder).branch()
+    before = dict(ordered(reach.write_daily_reach(store, "Asia/Tokyo"), "day", "reactions"))
+    store.table(catalog.NOTES).append(frame(spark, catalog.NOTES.schema, [("", "x", CUTOFF, "a0")]))
+    added = frame(spark, catalog.REACTIONS.schema, [("x", "u1", "ann", HOME)])
+    store.table(catalog.REACTIONS).append(added)
+
+    day = date(2024, 1, 23)
+    after = reach.write_daily_reach(store, "Asia/Tokyo", first_day=day)
+    assert bag(after, "day", "reactions") == Counter((before | {day: before[day] + 1}).items())
+
+
 def test_a_rerun_replaces_only_its_own_requests(spark, messy_folder):
     store, today = Warehouse(spark, messy_folder).branch(), Settings()
     last_week = replace(today, as_of=date(2024, 1, 23))
@@ -172,7 +217,11 @@ def test_compaction_accounts_for_every_row_and_lets_readers_skip_days(spark, mes
     ("merge", "spec", "name"),
     [
         (current.upsert_note_edits, NOTE_RESPONSES, "current_notes"),
-        (lambda *given: current.upsert_user_directory(*given, HOME), REACTION_RESPONSES, "user_directory"),
+        (
+            partial(current.upsert_user_directory, home_host=HOME),
+            REACTION_RESPONSES,
+            "user_directory",
+        ),
     ],
     ids=["notes", "users"],
 )
@@ -191,7 +240,8 @@ def test_older_and_repeated_polls_overwrite_nothing(spark, messy_folder, merge,
 def test_ties_between_merges_do_not_depend_on_their_order(spark, tmp_path, order):
     store = Warehouse(spark, tmp_path)
     for value in order:
-        notes = current.upsert_note_edits(store, polls(spark, (value, 0, notes_body(("n1", value)))))
+        responses = polls(spark, (value, 0, notes_body(("n1", value))))
+        notes = current.upsert_note_edits(store, responses)
         responses = polls(spark, (value, 0, reactions_body(("u1", value))))
         users = current.upsert_user_directory(store, responses, HOME)
 

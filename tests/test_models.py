@@ -18,7 +18,8 @@ HOME = "home.example"
 
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def mean_square(errors):
@@ -47,7 +48,8 @@ def test_note_predictions_beat_the_mean(spark, sample_folder):
     training, held_out = scores[scores.timestamp < START], scores[scores.timestamp >= START]
 
     notes = queries.predict_note_reactions(spark, sample_folder).toPandas()
-    assert sorted(zip(notes.noteid, notes.reactions)) == sorted(zip(held_out.noteid, held_out.score))
+    true_counts = sorted(zip(held_out.noteid, held_out.score))
+    assert sorted(zip(notes.noteid, notes.reactions)) == true_counts
     truth, mean = np.log1p(notes.reactions), np.log1p(training.score).mean()
     assert mean_square(truth - notes.predicted_log) <= 0.96**2 * mean_square(truth - mean)
 
@@ -55,9 +57,10 @@ def test_note_predictions_beat_the_mean(spark, sample_folder):
 def contacts_of(spark, folder):
     """Each user's accounts from before the forecast's start, and those that came later."""
     store = Warehouse(spark, folder)
-    pairs = store.reactions().join(store.notes(), "noteid").select("userid", "accountid", "timestamp")
+    pairs = store.reactions().join(store.notes(), "noteid").where("userid <> accountid")
+    pairs = pairs.select("userid", "accountid", "timestamp").dropna()
     old, later = defaultdict(set), defaultdict(set)
-    for userid, accountid, timestamp in ordered(pairs.dropna().where("userid <> accountid")):
+    for userid, accountid, timestamp in ordered(pairs):
         (old if timestamp < START else later)[userid].add(accountid)
     return old, later
 
@@ -148,7 +151,8 @@ def test_communities_keep_most_reactions_inside(spark, sample_folder):
 
     members = queries.reactor_communities(spark, sample_folder).toPandas()
     assert sorted(members.userid) == sorted(set(flows.userid))
-    assert (members.groupby("community_id").userid.transform("size") == members.community_size).all()
+    sizes = members.groupby("community_id").userid.transform("size")
+    assert (sizes == members.community_size).all()
     shares = flows.merge(members).pivot_table("num", "accountid", "community_id", "sum", 0)
     shares /= flows.num.sum()
     surplus = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))

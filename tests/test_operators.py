@@ -101,12 +101,24 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_LIMIT_BYTES])
-def test_peeling_follows_a_cascade_to_its_end(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+@pytest.mark.parametrize("wanted", [[], [None], ["b", "b", "d"], ["", None, "c"]], ids=str)
+def test_lookups_lose_no_row_with_or_without_a_broadcast(spark, threshold, wanted):
+    keys = [None, "", "a", "b", "b", "c", "d", "e"]
+    history, asked = (frame(spark, "key STRING", zip(each)) for each in (keys, wanted))
+    matches = Counter((key,) for key in keys if key in wanted)
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert matches <= bag(joins.prefilter(history, asked, "key")) <= Counter(zip(keys))
+        assert bag(joins.matching(history, asked, "key")) == matches - Counter([(None,)])
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_peeling_follows_a_cascade_to_its_end(spark, threshold):
     triangle_with_tail = [*combinations("abc", 2), *pairwise("cdefgh"), ("x", "y")]
 
-    core = graphs.core_degrees(frame(spark, EDGES, triangle_with_tail), min_degree=2)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        core = graphs.core_degrees(frame(spark, EDGES, triangle_with_tail), min_degree=2)
     assert sorted(ordered(core)) == [("a", 2, 2), ("b", 2, 2), ("c", 2, 3)]
 
 
@@ -117,7 +129,8 @@ def test_hops_have_no_depth_limit_and_survive_cycles(spark):
 
     hops = graphs.shortest_hops(frame(spark, EDGES, edges), starts)
     further = [(path[at], at, path[at - 1]) for at in range(2, len(path))]
-    assert bag(hops) == Counter([("p00", 0, None), ("other", 0, None), ("p01", 1, "other"), *further])
+    nearest = [("p00", 0, None), ("other", 0, None), ("p01", 1, "other")]
+    assert bag(hops) == Counter(nearest + further)
 
 
 @pytest.mark.parametrize("acyclic", [False, True])
@@ -140,7 +153,8 @@ def test_pagerank_equals_the_plain_iteration(spark, acyclic):
 
 
 @pytest.mark.parametrize(("min_jaccard", "min_shared"), [(0.5, 6), (0.2, 1), (1.0, 3)])
-def test_similar_sets_miss_no_pair(spark, min_jaccard, min_shared):
+def test_similar_sets_miss_no_pair(spark, monkeypatch, min_jaccard, min_shared):
+    monkeypatch.setattr("kudoscope.operators.similarity._OWNERS_PER_SLICE", 3)
     rng = random.Random(5)
     sets = {"half": set(range(6)), "whole": set(range(12))}
     for family, size in enumerate([4, 6, 9, 15, 40, 2500]):

@@ -26,6 +26,7 @@ def test_the_follow_rule_reads_only_what_it_needs(spark, sample_folder):
         plan = plan_of(queries.follow_candidates(spark, sample_folder))
 
     assert "GreaterThanOrEqual(timestamp," in plan
+    assert "GreaterThanOrEqual(noteid," in plan
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
         "noteid:string,timestamp:timestamp",
         "noteid:string,userid:string",
@@ -34,7 +35,7 @@ def test_the_follow_rule_reads_only_what_it_needs(spark, sample_folder):
 
 def test_a_viral_note_is_split_over_many_tasks(spark):
     noteid = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).cast("string")
-    reactions = spark.range(90_000).select(noteid.alias("noteid"), F.md5(F.hex("id")).alias("userid"))
+    reactions = spark.range(90_000).select(noteid, F.md5(F.hex("id"))).toDF("noteid", "userid")
     notes = spark.range(5000).select(
         F.col("id").cast("string").alias("noteid"), F.timestamp_seconds("id").alias("timestamp")
     )
@@ -66,11 +67,13 @@ def test_the_newest_notes_need_no_full_sort(spark, sample_folder):
     assert "TakeOrderedAndProject" in plan_of(queries.latest_notes(spark, sample_folder))
 
 
-def test_each_body_is_parsed_once(spark, sample_folder):
+def test_filters_do_not_repeat_the_parsing_of_a_body(spark, sample_folder):
     landed = Warehouse(spark, sample_folder).read(catalog.NOTE_RESPONSES)
     usable = responses.with_note_reason(responses.note_pages(landed)).where("reason IS NULL")
 
-    assert plan_of(responses.flatten_notes(usable)).count("from_json(") == 1
+    # One pass for the elements, and the syntax check that only doubtful bodies reach.
+    passes = re.findall(r"from_json\(StructField\((\w+)", plan_of(responses.flatten_notes(usable)))
+    assert passes == ["values", "closed"]
 
 
 def test_a_lookup_in_a_keyed_table_is_done_before_its_parts_are_combined(spark, tmp_path):
@@ -78,7 +81,8 @@ def test_a_lookup_in_a_keyed_table_is_done_before_its_parts_are_combined(spark,
     for noteid in "ab":
         table.upsert(frame(spark, table.spec.schema, [(noteid, "u", None)]))
 
-    plan = plan_of(matching(table.read(), frame(spark, "noteid STRING", [("a",), ("c",)]), "noteid"))
+    wanted = frame(spark, "noteid STRING", [("a",), ("c",)])
+    plan = plan_of(matching(table.read(), wanted, "noteid"))
     assert plan.index("partial_min") < plan.index("LeftSemi")
 
 

@@ -29,7 +29,7 @@ def folder(tmp_path_factory):
     return write_folder(
         tmp_path_factory.mktemp("rules"),
         notelist=NOTES,
-        reactionlist=[(note, *user) for user, notes in REACTED_TO.items() for note in notes.split()],
+        reactionlist=[(note, *user) for user, ids in REACTED_TO.items() for note in ids.split()],
         excluded_users=[("ux",)],
         instance_config=[("home", "h", True, "me", "regulars"), ("mirror", "m", False, None, None)],
     )

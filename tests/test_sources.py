@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kudoscope import Landing, Warehouse, catalog
 from kudoscope.catalog import TableSpec
-from kudoscope.scratch import materialize, scratch_folder
+from kudoscope.scratch import materialize, scratch_folder, scratch_scope
 from kudoscope.sources.tables import MissingTableError, TableExistsError
 from tests.support import bag, frame, ordered, write_folder
 
@@ -90,7 +90,7 @@ def test_sql_parameters_are_values_and_never_text(spark, messy_folder):
     assert store.sql(query.format(":host"), {"host": "x' OR '1'='1"}).first()[0] == 0
 
 
-@pytest.mark.parametrize("spec", [catalog.NOTE_RESPONSES, catalog.ACTION_RESULTS], ids=lambda s: s.name)
+@pytest.mark.parametrize("spec", [catalog.NOTE_RESPONSES, catalog.ACTION_RESULTS])
 def test_landed_records_come_back_unchanged(spark, messy_folder, tmp_path, spec):
     records, landing = Warehouse(spark, messy_folder).read(spec), Landing(spark, str(tmp_path))
     landing.land(spec, records)
@@ -100,7 +100,23 @@ def test_landed_records_come_back_unchanged(spark, messy_folder, tmp_path, spec)
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     written = materialize(spark.range(3)).inputFiles()[0]
-    assert Path(written.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert Path(written.removeprefix("file://")).is_relative_to(shared)
+
+
+def test_a_scope_removes_only_the_folders_made_within_it(spark):
+    before = Path(scratch_folder(spark))
+    with scratch_scope():
+        within = Path(scratch_folder(spark))
+        assert within.exists()
+
+    assert before.exists() and not within.exists()
+
+
+def test_nothing_landed_yet_is_empty_but_a_wrong_landing_folder_is_an_error(spark, tmp_path):
+    assert Landing(spark, str(tmp_path)).read(catalog.NOTE_RESPONSES).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        Landing(spark, f"{tmp_path}/mistyped").read(catalog.NOTE_RESPONSES)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

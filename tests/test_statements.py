@@ -85,7 +85,8 @@ UNSTATED = [
 @pytest.fixture(scope="module")
 def results(request, spark, pool):
     """The future result of each selected test's query on its folder."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def run(query, folder):
         return query(spark, folder).toArrow()

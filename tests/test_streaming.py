@@ -52,7 +52,7 @@ CASES = {
     "follow_alerts": Case(
         BOTH,
         lambda *given: reactors.stream_follow_alerts(*given, SETTINGS),
-        lambda store: store.read(catalog.FOLLOW_ALERTS),
+        lambda store: reactors.follow_alerts(store, SETTINGS),
     ),
     "poll_health": Case(
         BOTH, poller.stream_poll_health, lambda store: store.read(catalog.POLL_HEALTH)
@@ -152,16 +152,28 @@ def test_a_late_response_joins_or_splits_outages_while_the_stream_runs(spark, tm
 def test_reactions_wait_for_their_note(spark, tmp_path):
     store, landing = Warehouse(spark, tmp_path), Landing(spark, f"{tmp_path}/landing")
 
-    def alerts():
-        streams = map(landing.stream, BOTH)
-        reactors.stream_follow_alerts(store, *streams, Settings(follow_threshold=0)).awaitTermination()
-        return ordered(store.read(catalog.FOLLOW_ALERTS))
+    def alerts(threshold=0):
+        streams, settings = map(landing.stream, BOTH), Settings(follow_threshold=threshold)
+        reactors.stream_follow_alerts(store, *streams, settings).awaitTermination()
+        return ordered(reactors.follow_alerts(store, settings))
 
-    land(landing, NOTE_RESPONSES)
     land(landing, REACTION_RESPONSES, ("n1", "04:00:00", reactions_body(("u1", "ann"))))
     assert alerts() == []
-    land(landing, NOTE_RESPONSES, ("me", "05:00:00", notes_body(("n1", "", "2024-01-26T00:00:00Z"))))
+    body = notes_body(("n1", "", "2024-01-26T00:00:00Z"))
+    land(landing, NOTE_RESPONSES, ("me", "05:00:00", body))
     assert alerts() == [("u1", 1, utc("2024-01-27T05:00:00"))]
+    assert alerts(threshold=1) == []
+
+
+def test_running_counts_follow_appends_and_replacements(spark, tmp_path):
+    store = Warehouse(spark, tmp_path)
+    counts, reactions = store.table(catalog.NAME_COUNTS), store.table(catalog.REACTIONS)
+    row = frame(spark, catalog.REACTIONS.schema, [("n1", "u1", None, "home.example")])
+
+    for modes, expected in [(["append"], 1), ([], 1), (["append"] * 2, 3), (["replace"], 1)]:
+        for mode in modes:
+            reactions.save(row, mode)
+        assert ordered(loading.catch_up_counts(counts, reactions), "num") == [(expected,)]
 
 
 def test_a_late_poll_moves_the_last_find_back(spark, empty_folder):
