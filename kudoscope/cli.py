@@ -33,7 +33,7 @@ class _Run:
 
     @property
     def landing(self) -> Landing:
-        return Landing(self.store.spark, self.options.landing or f"{self.store.root}/landing")
+        return Landing(self.store.spark, self.options.landing or self.store.landing.root)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         return self.landing.stream(spec, self.options.files_per_batch)

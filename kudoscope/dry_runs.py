@@ -22,10 +22,9 @@ from kudoscope.streaming import ledger, loading, poller, reactors
 
 def _land(branch: Warehouse, *specs: TableSpec) -> Landing:
     """Put archived responses, unchanged, back into the form in which they landed."""
-    landing = Landing(branch.spark, f"{branch.root}/landing")
     for spec in specs:
-        landing.land(spec, branch.read(spec))
-    return landing
+        branch.landing.land(spec, branch.read(spec))
+    return branch.landing
 
 
 def account_note_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,8 +86,9 @@ def _set_aside_failures(warehouse: Warehouse, pages: DataFrame, strict: bool = F
         if strict:
             raise FailedResponsesError(message)
         quarantine = warehouse.table(catalog.REJECTED_RESPONSES)
-        held = quarantine.read()
-        rejects = pages.where(failed).select(held.columns).distinct()
+        rejects, held = pages.where(failed).drop("items").distinct(), quarantine.read()
+        if quarantine.exists():
+            held = prefilter(held, pages.where(failed), "request_key")
         quarantine.append(unseen(rejects, held, ["source", *RESPONSE_KEY, "body"]))
         _log.warning("%s; see %s", message, quarantine.path)
     return pages

@@ -1,13 +1,17 @@
 """Apply fitted linear models as plain column expressions, which stay in generated code."""
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Beyond this, digits depend on the order in which tasks finish, and a rerun would differ.
+_DECIMALS = 6
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, inputs: str) -> Column:
+
+def linear_score(
+    model: LinearRegressionModel | GeneralizedLinearRegressionModel, inputs: str
+) -> Column:
     """The model's intercept plus the weighted sum of an array column."""
-    weights = model.coefficients.toArray().tolist()
+    weights = model.coefficients.toArray().round(_DECIMALS).tolist()
     terms = (F.col(inputs)[index] * weight for index, weight in enumerate(weights))
-    return sum(terms, F.lit(model.intercept))
+    return F.round(sum(terms, F.lit(round(model.intercept, _DECIMALS))), _DECIMALS)

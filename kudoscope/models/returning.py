@@ -2,8 +2,8 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,20 +26,26 @@ def predict_returning_reactors(
     training_start = start - timedelta(days=horizon_days)
     days = user_days(notes, reactions, zone)
     states = materialize(_user_states(days, [training_start, start], horizon_days))
-    training = states.where(F.col("start") == F.lit(training_start)).select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("returned").cast("double").alias("label"),
-    )
-    examples, returns = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < returns < examples:
-        model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(training)
-        probability = 1 / (1 + F.exp(-linear_score(model, "features")))
-    else:
-        probability = F.lit((returns + 1) / (examples + 2))
+    probability = _fit(states.where(F.col("start") == F.lit(training_start)))
     current = states.where(F.col("start") == F.lit(start))
     return current.select("userid", "past_reactions", "returned", probability.alias("probability"))
 
 
+def _fit(training: DataFrame) -> Column:
+    """The learnt probability as an expression over `features`."""
+    users, returns = F.count("*"), F.count_if("returned")
+    all_users, all_returns = training.agg(users, returns).first()
+    if not 0 < all_returns < all_users:
+        return F.lit((all_returns + 1) / (all_users + 2))
+    # Users with the same history become one weighted example.
+    alike = training.groupBy("features")
+    examples = materialize(alike.agg((returns / users).alias("label"), users.alias("weight")))
+    # With so few features, this Newton solver needs far fewer passes than a gradient method.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, weightCol="weight")
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    return 1 / (1 + F.exp(-linear_score(model, "features")))
+
+
 def _user_states(days: DataFrame, starts: list[date], horizon_days: int) -> DataFrame:
     """Per user and start: `features` of the time before it, and whether they `returned` after."""
     age = F.datediff("start", "day")

@@ -36,8 +36,8 @@ def reactor_segments(
     if not scaled:
         return users.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*scaled))
-    points = materialize(users.groupBy(*_TRAITS).count()).withColumn("features", features)
-    model = _best_model(points, k, restarts)
+    points = materialize(users.groupBy(*_TRAITS).count().sortWithinPartitions(*_TRAITS))
+    model = _best_model(points.withColumn("features", features), k, restarts)
 
     first_traits = [center[0] for center in model.clusterCenters()]
     by_activity = sorted(range(len(first_traits)), key=first_traits.__getitem__)

@@ -43,10 +43,14 @@ def with_reaction_counts(notes: DataFrame, reactions: DataFrame) -> DataFrame:
     return notes.join(reactions_per_note(reactions), "noteid", "left").fillna({"reactions": 0})
 
 
+def at_latest_time(notes: DataFrame, *keys: str) -> DataFrame:
+    """Each null-free value of `keys` once, with the greatest `timestamp` of its rows, if any."""
+    return notes.dropna(subset=keys).groupBy(*keys).agg(F.max("timestamp").alias("timestamp"))
+
+
 def note_times(notes: DataFrame) -> DataFrame:
     """`(noteid, timestamp)`: each note that has a time, once, at the latest that is stored."""
-    timed = notes.dropna(subset=["noteid", "timestamp"])
-    return timed.groupBy("noteid").agg(F.max("timestamp").alias("timestamp"))
+    return at_latest_time(notes.dropna(subset="timestamp"), "noteid")
 
 
 def note_days(notes: DataFrame, zone: str) -> DataFrame:

@@ -5,19 +5,16 @@ from pyspark.sql import functions as F
 
 from kudoscope.operators.joins import split_join
 from kudoscope.operators.ranking import top_per_group
+from kudoscope.plans.facts import at_latest_time
 
 
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("timestamp"), F.desc("noteid")]
 
 
-def _at_latest_time(notes: DataFrame, *keys: str) -> DataFrame:
-    return notes.dropna(subset="noteid").groupBy(*keys).agg(F.max("timestamp").alias("timestamp"))
-
-
 def latest_notes(notes: DataFrame, k: int) -> DataFrame:
     """`(noteid, timestamp, position)` of the `k` newest notes of the whole store."""
-    newest = _at_latest_time(notes, "noteid").orderBy(_newest_first()).limit(k)
+    newest = at_latest_time(notes, "noteid").orderBy(_newest_first()).limit(k)
     in_order = F.sort_array(F.collect_list(F.struct("timestamp", "noteid")), asc=False)
     return newest.select(F.posexplode(in_order).alias("index", "note")).select(
         "note.noteid", "note.timestamp", (F.col("index") + 1).alias("position")
@@ -26,6 +23,6 @@ def latest_notes(notes: DataFrame, k: int) -> DataFrame:
 
 def account_poll_plan(notes: DataFrame, accounts: DataFrame, k: int) -> DataFrame:
     """`(accountid, noteid, timestamp, position)` of each polled account's `k` newest notes."""
-    timed = _at_latest_time(notes, "accountid", "noteid")
+    timed = at_latest_time(notes, "accountid", "noteid")
     polled = split_join(timed, accounts.select("accountid"), "accountid", "left_semi")
     return top_per_group(polled, ["accountid"], _newest_first(), k)

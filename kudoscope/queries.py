@@ -208,6 +208,12 @@ def withdrawn_reactions(
     return polls.withdrawn_reactions(polled, store.reactions(), settings.page_size)
 
 
+def deleted_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored notes that have gone from their account's latest page."""
+    store = Warehouse(spark, folder)
+    return polls.deleted_notes(store.responses(catalog.NOTE_RESPONSES), store.notes())
+
+
 def poll_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per account, the failed polls and the gaps through which notes may have been missed."""
     store = Warehouse(spark, folder)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kudoscope.functions.times import elapsed_days
+from kudoscope.functions.times import elapsed_days, parse_instant
 from kudoscope.operators.joins import prefilter, split_join
 from kudoscope.operators.sequences import in_blocks, with_previous
-from kudoscope.plans.facts import REACTION_KEY, distinct_reactions, note_times
+from kudoscope.plans.facts import REACTION_KEY, at_latest_time, distinct_reactions, note_times
 from kudoscope.plans.responses import RESPONSE_KEY, note_pages, reaction_pages
 from kudoscope.scratch import materialize
 
@@ -45,6 +45,37 @@ def withdrawn_reactions(responses: DataFrame, reactions: DataFrame, page_size: i
     )
 
 
+def deleted_notes(responses: DataFrame, notes: DataFrame) -> DataFrame:
+    """The stored notes that their account's latest usable poll should show, but does not.
+
+    A page holds the newest notes without a break, so it should show every note that is dated
+    strictly between its oldest and its newest note with a text.
+    """
+    times = F.transform(
+        "items", lambda note: F.when(note["text"].isNotNull(), parse_instant(note["createdAt"]))
+    )
+    page = F.struct(
+        F.col("fetched_at").alias("checked_at"),
+        F.col("items.id").alias("shown"),
+        F.array_min("times").alias("oldest"),
+        F.array_max("times").alias("newest"),
+    )
+    latest = (
+        note_pages(responses)
+        .dropna(subset="items")
+        .withColumn("times", times)
+        .groupBy(F.col("request_key").alias("accountid"))
+        .agg(F.max(page).alias("page"))
+        .select("accountid", "page.*")
+    )
+    return (
+        split_join(at_latest_time(notes, "accountid", "noteid"), latest, "accountid")
+        .where((F.col("oldest") < F.col("timestamp")) & (F.col("timestamp") < F.col("newest")))
+        .where(F.array_position("shown", F.col("noteid")) == 0)
+        .select("accountid", "noteid", "timestamp", "checked_at")
+    )
+
+
 def poll_coverage(responses: DataFrame, accounts: DataFrame, page_size: int) -> DataFrame:
     """Per polled account, how often its notes may have been missed.
 

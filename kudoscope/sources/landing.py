@@ -23,10 +23,14 @@ class Landing:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether there is a subfolder for this kind of record."""
+        return files.exists(self.spark, self._folder(spec))
+
     def read(self, spec: TableSpec) -> DataFrame:
         """All landed records of one kind."""
         self._check_root()
-        paths = [files.literal(path) for path in files.find(self.spark, self.root, spec.name)]
+        paths = [files.literal(self._folder(spec))] if self.has(spec) else []
         return _keep_unreadable(self.spark.read.load(paths, **_read_options(spec)))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
@@ -42,9 +46,12 @@ class Landing:
     def land(self, spec: TableSpec, records: DataFrame) -> None:
         """Add records as new files."""
         records.write.option("timeZone", "UTC").json(
-            f"{self.root}/{spec.name}", mode="append", timestampFormat=_MICROSECOND_FORMAT
+            self._folder(spec), mode="append", timestampFormat=_MICROSECOND_FORMAT
         )
 
+    def _folder(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.name}"
+
     def _check_root(self) -> None:
         if not files.exists(self.spark, self.root):
             raise FileNotFoundError(f"there is no landing folder {self.root}")

@@ -7,6 +7,7 @@ from kudoscope.catalog import TableSpec
 from kudoscope.scratch import scratch_folder
 from kudoscope.sources import files
 from kudoscope.sources.instances import Instance, load_instances
+from kudoscope.sources.landing import Landing
 from kudoscope.sources.tables import KeyedTable, MissingTableError, Table
 
 
@@ -15,11 +16,13 @@ class Warehouse:
 
     Plain Parquet data at `<name>.parquet` is taken as the history of the source table of that
     name. So an export of another system is a warehouse as it stands, and is never modified.
+    Responses and results that have no such archive are read from the `landing` subfolder.
     """
 
     def __init__(self, spark: SparkSession, root: str, parent: "Warehouse | None" = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.landing = Landing(spark, f"{self.root}/landing")
         self._parent = parent
 
     def table(self, spec: TableSpec) -> Table:
@@ -34,7 +37,7 @@ class Warehouse:
         """The rows of a table that must exist. A mistyped path should not pass for no data."""
         table = self.keyed_table(spec) if spec.keys else self.table(spec)
         if not table.exists():
-            raise MissingTableError(f"there is no table {spec.name} in {self.root}")
+            raise self._missing(spec)
         return table.read()
 
     def branch(self) -> "Warehouse":
@@ -46,12 +49,14 @@ class Warehouse:
         return Warehouse(self.spark, f"{self.root}/{name}")
 
     def stream_history(self, spec: TableSpec, bytes_per_batch: int = 2**38) -> DataFrame:
-        """The plain Parquet data of a source table as a stream, in no particular order."""
-        if not files.exists(self.spark, self._history_path(spec)):
-            raise MissingTableError(f"there is no {spec.name}.parquet in {self.root}")
-        pattern = files.pattern_for(self.root, f"{spec.name}.parquet")
-        reader = self.spark.readStream.schema(spec.schema)
-        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        """The history of a source table as a stream, in no particular order."""
+        if files.exists(self.spark, self._history_path(spec)):
+            pattern = files.pattern_for(self.root, f"{spec.name}.parquet")
+            reader = self.spark.readStream.schema(spec.schema)
+            return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        if self.landing.has(spec):
+            return self.landing.stream(spec)
+        raise self._missing(spec)
 
     def sql(self, query: str, parameters: dict | list | None = None) -> DataFrame:
         """Run SQL text in which `notelist` and `reactionlist` are the two stores."""
@@ -91,6 +96,9 @@ class Warehouse:
         """The configured servers."""
         return load_instances(self.read(catalog.INSTANCE_CONFIG))
 
+    def _missing(self, spec: TableSpec) -> MissingTableError:
+        return MissingTableError(f"there is no table {spec.name} in {(self._parent or self).root}")
+
     def _history_path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}.parquet"
 
@@ -101,6 +109,6 @@ class Warehouse:
             inherited = self._parent.table(spec)
             return inherited.read() if inherited.exists() else None
         path = self._history_path(spec)
-        if not files.exists(self.spark, path):
-            return None
-        return self.spark.read.schema(spec.schema).parquet(files.literal(path))
+        if files.exists(self.spark, path):
+            return self.spark.read.schema(spec.schema).parquet(files.literal(path))
+        return self.landing.read(spec) if self.landing.has(spec) else None

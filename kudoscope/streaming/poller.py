@@ -14,6 +14,7 @@ from kudoscope import catalog
 from kudoscope.functions.times import floor_instant
 from kudoscope.operators.joins import split_join
 from kudoscope.plans.responses import REACTIONS, RESPONSE_KEY, classify, decode, with_source
+from kudoscope.scratch import materialize
 from kudoscope.sources.tables import KeyedTable
 from kudoscope.sources.warehouse import Warehouse
 from kudoscope.streaming.runner import start
@@ -26,9 +27,14 @@ def _log_batch(log: KeyedTable, batch: DataFrame, period: timedelta) -> DataFram
     """Note a batch in the log, and return all logged responses of the periods that it spans."""
     responses = classify(decode(batch.dropna(subset=RESPONSE_KEY)))
     logged = log.upsert(responses.withColumn("period", floor_instant("fetched_at", period)))
-    first, last = logged.agg(F.unix_micros(F.min("period")), F.unix_micros(F.max("period"))).first()
-    bounds = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
-    return log.read().where(F.col("period").between(*bounds))
+    return _spanned(log, logged)
+
+
+def _spanned(log: KeyedTable, periods: DataFrame) -> DataFrame:
+    """The logged responses from the first to the last `period` of some rows."""
+    ends = periods.agg(F.unix_micros(F.min("period")), F.unix_micros(F.max("period"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in ends)
+    return log.read().where(F.col("period").between(first, last))
 
 
 def stream_poll_health(
@@ -63,10 +69,12 @@ def stream_poll_outages(
     """Keep a table of outages: runs of minutes in which most reaction polls failed.
 
     A late response can split an outage or join two, so the table is replaced after each batch.
+    Notes are counted anew only for the outages whose other figures have changed.
     """
     section = warehouse.section("poll_outages_stream")
     log = section.keyed_table(catalog.POLL_LOG)
     minutes = section.keyed_table(catalog.POLL_MINUTES)
+    outages = warehouse.table(catalog.POLL_OUTAGES)
     failed = F.col("kind") == "rejected"
 
     def update(batch: DataFrame, _batch_id: int) -> None:
@@ -74,17 +82,19 @@ def stream_poll_outages(
         minutes.upsert(
             touched.agg(F.count("*").alias("responses"), F.count_if(failed).alias("failures"))
         )
-        failures = log.read().where(failed).withColumnRenamed("period", "minute")
-        warehouse.table(catalog.POLL_OUTAGES).replace(_outages(minutes.read(), failures))
+        runs = _bad_runs(minutes.read())
+        runs = materialize(runs.join(outages.read(), runs.columns, "left"))
+        recounted = _count_notes(runs.where(F.col("notes").isNull()).drop("notes"), log)
+        outages.replace(runs.dropna(subset="notes").unionByName(recounted))
 
     responses = reaction_responses.withColumn("source", F.lit(REACTIONS))
     return start(section, responses, update, interval)
 
 
-def _outages(minutes: DataFrame, failures: DataFrame) -> DataFrame:
+def _bad_runs(minutes: DataFrame) -> DataFrame:
     # The sessions are formed from one row per bad minute, so from 1,440 rows a day at most. Their
     # gap is longer than one minute and shorter than two, which joins only consecutive minutes.
-    outages = (
+    return (
         minutes.where(2 * F.col("failures") > F.col("responses"))
         .groupBy(F.session_window("minute", "90 seconds"))
         .agg(
@@ -95,11 +105,16 @@ def _outages(minutes: DataFrame, failures: DataFrame) -> DataFrame:
         )
         .drop("session_window")
     )
+
+
+def _count_notes(runs: DataFrame, log: KeyedTable) -> DataFrame:
+    """Add to each run the number of distinct `notes` whose polls failed within it."""
     offsets = F.explode(F.sequence(F.lit(0), F.col("minutes") - 1))
     minute = F.timestamp_seconds(F.unix_seconds("started_at") + F.col("offset") * _MINUTE.seconds)
-    outage_minutes = outages.withColumn("offset", offsets).withColumn("minute", minute)
+    run_minutes = runs.withColumn("offset", offsets).withColumn("period", minute)
+    failures = _spanned(log, run_minutes).where(F.col("kind") == "rejected")
     return (
-        split_join(failures.select("minute", "request_key"), outage_minutes, "minute")
-        .groupBy(outages.columns)
+        split_join(failures, run_minutes, "period")
+        .groupBy(runs.columns)
         .agg(F.count_distinct("request_key").alias("notes"))
     )

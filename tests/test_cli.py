@@ -38,6 +38,13 @@ def test_a_first_run_needs_no_stores(spark, fresh_store, command):
     assert sorted(ordered(outbox, "action", "userid")) == [("follow", "u1"), ("list_add", "u1")]
 
 
+@pytest.mark.parametrize("command", ["query reaction_feed", "dry-run stream_reactor_totals"])
+def test_landed_files_stand_in_for_an_archive(spark, fresh_store, capsys, command):
+    main([fresh_store.root, *command.split()], spark)
+
+    assert "u1" in capsys.readouterr().out
+
+
 def test_a_query_is_written_whole(spark, messy_folder, tmp_path):
     output = str(tmp_path / "result")
     main([messy_folder, "query", "follow_candidates", *RULES, "--output", output], spark)

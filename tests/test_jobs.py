@@ -50,7 +50,7 @@ def polls(spark, *responses):
 
 
 def landed(warehouse):
-    landing = Landing(warehouse.spark, f"{warehouse.root}/landing")
+    landing = warehouse.landing
     for spec in (NOTE_RESPONSES, REACTION_RESPONSES):
         landing.land(spec, warehouse.read(spec))
     return landing

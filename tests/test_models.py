@@ -102,7 +102,7 @@ def test_later_reactions_change_no_prediction(spark, pool, messy_folder, tmp_pat
     folders = [messy_folder, write_folder(tmp_path, **tables)]
 
     full, cut = pool.map(lambda folder: sorted(ordered(query(spark, folder), *columns)), folders)
-    assert full and full == [pytest.approx(row, abs=1e-8) for row in cut]
+    assert full and full == cut
 
 
 def test_segments_explain_most_of_the_variance(spark, sample_folder):
@@ -146,6 +146,16 @@ def test_models_cope_with_a_handful_of_rows(spark, pool, tmp_path, reacted):
     assert all(np.isfinite(result.select_dtypes("number")).all(axis=None) for result in results)
 
 
+def test_perfectly_separable_training_data_gives_valid_probabilities(spark, tmp_path):
+    notes = [("", f"n{age}", START - timedelta(days=age), "me") for age in (40, 20, 16, 5)]
+    reactions = [("n40", "gone", None, HOME), *[(note[1], "loyal", None, HOME) for note in notes]]
+    folder = write_folder(tmp_path, notelist=notes, reactionlist=reactions)
+
+    result = queries.predict_returning_reactors(spark, folder)
+    probabilities = dict(ordered(result, "userid", "probability"))
+    assert 0 <= probabilities["gone"] < probabilities["loyal"] <= 1
+
+
 def test_communities_keep_most_reactions_inside(spark, sample_folder):
     flows = stated("audiences", sample_folder).to_pandas().query("userid != accountid")
 

@@ -39,6 +39,7 @@ STATEMENTS = {
     queries.audience_hops: "audience_hops",
     queries.core_audience: "core_audience",
     queries.daily_engagement: "daily_engagement",
+    queries.deleted_notes: "deleted_notes",
     queries.follow_backtest: "follow_backtest",
     queries.follow_candidates: "follow_candidates",
     queries.follow_effect: "follow_effect",

@@ -80,7 +80,7 @@ def in_waves(records, in_time_order):
 
 def run_with_stops(store, case, stopper):
     """Land three waves. The second is stopped after each of its writes in turn, and resumed."""
-    landing = Landing(store.spark, f"{store.root}/landing")
+    landing = store.landing
     waves = {spec: in_waves(messy_tables()[spec.name], case.in_time_order) for spec in case.sources}
 
     def land(wave):
@@ -178,7 +178,7 @@ def test_running_counts_follow_appends_and_replacements(spark, tmp_path):
 
 def test_a_late_poll_moves_the_last_find_back(spark, empty_folder):
     store = Warehouse(spark, empty_folder).branch()
-    landing, body = Landing(spark, f"{store.root}/landing"), reactions_body(("u1", "ann"))
+    landing, body = store.landing, reactions_body(("u1", "ann"))
     land(landing, REACTION_RESPONSES, ("n1", "05:00:00", body), ("n2", "09:00:00", body))
     land(landing, REACTION_RESPONSES, ("n2", "03:00:00", body))
 
