@@ -62,7 +62,7 @@ _JOBS: dict[str, Callable[[_Run], DataFrame]] = {
         run.store, run.landing.read(REACTION_RESPONSES), run.settings.home_host
     ),
     "reach": lambda run: reach.reach_by_period(
-        reach.write_daily_reach(run.store, run.settings.zone)
+        reach.write_daily_reach(run.store, run.settings.zone, run.options.first_day)
     ),
     "compact": lambda run: maintenance.compact_reactions(run.store, run.settings.zone),
     "consolidate-notes": lambda run: run.store.table(catalog.NOTES).consolidate(),
@@ -157,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", "run a batch job that writes to the warehouse", handler=_run_job)
     job.add_argument("name", choices=_JOBS)
     job.add_argument("--strict", action="store_true", help="stop if a notes response failed")
+    job.add_argument("--first-day", type=date.fromisoformat, help="reach: refresh from this day on")
 
     stream = command("stream", "keep tables up to date as files land", handler=_run_stream)
     stream.add_argument("name", choices=_STREAMS)

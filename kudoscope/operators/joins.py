@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # What a row of one string takes in Spark's own format, besides the string.
 _ROW_OVERHEAD_BYTES = 24
+# A row of a bitmap: its index and one word of bits.
+_BITMAP_ROW_BYTES, _WORD_BITS = 24, 64
 
 
 def split_join(
@@ -39,8 +41,9 @@ def prefilter(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The result holds at least the rows that match, where null matches null. The range of the
     wanted keys always reaches the scan, which skips whole files if keys grow with time, as note
-    ids do. The keys themselves are broadcast only if they measure less than the session's
-    broadcast threshold; Spark's own estimate would take no account of any filter on them.
+    ids do. The keys are also measured, since Spark's estimate takes no account of filters. If
+    they fit the session's broadcast threshold they are broadcast, and if not, a bitmap of their
+    hashes that does fit, which is of use for about a hundred times as many keys.
     """
     return _prefilter(history, wanted, key)[0]
 
@@ -55,7 +58,8 @@ def matching(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def _prefilter(history: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, bool]:
     """The rows that may match on a string key, and whether they all do."""
     column = F.col(key)
-    size, least, greatest, wants_null = wanted.agg(
+    count, size, least, greatest, wants_null = wanted.agg(
+        F.count("*"),
         F.sum(F.zeroifnull(F.octet_length(key)) + _ROW_OVERHEAD_BYTES),
         F.min(key),
         F.max(key),
@@ -63,10 +67,24 @@ def _prefilter(history: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFra
     ).first()
     may_match = column.between(least, greatest) | (column.isNull() & F.lit(wants_null))
     in_range = history.where(may_match)
-    if (size or 0) > _broadcast_threshold(history.sparkSession):
-        return in_range, False
-    keys = F.broadcast(wanted.select(column.alias("_wanted")))
-    return in_range.join(keys, column.eqNullSafe(F.col("_wanted")), "left_semi"), True
+    threshold = _broadcast_threshold(history.sparkSession)
+    if (size or 0) <= threshold:
+        keys = F.broadcast(wanted.select(column.alias("_wanted")))
+        return in_range.join(keys, column.eqNullSafe(F.col("_wanted")), "left_semi"), True
+    words = threshold // _BITMAP_ROW_BYTES
+    if count < words * _WORD_BITS:
+        return _in_bitmap(in_range, wanted, key, words), False
+    return in_range, False
+
+
+def _in_bitmap(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> DataFrame:
+    """The rows whose key hashes to the same bit as a wanted one, in a bitmap of `words` rows."""
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    bit = F.pmod(F.hash(key), F.lit(_WORD_BITS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -9,6 +9,8 @@ _RECOMMENDED = {
     # Joins leave it to adaptive execution to split the partition of a viral note or busy user.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loops and micro-batches run the same plans again and again; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

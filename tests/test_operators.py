@@ -101,9 +101,9 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     )
 
 
-@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+@pytest.mark.parametrize("threshold", ["-1", "24b", "10MB"])
 @pytest.mark.parametrize("wanted", [[], [None], ["b", "b", "d"], ["", None, "c"]], ids=str)
-def test_lookups_lose_no_row_with_or_without_a_broadcast(spark, threshold, wanted):
+def test_lookups_lose_no_row_whatever_may_be_broadcast(spark, threshold, wanted):
     keys = [None, "", "a", "b", "b", "c", "d", "e"]
     history, asked = (frame(spark, "key STRING", zip(each)) for each in (keys, wanted))
     matches = Counter((key,) for key in keys if key in wanted)
@@ -113,7 +113,7 @@ def test_lookups_lose_no_row_with_or_without_a_broadcast(spark, threshold, wante
         assert bag(joins.matching(history, asked, "key")) == matches - Counter([(None,)])
 
 
-@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+@pytest.mark.parametrize("threshold", ["-1", "24b", "10MB"])
 def test_peeling_follows_a_cascade_to_its_end(spark, threshold):
     triangle_with_tail = [*combinations("abc", 2), *pairwise("cdefgh"), ("x", "y")]
 

@@ -2,12 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kudoscope import Warehouse, catalog, queries
 from kudoscope.operators import similarity
-from kudoscope.operators.joins import matching
+from kudoscope.operators.joins import matching, prefilter
 from kudoscope.plans import facts, responses
 from tests.support import configured, frame, plan_of
 
@@ -47,6 +48,23 @@ def test_a_viral_note_is_split_over_many_tasks(spark):
     assert tasks.value_counts().max() < 90_000 / 15
 
 
+def test_too_many_keys_to_broadcast_still_thin_out_the_history(spark):
+    history = spark.range(50_000).select("id", F.md5(F.hex("id")).alias("key"))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
+        kept = prefilter(history, history.where("id < 2000"), "key")
+        assert kept.where("id < 2000").count() == 2000
+        assert 2000 < kept.count() < 6000
+
+
+def test_written_times_have_statistics_to_skip_files_by(spark, messy_folder, tmp_path):
+    notes = Warehouse(spark, messy_folder).notes()
+    Warehouse(spark, tmp_path).table(catalog.NOTES).append(notes)
+
+    columns = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0)
+    assert columns.column(notes.columns.index("timestamp")).statistics.has_min_max
+
+
 def test_an_item_that_everyone_has_proposes_no_pairs(spark):
     members = [(owner, item) for owner in range(200) for item in (-1, -2, -3, -4, -5, owner)]
     cells = similarity._with_cells(frame(spark, "owner INT, item INT", members))
