@@ -4,6 +4,9 @@ It uses prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Dupl
 2008). If two sets have to share `n` items and both are listed rarest item first, they share one
 before the last `n - 1` of either. So only rare items propose pairs, and a set's most popular
 items are merely looked up for the pairs that are left. No pair is missed and every item counts.
+
+Of several identical sets, called twins, only one takes part in the search. The others join in
+when the result is written out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +19,7 @@ from kudoscope.scratch import materialize
 # cells is fixed, so finding where a set's prefix ends never sorts a huge set in one task.
 _CLASSES_PER_DOUBLING = 4
 _CELLS_PER_CLASS = 1024
-# An item that is in more short prefixes than this has its pairs formed by several tasks.
+# Where more owners than this share a prefix item or a whole set, several tasks form their pairs.
 _OWNERS_PER_SLICE = 1000
 
 
@@ -28,14 +31,60 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_shared: int) -> Dat
     """
     if not 0 < min_jaccard <= 1 or min_shared < 1:
         raise ValueError("min_jaccard must be in (0, 1] and min_shared at least 1")
-    members = materialize(_with_prefixes(_with_cells(members), min_jaccard, min_shared))
-    pairs = _count_shared(_candidates(members, min_jaccard, min_shared), members)
-    return pairs.select(
-        F.least("listed", "other").alias("owner_a"),
-        F.greatest("listed", "other").alias("owner_b"),
-        "shared",
-        (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("jaccard"),
-    ).where((F.col("shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
+    members = materialize(_with_cells(members))
+    twins = materialize(_twins(members, min_shared))
+    represented = twins.where(F.col("owner") != F.col("leader"))
+    members = split_join(members, represented, "owner", "left_anti")
+    members = materialize(_with_prefixes(members, min_jaccard, min_shared))
+
+    shared = F.col("shared")
+    jaccard = shared / (F.col("sizes") - shared)
+    leaders = twins.where(F.col("owner") == F.col("leader"))
+    pairs = (
+        _count_shared(_candidates(members, min_jaccard, min_shared), members)
+        .where((shared >= min_shared) & (jaccard >= min_jaccard))
+        .select("listed", "other", shared, jaccard.alias("jaccard"))
+        .union(leaders.select("owner", "leader", "size", F.lit(1.0)))
+    )
+    pairs = _for_each_twin(_for_each_twin(pairs, twins, "listed", "a"), twins, "other", "b")
+    return pairs.where((F.col("listed") != F.col("other")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("owner_a"), F.greatest("a", "b").alias("owner_b"), shared, "jaccard"
+    )
+
+
+def _slices() -> Column:
+    """Aggregate: into how many slices the owners of a group are split."""
+    return F.ceil(F.count("*") / _OWNERS_PER_SLICE).alias("slices")
+
+
+def _own_slice(owner: str) -> Column:
+    return F.pmod(F.xxhash64(owner), "slices")
+
+
+def _twins(members: DataFrame, min_size: int) -> DataFrame:
+    """`(owner, leader, size, slice)` for sets that have a twin, found by a 128-bit fingerprint."""
+    fingerprint = {
+        "size": F.count("*"),
+        "hash_xor": F.bit_xor(F.xxhash64("item")),
+        "hash_sum": F.sum(F.xxhash64(F.lit(1), "item").cast("decimal(20)")),
+    }
+    sets = members.groupBy("owner").agg(*[part.alias(name) for name, part in fingerprint.items()])
+    sets = sets.where(F.col("size") >= min_size)
+    groups = (
+        sets.groupBy(*fingerprint)
+        .agg(F.min("owner").alias("leader"), F.count("*").alias("owners"), _slices())
+        .where(F.col("owners") > 1)
+    )
+    twins = split_join(sets, groups, list(fingerprint))
+    return twins.select("owner", "leader", "size", _own_slice("owner").alias("slice"))
+
+
+def _for_each_twin(pairs: DataFrame, twins: DataFrame, side: str, name: str) -> DataFrame:
+    """Repeat each pair for every owner, as `name`, whom the owner on one `side` stands for."""
+    owners = twins.select("leader", "slice", "owner").toDF(side, "slice", name)
+    sliced = split_join(pairs, owners.drop(name).distinct(), side, "left")
+    expanded = split_join(sliced, owners, [side, "slice"], "left")
+    return expanded.withColumn(name, F.coalesce(name, side)).drop("slice")
 
 
 def _needed(fraction: float, size: Column, min_shared: int) -> Column:
@@ -47,7 +96,7 @@ def _with_cells(members: DataFrame) -> DataFrame:
     rarity_class = F.floor(F.log2("count") * _CLASSES_PER_DOUBLING)
     cell = rarity_class * _CELLS_PER_CLASS + F.pmod(F.xxhash64("item"), F.lit(_CELLS_PER_CLASS))
     cells = members.groupBy("item").count().select("item", cell.cast("int").alias("cell"))
-    return materialize(split_join(members, cells, "item"))
+    return split_join(members, cells, "item")
 
 
 def _with_prefixes(members: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
@@ -112,13 +161,12 @@ def _candidates(members: DataFrame, min_jaccard: float, min_shared: int) -> Data
 
 def _join_in_slices(small: DataFrame, large: DataFrame) -> DataFrame:
     """Join on the item. A crowded item's small sets are salted, and its large sets repeated."""
-    slices = F.ceil(F.count("*") / _OWNERS_PER_SLICE).alias("slices")
-    crowded = materialize(small.groupBy("item").agg(slices).where(F.col("slices") > 1))
+    crowded = materialize(small.groupBy("item").agg(_slices()).where(F.col("slices") > 1))
     small, large = (
         split_join(side, crowded, "item", "left").fillna({"slices": 1}) for side in (small, large)
     )
     return split_join(
-        small.withColumn("slice", F.pmod(F.xxhash64("small_owner"), "slices")),
+        small.withColumn("slice", _own_slice("small_owner")),
         large.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))),
         ["item", "slices", "slice"],
     )

@@ -1,12 +1,13 @@
--- The stored notes that lie within the time span of their account's latest page, but not on it.
+-- The stored notes dated between the end of their account's latest page and its poll, not on it.
 WITH latest AS (
     SELECT request_key AS accountid, fetched_at, [note ->> 'id' FOR note IN items] AS ids
     FROM (${pages})
     WHERE source = 'notes' AND items IS NOT NULL
     QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY request_key)
 ), spans AS (
-    SELECT accountid, fetched_at, ids, min(timestamp) AS oldest, max(timestamp) AS newest
+    SELECT accountid, fetched_at, ids, max(timestamp) AS page_end
     FROM latest JOIN (${note_sightings}) USING (accountid, fetched_at)
+    WHERE position > len(ids) - 3
     GROUP BY accountid, fetched_at, ids
 ), stored AS (
     SELECT accountid, noteid, max(timestamp) AS timestamp
@@ -14,4 +15,4 @@ WITH latest AS (
 )
 SELECT accountid, noteid, timestamp, fetched_at AS checked_at
 FROM stored JOIN spans USING (accountid)
-WHERE timestamp > oldest AND timestamp < newest AND NOT list_contains(ids, noteid)
+WHERE timestamp > page_end AND timestamp < fetched_at AND NOT list_contains(ids, noteid)

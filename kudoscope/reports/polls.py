@@ -10,6 +10,9 @@ from kudoscope.plans.facts import REACTION_KEY, at_latest_time, distinct_reactio
 from kudoscope.plans.responses import RESPONSE_KEY, note_pages, reaction_pages
 from kudoscope.scratch import materialize
 
+# How many of a page's last elements tell how far back it reaches.
+_PAGE_TAIL = 3
+
 
 def _usable_polls(responses: DataFrame) -> DataFrame:
     """`(noteid, fetched_at, userids)` per usable reaction response, decoded only once."""
@@ -48,29 +51,29 @@ def withdrawn_reactions(responses: DataFrame, reactions: DataFrame, page_size: i
 def deleted_notes(responses: DataFrame, notes: DataFrame) -> DataFrame:
     """The stored notes that their account's latest usable poll should show, but does not.
 
-    A page holds the newest notes without a break, so it should show every note that is dated
-    strictly between its oldest and its newest note with a text.
+    A page lists the newest notes first, so it should show all that are dated between its end and
+    the poll. A note that was published late sits among newer ones with an old date; to be safe
+    from those, the end is the latest time among the last few notes with a text.
     """
-    times = F.transform(
-        "items", lambda note: F.when(note["text"].isNotNull(), parse_instant(note["createdAt"]))
+    tail_times = F.transform(
+        F.slice(F.reverse("items"), 1, _PAGE_TAIL),
+        lambda note: F.when(note["text"].isNotNull(), parse_instant(note["createdAt"])),
     )
     page = F.struct(
         F.col("fetched_at").alias("checked_at"),
         F.col("items.id").alias("shown"),
-        F.array_min("times").alias("oldest"),
-        F.array_max("times").alias("newest"),
+        F.array_max(tail_times).alias("end"),
     )
     latest = (
         note_pages(responses)
         .dropna(subset="items")
-        .withColumn("times", times)
         .groupBy(F.col("request_key").alias("accountid"))
         .agg(F.max(page).alias("page"))
         .select("accountid", "page.*")
     )
     return (
         split_join(at_latest_time(notes, "accountid", "noteid"), latest, "accountid")
-        .where((F.col("oldest") < F.col("timestamp")) & (F.col("timestamp") < F.col("newest")))
+        .where((F.col("end") < F.col("timestamp")) & (F.col("timestamp") < F.col("checked_at")))
         .where(F.array_position("shown", F.col("noteid")) == 0)
         .select("accountid", "noteid", "timestamp", "checked_at")
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from kudoscope import Settings, Warehouse, queries
+from kudoscope.models.recommendations import recommend_accounts
 from tests.samples import messy_tables
 from tests.support import bag, ordered, stated, utc, write_folder
 
@@ -87,6 +88,40 @@ def test_recommendations_are_complete_and_beat_popularity(request, spark, folder
     assert hits >= (1.1 if len(popularity) >= 50 else 1) * baseline_hits
 
 
+def test_reading_charts_only_so_deep_equals_scoring_every_account(spark, tmp_path):
+    rng, accounts = random.Random(9), [f"a{number:02}" for number in range(30)]
+    users = [*accounts[:5], *[f"u{number}" for number in range(40)]]
+    contacts = {user: set(rng.sample(accounts, rng.choice([1, 2, 3, 9, 27]))) for user in users}
+    contacts["hermit"] = {"obscure"}
+    accounts.append("obscure")
+    reactions = [(account, user, None, HOME) for user in contacts for account in contacts[user]]
+    # A reaction to one's own note is stored, but is no contact.
+    contacts = {user: reacted - {user} for user, reacted in contacts.items() if reacted != {user}}
+
+    def standing(readers, account):
+        return sum(account in contacts[reader] for reader in readers) / (len(readers) + 10)
+
+    def best_five(user):
+        charts = [[fan for fan in contacts if own in contacts[fan]] for own in contacts[user]]
+        scores = {
+            account: max(standing(fans, account) for fans in charts)
+            or standing(contacts, account) - 1
+            for account in set(accounts) - contacts[user] - {user}
+        }
+        return sorted(scores, key=lambda account: (-scores[account], account))[:5]
+
+    folder = write_folder(
+        tmp_path,
+        notelist=[("", account, START - timedelta(days=1), account) for account in accounts],
+        reactionlist=reactions,
+    )
+    store = Warehouse(spark, folder)
+    picks = recommend_accounts(store.notes(), store.reactions(), START, favourites=30)
+    assert bag(picks) == Counter(
+        (user, *pick) for user in contacts for pick in enumerate(best_five(user), start=1)
+    )
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

@@ -157,6 +157,7 @@ def test_similar_sets_miss_no_pair(spark, monkeypatch, min_jaccard, min_shared):
     monkeypatch.setattr("kudoscope.operators.similarity._OWNERS_PER_SLICE", 3)
     rng = random.Random(5)
     sets = {"half": set(range(6)), "whole": set(range(12))}
+    sets |= {f"ring{number}": set(range(8 + number % 2)) for number in range(20)}
     for family, size in enumerate([4, 6, 9, 15, 40, 2500]):
         base = rng.sample(range(size * 3), size)
         for member in range(9):
