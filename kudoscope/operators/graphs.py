@@ -1,6 +1,6 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Edges have the string columns `src` and `dst`. No step gathers a node's neighbours in one place:
+Edges have the columns `src` and `dst`. No step gathers a node's neighbours in one place:
 they are reduced by aggregates that combine before the shuffle, or met in joins that split hot
 keys. The state of each iteration is a scratch table.
 """
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), supersedes=links)
     return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
 
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from kudoscope.sources import files
 _SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,16 +27,15 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kudoscope-"))
-    return spark.sparkContext.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, outlives_scope: bool = False) -> str:
     """Make a new, empty folder that lasts until the `scratch_scope` or the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/kudoscope-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
-    if scope := _scope.get():
+    if not outlives_scope and (scope := _scope.get()):
         scope.callback(file_system.delete, location, True)
     else:
         file_system.deleteOnExit(location)
@@ -49,10 +50,19 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a scratch table, and return a scan of that table."""
+def materialize(rows: DataFrame, supersedes: DataFrame | None = None) -> DataFrame:
+    """Compute `rows` once, into a scratch table, and return a scan of that table.
+
+    If `supersedes` is an earlier result of this function, its table is removed afterwards. A loop
+    thus holds two iterations on disk at most.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     # Without dictionaries the files are quicker to write, and nearer to their size in memory.
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    if supersedes is not None and supersedes in _folders:
+        file_system, location = files.locate(spark, _folders.pop(supersedes))
+        file_system.delete(location, True)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """Escape `path` for Spark's readers, which take every path as a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
