@@ -120,7 +120,9 @@ def fit_quality_classifier(
     features = FourierFeatures.draw(length_scales, feature_count, seed)
 
     gram, moment = _normal_equations(examples, features, prior)
-    inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
+    # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked to start a JVM.
+    eigenvalues, eigenvectors = np.linalg.eigh(gram)
+    inverse = (eigenvectors / (eigenvalues + penalty)) @ eigenvectors.T
     weights = inverse @ moment
 
     def left_out_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
