@@ -1,5 +1,7 @@
 """Strict decoding of response bodies."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "doubtful",
 }
+# Bodies come from remote servers, which must not be able to guess the names in the frame.
+_SEAL = f"seal-{secrets.token_hex(16)}"
+_VALUES = f"values-{secrets.token_hex(16)}"
 
 
 def parse_objects(body: Column, element: str) -> Column:
@@ -15,22 +20,27 @@ def parse_objects(body: Column, element: str) -> Column:
 
     On its own `from_json` is too lenient: it takes a lone object, such as an error message, for
     an array of one, and it ignores whatever follows the closing bracket. Parsing the body inside
-    a small frame document exposes both in the same single pass.
+    a small frame document exposes both in the same single pass. A seal follows the body in the
+    same array, so a body that closes that array itself is exposed too.
     """
-    framed = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    schema = f"values ARRAY<ARRAY<{element}>>, closed BOOLEAN, doubtful STRING"
+    opening, closing = f'{{"{_VALUES}":[', f',[{{"{_SEAL}":true}}]],"closed":true}}'
+    framed = F.concat(F.lit(opening), body, F.lit(closing))
+    sealable = f"{element.removesuffix('>')}, `{_SEAL}`: BOOLEAN>"
+    schema = f"`{_VALUES}` ARRAY<ARRAY<{sealable}>>, closed BOOLEAN, doubtful STRING"
     # The parser skips over a field that it cannot read. That is right for a field of another
     # type but not for a broken one, so these rare bodies get a second pass for syntax alone.
     well_formed = F.from_json(framed, "closed BOOLEAN", _STRICT)["closed"]
 
     def content(frame: Column) -> Column:
-        items = F.get(frame["values"], 0)
-        whole = frame["closed"] & (F.array_size(frame["values"]) == 1)
+        items = F.get(frame[_VALUES], 0)
+        sealed = F.get(F.get(frame[_VALUES], 1), 0)[_SEAL]
+        whole = frame["closed"] & sealed & (F.array_size(frame[_VALUES]) == 2)
         objects = F.forall(items, lambda item: item.isNotNull())
         return F.when(whole & objects & (frame["doubtful"].isNull() | well_formed), items)
 
     # As a lambda argument the frame is parsed once, however often `content` uses it.
-    return F.get(F.transform(F.array(F.from_json(framed, schema, _STRICT)), content), 0)
+    items = F.get(F.transform(F.array(F.from_json(framed, schema, _STRICT)), content), 0)
+    return F.transform(items, lambda item: item.dropFields(f"`{_SEAL}`"))
 
 
 def page_kind(elements: Column) -> Column:

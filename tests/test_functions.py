@@ -35,6 +35,18 @@ def test_only_arrays_of_objects_are_decoded(spark):
     assert evaluate(spark, "STRING", expected, page_length) == expected
 
 
+def test_a_body_cannot_break_out_of_its_frame(spark):
+    # Made-up bodies, crafted to close the document that they are parsed in.
+    crafted = [
+        '[{}]],"x":[1',
+        '[]],"x":[',
+        '[{"user":{"id":"u"}}]],"closed":true} junk',
+        '[{}],[{"seal":true}]],"x":[1',
+        '[1]],"values":[[{}]',
+    ]
+    assert evaluate(spark, "STRING", crafted, page_length) == dict.fromkeys(crafted)
+
+
 def test_damaged_bodies_are_classed_as_a_standard_parser_would(spark):
     def standard_length(body):
         try:
