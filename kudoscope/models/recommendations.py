@@ -1,8 +1,8 @@
 """Which further accounts a user is likely to react to.
 
-An account's *fans* are the users who count it among their favourites. Its *chart* ranks all the
-accounts that these fans react to. A user's score for an account is its best standing in the charts
-of their favourites, and one more chart, of overall popularity, ranks everything else.
+Users are split into communities by all their contacts. A community's *chart* ranks the accounts by
+how many of its members react to them. A user is offered their community's chart, and after it the
+chart of all users.
 """
 
 from datetime import datetime
@@ -10,20 +10,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kudoscope.network.circles import communities_of
 from kudoscope.operators.joins import split_join
 from kudoscope.operators.ranking import top_per_group
 from kudoscope.operators.sequences import explode_count, in_blocks, with_position
 from kudoscope.plans.facts import reaction_flows
 from kudoscope.scratch import materialize
 
-# An account's chart is named by this mark and its id, which keeps it apart from the overall chart.
-_FANS_OF, _OVERALL = "fans of ", "overall"
-# A chart with few readers is trusted less, as if this many more had voted for nothing.
-_PRIOR_READERS = 10
+# A community's chart is named by this mark and its id, which keeps it apart from the overall chart.
+_COMMUNITY, _OVERALL = "community ", "overall"
 
 
 def recommend_accounts(
-    notes: DataFrame, reactions: DataFrame, before: datetime, k: int = 5, favourites: int = 3
+    notes: DataFrame, reactions: DataFrame, before: datetime, k: int = 5
 ) -> DataFrame:
     """`(userid, position, accountid)`: the `k` best accounts that each user has not reacted to.
 
@@ -33,49 +32,35 @@ def recommend_accounts(
     """
     earlier = notes.where(F.col("timestamp") < F.lit(before))
     contacts = materialize(reaction_flows(earlier, reactions))
-    readers = materialize(_readers(contacts, favourites))
-    lookups = explode_count(readers, F.col("contacts") + 1 + k, "rank")
-    # Scores from the overall chart are negative, so they only fill the places that are left.
-    standing = F.col("standing")
-    score = F.when(F.col("chart") == _OVERALL, standing - 1).otherwise(F.col("interest") * standing)
+    both_charts = F.array(F.concat(F.lit(_COMMUNITY), "community"), F.lit(_OVERALL))
+    readers = communities_of(contacts).select(
+        F.col("member").alias("userid"), F.explode(both_charts).alias("chart")
+    )
+    counts = contacts.groupBy("userid").agg(F.count("*").alias("contacts"))
+    lookups = explode_count(readers.join(counts, "userid"), F.col("contacts") + 1 + k, "rank")
     # Spark takes exploded rows to be as few as before, and must not broadcast them.
     charts = _charts(contacts, readers).hint("merge")
     offers = (
         split_join(lookups, charts, ["chart", "rank"])
         .where(F.col("accountid") != F.col("userid"))
         .groupBy("userid", "accountid")
-        .agg(F.max(score).alias("score"))
+        .agg(
+            F.min(F.when(F.col("chart") != _OVERALL, F.col("rank"))).alias("community_rank"),
+            F.min("rank").alias("rank"),
+        )
         .join(contacts, ["userid", "accountid"], "left_anti")
     )
-    best = top_per_group(offers, ["userid"], [F.desc("score"), "accountid"], k)
+    best = top_per_group(offers, ["userid"], [F.asc_nulls_last("community_rank"), "rank"], k)
     return best.select("userid", "position", "accountid")
 
 
-def _readers(contacts: DataFrame, favourites: int) -> DataFrame:
-    """`(userid, chart, interest, contacts)`: the charts that each user votes in and reads."""
-    counts = contacts.groupBy("userid").agg(F.count("*").alias("contacts"))
-    # Ties go by hash, so that accounts with low ids do not gather all the casual fans.
-    order = [F.desc("num"), F.xxhash64("userid", "accountid")]
-    fans = top_per_group(contacts, ["userid"], order, favourites).select(
-        "userid",
-        F.concat(F.lit(_FANS_OF), "accountid").alias("chart"),
-        F.log1p("num").alias("interest"),
-    )
-    everyone = counts.withColumn("chart", F.lit(_OVERALL))
-    return fans.join(counts, "userid").unionByName(everyone, allowMissingColumns=True)
-
-
 def _charts(contacts: DataFrame, readers: DataFrame) -> DataFrame:
-    """`(chart, rank, accountid, standing)`: the fraction of a chart's readers who react to each."""
+    """`(chart, rank, accountid)`, by the number of the chart's readers who react to each."""
     votes = (
-        split_join(contacts, readers.select("userid", "chart"), "userid")
+        split_join(contacts, readers, "userid")
         .groupBy("chart", "accountid")
         .agg(F.count("*").alias("votes"))
     )
     order = [F.desc("votes"), "accountid"]
     ranked = with_position(in_blocks(votes, "chart", *order), "chart", order, "rank")
-    sizes = readers.groupBy("chart").agg(F.count("*").alias("readers"))
-    standing = F.col("votes") / (F.col("readers") + _PRIOR_READERS)
-    return split_join(ranked, sizes, "chart").select(
-        "chart", "rank", "accountid", standing.alias("standing")
-    )
+    return ranked.select("chart", "rank", "accountid")

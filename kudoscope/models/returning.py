@@ -1,17 +1,27 @@
-"""Which users will react again soon."""
+"""Which users will react again soon.
 
+A reaction to a viral note says little about its author, who may only have been passing by. So each
+reaction has a *weight*, which is near 1 up to the popularity of ordinary notes and falls beyond.
+"""
+
+from bisect import bisect_left
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kudoscope.models.linear import linear_score
-from kudoscope.plans.facts import user_days
+from kudoscope.operators.joins import split_join
+from kudoscope.plans import facts
 from kudoscope.scratch import materialize
 
 _HALF_LIVES_IN_DAYS = (3, 10, 30)
+# A reaction has half the weight if its note drew this many times the reactions of a popular note,
+# which is one at this quantile.
+_VIRAL_FACTOR, _POPULAR_QUANTILE = 3, 0.99
 
 
 def predict_returning_reactors(
@@ -24,8 +34,8 @@ def predict_returning_reactors(
     as the store knows, and is there to check the prediction by.
     """
     training_start = start - timedelta(days=horizon_days)
-    days = user_days(notes, reactions, zone)
-    states = materialize(_user_states(days, [training_start, start], horizon_days))
+    weighed = _weighed_reactions(notes, reactions, zone, start)
+    states = materialize(_user_states(weighed, [training_start, start], horizon_days))
     probability = _fit(states.where(F.col("start") == F.lit(training_start)))
     current = states.where(F.col("start") == F.lit(start))
     return current.select("userid", "past_reactions", "returned", probability.alias("probability"))
@@ -46,28 +56,57 @@ def _fit(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-linear_score(model, "features")))
 
 
-def _user_states(days: DataFrame, starts: list[date], horizon_days: int) -> DataFrame:
+def _weighed_reactions(notes: DataFrame, reactions: DataFrame, zone: str, start: date) -> DataFrame:
+    """The distinct dated reactions, with their note's `day`, `accountid`, `crowd` and `weight`."""
+    owners = notes.groupBy("noteid").agg(F.min("accountid").alias("accountid"))
+    crowds = facts.reactions_per_note(reactions).withColumnRenamed("reactions", "crowd")
+    dated = materialize(facts.note_days(notes, zone).join(owners, "noteid").join(crowds, "noteid"))
+    # One row per distinct count, and n reactions give fewer than the root of 2n of those.
+    sizes = sorted(dated.where(F.col("day") < start).groupBy("crowd").count().collect())
+    crowd_sizes, counts = zip(*sizes or [(1, 1)])
+    popular = crowd_sizes[bisect_left(list(accumulate(counts)), _POPULAR_QUANTILE * sum(counts))]
+    weight = 1 / (1 + F.pow(F.col("crowd") / (_VIRAL_FACTOR * popular), 2))
+    weighed = dated.withColumn("weight", weight)
+    return split_join(facts.distinct_reactions(reactions), weighed, "noteid")
+
+
+def _user_states(reactions: DataFrame, starts: list[date], horizon_days: int) -> DataFrame:
     """Per user and start: `features` of the time before it, and whether they `returned` after."""
     age = F.datediff("start", "day")
 
-    def past(value: Column) -> Column:
-        return F.when(age > 0, value)
+    def past(value: Column | str) -> Column:
+        return F.when(age > 0, F.col(value) if isinstance(value, str) else value)
+
+    def by_start(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("start", F.explode(F.lit(starts))).groupBy("userid", "start")
 
-    past_reactions = F.sum(past(F.col("reactions")))
+    visits = materialize(
+        reactions.groupBy("userid", "day", "accountid").agg(
+            F.count("*").alias("reactions"),
+            F.sum("weight").alias("weight"),
+            F.sum(F.ln("crowd")).alias("log_crowds"),
+        )
+    )
+    sums = [F.sum(name).alias(name) for name in ("reactions", "weight", "log_crowds")]
+    presence, past_reactions = F.least("weight", F.lit(1.0)), F.sum(past("reactions"))
     signals = [
-        past_reactions,
-        F.count(past(age)),
-        F.min(past(age)),
+        F.sum(past("weight")),
+        F.sum(past(presence)),
+        # A slight presence counts as one that lies further back.
+        F.min(past(age / presence)),
         F.max(past(age)),
-        *[F.sum(past(F.pow(0.5, age / half_life))) for half_life in _HALF_LIVES_IN_DAYS],
+        F.exp(F.sum(past("log_crowds")) / past_reactions),
+        *[F.sum(past(presence * F.pow(0.5, age / days))) for days in _HALF_LIVES_IN_DAYS],
     ]
-    return (
-        days.withColumn("start", F.explode(F.lit(starts)))
-        .groupBy("userid", "start")
-        .agg(
-            past_reactions.alias("past_reactions"),
-            F.array(*map(F.log1p, signals)).alias("features"),
-            F.bool_or(age.between(1 - horizon_days, 0)).alias("returned"),
-        )
-        .dropna(subset="past_reactions")
+    habits = by_start(visits.groupBy("userid", "day").agg(*sums)).agg(
+        past_reactions.alias("past_reactions"),
+        F.array(*signals).alias("signals"),
+        F.bool_or(age.between(1 - horizon_days, 0)).alias("returned"),
+    )
+    first_visits = visits.groupBy("userid", "accountid").agg(F.min("day").alias("day"))
+    breadth = by_start(first_visits).agg(F.count(past(age)).cast("double").alias("accounts"))
+    features = F.transform(
+        F.array_append("signals", F.col("accounts")), lambda signal: F.round(F.log1p(signal), 6)
     )
+    seen = habits.dropna(subset="past_reactions").join(breadth, ["userid", "start"])
+    return seen.select("userid", "start", "past_reactions", "returned", features.alias("features"))

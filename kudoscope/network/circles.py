@@ -72,20 +72,24 @@ def audience_hops(
     return hops.withColumnRenamed("node", "userid")
 
 
+def communities_of(flows: DataFrame) -> DataFrame:
+    """The `bipartite_communities` of users and the accounts that they react to.
+
+    Attachment to an account grows with the logarithm of the reactions to it, so that a few very
+    busy users do not decide where an account belongs.
+    """
+    edges = flows.select("userid", "accountid", F.floor(100 * F.log1p("num")))
+    return bipartite_communities(edges.toDF("member", "hub", "weight"))
+
+
 def reactor_communities(notes: DataFrame, reactions: DataFrame) -> DataFrame:
     """Groups of users who react to the same accounts, as a basis for themed lists.
 
     There is one row per user who reacted to someone else's note. `community_id` names the
     community after the account that it grew from, and `loyalty` is the fraction of the user's
-    attachment that lies within it. Attachment to an account grows with the logarithm of the
-    reactions to it, so that a few very busy users do not decide where an account belongs.
+    attachment that lies within it.
     """
-    edges = facts.reaction_flows(notes, reactions).select(
-        F.col("userid").alias("member"),
-        F.col("accountid").alias("hub"),
-        F.floor(100 * F.log1p("num")).alias("weight"),
-    )
-    members = bipartite_communities(edges)
+    members = communities_of(facts.reaction_flows(notes, reactions))
     sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
     return split_join(members, sizes, "community").select(
         F.col("member").alias("userid"),

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.operators.graphs import connected_components
@@ -11,9 +11,9 @@ from kudoscope.operators.similarity import similar_sets
 from kudoscope.plans import facts
 from kudoscope.scratch import materialize
 
-# A pair is reported if its estimate falls short of the minimum by less than this many
+# A pair is checked if its signatures fall short of the minimum by less than this many
 # standard errors.
-_ERROR_MARGIN = 2.5
+_ERROR_MARGIN = 3.0
 
 
 def similar_reactors(
@@ -53,45 +53,50 @@ def audience_overlap(
     reactions: DataFrame,
     min_similarity: float = 0.2,
     min_audience: int = 50,
-    sketch_size: int = 1024,
+    slots: int = 1024,
 ) -> DataFrame:
-    """The pairs of accounts whose audiences have about `min_similarity` or more, by Jaccard.
+    """The pairs of accounts whose audiences have a Jaccard similarity of `min_similarity` or more.
 
-    Audiences are compared through theta sketches, which bounds the work per account. A sketch at
-    level `L` holds the users whose hash is in the lowest `2**-L` of its range. A pair is compared
-    at the level that leaves one to two times `sketch_size` users of the larger audience, so pairs
-    of smaller audiences are compared exactly. The sizes are always exact.
+    Every audience gets the same kind of signature: its users are hashed into `slots`, and each slot
+    keeps its least hash (Li, Owen and Zhang, "One Permutation Hashing", 2012). Similar signatures
+    propose the pairs, which are then counted exactly. So all figures are exact, and the only error
+    is that about one pair in a thousand is missed among those right at the minimum.
     """
-    error = math.sqrt(min_similarity * (1 - min_similarity) / sketch_size)
-    reported = max(min_similarity - _ERROR_MARGIN * error, min_similarity / 2)
-
-    def level(size: Column) -> Column:
-        return F.greatest(F.floor(F.log2(size / sketch_size)), F.lit(0))
-
-    size = F.col("size")
     members = materialize(facts.audiences(notes, reactions).drop("num"))
-    sizes = members.groupBy("accountid").agg(F.count("*").alias("size")).where(size >= min_audience)
-    # An audience also needs a sketch at the level of the largest one that it could resemble.
-    levels = F.sequence(level(size), level(size / min_similarity))
-    uniform = F.shiftrightunsigned(F.xxhash64("userid"), 11) / 2.0**53
-    sketches = (
-        split_join(members, sizes, "accountid")
-        .withColumn("level", F.explode(levels))
-        .where(uniform < F.pow(0.5, "level"))
-        .select(
-            F.struct("accountid", "size", "level").alias("owner"),
-            F.xxhash64("level", "userid").alias("item"),
+    sizes = members.groupBy("accountid").agg(F.count("*").alias("size"))
+    user_hash = F.xxhash64("userid")
+    signatures = (
+        members.groupBy("accountid", F.pmod(user_hash, slots))
+        .agg(F.min(user_hash).alias("item"))
+        .join(sizes.where(F.col("size") >= min_audience), "accountid")
+        .select(F.struct("size", "accountid").alias("owner"), "item")
+    )
+    error = math.sqrt(min_similarity * (1 - min_similarity) / slots)
+    agreement = max(min_similarity - _ERROR_MARGIN * error, min_similarity / 2)
+    # A slot in which two signatures differ adds two items to their union.
+    proposed = similar_sets(signatures, agreement / (2 - agreement), 1)
+    candidates = materialize(
+        proposed.select(F.col("owner_a").alias("small"), F.col("owner_b").alias("large")).where(
+            F.col("small.size") / F.col("large.size") >= min_similarity
         )
     )
-    min_shared = math.floor(2 * reported / (1 + reported) * min(min_audience, sketch_size / 2))
+
+    listed = split_join(members, candidates.select("*", "small.accountid"), "accountid")
+    to_look_up = listed.select("small", "large", "large.accountid", "userid")
+    shared = split_join(to_look_up, members, ["accountid", "userid"], "left_semi")
+    in_order = F.col("small.accountid") < F.col("large.accountid")
+    first = F.when(in_order, F.col("small")).otherwise(F.col("large"))
+    second = F.when(in_order, F.col("large")).otherwise(F.col("small"))
+    union = F.col("small.size") + F.col("large.size") - F.col("count")
     return (
-        similar_sets(sketches, reported, max(min_shared, 1))
-        .where(F.col("owner_a.level") == level(F.greatest("owner_a.size", "owner_b.size")))
+        shared.groupBy("small", "large")
+        .count()
         .select(
-            F.col("owner_a.accountid").alias("account_a"),
-            F.col("owner_b.accountid").alias("account_b"),
-            F.col("owner_a.size").alias("size_a"),
-            F.col("owner_b.size").alias("size_b"),
-            F.col("jaccard").alias("similarity"),
+            first["accountid"].alias("account_a"),
+            second["accountid"].alias("account_b"),
+            first["size"].alias("size_a"),
+            second["size"].alias("size_b"),
+            (F.col("count") / union).alias("similarity"),
         )
+        .where(F.col("similarity") >= min_similarity)
     )

@@ -7,6 +7,8 @@ nodes of one side can move at once without interfering, so every step raises the
 leaves it as it is.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,33 +16,36 @@ from kudoscope.operators.joins import split_join
 from kudoscope.scratch import materialize
 
 
-def bipartite_communities(
-    edges: DataFrame, max_sweeps: int = 10, min_gain: float = 0.01
-) -> DataFrame:
+def bipartite_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """`(member, community, inside, volume)` from distinct `(member, hub, weight)` edges.
 
     Weights are positive whole numbers, whose sums do not depend on the order of the rows. A
     community is named after the hub that it grew from. `inside` is the member's weight within it,
-    out of `volume` in all. Sweeps stop when modularity rises by less than `min_gain`.
+    out of `volume` in all. Sweeps go on until modularity rises by less than `min_gain`, which has
+    to happen, since it cannot pass 1.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     edges = materialize(edges)
     hubs = materialize(_volumes(edges, "hub").withColumn("community", F.col("hub")))
     total = float(hubs.agg(F.sum("volume")).first()[0] or 1)
-    edges = materialize(split_join(edges, _volumes(edges, "member"), "member"))
+    edges = materialize(split_join(edges, _volumes(edges, "member"), "member"), supersedes=edges)
 
-    members, modularity = _place_members(edges, hubs, total)
-    for _ in range(max_sweeps):
+    members, ties, modularity = None, None, -math.inf
+    while True:
+        members = materialize(_place_members(edges, hubs, total), supersedes=members)
+        previous = modularity
+        modularity = -(members.agg(F.sum("shortfall")).first()[0] or 0.0) / total
+        if modularity - previous < min_gain:
+            return members.select("member", "community", "inside", "volume")
         ties = materialize(
             split_join(edges, members.select("member", "community"), "member")
             .groupBy("hub", "community")
-            .agg(F.sum("weight").alias("weight"))
+            .agg(F.sum("weight").alias("weight")),
+            supersedes=ties,
         )
-        hubs = _merge_communities(_place_hubs(ties, hubs, total), ties, total)
-        previous = modularity
-        members, modularity = _place_members(edges, hubs, total)
-        if modularity - previous < min_gain:
-            break
-    return members.select("member", "community", "inside", "volume")
+        hubs = materialize(_place_hubs(ties, hubs, total), supersedes=hubs)
+        hubs = materialize(_merge_communities(hubs, ties, total), supersedes=hubs)
 
 
 def _volumes(edges: DataFrame, node: str, name: str = "volume") -> DataFrame:
@@ -58,7 +63,7 @@ def _best_communities(options: DataFrame, node: str, total: float) -> DataFrame:
     return options.groupBy(node).agg(F.min(choice).alias("best")).select(node, "best.*")
 
 
-def _place_members(edges: DataFrame, hubs: DataFrame, total: float) -> tuple[DataFrame, float]:
+def _place_members(edges: DataFrame, hubs: DataFrame, total: float) -> DataFrame:
     pulls = hubs.groupBy("community").agg(F.sum("volume").alias("pull"))
     labels = split_join(hubs.select("hub", "community"), pulls, "community")
     options = (
@@ -66,14 +71,13 @@ def _place_members(edges: DataFrame, hubs: DataFrame, total: float) -> tuple[Dat
         .groupBy("member", "volume", "community", "pull")
         .agg(F.sum("weight").alias("weight"))
     )
-    members = materialize(_best_communities(options, "member", total))
-    return members, -(members.agg(F.sum("shortfall")).first()[0] or 0.0) / total
+    return _best_communities(options, "member", total)
 
 
 def _place_hubs(ties: DataFrame, hubs: DataFrame, total: float) -> DataFrame:
     options = split_join(ties, _volumes(ties, "community", "pull"), "community")
     options = split_join(options, hubs.select("hub", "volume"), "hub")
-    return materialize(_best_communities(options, "hub", total))
+    return _best_communities(options, "hub", total)
 
 
 def _merge_communities(hubs: DataFrame, ties: DataFrame, total: float) -> DataFrame:
@@ -108,4 +112,4 @@ def _merge_communities(hubs: DataFrame, ties: DataFrame, total: float) -> DataFr
     )
     merged = split_join(hubs, mergers, "community", "left")
     community = F.coalesce("into", "community").alias("community")
-    return materialize(merged.select("hub", "volume", community))
+    return merged.select("hub", "volume", community)

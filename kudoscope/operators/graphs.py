@@ -72,26 +72,32 @@ def _only_stars(links: DataFrame) -> bool:
 def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
     """`(node, degree, initial_degree)` in the largest subgraph with no degree below `min_degree`.
 
-    The edges are undirected and distinct. They are written once; each iteration only subtracts
-    the edges of the nodes that have just dropped out, so late iterations shuffle very little.
+    The edges are undirected and distinct. Each wave only subtracts the edges of the nodes that have
+    just dropped out. Whenever half of the written edges have gone, the rest is written anew, so a
+    wave reads at most twice what is left of the graph.
     """
-    arcs = _both_ways(materialize(edges))
+    edges = materialize(edges)
     weak = F.col("degree") < min_degree
-    nodes = arcs.groupBy("src").agg(F.count("*").alias("degree"))
-    nodes = nodes.withColumn("initial_degree", F.col("degree"))
+    nodes = _both_ways(edges).groupBy("src").agg(F.count("*").alias("degree"))
+    nodes, written_ends = materialize(nodes.withColumn("initial_degree", F.col("degree"))), None
     while True:
-        nodes = materialize(nodes)
-        dropped = nodes.where(weak)
-        if dropped.isEmpty():
+        dropping, ends = nodes.agg(F.count_if(weak), F.sum("degree")).first()
+        if not dropping:
             return nodes.withColumnRenamed("src", "node")
+        written_ends = written_ends or ends
+        if 2 * ends <= written_ends:
+            left = edges
+            for end in ("src", "dst"):
+                left = split_join(left, nodes.select(F.col("src").alias(end)), end, "left_semi")
+            edges, written_ends = materialize(left, supersedes=edges), ends
         losses = (
-            matching(arcs, dropped, "src")
+            matching(_both_ways(edges), nodes.where(weak), "src")
             .groupBy(F.col("dst").alias("src"))
             .agg(F.count("*").alias("lost"))
         )
         remaining = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
-        nodes = nodes.where(~weak).join(losses, "src", "left")
-        nodes = nodes.select("src", remaining, "initial_degree")
+        staying = nodes.where(~weak).join(losses, "src", "left")
+        nodes = materialize(staying.select("src", remaining, "initial_degree"), supersedes=nodes)
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     level = starts.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
-    reached, hops = level, 0
+    reached, hops, earlier = level, 0, None
     while True:
         hops += 1
         level = materialize(
@@ -114,7 +120,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return reached
         reached = reached.unionByName(level)
         if hops % _STEPS_PER_TABLE == 0:
-            reached = materialize(reached)
+            reached = earlier = materialize(reached, supersedes=earlier)
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -61,20 +61,18 @@ def test_overlapping_audiences_are_found_and_distant_ones_are_not(spark, sample_
     assert all(exact[pair] >= 0.1 and abs(found[pair] - exact[pair]) <= 0.1 for pair in found)
 
 
-def test_large_audiences_are_compared_through_sketches(spark):
-    audiences = {
-        "a": range(0, 20_000),
-        "b": range(10_000, 30_000),
-        "inside a": range(0, 5_000),
-        "inside that": range(0, 1_500),
-        "touches b": range(28_000, 48_000),
-    }
+def test_large_and_small_audiences_are_told_apart_right_at_the_minimum(spark):
+    audiences, expected = {}, []
+    for number, unit in enumerate([10, 10, 300, 300, 3000, 3000]):
+        first = 100_000 * number
+        audiences[f"{number} base"] = range(first, first + 6 * unit)
+        audiences[f"{number} fifth"] = range(first + 4 * unit, first + 10 * unit)
+        audiences[f"{number} tenth"] = range(first - 4 * unit, first + unit)
+        expected.append((f"{number} base", f"{number} fifth", 6 * unit, 6 * unit, 0.2))
+    audiences["inside"] = range(503_000, 506_600)
+    audiences["just too small"] = range(507_000, 510_599)
     notes = frame(spark, catalog.NOTES.schema, [("", name, None, name) for name in audiences])
     pairs = [(name, str(user)) for name, users in audiences.items() for user in users]
 
     found = ordered(audience_overlap(notes, frame(spark, "noteid STRING, userid STRING", pairs)))
-    assert sorted(found) == [
-        ("a", "b", 20_000, 20_000, pytest.approx(1 / 3, abs=0.04)),
-        ("a", "inside a", 20_000, 5_000, pytest.approx(0.25, abs=0.04)),
-        ("inside a", "inside that", 5_000, 1_500, pytest.approx(0.3, abs=0.04)),
-    ]
+    assert sorted(found) == [*expected, ("5 base", "inside", 18_000, 3_600, 0.2)]
