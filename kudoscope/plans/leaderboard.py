@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from kudoscope.operators.joins import split_join
 from kudoscope.plans.facts import exclude_users
+from kudoscope.plans.lists import count_by_name
+from kudoscope.scratch import materialize
 
 
 def count_by_user(reactions: DataFrame) -> DataFrame:
@@ -14,9 +16,13 @@ def count_by_user(reactions: DataFrame) -> DataFrame:
 
 def reaction_leaderboard(reactions: DataFrame, excluded: DataFrame) -> DataFrame:
     """`(userid, username, num)`: each user's full count under every name that they have had."""
-    taken = exclude_users(reactions, excluded)
-    names = taken.select("userid", "username").distinct()
-    return split_join(names, count_by_user(taken), "userid")
+    return under_every_name(materialize(exclude_users(count_by_name(reactions), excluded)))
+
+
+def under_every_name(name_counts: DataFrame) -> DataFrame:
+    """Replace the `num` of each distinct `(userid, username)` by the user's total."""
+    totals = name_counts.groupBy("userid").agg(F.sum("num").alias("num"))
+    return split_join(name_counts.drop("num"), totals, "userid")
 
 
 def reaction_histogram(reactions: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from kudoscope.operators.ranking import top_per_group
 from kudoscope.operators.sequences import with_running_sums
 from kudoscope.plans import facts
 from kudoscope.plans.leaderboard import count_by_user
+from kudoscope.scratch import materialize
 
 # Spark SQL for `Warehouse.sql`. Reactions to unknown notes are kept, under a null account.
 REACTIONS_PER_ACCOUNT_FROM_HOST = """
@@ -54,7 +55,7 @@ def host_breakdown(reactions: DataFrame, excluded: DataFrame, home_host: str) ->
         .agg(F.count_if(is_user).alias("reactions"))
     )
     finest = ["is_user", "id", "origin", "host"]
-    return (
+    levels = materialize(
         ids.groupingSets([finest, finest[:-1], finest[:-2]], *finest)
         .agg(level.alias("level"), F.sum("reactions").alias("reactions"))
         .groupBy("level", "origin", "host")
@@ -63,8 +64,8 @@ def host_breakdown(reactions: DataFrame, excluded: DataFrame, home_host: str) ->
             F.count_if(is_user).alias("users"),
             F.count_if(~is_user).alias("notes"),
         )
-        .withColumn("share", F.col("reactions") / taken.agg(F.count("*")).scalar())
     )
+    return levels.withColumn("share", F.col("reactions") / levels.agg(F.max("reactions")).scalar())
 
 
 def reactor_ranking(reactions: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kudoscope.operators.joins import split_join
 from kudoscope.operators.sequences import in_blocks, with_next, with_position, with_previous
 from kudoscope.plans.facts import exclude_users
-from kudoscope.plans.leaderboard import count_by_user
+from kudoscope.plans.leaderboard import under_every_name
 from kudoscope.plans.responses import flatten_reactions, reaction_pages
 from kudoscope.scratch import materialize
 
@@ -38,12 +37,13 @@ def name_collisions(reactions: DataFrame, excluded: DataFrame) -> DataFrame:
 
     `own_num` counts the reactions given under the name, and `bar_num` is the height of its bar.
     """
-    taken = exclude_users(reactions, excluded)
-    own = taken.groupBy("username").agg(
-        F.count_distinct("host").alias("hosts"), F.count("noteid").alias("own_num")
+    handles = reactions.groupBy("userid", "username", "host").agg(F.count("noteid").alias("num"))
+    handles = materialize(exclude_users(handles, excluded))
+    own = handles.groupBy("username").agg(
+        F.count_distinct("host").alias("hosts"), F.sum("num").alias("own_num")
     )
     bars = (
-        split_join(taken.select("userid", "username").distinct(), count_by_user(taken), "userid")
+        under_every_name(handles.groupBy("userid", "username").agg(F.sum("num").alias("num")))
         .groupBy("username")
         .agg(F.count("*").alias("users"), F.sum("num").alias("bar_num"))
     )

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from kudoscope import Warehouse, catalog, queries
+from kudoscope import Warehouse, catalog, dry_runs, queries
 from kudoscope.operators import similarity
 from kudoscope.operators.joins import matching, prefilter
 from kudoscope.plans import facts, responses
@@ -81,6 +81,32 @@ def test_a_busy_account_is_cut_down_before_the_shuffle(spark, sample_folder, que
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, sample_folder)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.list_candidates,
+        queries.reaction_shares,
+        queries.reaction_leaderboard,
+        queries.name_collisions,
+        queries.host_breakdown,
+        dry_runs.list_outbox,
+        dry_runs.reaction_histogram,
+    ],
+)
+def test_a_report_scans_the_reaction_store_once(spark, messy_folder, monkeypatch, query):
+    writer, plans = type(spark.range(0)).write, []
+
+    def noting_the_plan(rows):
+        plans.append(plan_of(rows))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noting_the_plan))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(plan_of(query(spark, messy_folder)))
+
+    assert len(re.findall("FileScan .*reactionlist", "\n".join(plans))) == 1
+
+
 def test_the_newest_notes_need_no_full_sort(spark, sample_folder):
     assert "TakeOrderedAndProject" in plan_of(queries.latest_notes(spark, sample_folder))
 
