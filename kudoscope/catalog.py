@@ -1,6 +1,6 @@
 """Every table that the library reads or writes, with its declared schema."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -12,6 +12,7 @@ class TableSpec:
         keeps_least: An update by key lowers the stored values, instead of replacing them.
         partition_by: The columns by which files are laid out.
         sort_by: The order that consolidation gives the rows, if not that of the keys.
+        published: Other tools read the table, so it is kept as an ordinary Parquet folder.
     """
 
     name: str
@@ -20,6 +21,7 @@ class TableSpec:
     keeps_least: bool = False
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    published: bool = False
 
 
 # The fields that are read from the elements of a response body.
@@ -61,44 +63,70 @@ SOURCE_TABLES = (
 )
 
 # Written by the batch jobs.
-OUTBOX = TableSpec("outbox", f"{_REQUEST}, num BIGINT")
-ACCOUNT_OUTBOX = TableSpec("account_outbox", f"accountid STRING, {_REQUEST}, num BIGINT")
+OUTBOX = TableSpec(
+    "outbox",
+    f"{_REQUEST}, num BIGINT, as_of DATE",
+    partition_by=("as_of", "action"),
+    published=True,
+)
+ACCOUNT_OUTBOX = replace(OUTBOX, name="account_outbox", schema=f"accountid STRING, {OUTBOX.schema}")
+LOADED_ARRIVALS = TableSpec("loaded_arrivals", "job STRING, arrival STRING, as_of DATE")
+RUN_STARTS = TableSpec("run_starts", "as_of DATE, notes_part INT, reactions_part INT")
+RUN_LOG = TableSpec(
+    "run_log",
+    "as_of DATE, note_polls BIGINT, reaction_polls BIGINT, failed_polls BIGINT, "
+    "notes_added BIGINT, reactions_added BIGINT, follow_requests BIGINT, list_requests BIGINT",
+    keys=("as_of",),
+)
 REJECTED_RESPONSES = TableSpec("rejected_responses", f"source STRING, {RESPONSE}, reason STRING")
-REACTION_HISTOGRAM = TableSpec("reaction_histogram", "username STRING, num BIGINT")
+REACTION_HISTOGRAM = TableSpec("reaction_histogram", "username STRING, num BIGINT", published=True)
 COMPACTED_REACTIONS = TableSpec(
     "compacted_reactions",
     f"{_REACTION}, copies BIGINT, note_date DATE",
     partition_by=("note_date",),
 )
+COMPACTION_STATE = TableSpec(
+    "compaction_state", "compacted_part INT, notes_part INT, reactions_part INT, zone STRING"
+)
 KEYLESS_REACTIONS = TableSpec("keyless_reactions", _REACTION)
 DAILY_REACH = TableSpec("daily_reach", "day DATE, reactions BIGINT, sketch BINARY", keys=("day",))
 CURRENT_NOTES = TableSpec(
     "current_notes",
-    "noteid STRING, text STRING, seen_at TIMESTAMP, outcome STRING",
+    "noteid STRING, text STRING, seen_at TIMESTAMP, outcome STRING, start_digest BINARY",
     keys=("noteid",),
 )
 USER_DIRECTORY = TableSpec(
     "user_directory",
-    "userid STRING, username STRING, host STRING, seen_at TIMESTAMP, outcome STRING",
+    "userid STRING, username STRING, host STRING, seen_at TIMESTAMP, outcome STRING, "
+    "start_digest BINARY",
     keys=("userid",),
 )
 
 # Kept up to date by the streams.
-NAME_COUNTS = TableSpec("name_counts", "userid STRING, username STRING, num BIGINT, last_part INT")
+NEWEST_POLLS = TableSpec("newest_polls", "source STRING, fetched_at TIMESTAMP", keys=("source",))
+NAME_COUNTS = TableSpec(
+    "name_counts",
+    "userid STRING, username STRING, num BIGINT, last_part INT",
+    keys=("userid", "username"),
+)
 FOUND_REACTIONS = TableSpec(
     "found_reactions",
-    "noteid STRING, userid STRING, found_at TIMESTAMP",
+    "noteid STRING, userid STRING, found_at TIMESTAMP, held_at TIMESTAMP",
     keys=("noteid", "userid"),
     keeps_least=True,
 )
-RECENT_NOTES = TableSpec(
-    "recent_notes", "noteid STRING, recent_at TIMESTAMP", keys=("noteid",), keeps_least=True
+FOUND_NOTES = TableSpec(
+    "found_notes",
+    "noteid STRING, timestamp TIMESTAMP, found_at TIMESTAMP",
+    keys=("noteid", "timestamp"),
+    keeps_least=True,
 )
 REACTOR_TOTALS = TableSpec(
     "reactor_totals",
-    "userid STRING, num BIGINT, first_found_at TIMESTAMP, last_found_at TIMESTAMP, batch_id BIGINT",
+    "userid STRING, num BIGINT, first_found_at TIMESTAMP, last_found_at TIMESTAMP, last_part INT",
     keys=("userid",),
 )
+ALERT_PROGRESS = TableSpec("alert_progress", "notes_part INT, reactions_part INT")
 FOLLOW_ALERTS = TableSpec(
     "follow_alerts", "userid STRING, num BIGINT, earned_at TIMESTAMP", keys=("userid",)
 )

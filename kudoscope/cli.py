@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kudoscope import catalog, dry_runs, queries
 from kudoscope.catalog import ACTION_RESULTS, NOTE_RESPONSES, REACTION_RESPONSES, TableSpec
-from kudoscope.jobs import chart, current, cycle, ingest, maintenance, reach
+from kudoscope.jobs import chart, current, cycle, ingest, maintenance, reach, run_log
 from kudoscope.session import build_session
 from kudoscope.settings import DEFAULTS, Settings
 from kudoscope.sources.landing import Landing
@@ -44,11 +44,15 @@ _JOBS: dict[str, Callable[[_Run], DataFrame]] = {
         run.store, run.landing, run.settings, run.options.strict
     ),
     "account-cycle": lambda run: cycle.account_cycle(run.store, run.landing, run.settings),
-    "load-notes": lambda run: ingest.ingest_notes(
-        run.store, run.landing.read(NOTE_RESPONSES), run.options.strict
+    "incremental-cycle": lambda run: run_log.incremental_cycle(
+        run.store, run.landing, run.settings, run.options.strict
     ),
-    "backfill-reactions": lambda run: ingest.ingest_reactions(
-        run.store, run.landing.read(REACTION_RESPONSES), run.settings.home_host
+    "load-notes": lambda run: cycle.load_notes(
+        run.store, run.landing, run.settings, run.options.strict
+    ),
+    "load-reactions": lambda run: cycle.load_reactions(run.store, run.landing, run.settings),
+    "backfill-reactions": lambda run: cycle.load_reactions(
+        run.store, run.landing, run.settings, all_notes=True
     ),
     "classify": lambda run: ingest.classify_responses(
         run.store, run.landing.read(NOTE_RESPONSES), run.landing.read(REACTION_RESPONSES)
@@ -85,7 +89,11 @@ _STREAMS = {
         run.store, run.stream(REACTION_RESPONSES), every
     ),
     "follow-alerts": lambda run, every: reactors.stream_follow_alerts(
-        run.store, run.stream(NOTE_RESPONSES), run.stream(REACTION_RESPONSES), run.settings, every
+        run.store,
+        run.stream(NOTE_RESPONSES),
+        run.stream(REACTION_RESPONSES),
+        lambda: run.settings,
+        every,
     ),
     "poll-health": lambda run, every: poller.stream_poll_health(
         run.store, run.stream(NOTE_RESPONSES), run.stream(REACTION_RESPONSES), every
@@ -167,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     for each in (job, stream):
         each.add_argument("--landing", help="the landing folder; default: WAREHOUSE/landing")
 
-    sql = command("sql", "run SQL over notelist and reactionlist", handler=_run_sql)
+    sql = command("sql", "run SQL over any stored tables", handler=_run_sql)
     sql.add_argument("text")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 

@@ -5,14 +5,20 @@ a rule is changed. It is the real job, with real writes, but the folder itself i
 function returns what it reads back from the branch.
 """
 
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kudoscope import catalog
 from kudoscope.catalog import NOTE_RESPONSES, REACTION_RESPONSES, TableSpec
-from kudoscope.jobs import chart, current, cycle, ingest, maintenance, reach
-from kudoscope.plans.polling import latest_notes
+from kudoscope.concurrency import side_by_side
+from kudoscope.jobs import chart, current, cycle, ingest, maintenance, reach, run_log
 from kudoscope.plans.responses import note_feed
-from kudoscope.settings import DEFAULTS, Settings
+from kudoscope.reports.actions import RUN_STATUS
+from kudoscope.settings import DEFAULTS, Settings, local_midnight
 from kudoscope.sources.instances import home_accounts
 from kudoscope.sources.landing import Landing
 from kudoscope.sources.outbox import Outbox
@@ -22,11 +28,17 @@ from kudoscope.streaming import ledger, loading, poller, reactors
 
 def _land(branch: Warehouse, *specs: TableSpec) -> Landing:
     """Put archived responses, unchanged, back into the form in which they landed."""
-    for spec in specs:
-        branch.landing.land(spec, branch.read(spec))
+    steps = [partial(branch.landing.land, spec, branch.read(spec)) for spec in specs]
+    side_by_side(branch.spark, *steps)
     return branch.landing
 
 
+def _replay(branch: Warehouse, spec: TableSpec) -> DataFrame:
+    """Archived responses as a stream of landed files, in the order in which they were fetched."""
+    branch.landing.replay(spec, branch.read(spec))
+    return branch.landing.stream(spec)
+
+
 def account_note_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every polled version of the home account's notes, read from landed files."""
     branch = Warehouse(spark, folder).branch()
@@ -34,18 +46,16 @@ def account_note_feed(spark: SparkSession, folder: str) -> DataFrame:
     return note_feed(responses, home_accounts(branch.instances()))
 
 
-def ingest_notes(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_notes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The notes that a load adds to the store."""
     branch = Warehouse(spark, folder).branch()
-    return ingest.ingest_notes(branch, _land(branch, NOTE_RESPONSES).read(NOTE_RESPONSES))
+    return cycle.load_notes(branch, _land(branch, NOTE_RESPONSES), settings)
 
 
 def ingest_reactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reactions to the newest notes that a load adds to the store."""
     branch = Warehouse(spark, folder).branch()
-    responses = _land(branch, REACTION_RESPONSES).read(REACTION_RESPONSES)
-    newest = latest_notes(branch.notes(), settings.newest_notes)
-    return ingest.ingest_reactions(branch, responses, settings.home_host, newest)
+    return cycle.load_reactions(branch, _land(branch, REACTION_RESPONSES), settings)
 
 
 def backfill_reactions(
@@ -53,8 +63,7 @@ def backfill_reactions(
 ) -> DataFrame:
     """The whole reaction store after loading the responses for all notes."""
     branch = Warehouse(spark, folder).branch()
-    responses = _land(branch, REACTION_RESPONSES).read(REACTION_RESPONSES)
-    ingest.ingest_reactions(branch, responses, settings.home_host)
+    cycle.load_reactions(branch, _land(branch, REACTION_RESPONSES), settings, all_notes=True)
     return branch.reactions()
 
 
@@ -88,6 +97,43 @@ def account_cycle(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return cycle.account_cycle(branch, _land(branch, NOTE_RESPONSES, REACTION_RESPONSES), settings)
 
 
+def incremental_cycle(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, saturdays: int = 3
+) -> DataFrame:
+    """The log of the runs of the last `saturdays` before `as_of`, and of that day itself.
+
+    Each archived response lands before the first run on or after its day, or else before the last.
+    """
+    archive = Warehouse(spark, folder)
+    branch = archive.branch()
+    last_saturday = settings.as_of - timedelta(days=settings.as_of.isoweekday() % 7 + 1)
+    days = [last_saturday - timedelta(weeks=weeks) for weeks in reversed(range(saturdays))]
+    landed = F.lit(False)
+    for day in [*days, settings.as_of]:
+        day_end = local_midnight(day + timedelta(days=1), settings.zone)
+        due = F.col("fetched_at") < day_end if day in days else F.lit(True)
+        for spec in (NOTE_RESPONSES, REACTION_RESPONSES):
+            branch.landing.land(spec, archive.read(spec).where(due & ~landed))
+        log = run_log.incremental_cycle(branch, branch.landing, replace(settings, as_of=day))
+        landed = due
+    return log
+
+
+def run_status(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Where the run's requests stand and what is quarantined, asked in SQL of the stored tables."""
+    archive = Warehouse(spark, folder)
+    branch = archive.branch()
+    results = archive.stream_history(catalog.ACTION_RESULTS)
+    responses = branch.responses(NOTE_RESPONSES), branch.responses(REACTION_RESPONSES)
+    side_by_side(
+        spark,
+        partial(cycle.write_outbox, branch, settings),
+        partial(ingest.classify_responses, branch, *responses),
+        ledger.stream_action_ledger(branch, results).awaitTermination,
+    )
+    return branch.sql(RUN_STATUS, {"as_of": settings.as_of})
+
+
 def reaction_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of the reactions-per-name chart, tallest first."""
     return chart.write_histogram(Warehouse(spark, folder).branch())
@@ -129,7 +175,7 @@ def approx_weekly_reach(
 def stream_ingest_notes(spark: SparkSession, folder: str) -> DataFrame:
     """The whole note store once the stream of note responses is drained."""
     branch = Warehouse(spark, folder).branch()
-    responses = _land(branch, NOTE_RESPONSES).stream(NOTE_RESPONSES)
+    responses = _replay(branch, NOTE_RESPONSES)
     loading.stream_notes(branch, responses).awaitTermination()
     return branch.notes()
 
@@ -139,7 +185,7 @@ def stream_ingest_reactions(
 ) -> DataFrame:
     """The reactions that have been added once the stream of reaction responses is drained."""
     branch = Warehouse(spark, folder).branch()
-    responses = _land(branch, REACTION_RESPONSES).stream(REACTION_RESPONSES)
+    responses = _replay(branch, REACTION_RESPONSES)
     loading.stream_reactions(branch, responses, settings.home_host).awaitTermination()
     return branch.table(catalog.REACTIONS).appended_after(0)
 
@@ -149,8 +195,7 @@ def stream_refresh_outbox(
 ) -> DataFrame:
     """The outbox once the monitor has drained both streams of responses."""
     branch = Warehouse(spark, folder).branch()
-    landing = _land(branch, NOTE_RESPONSES, REACTION_RESPONSES)
-    streams = landing.stream(NOTE_RESPONSES), landing.stream(REACTION_RESPONSES)
+    streams = _replay(branch, NOTE_RESPONSES), _replay(branch, REACTION_RESPONSES)
     loading.monitor(branch, *streams, lambda: settings).awaitTermination()
     return Outbox(branch, settings.as_of).read()
 
@@ -161,7 +206,7 @@ def stream_reactor_totals(spark: SparkSession, folder: str) -> DataFrame:
     branch = archive.branch()
     responses = archive.stream_history(REACTION_RESPONSES)
     reactors.stream_reactor_totals(branch, responses).awaitTermination()
-    return branch.keyed_table(catalog.REACTOR_TOTALS).read().drop("batch_id")
+    return branch.keyed_table(catalog.REACTOR_TOTALS).read().drop("last_part")
 
 
 def stream_follow_alerts(
@@ -171,7 +216,7 @@ def stream_follow_alerts(
     archive = Warehouse(spark, folder)
     branch = archive.branch()
     streams = archive.stream_history(NOTE_RESPONSES), archive.stream_history(REACTION_RESPONSES)
-    reactors.stream_follow_alerts(branch, *streams, settings).awaitTermination()
+    reactors.stream_follow_alerts(branch, *streams, lambda: settings).awaitTermination()
     return reactors.follow_alerts(branch, settings)
 
 

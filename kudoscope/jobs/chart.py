@@ -11,4 +11,4 @@ from kudoscope.sources.warehouse import Warehouse
 def write_histogram(warehouse: Warehouse) -> DataFrame:
     """Replace the chart's table, and return its bars as read back, tallest first."""
     bars = reaction_histogram(warehouse.reactions(), warehouse.excluded())
-    return largest_first(warehouse.table(catalog.REACTION_HISTOGRAM).replace(bars))
+    return largest_first(warehouse.published_table(catalog.REACTION_HISTOGRAM).replace(bars))

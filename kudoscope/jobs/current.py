@@ -1,13 +1,14 @@
 """Tables of the current text of each note and the current name of each user.
 
 The append-only stores keep what was seen first. These tables start from the stores and then
-follow the polls. `seen_at` is the poll that a row's values come from, and `outcome` is what the
-last merge to touch the row did to them: `inserted`, `updated` or `unchanged`.
+follow the polls. `seen_at` is the poll that a row's values come from, and `outcome` compares them
+with the row that the table started with: `inserted`, `updated` or `unchanged`. A digest of that row
+is stored, so the outcome does not depend on how the polls were divided into merges.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope import catalog
@@ -62,8 +63,14 @@ def upsert_user_directory(warehouse: Warehouse, responses: DataFrame, home_host:
     return _merge(table, latest, handle, greater_wins_ties=False)
 
 
+def _digest(values: Sequence[str]) -> Column:
+    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
+
+
 def _start(table: KeyedTable, rows: DataFrame) -> None:
-    table.upsert(rows.withColumns({"seen_at": F.lit(None), "outcome": F.lit("unchanged")}))
+    digest = _digest(rows.drop(*table.spec.keys).columns)
+    state = {"seen_at": F.lit(None), "outcome": F.lit("unchanged"), "start_digest": digest}
+    table.upsert(rows.withColumns(state))
 
 
 def _merge(
@@ -73,12 +80,16 @@ def _merge(
     (key,) = table.spec.keys
     latest = materialize(latest)
     stored = prefilter(table.read(), latest, key).select(
-        key, F.struct(*values).alias("held"), F.col("seen_at").alias("held_at")
+        key, F.struct(*values).alias("held"), F.col("seen_at").alias("held_at"), "start_digest"
     )
     seen, held = F.struct(*values), F.col("held")
     seen_at, held_at = F.col("seen_at"), F.col("held_at")
     wins_tie = seen > held if greater_wins_ties else seen < held
     newer = held_at.isNull() | (seen_at > held_at) | ((seen_at == held_at) & wins_tie)
-    outcome = F.when(held.isNull(), "inserted").when(seen != held, "updated").otherwise("unchanged")
+    outcome = (
+        F.when(F.isnull("start_digest"), "inserted")
+        .when(F.col("start_digest") != _digest(values), "updated")
+        .otherwise("unchanged")
+    )
     table.upsert(latest.join(stored, key, "left").where(newer).withColumn("outcome", outcome))
-    return table.read()
+    return table.read().drop("start_digest")

@@ -1,26 +1,37 @@
 """The weekly run: load notes, load reactions, then write the follow and list requests.
 
-Each stage reads what the stages before it have committed, and repeating a stage changes nothing.
-So a run that stopped is finished by starting it again.
+A run reads only the files that have landed since the last one ended. Each stage reads what the
+stages before it have committed, and repeating a stage changes nothing. So a run that stopped is
+finished by starting it again.
+
+With `strict`, a failed notes response stops the run that first meets it, before either store
+changes. The response is quarantined, and the next run loads all the others.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from kudoscope import catalog
-from kudoscope.jobs.ingest import ingest_notes, ingest_reactions
+from kudoscope.catalog import NOTE_RESPONSES, REACTION_RESPONSES
+from kudoscope.concurrency import side_by_side
+from kudoscope.jobs import ingest
+from kudoscope.jobs.maintenance import reactions_since
 from kudoscope.plans import follows, lists, polling
 from kudoscope.plans.requests import follow_requests, home_list_requests, list_requests
 from kudoscope.settings import Settings
+from kudoscope.sources.arrivals import new_arrivals
 from kudoscope.sources.landing import Landing
-from kudoscope.sources.outbox import Outbox
+from kudoscope.sources.outbox import FOLLOW, LIST_ADD, Outbox
 from kudoscope.sources.warehouse import Warehouse
 
 
 def write_follow_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Replace the run's follow requests, and return them as read back."""
-    users = follows.follow_candidates(warehouse.notes(), warehouse.reactions(), settings)
+    reactions = reactions_since(warehouse, settings.cutoff)
+    users = follows.follow_candidates(warehouse.notes(), reactions, settings)
     requests = follow_requests(users, warehouse.instances())
-    return Outbox(warehouse, settings.as_of).follows.replace(requests)
+    return Outbox(warehouse, settings.as_of).replace(FOLLOW, requests)
 
 
 def write_list_requests(
@@ -34,26 +45,51 @@ def write_list_requests(
         name_counts = lists.count_by_name(warehouse.reactions())
     users = lists.list_members(name_counts, warehouse.excluded(), settings.min_share)
     requests = home_list_requests(users, warehouse.instances())
-    return Outbox(warehouse, settings.as_of).list_adds.replace(requests)
+    return Outbox(warehouse, settings.as_of).replace(LIST_ADD, requests)
 
 
 def write_outbox(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Replace all requests of the run, and return them as read back."""
-    written = write_follow_requests(warehouse, settings)
-    return written.unionByName(write_list_requests(warehouse, settings))
+    follow, list_add = side_by_side(
+        warehouse.spark,
+        partial(write_follow_requests, warehouse, settings),
+        partial(write_list_requests, warehouse, settings),
+    )
+    return follow.unionByName(list_add)
 
 
-def weekly_cycle(
+def load_notes(
     warehouse: Warehouse, landing: Landing, settings: Settings, strict: bool = False
 ) -> DataFrame:
-    """Run the cycle for a single owner of the whole store, and return the run's outbox.
+    """Load the newly landed note responses, and return the notes that were added."""
+    with new_arrivals(warehouse, landing, "notes", settings.as_of, [NOTE_RESPONSES]) as arrivals:
+        return _ingest_notes(warehouse, landing.read(NOTE_RESPONSES, arrivals), strict)
+
+
+def load_reactions(
+    warehouse: Warehouse, landing: Landing, settings: Settings, all_notes: bool = False
+) -> DataFrame:
+    """Load the newly landed responses for the newest notes, and return the added reactions.
 
-    If `strict`, a failed notes response stops the run before any table changes.
+    With `all_notes` it is a backfill, which keeps its own record of what it has loaded, and so
+    also reads what the other jobs have passed over.
     """
-    ingest_notes(warehouse, landing.read(catalog.NOTE_RESPONSES), strict)
-    newest = polling.latest_notes(warehouse.notes(), settings.newest_notes)
-    responses = landing.read(catalog.REACTION_RESPONSES)
-    ingest_reactions(warehouse, responses, settings.home_host, newest)
+    job = "backfill" if all_notes else "reactions"
+    newest = None if all_notes else polling.latest_notes(warehouse.notes(), settings.newest_notes)
+    with new_arrivals(warehouse, landing, job, settings.as_of, [REACTION_RESPONSES]) as arrivals:
+        responses = landing.read(REACTION_RESPONSES, arrivals)
+        return ingest.ingest_reactions(warehouse, responses, settings.home_host, newest)
+
+
+def weekly_cycle(
+    warehouse: Warehouse, landing: Landing, settings: Settings, strict: bool = False
+) -> DataFrame:
+    """Run the cycle for a single owner of the whole store, and return the run's outbox."""
+    with new_arrivals(warehouse, landing, "cycle", settings.as_of) as arrivals:
+        _ingest_notes(warehouse, landing.read(NOTE_RESPONSES, arrivals), strict)
+        newest = polling.latest_notes(warehouse.notes(), settings.newest_notes)
+        responses = landing.read(REACTION_RESPONSES, arrivals)
+        ingest.ingest_reactions(warehouse, responses, settings.home_host, newest)
     return write_outbox(warehouse, settings)
 
 
@@ -64,18 +100,26 @@ def account_cycle(warehouse: Warehouse, landing: Landing, settings: Settings) ->
     accounts. An account's failed responses are quarantined and hold up no other account.
     """
     accounts, instances = warehouse.accounts(), warehouse.instances()
-    ingest_notes(warehouse, landing.read(catalog.NOTE_RESPONSES))
-    notes = warehouse.notes()
-    newest = polling.account_poll_plan(notes, accounts, settings.newest_notes)
-    responses = landing.read(catalog.REACTION_RESPONSES)
-    ingest_reactions(warehouse, responses, settings.home_host, newest)
-    reactions = warehouse.reactions()
+    with new_arrivals(warehouse, landing, "account_cycle", settings.as_of) as arrivals:
+        ingest.ingest_notes(warehouse, landing.read(NOTE_RESPONSES, arrivals))
+        notes = warehouse.notes()
+        newest = polling.account_poll_plan(notes, accounts, settings.newest_notes)
+        responses = landing.read(REACTION_RESPONSES, arrivals)
+        ingest.ingest_reactions(warehouse, responses, settings.home_host, newest)
 
     outbox = Outbox(warehouse, settings.as_of, catalog.ACCOUNT_OUTBOX)
-    users = follows.account_follow_candidates(notes, reactions, accounts, settings)
-    outbox.follows.replace(follow_requests(users, instances))
+    recent = reactions_since(warehouse, settings.cutoff)
+    users = follows.account_follow_candidates(notes, recent, accounts, settings)
+    outbox.replace(FOLLOW, follow_requests(users, instances))
     members = lists.account_list_members(
-        notes, reactions, accounts, warehouse.excluded(), settings.min_share
+        notes, warehouse.reactions(), accounts, warehouse.excluded(), settings.min_share
     )
-    outbox.list_adds.replace(list_requests(members, instances))
+    outbox.replace(LIST_ADD, list_requests(members, instances))
     return outbox.read()
+
+
+def _ingest_notes(warehouse: Warehouse, responses: DataFrame, strict: bool) -> DataFrame:
+    pages = ingest.decode_notes(responses)
+    if strict:
+        ingest.stop_once_on_failures(warehouse, pages)
+    return ingest.store_notes(warehouse, pages)

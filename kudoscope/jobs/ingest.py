@@ -6,11 +6,14 @@ loading a poll again adds nothing.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope import catalog
+from kudoscope.catalog import TableSpec
+from kudoscope.concurrency import side_by_side
 from kudoscope.operators.joins import matching, prefilter, unseen
 from kudoscope.operators.ranking import first_seen
 from kudoscope.plans.facts import REACTION_KEY
@@ -30,25 +33,22 @@ from kudoscope.plans.responses import (
     with_source,
 )
 from kudoscope.scratch import materialize
-from kudoscope.sources.tables import Table
 from kudoscope.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 
 class FailedResponsesError(Exception):
-    """A strict load met responses that cannot be used, and wrote nothing."""
+    """A strict load met responses that cannot be used, and stored nothing."""
 
 
 def ingest_notes(warehouse: Warehouse, responses: DataFrame, strict: bool = False) -> DataFrame:
     """Append the notes that are not stored yet, and return them as read back.
 
-    Failed responses go to the quarantine. If `strict`, they stop the job before any table changes.
+    Failed responses go to the quarantine. If `strict`, one that is not there yet stops the job
+    before any table changes.
     """
-    decoded = with_note_reason(note_pages(responses)).withColumn("source", F.lit(NOTES))
-    pages = _set_aside_failures(warehouse, decoded, strict)
-    sightings = drop_textless(flatten_notes(pages.where(F.col("reason").isNull())))
-    return _append_unseen(warehouse.table(catalog.NOTES), sightings, ["noteid"])
+    return store_notes(warehouse, decode_notes(responses), strict)
 
 
 def ingest_reactions(
@@ -62,40 +62,83 @@ def ingest_reactions(
     if notes is not None:
         wanted = notes.select(F.col("noteid").alias("request_key"))
         responses = matching(responses, materialize(wanted), "request_key")
-    decoded = with_reason(reaction_pages(responses)).withColumn("source", F.lit(REACTIONS))
-    pages = _set_aside_failures(warehouse, decoded)
+    return store_reactions(warehouse, decode_reactions(responses), home_host)
+
+
+def decode_notes(responses: DataFrame) -> DataFrame:
+    """Decode note responses once and for all, into pages with a `source` and a `reason`."""
+    return _decoded(with_note_reason(note_pages(responses)).withColumn("source", F.lit(NOTES)))
+
+
+def decode_reactions(responses: DataFrame) -> DataFrame:
+    """The same for reaction responses."""
+    return _decoded(with_reason(reaction_pages(responses)).withColumn("source", F.lit(REACTIONS)))
+
+
+def store_notes(warehouse: Warehouse, pages: DataFrame, strict: bool = False) -> DataFrame:
+    """The part of `ingest_notes` that follows `decode_notes`."""
+    if strict and (message := _describe(_new_failures(warehouse, pages))):
+        raise FailedResponsesError(message)
+    sightings = drop_textless(flatten_notes(pages.where(F.col("reason").isNull())))
+    return _store(warehouse, catalog.NOTES, pages, sightings, ["noteid"])
+
+
+def store_reactions(warehouse: Warehouse, pages: DataFrame, home_host: str) -> DataFrame:
+    """The part of `ingest_reactions` that follows `decode_reactions`."""
     sightings = flatten_reactions(pages.where(F.col("reason").isNull()), home_host)
-    return _append_unseen(warehouse.table(catalog.REACTIONS), sightings, REACTION_KEY)
+    return _store(warehouse, catalog.REACTIONS, pages, sightings, REACTION_KEY)
+
+
+def stop_once_on_failures(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Raise if a page has newly failed. It is quarantined first, so the next run goes through."""
+    if message := _describe(_new_failures(warehouse, pages)):
+        _set_aside_failures(warehouse, pages)
+        raise FailedResponsesError(message)
 
 
 def classify_responses(
     warehouse: Warehouse, note_responses: DataFrame, reaction_responses: DataFrame
 ) -> DataFrame:
     """Tell usable, empty and undecodable responses apart, and quarantine the undecodable."""
-    decoded = with_reason(decode(with_source(note_responses, reaction_responses)))
-    return classify(_set_aside_failures(warehouse, decoded))
-
-
-def _set_aside_failures(warehouse: Warehouse, pages: DataFrame, strict: bool = False) -> DataFrame:
-    """Quarantine the pages with a `reason`, and return all pages, decoded once and for all."""
-    failed = F.col("reason").isNotNull()
-    pages = materialize(pages.withColumn("body", F.when(failed, F.col("body"))))
-    example = pages.where(failed).select("request_key", "reason").first()
-    if example is not None:
-        message = f"responses failed, such as one for {example.request_key}: {example.reason}"
-        if strict:
-            raise FailedResponsesError(message)
+    pages = _decoded(with_reason(decode(with_source(note_responses, reaction_responses))))
+    warehouse.table(catalog.REJECTED_RESPONSES).append(_new_failures(warehouse, pages))
+    return classify(pages)
+
+
+def _decoded(pages: DataFrame) -> DataFrame:
+    return materialize(pages.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
+
+
+def _describe(failures: DataFrame) -> str | None:
+    example = failures.select("request_key", "reason").first()
+    return example and f"responses failed, such as one for {example.request_key}: {example.reason}"
+
+
+def _new_failures(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    failures = pages.where(F.isnotnull("reason")).drop("items").distinct()
+    quarantine = warehouse.table(catalog.REJECTED_RESPONSES)
+    if not quarantine.exists():
+        return failures
+    held = prefilter(quarantine.read(), pages.where(F.isnotnull("reason")), "request_key")
+    return unseen(failures, held, ["source", *RESPONSE_KEY, "body"])
+
+
+def _set_aside_failures(warehouse: Warehouse, pages: DataFrame) -> None:
+    if message := _describe(pages.where(F.isnotnull("reason"))):
         quarantine = warehouse.table(catalog.REJECTED_RESPONSES)
-        rejects, held = pages.where(failed).drop("items").distinct(), quarantine.read()
-        if quarantine.exists():
-            held = prefilter(held, pages.where(failed), "request_key")
-        quarantine.append(unseen(rejects, held, ["source", *RESPONSE_KEY, "body"]))
+        quarantine.append(_new_failures(warehouse, pages))
         _log.warning("%s; see %s", message, quarantine.path)
-    return pages
 
 
-def _append_unseen(store: Table, sightings: DataFrame, key: list[str]) -> DataFrame:
-    related = prefilter(store.read(), sightings, "noteid")
-    # `distinct` removes copies of a response. Repeats within one body differ in position and stay.
-    new = unseen(sightings, related, key).distinct()
-    return store.append(first_seen(new, key, "fetched_at"))
+def _store(
+    warehouse: Warehouse, spec: TableSpec, pages: DataFrame, sightings: DataFrame, key: list[str]
+) -> DataFrame:
+    def append_unseen() -> DataFrame:
+        store = warehouse.table(spec)
+        noteids = materialize(sightings.select("noteid").distinct())
+        # `distinct` removes copies of a response. Repeats in one body differ in position and stay.
+        new = unseen(sightings, prefilter(store.read(), noteids, "noteid"), key).distinct()
+        return store.append(first_seen(new, key, "fetched_at"))
+
+    set_aside = partial(_set_aside_failures, warehouse, pages)
+    return side_by_side(warehouse.spark, append_unseen, set_aside)[0]

@@ -1,15 +1,19 @@
 """Housekeeping for the reaction store."""
 
 from dataclasses import replace
+from datetime import datetime
 from functools import reduce
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope import catalog
-from kudoscope.operators.joins import split_join
+from kudoscope.functions.times import local_date
+from kudoscope.operators.joins import matching, split_join
 from kudoscope.plans.facts import REACTION_KEY, note_days
-from kudoscope.sources.tables import TableExistsError, WriteMode
+from kudoscope.plans.follows import since
+from kudoscope.sources.tables import TableExistsError, WriteMode, single_row
 from kudoscope.sources.warehouse import Warehouse
 
 
@@ -19,7 +23,12 @@ def compact_reactions(warehouse: Warehouse, zone: str) -> DataFrame:
     Rows with a null in the key go to a quarantine table. The store itself is only read, and the
     previous compacted table stays in force until the new one is complete.
     """
+    store = warehouse.table(catalog.REACTIONS)
+    notes_part, reactions_part = warehouse.table(catalog.NOTES).last_part(), store.last_part()
     reactions = warehouse.reactions()
+    # A stream may have appended in between, and the recorded part has to match the rows exactly.
+    while reactions_part != (reactions_part := store.last_part()):
+        reactions = warehouse.reactions()
     keyless = F.col("noteid").isNull() | F.col("userid").isNull()
     warehouse.table(catalog.KEYLESS_REACTIONS).replace(reactions.where(keyless))
 
@@ -33,7 +42,45 @@ def compact_reactions(warehouse: Warehouse, zone: str) -> DataFrame:
     days = note_days(warehouse.notes(), zone).withColumnRenamed("day", "note_date")
     # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
     laid_out = split_join(pairs, days, "noteid", "left").hint("rebalance", "note_date")
-    return warehouse.table(catalog.COMPACTED_REACTIONS).replace(laid_out)
+    compacted = warehouse.table(catalog.COMPACTED_REACTIONS)
+    written = compacted.replace(laid_out)
+    state = single_row(
+        warehouse.spark,
+        compacted_part=compacted.last_part(),
+        notes_part=notes_part,
+        reactions_part=reactions_part,
+        zone=zone,
+    )
+    warehouse.table(catalog.COMPACTION_STATE).replace(state)
+    return written
+
+
+def reactions_since(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
+    """`(noteid, userid, copies)` that include all stored reactions to the notes from `cutoff` on.
+
+    After a compaction, these are its recent and undated partitions and what has been appended
+    since, whatever the ids look like. Before one, or if a store was replaced, they are all rows.
+    """
+
+    def singly(rows: DataFrame) -> DataFrame:
+        return rows.select(*REACTION_KEY, F.lit(1).cast("long").alias("copies"))
+
+    states = warehouse.table(catalog.COMPACTION_STATE)
+    if not states.exists():
+        return singly(warehouse.reactions())
+    state, compacted = states.read().first(), warehouse.table(catalog.COMPACTED_REACTIONS)
+    new_notes = warehouse.table(catalog.NOTES).appended_after(state.notes_part)
+    new_reactions = warehouse.table(catalog.REACTIONS).appended_after(state.reactions_part)
+    if new_notes is None or new_reactions is None or compacted.last_part() != state.compacted_part:
+        return singly(warehouse.reactions())
+    # A note that has since been stored again, with a recent time, still lies under its old date.
+    restored = matching(warehouse.notes(), since(new_notes, cutoff), "noteid")
+    old_days = restored.select(local_date("timestamp", state.zone).alias("day")).dropna().distinct()
+    day = F.col("note_date")
+    wanted = day.isNull() | (day >= cutoff.astimezone(ZoneInfo(state.zone)).date())
+    wanted |= day.isin([row.day for row in old_days.collect()])
+    recent = compacted.read().where(wanted).select(*REACTION_KEY, "copies")
+    return recent.unionByName(singly(new_reactions))
 
 
 def check_write_modes(warehouse: Warehouse, home_host: str) -> DataFrame:

@@ -1,90 +1,66 @@
 """Which users react like machines.
 
-There are no labels to learn from, and reactions carry no time, so users are compared with each
-other on four signals that a script tends to push up together:
+Being busy is no sign of it; that is what regulars are. A script gives itself away by being more
+regular than chance would allow at its volume. There are two signals, each from 0 to 1:
 
-- `coverage`: the fraction of an account's notes that they react to, averaged over their reactions;
-- `steadiness`: the fraction of days, from their first active day to their last, that are active;
-- `intensity`: their reactions per active day;
-- `accounts`: the number of accounts that they react to.
+- `coverage`: the fraction of an account's notes that they react to, averaged over their reactions.
+  A script that reacts to all that an account posts comes close to 1.
+- `steadiness`: by what fraction their daily counts vary less than if the same number of reactions
+  fell on those days at random. People come in bursts, which gives 0; a daily quota gives nearly 1.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.operators.joins import split_join
 from kudoscope.plans import facts
-from kudoscope.scratch import materialize
-from kudoscope.settings import Settings
 
-SIGNALS = ("coverage", "steadiness", "intensity", "accounts")
-
-# Both fractions start with this many missed chances, so that two out of two proves nothing.
+# Coverage starts with this many missed notes, so that two out of two proves nothing.
 _PRIOR_MISSES = 10
-# The least spread of a signal's logarithm, for audiences in which almost all users are alike.
-_MIN_SPREAD = 0.4
-# The distance from the typical user, in spreads, at which the score is one half.
-_HALF_SCORE_DISTANCE = 5.0
-# A normal distribution has one standard deviation between these two quantiles.
-_MEDIAN_AND_UPPER = (0.5, 0.8413)
+# Steadiness counts only as far as it exceeds this many standard errors.
+_ERROR_MARGIN = 1.0
 
 
 def automated_reactor_scores(
-    notes: DataFrame,
-    reactions: DataFrame,
-    excluded: DataFrame,
-    settings: Settings,
-    min_score: float = 0.5,
+    notes: DataFrame, reactions: DataFrame, excluded: DataFrame, zone: str, min_score: float = 0.5
 ) -> DataFrame:
-    """Per user, the signals, a `score` from 0 to 1 and the `main_signal` behind it.
+    """For every user who has reacted: the signals, a `score` from 0 to 1 and its `main_signal`.
 
-    The score grows with how far the signals lie above those of the median user who reacts enough
-    to earn a follow. Medians are used so that the machines do not set the standard themselves.
-    `proposed` marks the users with at least `min_score` who are not `excluded` yet.
+    The score combines the signals like the chances of two independent events. A user whose notes
+    are unknown scores 0. `proposed` marks those with at least `min_score` who are not `excluded`.
     """
-    users = materialize(_signals(notes, reactions, settings.zone))
-    active = users.where(F.col("reactions") > settings.follow_threshold)
-    quantiles = [F.percentile_approx(F.ln(signal), _MEDIAN_AND_UPPER) for signal in SIGNALS]
-    excesses = F.array(*map(_excess, SIGNALS, active.agg(*quantiles).first()))
-    squared = F.aggregate("excesses", F.lit(0.0), lambda total, excess: total + excess * excess)
-    largest = (F.array_position("excesses", F.array_max("excesses")) - 1).cast("int")
+    pairs = reactions.select(facts.REACTION_KEY).dropna(subset="userid").distinct()
+    coverage, steadiness, score = F.col("coverage"), F.col("steadiness"), F.col("score")
+    stronger = F.when(coverage >= steadiness, "coverage").otherwise("steadiness")
     return (
-        users.withColumn("excesses", excesses)
-        .withColumn("score", squared / (squared + _HALF_SCORE_DISTANCE**2))
-        .withColumn("main_signal", F.when(F.col("score") > 0, F.get(F.lit(list(SIGNALS)), largest)))
+        pairs.groupBy("userid")
+        .agg(F.count("noteid").alias("reactions"))
+        .join(_coverage(notes, reactions), "userid", "left")
+        .join(_steadiness(notes, reactions, zone), "userid", "left")
+        .fillna(0.0, ["coverage", "steadiness"])
+        .withColumn("score", 1 - (1 - coverage) * (1 - steadiness))
+        .withColumn("main_signal", F.when(score > 0, stronger))
         .join(excluded.withColumn("excluded", F.lit(True)), "userid", "left")
         .fillna({"excluded": False})
-        .withColumn("proposed", (F.col("score") >= min_score) & ~F.col("excluded"))
-        .drop("excesses")
+        .withColumn("proposed", (score >= min_score) & ~F.col("excluded"))
     )
 
 
-def _excess(signal: str, quantiles: list[float] | None) -> Column:
-    """By how many spreads the logarithm of a signal lies above its median; 0 if it does not."""
-    if quantiles is None:
-        return F.lit(0.0)
-    median, upper = quantiles
-    return F.greatest((F.ln(signal) - median) / max(upper - median, _MIN_SPREAD), F.lit(0.0))
-
-
-def _signals(notes: DataFrame, reactions: DataFrame, zone: str) -> DataFrame:
-    span = F.datediff(F.max("day"), F.min("day")) + 1
-    rhythm = (
-        facts.user_days(notes, reactions, zone)
-        .groupBy("userid")
-        .agg(
-            F.sum("reactions").alias("reactions"),
-            (F.count("*") / (span + _PRIOR_MISSES)).alias("steadiness"),
-            F.avg("reactions").alias("intensity"),
-        )
-    )
+def _coverage(notes: DataFrame, reactions: DataFrame) -> DataFrame:
     covered = F.col("num") / (F.col("notes") + _PRIOR_MISSES)
-    reach = (
+    return (
         split_join(facts.audiences(notes, reactions), facts.notes_per_account(notes), "accountid")
         .groupBy("userid")
-        .agg(
-            (F.sum(covered * F.col("num")) / F.sum("num")).alias("coverage"),
-            F.count("*").alias("accounts"),
-        )
+        .agg(F.round(F.sum(covered * F.col("num")) / F.sum("num"), 6).alias("coverage"))
     )
-    return rhythm.join(reach, "userid").select("userid", "reactions", *SIGNALS)
+
+
+def _steadiness(notes: DataFrame, reactions: DataFrame, zone: str) -> DataFrame:
+    """By chance, the variance of daily counts over their mean is 1, whatever the volume."""
+    count = F.col("reactions").cast("double")
+    freedom = F.datediff(F.max("day"), F.min("day"))
+    chi_square = (freedom + 1) * F.sum(count * count) / F.sum(count) - F.sum(count)
+    calm = 1 - chi_square / freedom - _ERROR_MARGIN * F.sqrt(2 / freedom)
+    steadiness = F.when(freedom > 0, F.greatest(calm, F.lit(0.0)))
+    days = facts.user_days(notes, reactions, zone)
+    return days.groupBy("userid").agg(F.round(steadiness, 6).alias("steadiness"))

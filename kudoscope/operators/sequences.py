@@ -50,6 +50,19 @@ def _with_neighbour(
     return blocks.join(handed_over, [key, BLOCK]).withColumn(name, neighbour).drop("_edge")
 
 
+def with_earlier_max(blocks: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
+    """Add the greatest `value` among all the key's preceding rows. A key's times must differ."""
+    across = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    handed_over = (
+        blocks.groupBy(key, BLOCK)
+        .agg(F.max(value).alias(name))
+        .withColumn(name, F.max(name).over(across))
+    )
+    inside = Window.partitionBy(key, BLOCK).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    greatest = F.greatest(name, F.max(value).over(inside))
+    return blocks.join(handed_over, [key, BLOCK]).withColumn(name, greatest)
+
+
 def with_position(
     blocks: DataFrame, key: str, order: Sequence[Column | str], name: str
 ) -> DataFrame:

@@ -28,9 +28,13 @@ def distinct_reactions(reactions: DataFrame) -> DataFrame:
 
 
 def with_copies(reactions: DataFrame, *further: str) -> DataFrame:
-    """Each complete `(noteid, userid, *further)` once, with its number of rows as `copies`."""
+    """Each complete `(noteid, userid, *further)` once, with its number of rows as `copies`.
+
+    A compacted row already has `copies`, and stands for that many.
+    """
+    copies = F.sum("copies") if "copies" in reactions.columns else F.count("*")
     complete = reactions.dropna(subset=REACTION_KEY)
-    return complete.groupBy(*REACTION_KEY, *further).agg(F.count("*").alias("copies"))
+    return complete.groupBy(*REACTION_KEY, *further).agg(copies.alias("copies"))
 
 
 def reactions_per_note(reactions: DataFrame) -> DataFrame:

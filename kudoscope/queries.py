@@ -7,6 +7,7 @@ Call that one directly for tables that live elsewhere, or to change its further
 from pyspark.sql import DataFrame, SparkSession
 
 from kudoscope import catalog
+from kudoscope.jobs.maintenance import reactions_since
 from kudoscope.models import automation, note_appeal, recommendations, returning, segments
 from kudoscope.network import circles, lookalikes
 from kudoscope.operators.ranking import largest_first
@@ -30,7 +31,8 @@ from kudoscope.sources.warehouse import Warehouse
 def follow_candidates(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The users to follow back, those with most recent reactions first."""
     store = Warehouse(spark, folder)
-    return largest_first(follows.follow_candidates(store.notes(), store.reactions(), settings))
+    recent = reactions_since(store, settings.cutoff)
+    return largest_first(follows.follow_candidates(store.notes(), recent, settings))
 
 
 def recent_user_counts(
@@ -38,8 +40,8 @@ def recent_user_counts(
 ) -> DataFrame:
     """Everyone's number of recent reactions, before the threshold is applied."""
     store = Warehouse(spark, folder)
-    counts = follows.recent_user_counts(store.notes(), store.reactions(), settings.cutoff)
-    return largest_first(counts)
+    recent = reactions_since(store, settings.cutoff)
+    return largest_first(follows.recent_user_counts(store.notes(), recent, settings.cutoff))
 
 
 def recent_reactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,9 +108,8 @@ def account_follow_candidates(
 ) -> DataFrame:
     """The users whom each polled account should follow back."""
     store = Warehouse(spark, folder)
-    return follows.account_follow_candidates(
-        store.notes(), store.reactions(), store.accounts(), settings
-    )
+    recent = reactions_since(store, settings.cutoff)
+    return follows.account_follow_candidates(store.notes(), recent, store.accounts(), settings)
 
 
 def account_list_members(
@@ -150,7 +151,8 @@ def follow_success_tally(spark: SparkSession, folder: str) -> DataFrame:
 def pending_follows(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The follow requests of this run that have never succeeded before."""
     store = Warehouse(spark, folder)
-    candidates = follows.follow_candidates(store.notes(), store.reactions(), settings)
+    recent = reactions_since(store, settings.cutoff)
+    candidates = follows.follow_candidates(store.notes(), recent, settings)
     return actions.pending_follows(candidates, store.instances(), store.results())
 
 
@@ -175,10 +177,15 @@ def unfollow_candidates(
 
 
 def list_departures(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The users on an account's list who no longer qualify for it."""
-    store = Warehouse(spark, folder)
-    members = account_list_members(spark, folder, settings)
-    return actions.list_departures(store.results(), store.accounts(), members)
+    """The users on the home list or an account's list who no longer qualify for it."""
+    store = Warehouse(spark, folder)
+    return actions.list_departures(
+        store.results(),
+        store.accounts(),
+        account_list_members(spark, folder, settings),
+        store.instances(),
+        list_candidates(spark, folder, settings),
+    )
 
 
 def store_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,10 +215,18 @@ def withdrawn_reactions(
     return polls.withdrawn_reactions(polled, store.reactions(), settings.page_size)
 
 
-def deleted_notes(spark: SparkSession, folder: str) -> DataFrame:
+def reaction_timeline(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each polled reaction's emoji, and the span of time in which it was made."""
+    store = Warehouse(spark, folder)
+    polled = store.responses(catalog.REACTION_RESPONSES)
+    return polls.reaction_timeline(polled, store.notes(), settings.page_size)
+
+
+def deleted_notes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored notes that have gone from their account's latest page."""
     store = Warehouse(spark, folder)
-    return polls.deleted_notes(store.responses(catalog.NOTE_RESPONSES), store.notes())
+    polled = store.responses(catalog.NOTE_RESPONSES)
+    return polls.deleted_notes(polled, store.notes(), settings.page_size)
 
 
 def poll_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -390,5 +405,5 @@ def automated_reactor_scores(
     """How machine-like each user reacts, with proposals for the exclusion list."""
     store = Warehouse(spark, folder)
     return automation.automated_reactor_scores(
-        store.notes(), store.reactions(), store.excluded(), settings
+        store.notes(), store.reactions(), store.excluded(), settings.zone
     )

@@ -14,6 +14,24 @@ from kudoscope.sources.outbox import FOLLOW, LIST_ADD
 
 REQUEST_KEY = ["action", "instance", "userid", "list_id"]
 
+# Spark SQL for `Warehouse.sql`: where a run's requests stand, and what lies in the quarantine.
+RUN_STATUS = """
+    SELECT 'outbox' AS area, o.action AS subject,
+           CASE WHEN l.successes > 0 THEN 'done' WHEN l.attempts > 0 THEN 'tried' ELSE 'new' END
+               AS state,
+           count(*) AS num
+    FROM outbox AS o
+    LEFT JOIN action_ledger AS l
+        ON l.action = o.action AND l.instance = o.instance AND l.userid = o.userid
+        AND l.list_id <=> o.list_id
+    WHERE o.as_of = :as_of
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'quarantine', source, coalesce(CAST(status AS STRING), 'none'), count(*)
+    FROM rejected_responses
+    GROUP BY ALL
+"""
+
 
 def succeeded() -> Column:
     """A follow succeeded only with status 200; any other request with any 2xx status."""
@@ -35,9 +53,9 @@ def _follows(results: DataFrame) -> DataFrame:
     return results.where(F.col("action") == FOLLOW)
 
 
-def _first_follows(results: DataFrame, *keys: str) -> DataFrame:
+def _first_follows(results: DataFrame) -> DataFrame:
     successes = _follows(results).where(succeeded())
-    return successes.groupBy(*keys).agg(F.min("as_of").alias("followed_on"))
+    return successes.groupBy("userid").agg(F.min("as_of").alias("followed_on"))
 
 
 def follow_success_tally(results: DataFrame) -> DataFrame:
@@ -100,7 +118,7 @@ def follow_effect(
 
     `lapsed` counts the users who reacted before and not after.
     """
-    followed = _first_follows(results, "userid")
+    followed = _first_follows(results)
     days = user_days(notes, prefilter(reactions, followed, "userid"), zone)
     offset = F.datediff("day", "followed_on")
 
@@ -132,9 +150,11 @@ def unfollow_candidates(
 ) -> DataFrame:
     """The follows that are at least `quiet_days` old and have drawn no reaction for as long.
 
-    The follow rule only ever adds, so without this the home timeline fills with past visitors.
+    A follow is as old as its latest success, since a user who was followed again has earned it
+    again. The follow rule only ever adds, so without this the timeline fills with past visitors.
     """
-    followed = _first_follows(results, "instance", "userid")
+    successes = _follows(results).where(succeeded())
+    followed = successes.groupBy("instance", "userid").agg(F.max("as_of").alias("followed_on"))
     dated = dated_reactions(notes, prefilter(reactions, followed, "userid"), settings.zone)
     activity = dated.groupBy("userid").agg(F.max("day").alias("last_reacted_on"))
     quiet = F.datediff(F.lit(settings.as_of), F.greatest("followed_on", "last_reacted_on"))
@@ -145,9 +165,28 @@ def unfollow_candidates(
     )
 
 
-def list_departures(results: DataFrame, accounts: DataFrame, members: DataFrame) -> DataFrame:
-    """The users once added to a polled account's list who are not among its `members` now."""
-    managed = accounts.select(F.col("target_list_id").alias("list_id")).distinct()
+def list_departures(
+    results: DataFrame,
+    accounts: DataFrame,
+    account_members: DataFrame,
+    instances: Sequence[Instance],
+    home_members: DataFrame,
+) -> DataFrame:
+    """The users once added to a managed list whom no rule would add to it now.
+
+    A polled account's list is filled with its `account_members`. The home list is also filled with
+    the `home_members`, who qualify over the whole store, so either rule keeps a user on it.
+    """
+    home_ids = sorted({each.list_id for each in instances if each.is_home} - {None})
+    home_lists = F.lit(home_ids).cast("array<string>")
+    managed = (
+        accounts.select(F.col("target_list_id").alias("list_id"))
+        .union(accounts.sparkSession.tvf.explode(home_lists))
+        .distinct()
+    )
+    members = account_members.select("list_id", "userid").union(
+        home_members.select(F.explode(home_lists), "userid")
+    )
     added = (
         results.where((F.col("action") == LIST_ADD) & succeeded())
         .groupBy("instance", "list_id", "userid")

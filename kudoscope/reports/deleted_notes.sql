@@ -1,18 +1,31 @@
--- The stored notes dated between the end of their account's latest page and its poll, not on it.
+-- The stored notes that their account's latest page should show, but does not.
 WITH latest AS (
-    SELECT request_key AS accountid, fetched_at, [note ->> 'id' FOR note IN items] AS ids
+    SELECT request_key AS accountid, fetched_at, items, [note ->> 'id' FOR note IN items] AS ids
     FROM (${pages})
     WHERE source = 'notes' AND items IS NOT NULL
     QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY request_key)
-), spans AS (
-    SELECT accountid, fetched_at, ids, max(timestamp) AS page_end
-    FROM latest JOIN (${note_sightings}) USING (accountid, fetched_at)
-    WHERE position > len(ids) - 3
-    GROUP BY accountid, fetched_at, ids
+), elements AS (
+    SELECT accountid, fetched_at, generate_subscripts(items, 1) AS place,
+           unnest(items) ->> 'createdAt' AS created_at
+    FROM latest
+), dated AS (
+    SELECT accountid, place, epoch_us(fetched_at) - epoch_us(
+               CASE WHEN regexp_matches(created_at, 'T.*[Z+-]')
+                    THEN TRY_CAST(created_at AS TIMESTAMPTZ)
+                    ELSE timezone('UTC', TRY_CAST(created_at AS TIMESTAMP)) END) AS age
+    FROM elements
+), ends AS (
+    SELECT accountid, least(
+        arg_max(age, place),
+        list_reduce(list(age ORDER BY age)[(count(*) + 1) // 2:],
+                    lambda so_far, next: CASE WHEN next <= 2 * so_far THEN next ELSE so_far END)
+    ) AS reach
+    FROM dated WHERE age IS NOT NULL GROUP BY accountid
 ), stored AS (
     SELECT accountid, noteid, max(timestamp) AS timestamp
     FROM notelist WHERE noteid IS NOT NULL GROUP BY accountid, noteid
 )
 SELECT accountid, noteid, timestamp, fetched_at AS checked_at
-FROM stored JOIN spans USING (accountid)
-WHERE timestamp > page_end AND timestamp < fetched_at AND NOT list_contains(ids, noteid)
+FROM stored JOIN latest USING (accountid) LEFT JOIN ends USING (accountid)
+WHERE timestamp < fetched_at AND NOT list_contains(ids, noteid)
+  AND (len(ids) < 100 OR epoch_us(fetched_at) - epoch_us(timestamp) < reach)

@@ -1,17 +1,16 @@
 """What the polls reveal about the stores, and about the poller itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.functions.times import elapsed_days, parse_instant
 from kudoscope.operators.joins import prefilter, split_join
-from kudoscope.operators.sequences import in_blocks, with_previous
+from kudoscope.operators.sequences import in_blocks, with_earlier_max, with_previous
 from kudoscope.plans.facts import REACTION_KEY, at_latest_time, distinct_reactions, note_times
-from kudoscope.plans.responses import RESPONSE_KEY, note_pages, reaction_pages
+from kudoscope.plans.responses import RESPONSE_KEY, decode, note_pages, reaction_pages
 from kudoscope.scratch import materialize
 
-# How many of a page's last elements tell how far back it reaches.
-_PAGE_TAIL = 3
+_TYPED_REACTION = "STRUCT<type: STRING, user: STRUCT<id: STRING>>"
 
 
 def _usable_polls(responses: DataFrame) -> DataFrame:
@@ -48,22 +47,73 @@ def withdrawn_reactions(responses: DataFrame, reactions: DataFrame, page_size: i
     )
 
 
-def deleted_notes(responses: DataFrame, notes: DataFrame) -> DataFrame:
-    """The stored notes that their account's latest usable poll should show, but does not.
+def reaction_timeline(responses: DataFrame, notes: DataFrame, page_size: int) -> DataFrame:
+    """What the store lacks of each polled reaction: its emoji, and when it was made.
 
-    A page lists the newest notes first, so it should show all that are dated between its end and
-    the poll. A note that was published late sits among newer ones with an old date; to be safe
-    from those, the end is the latest time among the last few notes with a text.
+    It was made between `made_after` and `first_seen_at`, the first poll that shows it. The lower
+    bound is the note's own time or the last earlier poll with a whole page, whichever is later.
+    A viral note has a large part of all polls, so they are worked on in blocks.
     """
-    tail_times = F.transform(
-        F.slice(F.reverse("items"), 1, _PAGE_TAIL),
-        lambda note: F.when(note["text"].isNotNull(), parse_instant(note["createdAt"])),
+    pages = decode(responses, _TYPED_REACTION).withColumnRenamed("request_key", "noteid")
+    polls = materialize(pages.select("noteid", "fetched_at", "items").dropna())
+    emoji = F.col("item.type")
+    first = F.struct("fetched_at", emoji.isNull().alias("bare"), emoji.alias("emoji"))
+    first_sightings = (
+        polls.select("noteid", "fetched_at", F.explode("items").alias("item"))
+        .groupBy("noteid", F.col("item.user.id").alias("userid"))
+        .agg(F.min(first).alias("first"))
+        .select(*REACTION_KEY, "first.*")
+        .dropna(subset="userid")
+    )
+    whole_at = F.max(F.when(F.array_size("items") < page_size, F.col("fetched_at")))
+    times = polls.groupBy("noteid", "fetched_at").agg(whole_at.alias("whole_at"))
+    blocks = in_blocks(times, "noteid", "fetched_at")
+    absences = with_earlier_max(blocks, "noteid", "fetched_at", "whole_at", "absent_at")
+    created_at = F.when(F.col("timestamp") < F.col("fetched_at"), F.col("timestamp"))
+    bounds = split_join(absences, note_times(notes), "noteid", "left").select(
+        "noteid", "fetched_at", F.greatest("absent_at", created_at).alias("made_after")
     )
+    return first_sightings.join(bounds, ["noteid", "fetched_at"]).select(
+        *REACTION_KEY, "emoji", "made_after", F.col("fetched_at").alias("first_seen_at")
+    )
+
+
+def _page_reach() -> Column:
+    """How far back the dated elements of a page reach; null if it has none.
+
+    A note that was published late sits among newer ones, with a much older date. So the reach grows
+    from the median age only while the next age is at most twice as great, and never beyond the age
+    of the last dated element.
+    """
+    times = F.array_compact(F.transform("items.createdAt", lambda text: parse_instant(text)))
+    ages = F.transform(times, lambda time: F.unix_micros("fetched_at") - F.unix_micros(time))
+
+    def oldest_credible(ages: Column) -> Column:
+        ascending = F.sort_array(ages)
+        median = F.get(ascending, F.floor((F.size(ages) - 1) / 2).cast("int"))
+        grown = F.aggregate(
+            ascending,
+            median,
+            lambda reach, age: F.greatest(reach, F.when(age <= 2 * reach, age)),
+        )
+        return F.least(grown, F.try_element_at(ages, F.lit(-1)))
+
+    age = F.transform(F.array(ages), oldest_credible)[0]
+    return F.timestamp_micros(F.unix_micros("fetched_at") - age)
+
+
+def deleted_notes(responses: DataFrame, notes: DataFrame, page_size: int) -> DataFrame:
+    """The stored notes that their account's latest usable poll should show, but does not.
+
+    A page lists the newest notes first. If it is not full, it should show all that are older than
+    the poll; if it is, all that are dated between its reach and the poll.
+    """
     page = F.struct(
         F.col("fetched_at").alias("checked_at"),
         F.col("items.id").alias("shown"),
-        F.array_max(tail_times).alias("end"),
+        _page_reach().alias("reach"),
     )
+    covered = (F.array_size("shown") < page_size) | (F.col("reach") < F.col("timestamp"))
     latest = (
         note_pages(responses)
         .dropna(subset="items")
@@ -73,7 +123,7 @@ def deleted_notes(responses: DataFrame, notes: DataFrame) -> DataFrame:
     )
     return (
         split_join(at_latest_time(notes, "accountid", "noteid"), latest, "accountid")
-        .where((F.col("end") < F.col("timestamp")) & (F.col("timestamp") < F.col("checked_at")))
+        .where(covered & (F.col("timestamp") < F.col("checked_at")))
         .where(F.array_position("shown", F.col("noteid")) == 0)
         .select("accountid", "noteid", "timestamp", "checked_at")
     )

@@ -1,6 +1,8 @@
-"""Look at folders on any file system that the cluster can reach."""
+"""Work with files on any file system that the cluster can reach."""
 
 import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -41,3 +43,29 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern."""
     file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small, new file, which appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, location = locate(spark, unfinished)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+    move(spark, unfinished, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    origin = locate(spark, source)[1]
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")

@@ -1,5 +1,9 @@
 """The folders in which the poller and the sender leave their records, as JSON lines."""
 
+import time
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,10 @@ _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 class Landing:
     """A folder with one subfolder per kind of record, named like the record's table.
 
-    Files must appear whole: write them under a name that starts with `_` or `.`, then rename.
+    An *arrival* is an entry of such a subfolder: a file, or better a folder with all the files of
+    one polling round. It must appear whole, and never change: write it under a name that starts
+    with `_` or `.`, then rename it.
+
     A response line that cannot be read is passed on with the line as its body, so that it ends up
     in the quarantine. An unreadable line of any other kind stops the job.
     """
@@ -27,10 +34,17 @@ class Landing:
         """Whether there is a subfolder for this kind of record."""
         return files.exists(self.spark, self._folder(spec))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """All landed records of one kind."""
+    def arrivals(self, spec: TableSpec) -> list[str]:
+        """The paths of the arrivals of one kind, from the landing folder on."""
         self._check_root()
-        paths = [files.literal(self._folder(spec))] if self.has(spec) else []
+        paths = files.find(self.spark, self._folder(spec), "[^_.]*")
+        return [f"{spec.name}/{path.rpartition('/')[2]}" for path in paths]
+
+    def read(self, spec: TableSpec, arrivals: Iterable[str] | None = None) -> DataFrame:
+        """The landed records of one kind: all, or those in some `arrivals` of any kinds."""
+        arrivals = self.arrivals(spec) if arrivals is None else arrivals
+        own = [arrival for arrival in arrivals if arrival.startswith(f"{spec.name}/")]
+        paths = [files.literal(f"{self.root}/{arrival}") for arrival in own]
         return _keep_unreadable(self.spark.read.load(paths, **_read_options(spec)))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
@@ -44,10 +58,21 @@ class Landing:
         return _keep_unreadable(reader.load(pattern, **_read_options(spec)))
 
     def land(self, spec: TableSpec, records: DataFrame) -> None:
-        """Add records as new files."""
-        records.write.option("timeZone", "UTC").json(
-            self._folder(spec), mode="append", timestampFormat=_MICROSECOND_FORMAT
-        )
+        """Add records as one arrival. Streams get its files in the order of the partitions."""
+        folder, name = self._folder(spec), uuid.uuid4().hex
+        writer = records.write.option("timeZone", "UTC")
+        writer.json(f"{folder}/_{name}", timestampFormat=_MICROSECOND_FORMAT)
+        # Streams go by modification time, and tasks finish in any order.
+        now = time.time_ns() // 1_000_000
+        for number, path in enumerate(sorted(files.find(self.spark, folder, f"_{name}/part-*"))):
+            file_system, location = files.locate(self.spark, path)
+            file_system.setTimes(location, now + number, -1)
+        files.move(self.spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+    def replay(self, spec: TableSpec, responses: DataFrame) -> None:
+        """Land archived responses so that a stream meets them in the order of `fetched_at`."""
+        count = max(responses.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
+        self.land(spec, responses.repartitionByRange(count, "fetched_at"))
 
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"
@@ -58,7 +83,7 @@ class Landing:
 
 
 def _read_options(spec: TableSpec) -> dict[str, str]:
-    options = {"format": "json", "timeZone": "UTC"}
+    options = {"format": "json", "timeZone": "UTC", "recursiveFileLookup": "true"}
     if spec.schema != catalog.RESPONSE:
         return {**options, "schema": spec.schema, "mode": "FAILFAST"}
     schema = f"{spec.schema}, {_RAW_LINE} STRING"

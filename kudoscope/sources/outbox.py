@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from kudoscope import catalog
 from kudoscope.catalog import TableSpec
-from kudoscope.sources.tables import Table
 from kudoscope.sources.warehouse import Warehouse
 
 FOLLOW = "follow"
@@ -14,16 +13,19 @@ LIST_ADD = "list_add"
 
 
 class Outbox:
-    """The requests of the run of one day, at `<table>/as_of=<day>/<action>`.
+    """The requests of the run of one day, as plain Parquet at `<table>/as_of=D/action=A`.
 
     Each action of each run is replaced on its own, so a rerun touches nothing else.
     """
 
     def __init__(self, warehouse: Warehouse, as_of: date, spec: TableSpec = catalog.OUTBOX) -> None:
-        run = f"{warehouse.root}/{spec.name}/as_of={as_of.isoformat()}"
-        self.follows = Table(warehouse.spark, f"{run}/{FOLLOW}", spec)
-        self.list_adds = Table(warehouse.spark, f"{run}/{LIST_ADD}", spec)
+        self._table = warehouse.published_table(spec)
+        self._as_of = as_of
+
+    def replace(self, action: str, requests: DataFrame) -> DataFrame:
+        """Replace the run's requests for one action, and return them as read back."""
+        return self._table.replace(requests, self._as_of, action).drop("as_of")
 
     def read(self) -> DataFrame:
         """All requests of the run."""
-        return self.follows.read().unionByName(self.list_adds.read())
+        return self._table.read(self._as_of).drop("as_of")

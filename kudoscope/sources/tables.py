@@ -5,23 +5,32 @@ goes to a folder of its own, `generation=G/part=P`, and counts once Spark has ma
 with `_SUCCESS`. An append adds a part; a replacement starts a generation. Nothing is renamed or
 deleted, so this also holds on object stores, and a job may write a table that it is reading.
 Each table takes one writer at a time.
+
+Many parts of about equal size are merged into one, `part=FIRST-LAST`, that takes their place. So
+the number of parts, and the times that a row is rewritten, grow with the logarithm of the appends.
 """
 
+import dataclasses
+import json
 import re
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kudoscope.catalog import TableSpec
 from kudoscope.operators.ranking import sort_evenly, with_origin
+from kudoscope.scratch import materialize, scratch_scope
 from kudoscope.sources import files
 
 WriteMode = Literal["fail", "append", "replace"]
 
-_PART_FOLDER = re.compile(r"/generation=(\d+)/part=(\d+)(?:/_SUCCESS)?$")
+_PART_FOLDER = re.compile(r"/generation=(\d+)/part=(?:(\d+)-)?(\d+)(?:/_SUCCESS)?$")
+_SPEC_FILE = "_table.json"
+# In a merged part, the column with the number of the write that each row came from.
+_WRITTEN = "_written"
 
 
 class TableExistsError(Exception):
@@ -35,6 +44,25 @@ class MissingTableError(FileNotFoundError):
 class _Part(NamedTuple):
     generation: int
     number: int
+    first: int
+
+    @property
+    def span(self) -> int:
+        return self.number - self.first + 1
+
+
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row with these values, such as a job's note of how far it has come."""
+    constants = [F.lit(value).alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(constants)
+
+
+def stored_spec(spark: SparkSession, path: str) -> TableSpec | None:
+    """The description that the table at `path` was first written with, if there is one."""
+    if not files.exists(spark, f"{path}/{_SPEC_FILE}"):
+        return None
+    fields = json.loads(files.read_bytes(spark, f"{path}/{_SPEC_FILE}"))
+    return TableSpec(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
 
 
 class Table:
@@ -44,6 +72,8 @@ class Table:
     belong to the table until it is first replaced.
     """
 
+    parts_per_merge = 16
+
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, history: DataFrame | None = None
     ) -> None:
@@ -66,9 +96,16 @@ class Table:
         return self._history.unionByName(self._rows(parts)) if parts else self._history
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
+        """Add rows, and return them as read back. Only the first part may be empty."""
         parts = self._current_parts()
-        return self._write(rows, parts[0].generation if parts else 0)
+        if not parts:
+            return self._write(rows, 0)
+        with scratch_scope():
+            rows = materialize(rows.select(self._typed_columns()))
+            if rows.isEmpty():
+                return self._rows([])
+            self._merge_small_parts(parts)
+            return self._write(rows, parts[0].generation)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
@@ -92,7 +129,16 @@ class Table:
         parts = self._current_parts()
         if parts and parts[0].generation > 0 and parts[0].number > number:
             return None
-        return self._rows([part for part in parts if part.number > number])
+        later = self._numbered([part for part in parts if part.number > number])
+        return later.where(F.col(_WRITTEN) > number).drop(_WRITTEN)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest append or replacement."""
+        parts = self._current_parts()
+        rows = self._numbered(parts[-1:])
+        if parts and parts[-1].span > 1:
+            rows = rows.where(F.col(_WRITTEN) == rows.agg(F.max(_WRITTEN)).first()[0])
+        return rows.drop(_WRITTEN)
 
     def consolidate(self) -> DataFrame:
         """Rewrite the table as one sorted part, so that a range of keys lies in few files."""
@@ -101,36 +147,61 @@ class Table:
 
     def _find_parts(self, marker: str) -> list[_Part]:
         paths = files.find(self.spark, self.path, f"generation=*/part=*{marker}")
-        matches = filter(None, map(_PART_FOLDER.search, paths))
-        return sorted(_Part(int(match[1]), int(match[2])) for match in matches)
+        found = (match.groups() for match in map(_PART_FOLDER.search, paths) if match)
+        return sorted(_Part(int(gen), int(last), int(first or last)) for gen, first, last in found)
 
     def _current_parts(self) -> list[_Part]:
-        finished = self._find_parts("/_SUCCESS")
-        return [part for part in finished if part.generation == finished[-1].generation]
+        current: list[_Part] = []
+        for part in self._find_parts("/_SUCCESS"):
+            while current and current[-1] >= (part.generation, part.first):
+                current.pop()
+            current.append(part)
+        return [part for part in current if part.generation == current[-1].generation]
 
     def _folder(self, part: _Part) -> str:
-        return f"{self.path}/generation={part.generation}/part={part.number}"
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.schema}, generation INT, part INT")
+        name = f"{part.first}-{part.number}" if part.span > 1 else part.number
+        return f"{self.path}/generation={part.generation}/part={name}"
+
+    def _numbered(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self.spark.range(1).select(*blank, F.lit(0).alias(_WRITTEN)).limit(0)
+        schema = f"{self.spec.schema}, {_WRITTEN} INT, generation INT, part STRING"
         folders = [files.literal(self._folder(part)) for part in parts]
-        return reader.option("basePath", self.path).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        written = F.coalesce(_WRITTEN, F.col("part").try_cast("int"))
+        return rows.select(*self._schema.names, written.alias(_WRITTEN))
 
     def _rows(self, parts: Sequence[_Part]) -> DataFrame:
-        if parts:
-            return self._scan(parts).select(self._schema.names)
-        blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self.spark.range(1).select(blank).limit(0)
+        return self._numbered(parts).drop(_WRITTEN)
+
+    def _merge_small_parts(self, parts: Sequence[_Part]) -> None:
+        count = self.parts_per_merge
+        # The first part stays out, because it may be a replacement of any size.
+        while len(parts) > count and parts[-count].span < count * parts[-1].span:
+            merged = self._next_part(parts[0].generation)._replace(first=parts[-count].first)
+            rows = self._numbered(parts[-count:])
+            self._write_part(rows.hint("rebalance", *self.spec.partition_by), merged)
+            parts = [*parts[:-count], merged]
+
+    def _next_part(self, generation: int) -> _Part:
+        # Unfinished parts count too, so that what a stopped write left behind is never reused.
+        number = max((part.number for part in self._find_parts("")), default=0) + 1
+        return _Part(generation, number, number)
+
+    def _typed_columns(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType) for field in self._schema]
+
+    def _write_part(self, rows: DataFrame, part: _Part) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(part), partitionBy=list(self.spec.partition_by))
 
     def _write(self, rows: DataFrame, generation: int) -> DataFrame:
-        # Unfinished parts count too, so that what a stopped write left behind is never reused.
-        last_number = max((part.number for part in self._find_parts("")), default=0)
-        part = _Part(generation, last_number + 1)
-        (
-            rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self._folder(part), partitionBy=list(self.spec.partition_by))
-        )
+        if not files.exists(self.spark, spec_file := f"{self.path}/{_SPEC_FILE}"):
+            description = json.dumps(dataclasses.asdict(self.spec))
+            files.write_bytes(self.spark, spec_file, description.encode())
+        part = self._next_part(generation)
+        self._write_part(rows.select(self._typed_columns()), part)
         return self._rows([part])
 
 
@@ -138,23 +209,21 @@ class KeyedTable(Table):
     """A table with one row per key.
 
     An upsert writes only the rows that it is given, so its cost does not grow with the table.
-    Readers combine the parts by key, and the parts are consolidated once there are many.
+    Readers combine the parts by key, and so does a merge of parts.
     """
 
-    max_parts = 64
-
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or update rows, at most one per key, and return them as read back."""
-        if len(self._current_parts()) >= self.max_parts:
-            self.consolidate()
         return self.append(rows)
 
-    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+    def _numbered(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = super()._numbered(parts)
         if len(parts) <= 1:
-            return super()._rows(parts)
+            return rows
         values = [
-            (F.min(name) if self.spec.keeps_least else F.max_by(name, "part")).alias(name)
+            (F.min(name) if self.spec.keeps_least else F.max_by(name, _WRITTEN)).alias(name)
             for name in self._schema.names
             if name not in self.spec.keys
         ]
-        return self._scan(parts).groupBy(*self.spec.keys).agg(*values).select(self._schema.names)
+        combined = rows.groupBy(*self.spec.keys).agg(*values, F.max(_WRITTEN).alias(_WRITTEN))
+        return combined.select(rows.columns)

@@ -1,5 +1,9 @@
 """A folder of tables."""
 
+import re
+from contextlib import ExitStack
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kudoscope import catalog
@@ -8,7 +12,12 @@ from kudoscope.scratch import scratch_folder
 from kudoscope.sources import files
 from kudoscope.sources.instances import Instance, load_instances
 from kudoscope.sources.landing import Landing
-from kudoscope.sources.tables import KeyedTable, MissingTableError, Table
+from kudoscope.sources.published import PublishedTable
+from kudoscope.sources.tables import KeyedTable, MissingTableError, Table, stored_spec
+
+_DECLARED = {spec.name: spec for spec in vars(catalog).values() if isinstance(spec, TableSpec)}
+# Temporary views belong to the whole session, so one statement at a time may have them.
+_views = Lock()
 
 
 class Warehouse:
@@ -33,9 +42,13 @@ class Warehouse:
         """The same for a table that is updated by key."""
         return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec)
 
+    def published_table(self, spec: TableSpec) -> PublishedTable:
+        """The same for a table that other tools read."""
+        return PublishedTable(self.spark, self.root, spec)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table that must exist. A mistyped path should not pass for no data."""
-        table = self.keyed_table(spec) if spec.keys else self.table(spec)
+        table = self._open(spec)
         if not table.exists():
             raise self._missing(spec)
         return table.read()
@@ -59,10 +72,20 @@ class Warehouse:
         raise self._missing(spec)
 
     def sql(self, query: str, parameters: dict | list | None = None) -> DataFrame:
-        """Run SQL text in which `notelist` and `reactionlist` are the two stores."""
-        for spec in (catalog.NOTES, catalog.REACTIONS):
-            self.read(spec).createOrReplaceTempView(spec.name)
-        return self.spark.sql(query, args=parameters)
+        """Run SQL text in which each stored table stands under its name, with its current rows.
+
+        Only the tables that the text mentions are opened, so no other has to exist.
+        """
+        words = {*re.findall(r"\w+", query.lower()), *query.lower().split("`")}
+        folders = {path.rpartition("/")[2] for path in files.find(self.spark, self.root, "*")}
+        named = [name for name in folders | set(_DECLARED) if name.lower() in words]
+        specs = (_DECLARED.get(n) or stored_spec(self.spark, f"{self.root}/{n}") for n in named)
+        tables = [table for table in map(self._open, filter(None, specs)) if table.exists()]
+        with _views, ExitStack() as cleanup:
+            for table in tables:
+                table.read().createOrReplaceTempView(f"`{table.spec.name}`")
+                cleanup.callback(self.spark.catalog.dropTempView, table.spec.name)
+            return self.spark.sql(query, args=parameters)
 
     def responses(self, spec: TableSpec) -> DataFrame:
         """An archive of responses, in enough partitions to decode it on every core.
@@ -96,6 +119,11 @@ class Warehouse:
         """The configured servers."""
         return load_instances(self.read(catalog.INSTANCE_CONFIG))
 
+    def _open(self, spec: TableSpec) -> Table | PublishedTable:
+        if spec.published:
+            return self.published_table(spec)
+        return self.keyed_table(spec) if spec.keys else self.table(spec)
+
     def _missing(self, spec: TableSpec) -> MissingTableError:
         return MissingTableError(f"there is no table {spec.name} in {(self._parent or self).root}")
 

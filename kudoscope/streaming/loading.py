@@ -1,9 +1,11 @@
 """Keep the stores, and the outbox that depends on them, up to date.
 
 Each batch goes through the batch loaders, which check it against the stores themselves. A key is
-stored as it first arrives, so the result equals a batch load if polls land in time order.
+stored as it first arrives, so the result equals a batch load if polls land in time order. A
+batch with older polls than an earlier one is loaded all the same, with a warning.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,15 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kudoscope import catalog
+from kudoscope.jobs import ingest
 from kudoscope.jobs.cycle import write_follow_requests, write_list_requests
-from kudoscope.jobs.ingest import ingest_notes, ingest_reactions
+from kudoscope.operators.joins import prefilter
 from kudoscope.plans.lists import count_by_name
 from kudoscope.plans.responses import NOTES, REACTIONS, with_source
+from kudoscope.scratch import materialize
 from kudoscope.settings import Settings
-from kudoscope.sources.tables import Table
+from kudoscope.sources.tables import KeyedTable, Table, single_row
 from kudoscope.sources.warehouse import Warehouse
 from kudoscope.streaming.runner import start
 
+_log = logging.getLogger(__name__)
+
 
 def stream_notes(
     warehouse: Warehouse, responses: DataFrame, interval: str | None = None
@@ -27,7 +33,7 @@ def stream_notes(
     """Append unseen notes to the store as polls land, however old the notes are."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        ingest_notes(warehouse, batch)
+        _load_notes(warehouse, batch)
 
     return start(warehouse.section("note_stream"), responses, load, interval)
 
@@ -38,7 +44,7 @@ def stream_reactions(
     """Append unseen reactions to the store as polls land, whether or not their note is stored."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        ingest_reactions(warehouse, batch, home_host)
+        _load_reactions(warehouse, batch, home_host)
 
     return start(warehouse.section("reaction_stream"), responses, load, interval)
 
@@ -55,12 +61,12 @@ def monitor(
     The settings are asked for anew each time, so that `as_of` can move on with the calendar.
     """
     section = warehouse.section("monitor_stream")
-    counts = section.table(catalog.NAME_COUNTS)
+    counts = section.keyed_table(catalog.NAME_COUNTS)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         settings = current_settings()
-        ingest_notes(warehouse, batch.where(F.col("source") == NOTES))
-        ingest_reactions(warehouse, batch.where(F.col("source") == REACTIONS), settings.home_host)
+        _load_notes(warehouse, batch.where(F.col("source") == NOTES))
+        _load_reactions(warehouse, batch.where(F.col("source") == REACTIONS), settings.home_host)
         write_follow_requests(warehouse, settings)
         name_counts = catch_up_counts(counts, warehouse.table(catalog.REACTIONS))
         write_list_requests(warehouse, settings, name_counts)
@@ -69,17 +75,53 @@ def monitor(
     return start(section, responses, refresh, interval)
 
 
-def catch_up_counts(counts: Table, reactions: Table) -> DataFrame:
+def _load_notes(warehouse: Warehouse, batch: DataFrame) -> None:
+    pages = ingest.decode_notes(batch)
+    ingest.store_notes(warehouse, pages)
+    _watch_order(warehouse, NOTES, pages)
+
+
+def _load_reactions(warehouse: Warehouse, batch: DataFrame, home_host: str) -> None:
+    pages = ingest.decode_reactions(batch)
+    ingest.store_reactions(warehouse, pages, home_host)
+    _watch_order(warehouse, REACTIONS, pages)
+
+
+def _watch_order(warehouse: Warehouse, source: str, pages: DataFrame) -> None:
+    """Note the newest poll that has been loaded, and warn if these reach back before it."""
+    micros = F.unix_micros("fetched_at")
+    oldest, newest = pages.agg(F.min(micros), F.max(micros)).first()
+    if newest is None:
+        return
+    marks = warehouse.keyed_table(catalog.NEWEST_POLLS)
+    mark = marks.read().where(F.col("source") == source).select(micros).first()
+    if mark and oldest < mark[0] != newest:
+        _log.warning(
+            "polls of %s came up to %.0f s out of order; what newer ones showed first stays stored",
+            source,
+            (mark[0] - oldest) / 1e6,
+        )
+    if not mark or newest > mark[0]:
+        instant = F.timestamp_micros(F.lit(newest))
+        marks.upsert(single_row(warehouse.spark, source=source, fetched_at=instant))
+
+
+def catch_up_counts(counts: KeyedTable, reactions: Table) -> DataFrame:
     """Bring the all-time counts by name up to date, reading only the reactions that they lack.
 
-    They record the last write to the store that they include, so no row is ever counted twice.
+    Only the changed counts are written. They record the last write to the store that they include,
+    so no row is ever counted twice.
     """
-    held = counts.read()
-    any_row = held.first()
-    added = None if any_row is None else reactions.appended_after(any_row.last_part)
+    included, last_part = counts.last_written().first(), F.lit(reactions.last_part())
+    added = None if included is None else reactions.appended_after(included.last_part)
     if added is None:
-        totals = count_by_name(reactions.read())
-    else:
-        both = held.drop("last_part").unionByName(count_by_name(added))
-        totals = both.groupBy("userid", "username").agg(F.sum("num").alias("num"))
-    return counts.replace(totals.withColumn("last_part", F.lit(reactions.last_part())))
+        return counts.replace(count_by_name(reactions.read()).withColumn("last_part", last_part))
+    changes = materialize(count_by_name(added)).withColumn("last_part", last_part)
+    held = prefilter(counts.read(), changes, "userid").drop("last_part")
+    counts.upsert(
+        changes.unionByName(held, allowMissingColumns=True)
+        .groupBy(*counts.spec.keys)
+        .agg(F.sum("num").alias("num"), F.max("last_part").alias("last_part"))
+        .dropna(subset="last_part")
+    )
+    return counts.read()

@@ -1,10 +1,12 @@
 """Watch the poller through its responses, which may arrive in any order and more than once.
 
 Both streams note each response in a log without its body, and recount from that log only the
-hours or minutes that a batch spans.
+hours or minutes that a batch touches.
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +21,34 @@ from kudoscope.sources.tables import KeyedTable
 from kudoscope.sources.warehouse import Warehouse
 from kudoscope.streaming.runner import start
 
-_MINUTE, _HOUR = timedelta(minutes=1), timedelta(hours=1)
+_MINUTE, _HOUR, _DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
+_MOST_RANGES = 32
 _RATE_LIMITED = 429
 
 
 def _log_batch(log: KeyedTable, batch: DataFrame, period: timedelta) -> DataFrame:
-    """Note a batch in the log, and return all logged responses of the periods that it spans."""
+    """Note a batch in the log, and return all logged responses of the periods that it touches."""
     responses = classify(decode(batch.dropna(subset=RESPONSE_KEY)))
     logged = log.upsert(responses.withColumn("period", floor_instant("fetched_at", period)))
-    return _spanned(log, logged)
+    return _logged_in(log, logged)
 
 
-def _spanned(log: KeyedTable, periods: DataFrame) -> DataFrame:
-    """The logged responses from the first to the last `period` of some rows."""
-    ends = periods.agg(F.unix_micros(F.min("period")), F.unix_micros(F.max("period"))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in ends)
-    return log.read().where(F.col("period").between(first, last))
+def _logged_in(log: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The logged responses of every `period` that some rows have.
+
+    A range for each of the latest days that they touch, and one for all before, lets the scan skip
+    the files in between. The periods themselves are broadcast: 1,440 a day at most.
+    """
+    periods, micros = rows.select("period").distinct(), F.unix_micros("period")
+    days = periods.groupBy(floor_instant("period", _DAY)).agg(F.min(micros), F.max(micros))
+    ranges = sorted((first, last) for _, first, last in days.collect())
+    if older := ranges[:-_MOST_RANGES]:
+        ranges[:-_MOST_RANGES] = [(older[0][0], older[-1][1])]
+    instants = ([F.timestamp_micros(F.lit(end)) for end in ends] for ends in ranges)
+    within = (F.col("period").between(first, last) for first, last in instants)
+    nearby = log.read().where(reduce(or_, within, F.lit(False)))
+    wanted = F.broadcast(periods.toDF("wanted"))
+    return nearby.join(wanted, F.col("period") == F.col("wanted"), "left_semi")
 
 
 def stream_poll_health(
@@ -112,7 +126,7 @@ def _count_notes(runs: DataFrame, log: KeyedTable) -> DataFrame:
     offsets = F.explode(F.sequence(F.lit(0), F.col("minutes") - 1))
     minute = F.timestamp_seconds(F.unix_seconds("started_at") + F.col("offset") * _MINUTE.seconds)
     run_minutes = runs.withColumn("offset", offsets).withColumn("period", minute)
-    failures = _spanned(log, run_minutes).where(F.col("kind") == "rejected")
+    failures = _logged_in(log, run_minutes).where(F.col("kind") == "rejected")
     return (
         split_join(failures, run_minutes, "period")
         .groupBy(runs.columns)

@@ -3,6 +3,7 @@
 A reaction is *found* at the earliest poll that shows it. A late poll can move that time back.
 """
 
+from collections.abc import Callable
 from datetime import UTC
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,14 @@ from kudoscope.plans.responses import (
     reaction_pages,
     with_source,
 )
-from kudoscope.scratch import materialize
+from kudoscope.scratch import materialize, scratch_scope
 from kudoscope.settings import Settings
+from kudoscope.sources.tables import KeyedTable, single_row
 from kudoscope.sources.warehouse import Warehouse
 from kudoscope.streaming.runner import start
 
+_ALERTS_SECTION = "follow_alerts_stream"
+
 
 def _found_reactions(responses: DataFrame) -> DataFrame:
     user = F.explode("items.user.id").alias("userid")
@@ -40,35 +44,61 @@ def _found_reactions(responses: DataFrame) -> DataFrame:
     )
 
 
+def _found_notes(responses: DataFrame) -> DataFrame:
+    sightings = drop_textless(flatten_notes(note_pages(responses))).dropna()
+    return sightings.groupBy("noteid", "timestamp").agg(F.min("fetched_at").alias("found_at"))
+
+
+def _note_news(found: KeyedTable, shown: DataFrame) -> None:
+    """Upsert what is new or was found earlier than is known, with the known time as `held_at`."""
+    shown, keys = materialize(shown), list(found.spec.keys)
+    known = prefilter(found.read(), shown.select("noteid").distinct(), "noteid")
+    held = known.select(*keys, F.col("found_at").alias("held_at"))
+    is_news = F.col("held_at").isNull() | (F.col("found_at") < F.col("held_at"))
+    found.upsert(shown.join(held, keys, "left").where(is_news))
+
+
 def stream_reactor_totals(
     warehouse: Warehouse, responses: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a leaderboard that counts each reaction once, however often it is polled again.
 
-    A batch adds to the totals of its users without recounting their history. Totals are written
-    before the reactions are noted as found, and carry the id of their batch. So a replayed batch
-    neither misses nor repeats an addition, wherever it was stopped.
+    A batch notes its news among the found reactions, and adds that write to the totals without
+    recounting any history. Totals carry the number of the last write that they include. So no stop,
+    replay or loss of the stream's own progress can make them miss or repeat an addition.
     """
     section = warehouse.section("reactor_totals_stream")
     found = section.keyed_table(catalog.FOUND_REACTIONS)
     totals = warehouse.keyed_table(catalog.REACTOR_TOTALS)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        shown = materialize(exclude_users(_found_reactions(batch), warehouse.excluded()))
-        history = found.read()
-        held = prefilter(history, shown, "noteid").withColumnRenamed("found_at", "held_at")
-        is_news = F.col("held_at").isNull() | (F.col("found_at") < F.col("held_at"))
-        news = materialize(shown.join(held, REACTION_KEY, "left").where(is_news))
-        changed = _add_news(totals.read(), news, batch_id)
-        if not news.where(F.col("held_at").isNotNull()).isEmpty():
-            changed = _correct_last_found(changed, news, history)
-        totals.upsert(changed)
-        found.upsert(news)
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        _catch_up_totals(totals, found)
+        _note_news(found, exclude_users(_found_reactions(batch), warehouse.excluded()))
+        _catch_up_totals(totals, found)
 
     return start(section, responses, update, interval)
 
 
-def _add_news(totals: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
+def _catch_up_totals(totals: KeyedTable, found: KeyedTable) -> None:
+    """Add the latest write of found reactions to the totals, unless they include it."""
+    included, last_part = totals.last_written().first(), found.last_part()
+    if last_part == (included.last_part if included else 0):
+        return
+    stamp = {"last_part": F.lit(last_part)}
+    follows_on = included is not None and included.last_part < last_part
+    news = found.appended_after(included.last_part) if follows_on else None
+    if news is None:
+        everything = found.read().withColumn("held_at", F.lit(None).cast("timestamp"))
+        totals.replace(_add_news(totals.read().limit(0), everything).withColumns(stamp))
+        return
+    users = news.select("userid").distinct()
+    changed = _add_news(prefilter(totals.read(), users, "userid"), news)
+    if not news.where(F.col("held_at").isNotNull()).isEmpty():
+        changed = _correct_last_found(changed, found.read())
+    totals.upsert(changed.withColumns(stamp))
+
+
+def _add_news(totals: DataFrame, news: DataFrame) -> DataFrame:
     """The totals of the users in `news`. They are `stale` if their latest find has moved back."""
     changes = news.groupBy("userid").agg(
         F.count_if(F.col("held_at").isNull()).alias("added"),
@@ -76,30 +106,20 @@ def _add_news(totals: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
         F.max("found_at").alias("latest"),
         F.max("held_at").alias("latest_moved"),
     )
-    return (
-        changes.join(prefilter(totals, news, "userid"), "userid", "left")
-        .where(~F.col("batch_id").eqNullSafe(batch_id))
-        .select(
-            "userid",
-            (F.zeroifnull("num") + F.col("added")).alias("num"),
-            F.least("first_found_at", "earliest").alias("first_found_at"),
-            F.greatest("last_found_at", "latest").alias("last_found_at"),
-            F.lit(batch_id).alias("batch_id"),
-            (F.col("latest_moved") == F.col("last_found_at")).alias("stale"),
-        )
+    return changes.join(totals, "userid", "left").select(
+        "userid",
+        (F.zeroifnull("num") + F.col("added")).alias("num"),
+        F.least("first_found_at", "earliest").alias("first_found_at"),
+        F.greatest("last_found_at", "latest").alias("last_found_at"),
+        (F.col("latest_moved") == F.col("last_found_at")).alias("stale"),
     )
 
 
-def _correct_last_found(changed: DataFrame, news: DataFrame, history: DataFrame) -> DataFrame:
-    """Look up `last_found_at` in the history, for the stale users only."""
+def _correct_last_found(changed: DataFrame, found: DataFrame) -> DataFrame:
+    """Look up `last_found_at` among the found reactions, for the stale users only."""
     changed = materialize(changed)
-    corrected = (
-        matching(history.unionByName(news.drop("held_at")), changed.where("stale"), "userid")
-        .groupBy(REACTION_KEY)
-        .agg(F.min("found_at").alias("found_at"))
-        .groupBy("userid")
-        .agg(F.max("found_at").alias("corrected"))
-    )
+    theirs = matching(found, changed.where("stale"), "userid")
+    corrected = theirs.groupBy("userid").agg(F.max("found_at").alias("corrected"))
     last_found_at = F.coalesce("corrected", "last_found_at")
     return changed.join(corrected, "userid", "left").withColumn("last_found_at", last_found_at)
 
@@ -108,38 +128,60 @@ def stream_follow_alerts(
     warehouse: Warehouse,
     note_responses: DataFrame,
     reaction_responses: DataFrame,
-    settings: Settings,
+    current_settings: Callable[[], Settings],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep one alert per user who has earned a follow, with the moment at which they did.
 
     A reaction is known once both it and its recent note have been polled, in either order. Each
-    batch recomputes only the users with a reaction in it or a reaction to one of its notes.
-    Another cutoff or threshold is another stream, which starts from the first landed file.
+    batch recomputes only the users for whom it brings news. The settings are asked for anew each
+    time. Every cutoff and threshold has its own alerts, which start from what the stream has found
+    so far, so no landed file is read twice.
     """
-    section = _alerts_section(warehouse, settings)
-    recent = section.keyed_table(catalog.RECENT_NOTES)
-    found = section.keyed_table(catalog.FOUND_REACTIONS)
-    alerts = section.keyed_table(catalog.FOLLOW_ALERTS)
+    section = warehouse.section(_ALERTS_SECTION)
+    notes = section.keyed_table(catalog.FOUND_NOTES)
+    reactions = section.keyed_table(catalog.FOUND_REACTIONS)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        sightings = drop_textless(flatten_notes(note_pages(batch.where(F.col("source") == NOTES))))
-        by_note = since(sightings, settings.cutoff).dropna().groupBy("noteid")
-        new_notes = recent.upsert(by_note.agg(F.min("fetched_at").alias("recent_at")))
-        new_reactions = found.upsert(_found_reactions(batch.where(F.col("source") == REACTIONS)))
-
-        notes = recent.read()
-        reactions = prefilter(found.read(), notes, "noteid")
-        waiting = split_join(reactions, new_notes, "noteid", "left_semi")
-        users = materialize(new_reactions.unionByName(waiting).select("userid").distinct())
-        known = split_join(matching(reactions, users, "userid"), notes, "noteid").select(
-            "userid", F.greatest("found_at", "recent_at").alias("known_at")
-        )
-        alerts.upsert(_earned_follows(materialize(known), settings.follow_threshold))
+        _note_news(notes, _found_notes(batch.where(F.col("source") == NOTES)))
+        _note_news(reactions, _found_reactions(batch.where(F.col("source") == REACTIONS)))
+        _catch_up_alerts(warehouse, notes, reactions, current_settings())
 
+    with scratch_scope():
+        _catch_up_alerts(warehouse, notes, reactions, current_settings())
     return start(section, with_source(note_responses, reaction_responses), update, interval)
 
 
+def _catch_up_alerts(
+    warehouse: Warehouse, notes: KeyedTable, reactions: KeyedTable, settings: Settings
+) -> None:
+    """Recompute the alerts of the users whom the writes since the last time concern."""
+    section = _alerts_section(warehouse, settings)
+    progress = section.table(catalog.ALERT_PROGRESS)
+    reached = {"notes_part": notes.last_part(), "reactions_part": reactions.last_part()}
+    notes_part, reactions_part = done = progress.read().first() or (0, 0)
+    if tuple(done) == tuple(reached.values()):
+        return
+
+    def news(table: KeyedTable, part: int) -> DataFrame:
+        rows = table.appended_after(part)
+        return table.read() if rows is None else rows
+
+    by_note = since(notes.read(), settings.cutoff).groupBy("noteid")
+    recent = materialize(by_note.agg(F.min("found_at").alias("recent_at")))
+    concerned = reactions.read()
+    if progress.exists():
+        waiting = matching(concerned, since(news(notes, notes_part), settings.cutoff), "noteid")
+        users = news(reactions, reactions_part).unionByName(waiting).select("userid").distinct()
+        concerned = matching(concerned, materialize(users), "userid")
+    known = split_join(prefilter(concerned, recent, "noteid"), recent, "noteid").select(
+        "userid", F.greatest("found_at", "recent_at").alias("known_at")
+    )
+    alerts = _earned_follows(materialize(known), settings.follow_threshold)
+    section.keyed_table(catalog.FOLLOW_ALERTS).upsert(alerts)
+    progress.replace(single_row(warehouse.spark, **reached))
+
+
 def follow_alerts(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """The alerts that the stream with these settings has raised so far."""
     return _alerts_section(warehouse, settings).keyed_table(catalog.FOLLOW_ALERTS).read()
@@ -147,7 +189,7 @@ def follow_alerts(warehouse: Warehouse, settings: Settings) -> DataFrame:
 
 def _alerts_section(warehouse: Warehouse, settings: Settings) -> Warehouse:
     cutoff = f"{settings.cutoff.astimezone(UTC):%Y%m%dT%H%MZ}"
-    return warehouse.section(f"follow_alerts_stream/{cutoff}-above-{settings.follow_threshold}")
+    return warehouse.section(f"{_ALERTS_SECTION}/{cutoff}-above-{settings.follow_threshold}")
 
 
 def _earned_follows(known: DataFrame, threshold: int) -> DataFrame:

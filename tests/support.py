@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kudoscope import catalog
+from kudoscope.sources.published import PublishedTable
 from kudoscope.sources.tables import Table
 from kudoscope.statements import statement
 
@@ -102,25 +103,28 @@ class Stopped(Exception):
 
 
 class Stopper:
-    """Stops the job in a folder as soon as it has committed a given number of writes."""
+    """Stops the jobs in a folder as soon as they have written a table for the first time."""
 
     def __init__(self, monkeypatch) -> None:
-        self._writes_left: dict[str, int] = {}
-        write = Table._write
-
-        def write_then_stop(table: Table, rows: DataFrame, generation: int) -> DataFrame:
-            written = write(table, rows, generation)
-            for folder in list(self._writes_left):
-                if table.path.startswith(f"{folder}/"):
-                    self._writes_left[folder] -= 1
-                    if self._writes_left[folder] == 0:
-                        raise Stopped(table.path)
-            return written
-
-        monkeypatch.setattr(Table, "_write", write_then_stop)
-
-    def after(self, writes: int, folder: str) -> None:
-        self._writes_left[folder] = writes
-
-    def never(self, folder: str) -> None:
-        self._writes_left[folder] = -1
+        self._written: dict[str, set[tuple]] = {}
+        for kind, method in ((Table, "_write"), (PublishedTable, "replace")):
+            monkeypatch.setattr(kind, method, self._then_stop(getattr(kind, method)))
+
+    def _then_stop(self, write: Callable) -> Callable:
+        def write_then_stop(table, rows: DataFrame, *place) -> DataFrame:
+            result = write(table, rows, *place)
+            target = (table.path, *place) if table.spec.published else (table.path,)
+            for folder, written in list(self._written.items()):
+                if table.path.startswith(f"{folder}/") and target not in written:
+                    written.add(target)
+                    raise Stopped(table.path)
+            return result
+
+        return write_then_stop
+
+    def after_each_table(self, folder: str) -> None:
+        self._written[folder] = set()
+
+    def never(self, folder: str) -> int:
+        """Let the jobs run, and return after how many different writes they were stopped."""
+        return len(self._written.pop(folder))

@@ -1,18 +1,21 @@
 """The batch jobs under reruns, stops, bad input and different batchings of the same input."""
 
+import random
+import re
 from collections import Counter
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
-from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from kudoscope import Landing, Settings, Warehouse, catalog
+from kudoscope import Landing, Settings, Warehouse, catalog, dry_runs, queries
 from kudoscope.catalog import NOTE_RESPONSES, REACTION_RESPONSES
-from kudoscope.jobs import current, cycle, maintenance, reach
+from kudoscope.jobs import chart, current, cycle, maintenance, reach, run_log
 from kudoscope.jobs.ingest import (
     FailedResponsesError,
     classify_responses,
@@ -20,7 +23,7 @@ from kudoscope.jobs.ingest import (
     ingest_reactions,
 )
 from kudoscope.sources.outbox import Outbox
-from tests.samples import BAD_BODIES, CUTOFF
+from tests.samples import BAD_BODIES, CUTOFF, messy_tables
 from tests.support import (
     Stopped,
     Stopper,
@@ -32,6 +35,7 @@ from tests.support import (
     reactions_body,
     stated,
     utc,
+    write_folder,
 )
 
 HOME = "home.example"
@@ -127,13 +131,18 @@ def test_the_quarantine_keeps_bodies_unchanged(spark, tmp_path):
     assert bag(rejects, "source", "body") == Counter(("notes", body) for body in BAD_BODIES)
 
 
+def until_it_ends(run, *arguments):
+    while True:
+        with suppress(Stopped):
+            return run(*arguments)
+
+
 def run_with_stops(run, store, stopper):
-    """Stop a cycle after its first write, then after its second, and so on until it ends."""
+    """Stop a cycle after its first write to each table, and start it again until it ends."""
     landing = landed(store)
-    for stops in count():
-        stopper.after(stops + 1, store.root)
-        with suppress(Stopped):
-            return store, stops, run(store, landing, Settings())
+    stopper.after_each_table(store.root)
+    outbox = until_it_ends(run, store, landing, Settings())
+    return store, stopper.never(store.root), outbox
 
 
 def run_calmly(run, store):
@@ -158,12 +167,87 @@ def cycles(spark, messy_folder, pool):
 def test_a_cycle_finishes_after_a_stop_at_every_stage(cycles, messy_folder, name):
     (troubled, stops, outbox), calm = (future.result() for future in cycles[name])
 
-    assert stops >= 4
+    assert stops == 6
     assert bag(outbox) == bag(stated(name, messy_folder))
     for spec in (catalog.NOTES, catalog.REACTIONS, catalog.REJECTED_RESPONSES):
         assert bag(troubled.read(spec)) == bag(calm.read(spec))
 
 
+def fresh_store(spark, folder, **tables):
+    config = [("home", "h", True, "me", "regulars")]
+    accounts = [("me", "regulars")]
+    root = write_folder(folder, instance_config=config, polled_accounts=accounts, **tables)
+    return Warehouse(spark, root)
+
+
+@pytest.mark.parametrize("run", [cycle.weekly_cycle, cycle.account_cycle])
+def test_a_later_cycle_reads_only_new_files_even_late_ones(spark, tmp_path, run):
+    store, settings = fresh_store(spark, tmp_path), Settings(follow_threshold=0)
+
+    def land_and_run(noteid, userid, hour):
+        notes, reactions = notes_body((noteid, "", CREATED)), reactions_body((userid, "name"))
+        store.landing.land(NOTE_RESPONSES, polls(spark, ("me", hour, notes)))
+        store.landing.land(REACTION_RESPONSES, polls(spark, (noteid, hour, reactions)))
+        follows = run(store, store.landing, settings).where("action = 'follow'")
+        return sorted(ordered(follows, "userid"))
+
+    assert land_and_run("n1", "u1", 9) == [("u1",)]
+    # Deliberately corrupted, so that reading them again would show.
+    for file in tmp_path.glob("landing/*/*/part-*"):
+        file.write_text("damaged")
+    assert land_and_run("n2", "u2", -900) == [("u1",), ("u2",)]
+    assert not store.table(catalog.REJECTED_RESPONSES).exists()
+
+
+@pytest.mark.parametrize("run", [cycle.weekly_cycle, run_log.incremental_cycle])
+def test_a_bad_response_stops_only_the_strict_run_that_first_meets_it(spark, tmp_path, run):
+    store = fresh_store(spark, tmp_path)
+    good = ("me", 0, notes_body(("n1", "text", CREATED)))
+    store.landing.land(NOTE_RESPONSES, polls(spark, good, ("you", 0, "{}")))
+
+    with pytest.raises(FailedResponsesError):
+        run(store, store.landing, Settings(), strict=True)
+    assert store.notes().isEmpty()
+    run(store, store.landing, Settings(), strict=True)
+    assert store.notes().count() == store.read(catalog.REJECTED_RESPONSES).count() == 1
+
+
+def test_a_run_is_logged_once_whatever_the_stops_and_repeats(spark, tmp_path, monkeypatch):
+    store, settings = fresh_store(spark, tmp_path), Settings(follow_threshold=0)
+    notes = ("me", 0, notes_body(("n1", "", CREATED), ("n2", "", CREATED)))
+    reactions = ("n1", 0, reactions_body(("u1", "ann"), ("u2", "bo"), ("u3", "cy")))
+    store.landing.land(NOTE_RESPONSES, polls(spark, notes, notes))
+    store.landing.land(REACTION_RESPONSES, polls(spark, reactions, ("n2", 0, None)))
+    run = partial(run_log.incremental_cycle, store, store.landing)
+    expected = [(settings.as_of, 1, 2, 1, 2, 3, 3, 3)]
+
+    Stopper(monkeypatch).after_each_table(store.root)
+    assert ordered(until_it_ends(run, settings)) == expected
+    store.table(catalog.REACTIONS).consolidate()
+    assert ordered(run(settings)) == expected
+    with pytest.raises(ValueError, match="has begun"):
+        run(replace(settings, as_of=date(2024, 1, 1)))
+
+
+def test_the_weekly_log_adds_up_to_one_load_of_all_that_has_landed(spark, messy_folder, tmp_path):
+    early = messy_tables()
+    for name in ("note_responses", "reaction_responses"):
+        early[name] = [row for row in early[name] if row[3] < BETWEEN_THE_POLLS]
+
+    def totals(folder):
+        sources = bag(stated("response_classes", folder), "source")
+        added = [stated(name, folder).num_rows for name in ("new_notes", "new_reactions")]
+        return [sources["notes",], sources["reactions",], *added]
+
+    log = dry_runs.incremental_cycle(spark, messy_folder).toPandas().sort_values("as_of")
+    so_far = log[["note_polls", "reaction_polls", "notes_added", "reactions_added"]].cumsum()
+    part, whole = totals(write_folder(tmp_path, **early)), totals(messy_folder)
+    assert [day.day for day in log.as_of] == [13, 20, 27, 30]
+    assert so_far.values.tolist() == [[0] * 4, part, whole, whole]
+    requests = bag(stated("outbox_after_load", messy_folder), "action")
+    assert list(log.iloc[-1, -2:]) == [requests["follow",], requests["list_add",]]
+
+
 def test_consolidation_sorts_a_store_and_keeps_every_row(spark, messy_folder):
     store = Warehouse(spark, messy_folder).branch()
     table = store.table(catalog.REACTIONS)
@@ -198,6 +282,42 @@ def test_a_rerun_replaces_only_its_own_requests(spark, messy_folder):
 
     assert list_adds and bag(Outbox(store, today.as_of).read()) == list_adds
     assert bag(Outbox(store, last_week.as_of).read()) == earlier_run
+    columns, folder = Outbox(store, today.as_of).read().columns, f"{store.root}/outbox"
+    for plain_read in (spark.read.parquet(folder), pq.read_table(Path(folder))):
+        assert bag(plain_read, *columns) == earlier_run + list_adds
+
+
+def test_any_reader_sees_only_the_latest_chart(spark, messy_folder):
+    store = Warehouse(spark, messy_folder).branch()
+    folder = f"{store.root}/reaction_histogram"
+    for _ in range(2):
+        chart.write_histogram(store)
+    assert bag(spark.read.parquet(folder)) == bag(stated("reaction_histogram", messy_folder))
+
+    store.table(catalog.REACTIONS).replace(store.reactions().limit(0))
+    chart.write_histogram(store)
+    assert spark.read.parquet(folder).isEmpty()
+
+
+def test_after_a_compaction_the_follow_rule_skips_old_days_whatever_the_ids(spark, tmp_path):
+    rng, settings = random.Random(2), Settings(follow_threshold=0)
+    days = {f"{rng.getrandbits(32):08x}": CUTOFF + timedelta(days=day) for day in range(-25, 5)}
+    reactions = [(noteid, f"u{rng.randrange(9)}", None, HOME) for noteid in [*days, "late"] * 10]
+    notes = [("", noteid, time, "me") for noteid, time in days.items()]
+    store = fresh_store(spark, tmp_path / "store", notelist=notes, reactionlist=reactions)
+    maintenance.compact_reactions(store, "America/New_York")
+    later_notes = [("", "late", CUTOFF, "me"), ("redated", notes[0][1], CUTOFF, "me")]
+    later_reactions = [(notes[-1][1], "u1", None, HOME)]
+    for spec, rows in ((catalog.NOTES, later_notes), (catalog.REACTIONS, later_reactions)):
+        store.table(spec).append(frame(spark, spec.schema, rows))
+
+    candidates = queries.follow_candidates(spark, store.root, settings)
+    assert re.search(r"PartitionFilters: \[[^\]]*note_date", plan_of(candidates))
+    assert maintenance.reactions_since(store, CUTOFF).count() < len(reactions) / 4
+    whole = write_folder(
+        tmp_path / "whole", notelist=notes + later_notes, reactionlist=reactions + later_reactions
+    )
+    assert bag(candidates) == bag(stated("recent_user_counts", whole))
 
 
 def test_compaction_accounts_for_every_row_and_lets_readers_skip_days(spark, messy_folder):
@@ -225,12 +345,15 @@ def test_compaction_accounts_for_every_row_and_lets_readers_skip_days(spark, mes
     ],
     ids=["notes", "users"],
 )
-def test_older_and_repeated_polls_overwrite_nothing(spark, messy_folder, merge, spec, name):
+@pytest.mark.parametrize("newer_first", [True, False])
+def test_the_order_of_merges_and_repeats_change_nothing(
+    spark, messy_folder, merge, spec, name, newer_first
+):
     store = Warehouse(spark, messy_folder).branch()
-    responses, newer = store.read(spec), F.col("fetched_at") > BETWEEN_THE_POLLS
+    responses, first = store.read(spec), (F.col("fetched_at") > BETWEEN_THE_POLLS) == newer_first
 
-    merge(store, responses.where(newer))
-    merged = bag(merge(store, responses.where(~newer)))
+    merge(store, responses.where(first))
+    merged = bag(merge(store, responses.where(~first)))
 
     assert merged == bag(stated(name, messy_folder))
     assert bag(merge(store, responses)) == merged

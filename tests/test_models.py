@@ -7,10 +7,10 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from kudoscope import Settings, Warehouse, queries
-from kudoscope.models.recommendations import recommend_accounts
+from kudoscope import Settings, Warehouse, catalog, queries
+from kudoscope.models.returning import predict_returning_reactors
 from tests.samples import messy_tables
-from tests.support import bag, ordered, stated, utc, write_folder
+from tests.support import bag, frame, ordered, stated, utc, write_folder
 
 SETTINGS = Settings()
 START = SETTINGS.forecast_start
@@ -37,7 +37,22 @@ def test_return_probabilities_beat_the_plain_count(spark, sample_folder):
     assert bag(scored, "userid", "past_reactions", "returned") == Counter(
         (userid, count, userid in returned) for userid, count in past.items()
     )
-    users = scored.to_pandas()
+    assert_better_than_the_plain_count(scored.to_pandas())
+
+
+@pytest.mark.parametrize(("day", "crowd"), [(21, 1_200), (7, 1_200), (21, 10_000)])
+def test_the_crowd_of_a_viral_note_is_not_taken_for_regulars(spark, sample_folder, day, crowd):
+    store = Warehouse(spark, sample_folder)
+    viral = [("", "viral", utc(f"2023-12-{day:02}T03:00:00"), "me")]
+    passers_by = [("viral", f"passer {number}", None, HOME) for number in range(crowd)]
+    notes = store.notes().union(frame(spark, catalog.NOTES.schema, viral))
+    reactions = store.reactions().union(frame(spark, catalog.REACTIONS.schema, passers_by))
+
+    scored = predict_returning_reactors(notes, reactions, SETTINGS.zone, SETTINGS.forecast_from)
+    assert_better_than_the_plain_count(scored.toPandas())
+
+
+def assert_better_than_the_plain_count(users):
     assert users.probability.between(0, 1).all()
     baseline = area_under_curve(users.past_reactions, users.returned)
     assert area_under_curve(users.probability, users.returned) >= baseline + 0.03
@@ -98,26 +113,24 @@ def test_reading_charts_only_so_deep_equals_scoring_every_account(spark, tmp_pat
     # A reaction to one's own note is stored, but is no contact.
     contacts = {user: reacted - {user} for user, reacted in contacts.items() if reacted != {user}}
 
-    def standing(readers, account):
-        return sum(account in contacts[reader] for reader in readers) / (len(readers) + 10)
-
-    def best_five(user):
-        charts = [[fan for fan in contacts if own in contacts[fan]] for own in contacts[user]]
-        scores = {
-            account: max(standing(fans, account) for fans in charts)
-            or standing(contacts, account) - 1
-            for account in set(accounts) - contacts[user] - {user}
-        }
-        return sorted(scores, key=lambda account: (-scores[account], account))[:5]
-
     folder = write_folder(
         tmp_path,
         notelist=[("", account, START - timedelta(days=1), account) for account in accounts],
         reactionlist=reactions,
     )
-    store = Warehouse(spark, folder)
-    picks = recommend_accounts(store.notes(), store.reactions(), START, favourites=30)
-    assert bag(picks) == Counter(
+    community = dict(ordered(queries.reactor_communities(spark, folder), "userid", "community_id"))
+
+    def best_five(user):
+        peers = [other for other in contacts if community[other] == community[user]]
+        near, everywhere = (
+            Counter(account for voter in voters for account in contacts[voter])
+            for voters in (peers, contacts)
+        )
+        candidates = sorted(everywhere.keys() - contacts[user] - {user})
+        return sorted(candidates, key=lambda each: -near[each] or 1 / everywhere[each])[:5]
+
+    assert len(set(community.values())) > 1
+    assert bag(queries.recommend_accounts(spark, folder)) == Counter(
         (user, *pick) for user in contacts for pick in enumerate(best_five(user), start=1)
     )
 
@@ -217,7 +230,11 @@ def test_scripts_are_proposed_and_people_are_not(spark, tmp_path):
         "likes one account": [noteid for noteid in noteids if noteid.startswith("a1-")],
         "likes everything": rng.sample(noteids, 700),
         "known script": rng.sample(noteids, 700),
+        "one a day": [f"a{rng.randrange(12)}-{day}-0" for day in range(40)],
+        "only unknown notes": ["unknown"],
     }
+    moods = [rng.choice([0, 0, 0.1, 0.3, 0.9]) for _ in range(40)]
+    reacted["busy person"] = [n for n in noteids if rng.random() < moods[int(n.split("-")[1])]]
     for number in range(200):
         liked = tuple(f"a{account}-" for account in rng.sample(range(12), rng.randint(2, 5)))
         own = [noteid for noteid in noteids if noteid.startswith(liked)]
@@ -229,6 +246,8 @@ def test_scripts_are_proposed_and_people_are_not(spark, tmp_path):
 
     users = queries.automated_reactor_scores(spark, folder).toPandas().set_index("userid")
     assert len(users) == len(reacted) and users.score.between(0, 1).all()
-    assert set(users.index[users.proposed]) == {"likes one account", "likes everything"}
+    assert users.reactions["busy person"] > 2 * users.reactions["likes one account"]
+    proposed = set(users.index[users.proposed])
+    assert proposed == {"likes one account", "likes everything", "one a day"}
     assert users.excluded["known script"] and users.score["known script"] > 0.5
     assert users.main_signal["likes one account"] == "coverage"

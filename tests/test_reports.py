@@ -1,9 +1,10 @@
 """Reports that call for action name the right rows, on cases built by hand."""
 
+import json
 from datetime import date, timedelta
 
 from kudoscope import queries
-from tests.support import notes_body, ordered, reactions_body, utc, write_folder
+from tests.support import configured, notes_body, ordered, reactions_body, utc, write_folder
 
 HOME = "home.example"
 POLLED_AT = utc("2024-01-27T04:00:00")
@@ -13,15 +14,74 @@ def hours_ago(hours):
     return POLLED_AT - timedelta(hours=hours)
 
 
-def test_a_late_note_on_the_page_does_not_make_older_notes_look_deleted(spark, tmp_path):
-    page = [(f"n{age}", "", hours_ago(age).isoformat()) for age in (1, 3, 800, 4, 5, 6, 900)]
+def test_deletions_are_found_as_far_back_as_each_page_vouches(spark, tmp_path):
+    def page(*ages, textless=()):
+        texts = dict.fromkeys(ages, "") | dict.fromkeys(textless)
+        return notes_body(*[(f"n{age}", texts[age], hours_ago(age).isoformat()) for age in texts])
+
+    # Per account: its page, the ages in hours of its stored notes, and of the deleted among them.
+    cases = {
+        "empty": (page(), [-1, 2], [2]),
+        "three left": (page(1, 3, 4), [1, 2, 3, 4, 500], [2, 500]),
+        "bare tail": (page(*range(1, 97), textless=(98, 99, 100, 102)), range(1, 200), [97, 101]),
+        "late notes": (page(1, 3, 800, *range(4, 100), 900), [*range(-1, 200), 500], [2]),
+    }
+    folder = write_folder(
+        tmp_path,
+        notelist=[
+            ("", f"n{age}", hours_ago(age), key) for key, case in cases.items() for age in case[1]
+        ],
+        note_responses=[
+            *[(key, 200, case[0], POLLED_AT) for key, case in cases.items()],
+            *[(key, 429, "", hours_ago(-2)) for key in cases],
+        ],
+    )
+
+    assert sorted(ordered(queries.deleted_notes(spark, folder))) == sorted(
+        (key, f"n{age}", hours_ago(age), POLLED_AT) for key in cases for age in cases[key][2]
+    )
+
+
+def test_a_reaction_lies_between_the_last_whole_page_without_it_and_its_first(spark, tmp_path):
+    def body(*reactions):
+        return json.dumps([{"type": emoji, "user": {"id": user}} for user, emoji in reactions])
+
+    pages = {
+        9: body(("first", None)),
+        7: body(*[("first", "changed")] * 100),
+        5: body(("second", "\U0001f600"), ("second", None), ("second", "～"), (None, "x")),
+    }
     folder = write_folder(
         tmp_path,
-        notelist=[("", f"n{age}", hours_ago(age), "me") for age in (-1, 1, 2, 3, 4, 5, 6, 7, 500)],
-        note_responses=[("me", 200, notes_body(*page), POLLED_AT), ("me", 429, "", hours_ago(-2))],
+        notelist=[("", "n1", hours_ago(10), "me")],
+        reaction_responses=[("n1", 200, page, hours_ago(age)) for age, page in pages.items()],
     )
 
-    assert ordered(queries.deleted_notes(spark, folder)) == [("me", "n2", hours_ago(2), POLLED_AT)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(ordered(queries.reaction_timeline(spark, folder))) == [
+            ("n1", "first", None, hours_ago(10), hours_ago(9)),
+            ("n1", "second", "～", hours_ago(9), hours_ago(5)),
+        ]
+
+
+def test_a_user_leaves_a_list_only_if_no_rule_would_add_them(spark, tmp_path):
+    day = date(2024, 1, 6)
+    reacted = {("mine", "my fan"): 5, ("theirs", "their fan"): 500, ("theirs", "faded"): 1}
+    added = [(user, list_id) for _, user in reacted for list_id in ("home", "other", "unmanaged")]
+    folder = write_folder(
+        tmp_path,
+        instance_config=[(HOME, "", True, "me", "home")],
+        polled_accounts=[("me", "home"), ("them", "other")],
+        notelist=[("", "mine", POLLED_AT, "me"), ("", "theirs", POLLED_AT, "them")],
+        reactionlist=[(*key, None, HOME) for key, count in reacted.items() for _ in range(count)],
+        action_results=[("list_add", HOME, "", *request, 204, day) for request in added],
+    )
+
+    assert sorted(ordered(queries.list_departures(spark, folder), "list_id", "userid")) == [
+        ("home", "faded"),
+        ("other", "faded"),
+        ("other", "my fan"),
+    ]
 
 
 def test_a_full_or_failed_page_proves_no_withdrawal_and_is_polled_again(spark, tmp_path):
@@ -49,6 +109,9 @@ def test_only_old_follows_of_quiet_users_are_proposed_for_unfollowing(spark, tmp
         ("active", 200, long_ago),
         ("fresh", 200, lately),
         ("refused", 404, long_ago),
+        ("followed again", 200, long_ago),
+        ("followed again", 200, lately),
+        ("quiet", 429, lately),
     ]
     folder = write_folder(
         tmp_path,

@@ -4,8 +4,9 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from kudoscope import Landing, Warehouse, catalog
@@ -48,21 +49,41 @@ def test_a_write_that_stops_halfway_does_not_count(spark, tmp_path, mode):
         table.save(spark.range(8).select(last_fails.alias("key"), F.lit(2).alias("value")), mode)
     # A stop just before the end leaves all the data files, but no marker.
     table.save(pairs(spark, ("unmarked", 3)), mode)
-    next(tmp_path.glob("pairs/*/part=3/_SUCCESS")).unlink()
+    next(tmp_path.glob(f"pairs/*/part={table.last_part()}/_SUCCESS")).unlink()
     table.append(pairs(spark, ("later", 4)))
 
     assert bag(table.read()) == Counter([("kept", 1), ("later", 4)])
 
 
-def test_upserts_keep_the_latest_row_of_each_key_across_consolidation(spark, tmp_path):
+def test_upserts_keep_the_latest_row_of_each_key_across_merges_and_consolidation(spark, tmp_path):
     table = Warehouse(spark, tmp_path).keyed_table(PAIRS)
-    table.max_parts = 2
+    table.parts_per_merge = 2
     expected = {}
     for change in [{"a": 1, "b": 1, None: 1}, {"a": None, None: 2}, {"b": 0}, {"c": 4, None: 3}]:
         table.upsert(pairs(spark, *change.items()))
         expected |= change
         assert bag(table.read()) == Counter(expected.items())
-    assert (tmp_path / "pairs" / "generation=2").exists()
+    assert (tmp_path / "pairs" / "generation=0" / "part=2-4").exists()
+    assert bag(table.consolidate()) == Counter(expected.items())
+
+
+def test_small_appends_leave_few_parts_and_never_rewrite_the_history(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).table(PAIRS)
+    table.parts_per_merge = 3
+    table.append(pairs(spark, *[("old", 0)] * 500))
+    marks = []
+    for number in range(1, 15):
+        marks.append(table.last_part())
+        table.append(pairs(spark, ("new", number)))
+    last_part = table.last_part()
+
+    assert table.append(pairs(spark)).isEmpty() and table.last_part() == last_part
+    assert bag(table.read(), "key") == {("old",): 500, ("new",): 14}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
+    rows_on_disk = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert rows_on_disk <= 500 + 3 * 14
+    assert sorted(ordered(table.appended_after(marks[4]), "value")) == [(n,) for n in range(5, 15)]
+    assert ordered(table.last_written()) == [("new", 14)]
 
 
 def test_a_branch_starts_from_its_parent_and_leaves_it_alone(spark, tmp_path):
@@ -90,6 +111,20 @@ def test_sql_parameters_are_values_and_never_text(spark, messy_folder):
     assert store.sql(query.format(":host"), {"host": "x' OR '1'='1"}).first()[0] == 0
 
 
+def test_sql_reaches_the_current_rows_of_any_table_and_needs_no_other(spark, tmp_path):
+    store = Warehouse(spark, tmp_path)
+    for value in (1, 2):
+        store.keyed_table(PAIRS).upsert(pairs(spark, ("ann", value)))
+        bars = pairs(spark, ("ann", 10 * value)).toDF("username", "num")
+        store.published_table(catalog.REACTION_HISTOGRAM).replace(bars)
+
+    joined = store.sql("SELECT value, num FROM Pairs JOIN `reaction_histogram` ON key = username")
+    assert ordered(joined) == [(2, 20)]
+    for warehouse, name in ((store, "notelist"), (Warehouse(spark, tmp_path / "other"), "pairs")):
+        with pytest.raises(AnalysisException, match=name):
+            warehouse.sql(f"SELECT * FROM {name}")
+
+
 @pytest.mark.parametrize("spec", [catalog.NOTE_RESPONSES, catalog.ACTION_RESULTS])
 def test_landed_records_come_back_unchanged(spark, messy_folder, tmp_path, spec):
     records, landing = Warehouse(spark, messy_folder).read(spec), Landing(spark, str(tmp_path))
@@ -113,6 +148,16 @@ def test_a_scope_removes_only_the_folders_made_within_it(spark):
     assert before.exists() and not within.exists()
 
 
+def test_only_a_scratch_table_is_removed_when_it_is_superseded(spark, tmp_path):
+    given = Warehouse(spark, write_folder(tmp_path, excluded_users=[("u",)])).excluded()
+    first = materialize(given, supersedes=given)
+    first_file = Path(first.inputFiles()[0].removeprefix("file://"))
+    second = materialize(first, supersedes=first)
+
+    assert not first_file.exists()
+    assert ordered(second) == ordered(given) == [("u",)]
+
+
 def test_nothing_landed_yet_is_empty_but_a_wrong_landing_folder_is_an_error(spark, tmp_path):
     assert Landing(spark, str(tmp_path)).read(catalog.NOTE_RESPONSES).isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -17,6 +17,7 @@ STATEMENTS = {
     dry_runs.ingest_reactions: "new_reactions_to_latest_notes",
     dry_runs.list_outbox: "list_requests",
     dry_runs.reaction_histogram: "reaction_histogram",
+    dry_runs.run_status: "run_status",
     dry_runs.store_write_modes: "write_mode_states",
     dry_runs.stream_action_ledger: "action_ledger",
     dry_runs.stream_follow_alerts: "follow_alerts",
@@ -61,6 +62,7 @@ STATEMENTS = {
     queries.reaction_feed: "reaction_sightings",
     queries.reaction_leaderboard: "reaction_leaderboard",
     queries.reaction_shares: "reaction_shares",
+    queries.reaction_timeline: "reaction_timeline",
     queries.reactor_ranking: "reactor_ranking",
     queries.reactor_retention: "reactor_retention",
     queries.reactor_streaks: "reactor_streaks",
@@ -79,7 +81,8 @@ FOLDERS = ("sample_folder", "messy_folder", "empty_folder")
 UNSTATED = [
     query
     for query in (public_functions(queries) | public_functions(dry_runs)).values()
-    if query not in STATEMENTS
+    # The run log has a row for every run, and is tested with the jobs.
+    if query not in STATEMENTS and query is not dry_runs.incremental_cycle
 ]
 
 

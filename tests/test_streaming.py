@@ -3,7 +3,7 @@
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +12,7 @@ from kudoscope import Landing, Settings, Warehouse, catalog
 from kudoscope.catalog import ACTION_RESULTS, NOTE_RESPONSES, REACTION_RESPONSES
 from kudoscope.sources.outbox import Outbox
 from kudoscope.streaming import ledger, loading, poller, reactors
+from kudoscope.streaming.runner import start
 from tests.samples import messy_tables
 from tests.support import Stopper, bag, frame, notes_body, ordered, reactions_body, stated, utc
 
@@ -47,11 +48,11 @@ CASES = {
     "reactor_totals": Case(
         (REACTION_RESPONSES,),
         reactors.stream_reactor_totals,
-        lambda store: store.read(catalog.REACTOR_TOTALS).drop("batch_id"),
+        lambda store: store.read(catalog.REACTOR_TOTALS).drop("last_part"),
     ),
     "follow_alerts": Case(
         BOTH,
-        lambda *given: reactors.stream_follow_alerts(*given, SETTINGS),
+        lambda *given: reactors.stream_follow_alerts(*given, lambda: SETTINGS),
         lambda store: reactors.follow_alerts(store, SETTINGS),
     ),
     "poll_health": Case(
@@ -93,14 +94,14 @@ def run_with_stops(store, case, stopper):
     land(0)
     drain()
     land(1)
-    for stops in count():
-        stopper.after(stops + 1, store.root)
+    stopper.after_each_table(store.root)
+    while True:
         try:
             drain()
             break
         except StreamingQueryException as error:
             assert "Stopped" in str(error)
-    stopper.never(store.root)
+    stops = stopper.never(store.root)
     land(2)
     drain()
     return stops, bag(case.result(store))
@@ -152,9 +153,10 @@ def test_a_late_response_joins_or_splits_outages_while_the_stream_runs(spark, tm
 def test_reactions_wait_for_their_note(spark, tmp_path):
     store, landing = Warehouse(spark, tmp_path), Landing(spark, f"{tmp_path}/landing")
 
-    def alerts(threshold=0):
-        streams, settings = map(landing.stream, BOTH), Settings(follow_threshold=threshold)
-        reactors.stream_follow_alerts(store, *streams, settings).awaitTermination()
+    def alerts(threshold=0, days=7):
+        settings = Settings(follow_threshold=threshold, lookback_days=days)
+        streams = map(landing.stream, BOTH)
+        reactors.stream_follow_alerts(store, *streams, lambda: settings).awaitTermination()
         return ordered(reactors.follow_alerts(store, settings))
 
     land(landing, REACTION_RESPONSES, ("n1", "04:00:00", reactions_body(("u1", "ann"))))
@@ -163,11 +165,14 @@ def test_reactions_wait_for_their_note(spark, tmp_path):
     land(landing, NOTE_RESPONSES, ("me", "05:00:00", body))
     assert alerts() == [("u1", 1, utc("2024-01-27T05:00:00"))]
     assert alerts(threshold=1) == []
+    # No file is new here, so these alerts can only come from what was found before.
+    assert alerts(days=6) == [("u1", 1, utc("2024-01-27T05:00:00"))]
+    assert alerts(days=3) == []
 
 
 def test_running_counts_follow_appends_and_replacements(spark, tmp_path):
     store = Warehouse(spark, tmp_path)
-    counts, reactions = store.table(catalog.NAME_COUNTS), store.table(catalog.REACTIONS)
+    counts, reactions = store.keyed_table(catalog.NAME_COUNTS), store.table(catalog.REACTIONS)
     row = frame(spark, catalog.REACTIONS.schema, [("n1", "u1", None, "home.example")])
 
     for modes, expected in [(["append"], 1), ([], 1), (["append"] * 2, 3), (["replace"], 1)]:
@@ -186,5 +191,58 @@ def test_a_late_poll_moves_the_last_find_back(spark, empty_folder):
     query.awaitTermination()
 
     assert ordered(store.read(catalog.REACTOR_TOTALS)) == [
-        ("u1", 2, utc("2024-01-27T03:00:00"), utc("2024-01-27T05:00:00"), 1)
+        ("u1", 2, utc("2024-01-27T03:00:00"), utc("2024-01-27T05:00:00"), 2)
     ]
+
+
+def test_a_stream_that_has_lost_its_progress_loses_no_count(spark, empty_folder, monkeypatch):
+    store, attempts = Warehouse(spark, empty_folder).branch(), iter("ab")
+    monkeypatch.setattr(
+        reactors, "start", lambda section, *rest: start(section.section(next(attempts)), *rest)
+    )
+    for noteid in ("n1", "n2"):
+        land(store.landing, REACTION_RESPONSES, (noteid, "05:00:00", reactions_body(("u1", "ann"))))
+        responses = store.landing.stream(REACTION_RESPONSES)
+        reactors.stream_reactor_totals(store, responses).awaitTermination()
+
+    assert ordered(store.read(catalog.REACTOR_TOTALS), "userid", "num") == [("u1", 2)]
+
+
+def test_a_replay_file_by_file_equals_a_batch_load_and_a_late_file_warns(spark, tmp_path, caplog):
+    store = Warehouse(spark, tmp_path)
+    polls = [("me", 200, notes_body(("n1", f"as of {h}")), utc(f"2024-01-27T0{h}")) for h in "756"]
+
+    def drain():
+        query = loading.stream_notes(store, store.landing.stream(NOTE_RESPONSES, 1))
+        query.awaitTermination()
+        return query.lastProgress["batchId"]
+
+    store.landing.replay(NOTE_RESPONSES, frame(spark, catalog.RESPONSE, polls))
+    assert drain() == 2 and "out of order" not in caplog.text
+    assert ordered(store.notes(), "text") == [("as of 5",)]
+    assert store.table(catalog.NOTES).last_part() == 1
+    land(store.landing, NOTE_RESPONSES, ("me", "04:00:00", "[]"))
+    assert drain() == 3 and "out of order" in caplog.text
+
+
+def test_running_counts_write_only_the_users_that_changed(spark, tmp_path):
+    store = Warehouse(spark, tmp_path)
+    counts, reactions = store.keyed_table(catalog.NAME_COUNTS), store.table(catalog.REACTIONS)
+    for users in (range(1000), [7]):
+        rows = [("n1", f"u{user}", None, "home.example") for user in users]
+        reactions.append(frame(spark, catalog.REACTIONS.schema, rows))
+        assert loading.catch_up_counts(counts, reactions).count() == 1000
+
+    assert ordered(counts.last_written(), "userid", "num") == [("u7", 2)]
+
+
+def test_a_late_response_has_only_its_own_hour_recounted(spark, tmp_path):
+    store, first = Warehouse(spark, tmp_path), utc("2024-01-01T00:00:00")
+    for key, hours in (("n1", range(1000)), ("n2", [0, 999])):
+        polls = [(key, 200, "[]", first + timedelta(hours=hour)) for hour in hours]
+        store.landing.land(REACTION_RESPONSES, frame(spark, catalog.RESPONSE, polls))
+        poller.stream_poll_health(store, *map(store.landing.stream, BOTH)).awaitTermination()
+
+    health = store.keyed_table(catalog.POLL_HEALTH)
+    assert bag(health.read(), "responses") == {(1,): 998, (2,): 2}
+    assert health.last_written().count() == 2
