@@ -1,9 +1,9 @@
 """Column expressions that the operators share."""
 
-from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The characters between words, as the inside of a character class: space, and tab to return.
@@ -25,10 +25,13 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def constant_vector(values: Iterable[float]) -> Column:
-    """A non-empty array of doubles. It reaches the JVM in one call, where `lit` takes one each."""
-    listed = ",".join(repr(float(value)) for value in values)
-    return F.split(F.lit(listed), ",").cast("array<double>")
+def constant_vector(values: np.ndarray) -> Column:
+    """A literal array of doubles. It reaches the JVM in one piece; `lit` sends them one by one."""
+    gateway = SparkSession.active().sparkContext._gateway
+    doubles = gateway.new_array(gateway.jvm.double, len(values))
+    packed = gateway.jvm.java.nio.ByteBuffer.wrap(values.astype(">f8").tobytes())
+    packed.asDoubleBuffer().get(doubles)
+    return F.lit(doubles)
 
 
 def total(numbers: Column) -> Column:

@@ -32,12 +32,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     folder = files.qualified(spark, scratch_folder(spark, outlives_scope=True))
     path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    file_system, location = files.locate(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
+    files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _shipped_to.add(spark.sparkContext)
 

@@ -40,12 +40,7 @@ class SharedVocabulary(Generic[Loaded]):
         cls, spark: SparkSession, path: str, load: Callable[..., Loaded], *options: object
     ) -> "SharedVocabulary[Loaded]":
         """Read the file here, so that the executors need no access to it."""
-        file_system, location = files.locate(spark, path)
-        stream = file_system.open(location)
-        try:
-            content = bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+        content = files.read_bytes(spark, path)
         digest = sha256(content).hexdigest()
         return cls(spark.sparkContext.broadcast(content), digest, load, options)
 

@@ -139,5 +139,5 @@ def write_warc(records: DataFrame, path: str, compression_level: int = 6) -> int
 
     counts = map_rows(records.select("header", "block").dropna(), "records BIGINT", write_file)
     written = counts.agg(F.zeroifnull(F.sum("records"))).first()[0]
-    hadoop_system.create(files.locate(spark, f"{path}/_SUCCESS")[1]).close()
+    files.write_bytes(spark, f"{path}/_SUCCESS", b"")
     return written
