@@ -36,10 +36,11 @@ _BLOCKS = frozenset(
 _FURNITURE = frozenset("aside button dialog footer menu nav select svg template".split())
 # Words in a class, id or role that mark an element as furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies footer login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies share
-    sidebar signup social sponsor sponsored subscribe""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright disqus
+    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
+    toolbar topbar""".split()
 )
 # Classes that begin like this describe a layout or a topic, not the element.
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
@@ -95,14 +96,16 @@ def _enter(outer: _Scope, name: str, labels: str, hidden: bool) -> _Scope:
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(own))}
     region = {"main": Region.MAIN, "article": Region.ARTICLE}.get(name, Region.UNMARKED)
     is_header = name == "header" or ("header" in words and not words & {"article", "entry", "post"})
-    suspect = name == "form" or (name not in ("html", "body", "main") and words & _FURNITURE_WORDS)
+    labelled = name not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
+    # An article inside another is how the HTML standard marks a comment on it.
+    nested = region == outer.region == Region.ARTICLE
     return _Scope(
         region=max(outer.region, region),
         furniture=outer.furniture
         or hidden
         or name in _FURNITURE
         or (is_header and name not in ("html", "body") and outer.region == Region.UNMARKED),
-        suspect=outer.suspect or bool(suspect),
+        suspect=outer.suspect or labelled or nested or name == "form",
         headline=outer.headline or name == "h1",
         link=outer.link or name == "a",
     )
@@ -116,6 +119,7 @@ class _Scanner:
         self.scopes = [_Scope()]
         self._names = [""]
         self._open: Counter[str] = Counter()
+        self._article_begun = False
 
     def end_line(self) -> None:
         pending, self.pending = self.pending, []
@@ -127,6 +131,7 @@ class _Scanner:
                 has_link = any(inside.link for _, inside in pending)
                 is_furniture = has_link and not any(map(str.isalnum, unlinked))
             self.lines.append(Line(text, scope.region, is_furniture, scope.headline))
+            self._article_begun |= scope.region == Region.ARTICLE and not is_furniture
 
     def open(self, name: str, source: str) -> None:
         if name in _BLOCKS:
@@ -137,7 +142,7 @@ class _Scanner:
                 self.close(name)
         if name in _VOID or source.endswith((" /", '"/', "'/")) or source == "/":
             return
-        if name in ("main", "h1"):
+        if name in ("main", "h1") and not self._article_begun:
             self._clear_suspects()
         labels, hidden = "", False
         if source:

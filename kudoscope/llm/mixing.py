@@ -68,16 +68,17 @@ class Mixture:
     def rates(self) -> DataFrame:
         """`(doc_id, n_tokens, domain, posteriors, rate, copies)` for each row that was fitted.
 
-        `domain` is the likeliest one. `posteriors` maps the named domains to their probabilities.
+        `domain` is the likeliest one. `posteriors` lists each named domain with its probability.
         """
         domains = self._classifier.domains
         names = F.lit([name for name in domains if name is not None]).cast("array<string>")
         likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
+        pairs = F.arrays_zip(names.alias("domain"), F.col("posteriors").alias("probability"))
         return self._with_copies(self._memberships).select(
             "doc_id",
             "n_tokens",
             F.get(names, likeliest - 1).alias("domain"),
-            F.map_from_arrays(names, F.slice("posteriors", 1, F.size(names))).alias("posteriors"),
+            F.slice(pairs, 1, F.size(names)).alias("posteriors"),
             "rate",
             "copies",
         )

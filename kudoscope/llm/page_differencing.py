@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from kudoscope.llm.columns import or_empty
+from kudoscope.llm.columns import once, or_empty
 from kudoscope.llm.html_lines import Line, Region, parse_html
 from kudoscope.llm.tasks import map_column
 from kudoscope.llm.urls import host_of, path_of
@@ -174,29 +174,32 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
 
 
 def _remaining_text(pages: DataFrame) -> DataFrame:
-    numbers = F.transform("lines", lambda _, number: number)
-    left = F.array_except(numbers, F.coalesce("shared", F.array()))
-    pages = pages.withColumn("lines", F.transform(left, lambda number: F.col("lines")[number]))
+    """Delete the shared lines, and narrow what is left to the region that holds the main text."""
 
-    def characters(region: Region) -> Column:
+    def size_from(region: Region) -> Column:
         inside = F.filter("lines", lambda line: line.region >= region.value)
-        return F.aggregate(inside, F.lit(0), lambda count, line: count + F.octet_length(line.text))
+        return F.aggregate(inside, F.lit(0), lambda size, line: size + F.octet_length(line.text))
 
     def holds_the_text(region: Region) -> Column:
-        headed = F.exists("lines", lambda line: line.is_headline & (line.region >= region.value))
-        return headed | (characters(region) >= characters(Region.UNMARKED) / 2)
-
-    narrowest = F.lit(Region.UNMARKED.value)
-    for region in (Region.MAIN, Region.ARTICLE):
-        narrowest = F.when(holds_the_text(region), region.value).otherwise(narrowest)
-    # Binding the region to a variable has it worked out once per page, not once per line.
-    kept = F.transform(
-        F.array(narrowest),
-        lambda region: F.filter("lines", lambda line: line.is_headline | (line.region >= region)),
-    )[0]
-    return pages.select(
-        "page_id",
-        "url",
-        F.array_join(kept["text"], " ").alias("text"),
-        F.zeroifnull(F.array_size("shared")).alias("shared_lines"),
+        has_half = size_from(region) >= size_from(Region.UNMARKED) / 2
+        return (F.col("headline_region") >= region.value) | has_half
+
+    def stays(line: Column) -> Column:
+        is_the_headline = line.is_headline & (line.region == F.col("headline_region"))
+        return is_the_headline | (line.region >= F.col("text_region"))
+
+    numbers = F.transform("lines", lambda _, number: number)
+    left = F.array_except(numbers, F.coalesce("shared", F.array()))
+    headlines = F.filter("lines", lambda line: line.is_headline)
+    declared = (F.when(holds_the_text(each), each.value) for each in (Region.ARTICLE, Region.MAIN))
+    return (
+        pages.withColumn("lines", F.transform(left, lambda number: F.col("lines")[number]))
+        .withColumn("headline_region", once(F.array_max(headlines["region"])))
+        .withColumn("text_region", once(F.coalesce(*declared, F.lit(Region.UNMARKED.value))))
+        .select(
+            "page_id",
+            "url",
+            F.array_join(F.filter("lines", stays)["text"], " ").alias("text"),
+            F.zeroifnull(F.array_size("shared")).alias("shared_lines"),
+        )
     )

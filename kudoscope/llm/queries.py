@@ -71,7 +71,7 @@ def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score. A fifth of the ids is held out, to measure accuracy on."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     labels = read_table(spark, folder, "labels").where(~held_out)
     scores = score_quality(
         read_table(spark, folder, "documents"),

@@ -32,9 +32,13 @@ def blends(spark):
     return table(spark, DOCUMENTS, enumerate(texts))
 
 
+def posteriors_of(rates, domains):
+    assert all([each["domain"] for each in row] == domains for row in rates.posteriors)
+    return np.array([[each["probability"] for each in row] for row in rates.posteriors]).T
+
+
 def token_matrix(rates, domains):
-    posteriors = np.array([[row[name] for row in rates.posteriors] for name in domains])
-    return posteriors * rates.n_tokens.to_numpy()
+    return posteriors_of(rates, domains) * rates.n_tokens.to_numpy()
 
 
 def test_soft_memberships_reach_their_targets(classifier, blends):
@@ -43,7 +47,7 @@ def test_soft_memberships_reach_their_targets(classifier, blends):
     rates = mixture.rates().toPandas()
 
     assert classifier.domains == ("en", "de", "fr", None)
-    assert np.mean([max(row.values()) < 0.9 for row in rates.posteriors]) > 0.3
+    assert np.mean(posteriors_of(rates, ["en", "de", "fr"]).max(axis=0) < 0.9) > 0.3
     totals = token_matrix(rates, ["en", "de", "fr"]) @ rates.rate
     assert totals == pytest.approx([400, 800, 400], abs=0.2)
     assert mixture.expected == pytest.approx(mixture.targets, abs=0.2)
