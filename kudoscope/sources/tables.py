@@ -13,7 +13,8 @@ the number of parts, and the times that a row is rewritten, grow with the logari
 import dataclasses
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, takewhile
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,7 @@ from kudoscope.sources import files
 
 WriteMode = Literal["fail", "append", "replace"]
 
-_PART_FOLDER = re.compile(r"/generation=(\d+)/part=(?:(\d+)-)?(\d+)(?:/_SUCCESS)?$")
+_GENERATION, _PART = re.compile(r"/generation=(\d+)$"), re.compile(r"/part=(?:(\d+)-)?(\d+)$")
 _SPEC_FILE = "_table.json"
 # In a merged part, the column with the number of the write that each row came from.
 _WRITTEN = "_written"
@@ -145,18 +146,25 @@ class Table:
         order = self.spec.sort_by or self.spec.keys or self._schema.names
         return self.replace(sort_evenly(with_origin(self.read()), *order))
 
-    def _find_parts(self, marker: str) -> list[_Part]:
-        paths = files.find(self.spark, self.path, f"generation=*/part=*{marker}")
-        found = (match.groups() for match in map(_PART_FOLDER.search, paths) if match)
-        return sorted(_Part(int(gen), int(last), int(first or last)) for gen, first, last in found)
+    def _newest_first(self) -> Iterator[_Part]:
+        """All parts, finished or not. A generation is listed only once the search gets to it."""
+        found = map(_GENERATION.search, files.find(self.spark, self.path, "generation=*"))
+        for generation in sorted((int(match[1]) for match in found if match), reverse=True):
+            paths = files.find(self.spark, self.path, f"generation={generation}/part=*")
+            ranges = (match.groups() for match in map(_PART.search, paths) if match)
+            parts = (_Part(generation, int(last), int(first or last)) for first, last in ranges)
+            yield from sorted(parts, reverse=True)
 
     def _current_parts(self) -> list[_Part]:
         current: list[_Part] = []
-        for part in self._find_parts("/_SUCCESS"):
-            while current and current[-1] >= (part.generation, part.first):
-                current.pop()
-            current.append(part)
-        return [part for part in current if part.generation == current[-1].generation]
+        for _, parts in groupby(self._newest_first(), lambda part: part.generation):
+            for part in parts:
+                merged_away = bool(current) and part.number >= current[0].first
+                if not merged_away and files.exists(self.spark, f"{self._folder(part)}/_SUCCESS"):
+                    current.insert(0, part)
+            if current:
+                break
+        return current
 
     def _folder(self, part: _Part) -> str:
         name = f"{part.first}-{part.number}" if part.span > 1 else part.number
@@ -186,7 +194,8 @@ class Table:
 
     def _next_part(self, generation: int) -> _Part:
         # Unfinished parts count too, so that what a stopped write left behind is never reused.
-        number = max((part.number for part in self._find_parts("")), default=0) + 1
+        recent = takewhile(lambda part: part.generation >= generation - 1, self._newest_first())
+        number = max((part.number for part in recent), default=0) + 1
         return _Part(generation, number, number)
 
     def _typed_columns(self) -> list[Column]:

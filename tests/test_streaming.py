@@ -14,7 +14,17 @@ from kudoscope.sources.outbox import Outbox
 from kudoscope.streaming import ledger, loading, poller, reactors
 from kudoscope.streaming.runner import start
 from tests.samples import messy_tables
-from tests.support import Stopper, bag, frame, notes_body, ordered, reactions_body, stated, utc
+from tests.support import (
+    Stopped,
+    Stopper,
+    bag,
+    frame,
+    notes_body,
+    ordered,
+    reactions_body,
+    stated,
+    utc,
+)
 
 BOTH = (NOTE_RESPONSES, REACTION_RESPONSES)
 SETTINGS = Settings()
@@ -99,8 +109,8 @@ def run_with_stops(store, case, stopper):
         try:
             drain()
             break
-        except StreamingQueryException as error:
-            assert "Stopped" in str(error)
+        except (StreamingQueryException, Stopped) as error:
+            assert "Stopped" in f"{error!r} {error}"
     stops = stopper.never(store.root)
     land(2)
     drain()
