@@ -88,6 +88,7 @@ COMPACTED_REACTIONS = TableSpec(
 COMPACTION_STATE = TableSpec(
     "compaction_state", "compacted_part INT, notes_part INT, reactions_part INT, zone STRING"
 )
+ERASURE = TableSpec("erasure", "ids BIGINT, checksum BIGINT")
 KEYLESS_REACTIONS = TableSpec("keyless_reactions", _REACTION)
 DAILY_REACH = TableSpec("daily_reach", "day DATE, reactions BIGINT, sketch BINARY", keys=("day",))
 CURRENT_NOTES = TableSpec(

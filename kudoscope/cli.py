@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kudoscope import catalog, dry_runs, queries
 from kudoscope.catalog import ACTION_RESULTS, NOTE_RESPONSES, REACTION_RESPONSES, TableSpec
-from kudoscope.jobs import chart, current, cycle, ingest, maintenance, reach, run_log
+from kudoscope.jobs import chart, current, cycle, erasure, ingest, maintenance, reach, run_log
 from kudoscope.session import build_session
 from kudoscope.settings import DEFAULTS, Settings
 from kudoscope.sources.landing import Landing
@@ -143,6 +143,12 @@ def _run_sql(run: _Run) -> DataFrame:
     return run.store.sql(run.options.text, dict(run.options.param))
 
 
+def _run_erasure(run: _Run) -> DataFrame:
+    spark, options = run.store.spark, run.options
+    users = spark.read.parquet(options.users)
+    return erasure.erase_users(run.store, Warehouse(spark, options.target), users)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     rules = shared.add_argument_group("settings")
@@ -179,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("text")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
+    erase = command("erase", "rewrite the records without some users", handler=_run_erasure)
+    erase.add_argument("users", help="a Parquet table of the userids to erase")
+    erase.add_argument("target", help="the folder of the new warehouse")
+
     query = command("query", "run a read-only query", handler=_run_function)
     dry_run = command("dry-run", "try a job on a scratch branch", handler=_run_function)
     for each, module in ((query, queries), (dry_run, dry_runs)):
@@ -186,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("name", choices=functions, metavar="NAME", help="one of: %(choices)s")
         each.set_defaults(functions=functions)
 
-    for each in (job, sql, query, dry_run):
+    for each in (job, sql, erase, query, dry_run):
         each.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
 
@@ -202,7 +212,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     store = Warehouse(spark or build_session(), options.warehouse)
     try:
         result = options.handler(_Run(store, options))
-    except (FileNotFoundError, ingest.FailedResponsesError) as error:
+    except (FileExistsError, FileNotFoundError, ingest.FailedResponsesError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if result is None:
         return

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kudoscope import catalog
 from kudoscope.catalog import NOTE_RESPONSES, REACTION_RESPONSES, TableSpec
 from kudoscope.concurrency import side_by_side
-from kudoscope.jobs import chart, current, cycle, ingest, maintenance, reach, run_log
+from kudoscope.jobs import chart, current, cycle, erasure, ingest, maintenance, reach, run_log
 from kudoscope.plans.responses import note_feed
 from kudoscope.reports.actions import RUN_STATUS
 from kudoscope.settings import DEFAULTS, Settings, local_midnight
@@ -149,6 +149,12 @@ def compact_reactions(spark: SparkSession, folder: str, settings: Settings = DEF
     return maintenance.compact_reactions(Warehouse(spark, folder).branch(), settings.zone)
 
 
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """What an erasure of the excluded users would remove from and change in each table."""
+    archive = Warehouse(spark, folder)
+    return erasure.erase_users(archive, archive.branch().section("erased"), archive.excluded())
+
+
 def upsert_note_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The current text of every note."""
     branch = Warehouse(spark, folder).branch()

@@ -57,17 +57,17 @@ class Landing:
         pattern = files.pattern_for(self.root, spec.name)
         return _keep_unreadable(reader.load(pattern, **_read_options(spec)))
 
-    def land(self, spec: TableSpec, records: DataFrame) -> None:
+    def land(self, spec: TableSpec, records: DataFrame, name: str | None = None) -> None:
         """Add records as one arrival. Streams get its files in the order of the partitions."""
-        folder, name = self._folder(spec), uuid.uuid4().hex
+        folder, unique = self._folder(spec), uuid.uuid4().hex
         writer = records.write.option("timeZone", "UTC")
-        writer.json(f"{folder}/_{name}", timestampFormat=_MICROSECOND_FORMAT)
+        writer.json(f"{folder}/_{unique}", timestampFormat=_MICROSECOND_FORMAT)
         # Streams go by modification time, and tasks finish in any order.
         now = time.time_ns() // 1_000_000
-        for number, path in enumerate(sorted(files.find(self.spark, folder, f"_{name}/part-*"))):
+        for number, path in enumerate(sorted(files.find(self.spark, folder, f"_{unique}/part-*"))):
             file_system, location = files.locate(self.spark, path)
             file_system.setTimes(location, now + number, -1)
-        files.move(self.spark, f"{folder}/_{name}", f"{folder}/{name}")
+        files.move(self.spark, f"{folder}/_{unique}", f"{folder}/{name or unique}")
 
     def replay(self, spec: TableSpec, responses: DataFrame) -> None:
         """Land archived responses so that a stream meets them in the order of `fetched_at`."""

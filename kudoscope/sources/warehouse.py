@@ -87,6 +87,11 @@ class Warehouse:
                 cleanup.callback(self.spark.catalog.dropTempView, table.spec.name)
             return self.spark.sql(query, args=parameters)
 
+    def archived_and_landed(self, spec: TableSpec) -> DataFrame:
+        """The rows of a source table, with the landed ones even if it has an archive."""
+        both = files.exists(self.spark, self._history_path(spec)) and self.landing.has(spec)
+        return self.read(spec).unionByName(self.landing.read(spec)) if both else self.read(spec)
+
     def responses(self, spec: TableSpec) -> DataFrame:
         """An archive of responses, in enough partitions to decode it on every core.
 

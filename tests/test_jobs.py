@@ -1,5 +1,6 @@
 """The batch jobs under reruns, stops, bad input and different batchings of the same input."""
 
+import json
 import random
 import re
 from collections import Counter
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kudoscope import Landing, Settings, Warehouse, catalog, dry_runs, queries
 from kudoscope.catalog import NOTE_RESPONSES, REACTION_RESPONSES
-from kudoscope.jobs import chart, current, cycle, maintenance, reach, run_log
+from kudoscope.jobs import chart, current, cycle, erasure, maintenance, reach, run_log
 from kudoscope.jobs.ingest import (
     FailedResponsesError,
     classify_responses,
@@ -248,6 +249,32 @@ def test_the_weekly_log_adds_up_to_one_load_of_all_that_has_landed(spark, messy_
     assert list(log.iloc[-1, -2:]) == [requests["follow",], requests["list_add",]]
 
 
+def test_an_erasure_leaves_no_trace_and_keeps_all_else(spark, tmp_path, monkeypatch):
+    other = {"type": "\U0001f600", "user": {"id": "stays", "tags": [1, {"a": None}]}}
+    # Made-up bodies: an id written with an escape, a cut-off page, and an unrelated error.
+    bodies = [f'[{{"user":{{"id":"g\\u006fne"}}}}, {json.dumps(other)}]', '[{"id":"gone', "{}"]
+    source = fresh_store(
+        spark,
+        tmp_path / "old",
+        notelist=[("", "n1", CUTOFF, "gone")],
+        reactionlist=[("n1", userid, None, HOME) for userid in ("gone", "stays", None)],
+        reaction_responses=[(f"n{n}", 200, body, CUTOFF) for n, body in enumerate(bodies)],
+    )
+    target, users = Warehouse(spark, tmp_path / "new"), frame(spark, "userid STRING", [("gone",)])
+
+    Stopper(monkeypatch).after_each_table(target.root)
+    until_it_ends(erasure.erase_users, source, target, users)
+    (_, first), *rest = sorted(ordered(target.read(REACTION_RESPONSES), "request_key", "body"))
+    assert json.loads(first) == [{}, other] and rest == [("n1", None), ("n2", "{}")]
+    assert bag(target.reactions(), "userid") == Counter([("stays",), (None,)])
+    assert not any(b"gone" in file.read_bytes() for file in (tmp_path / "new").rglob("part-*"))
+    again = erasure.erase_users(target, Warehouse(spark, tmp_path / "again"), users)
+    assert set(bag(again, "rows_removed", "rows_changed")) == {(0, 0)}
+    for wrong_target, wrong_users in ((source, users), (target, users.limit(0))):
+        with pytest.raises(FileExistsError):
+            erasure.erase_users(source, wrong_target, wrong_users)
+
+
 def test_consolidation_sorts_a_store_and_keeps_every_row(spark, messy_folder):
     store = Warehouse(spark, messy_folder).branch()
     table = store.table(catalog.REACTIONS)

@@ -12,6 +12,7 @@ STATEMENTS = {
     dry_runs.backfill_reactions: "reactions_after_load",
     dry_runs.classify_responses: "response_classes",
     dry_runs.compact_reactions: "compacted_reactions",
+    dry_runs.erase_users: "erasure_counts",
     dry_runs.follow_outbox: "follow_requests",
     dry_runs.ingest_notes: "new_notes",
     dry_runs.ingest_reactions: "new_reactions_to_latest_notes",
