@@ -38,13 +38,15 @@ class DomainClassifier:
             return float(prior) + evidence / F.sqrt(F.greatest(F.size("words"), F.lit(1)))
 
         logits = F.array(*map(logit, self.log_priors, self.log_likelihoods))
+        n_tokens = F.size("words").cast("long").alias("n_tokens")
         odds = F.transform("logits", lambda value: F.exp(value - F.array_max("logits")))
+        # The generator keeps a later filter from being pushed down with copies of all this work.
         return (
             rows.withColumn("words", _hashed_words(text, self.log_likelihoods.shape[1]))
-            .withColumns({"n_tokens": F.size("words").cast("long"), "logits": logits})
+            .select(*rows.columns, F.inline(F.array(F.struct(n_tokens, logits.alias("logits")))))
             .withColumn("odds", odds)
             .withColumn("posteriors", F.transform("odds", lambda odd: odd / total(F.col("odds"))))
-            .drop("words", "logits", "odds")
+            .drop("logits", "odds")
         )
 
 

@@ -121,13 +121,15 @@ class PieceModel:
         advance, may_follow, is_unigram = self._advance, self._may_follow, self._is_unigram
         # Per node of the current path: forward score, last piece, and the longest unfinished piece.
         path = [(0.0, "", "")]
-        shared = ""
-        for word in sorted(words):
-            while not word.startswith(shared):
-                shared = shared[:-1]
-            del path[len(shared) + 1 :]
+        for previous, word in pairwise(["", *sorted(words)]):
+            shared = 0
+            for old, new in zip(previous, word):
+                if old != new:
+                    break
+                shared += 1
+            del path[shared + 1 :]
             unfinished = path[-1][2]
-            for character in word[len(shared) :]:
+            for character in word[shared:]:
                 unfinished, candidates = advance(unfinished + character)
                 best, last = -math.inf, character
                 for piece, length, score in candidates:
@@ -140,7 +142,6 @@ class PieceModel:
                         break
                 path.append((best, last, unfinished))
             yield word, self._trace_back(path)
-            shared = word
 
     def _pieces_ending(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
         """The longest end of `text` that begins a piece, and all ends that are pieces."""

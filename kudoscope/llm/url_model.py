@@ -37,10 +37,14 @@ class UrlFeatures:
         framed = F.concat(F.lit("^"), F.col(name), F.lit("$"))
         overlapping = (F.lit(f"(?s)(?=(.{{{length}}}))") for length in self.lengths)
         grams = F.concat(*(F.regexp_extract_all(framed, pattern, 1) for pattern in overlapping))
-        # Each part has about unit length, so that a long path cannot drown the host.
-        value = (1 / F.sqrt((F.octet_length(name) + 2) * len(self.lengths))).alias("value")
         hashed = F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(name), gram), self.buckets))
-        return F.transform(hashed, lambda index: F.struct(index.alias("index"), value))
+
+        def of_unit_length(indexes: Column) -> Column:
+            value = (1 / F.sqrt(F.size(indexes))).alias("value")
+            return F.transform(indexes, lambda index: F.struct(index.alias("index"), value))
+
+        # Each part is scaled on its own, so that a long path cannot drown the host.
+        return F.transform(F.array(hashed), of_unit_length)[0]
 
 
 def _margin(features: Column, weights: np.ndarray) -> Column:

@@ -23,10 +23,11 @@ _DERIVED = (
 # The media types that are read as HTML. A response that names none is, too.
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_MAX_INFLATED_BYTES = 1 << 28
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
-def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 28) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: int = _MAX_INFLATED_BYTES) -> DataFrame:
     """A `metadata` record for each response, and a `conversion` record if it is HTML or text.
 
     Both name the response in `WARC-Refers-To` and carry its URI and date. The metadata is JSON in
@@ -51,19 +52,32 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 28) -> Dat
     return map_rows(records.select(or_empty("header").alias("header"), "block"), _DERIVED, derive)
 
 
-def build_derivatives(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+def build_derivatives(
+    spark: SparkSession, source: str, target: str, max_inflated_bytes: int = _MAX_INFLATED_BYTES
+) -> dict[str, int]:
     """Turn the WARC files below `source` into the new folders `wat` and `wet` of `target`.
 
-    Damage in the source files is listed in the Parquet folder `damage`. Returns the row counts.
+    The source is read once. Its damage is listed in the Parquet folder `damage`. Returns the
+    number of rows in each of the three.
     """
+
+    def derive_or_report(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for file, offset, header, block, error in rows:
+            if error:
+                yield "damage", file, offset, header, None, error
+            else:
+                for kind, *_, own_header, own_block in _derive(header, block, max_inflated_bytes):
+                    yield kind, file, offset, own_header, own_block, None
+
+    records, kind = read_warc(spark, source), F.col("kind")
     with scratch_scope():
-        records = materialize(read_warc(spark, source))
-        damage = records.where(F.isnotnull("error")).drop("block")
+        schema = f"kind STRING, {records.schema.toDDL()}"
+        derived = materialize(map_rows(records, schema, derive_or_report))
+        damage = derived.where(kind == "damage").drop("kind", "block")
         damage.write.parquet(f"{target}/damage")
-        derived = materialize(derive_records(records.where(F.isnull("error"))))
         return {
-            "wat": write_warc(derived.where("record_type = 'metadata'"), f"{target}/wat"),
-            "wet": write_warc(derived.where("record_type = 'conversion'"), f"{target}/wet"),
+            "wat": write_warc(derived.where(kind == "metadata"), f"{target}/wat"),
+            "wet": write_warc(derived.where(kind == "conversion"), f"{target}/wet"),
             "damage": damage.count(),
         }
 

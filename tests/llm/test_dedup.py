@@ -25,6 +25,7 @@ from tests.llm.corpus import (
     table,
 )
 from tests.support import bag, configured
+from tests.test_plans import AS_IF_LARGE
 
 # Two texts with the same MD5 hash, published by Marc Stevens in 2024.
 COLLIDING = [
@@ -125,6 +126,19 @@ def test_crowded_buckets_lose_no_pair(spark, distance, key_blocks, bucket_size):
     }
 
 
+@pytest.mark.parametrize("operator", [exact_copies, near_copies])
+def test_a_third_of_the_corpus_in_one_group_is_split_over_many_tasks(spark, operator):
+    text = F.when(F.col("id") % 3 == 0, "the same").otherwise(F.md5(F.hex("id")))
+    documents = spark.range(30_000, numPartitions=8).select("id", text).toDF("doc_id", "text")
+    keener = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    with configured(spark, AS_IF_LARGE | keener):
+        verdicts = operator(documents).withColumn("task", F.spark_partition_id()).toPandas()
+
+    copies = verdicts[verdicts.doc_id % 3 == 0]
+    assert verdicts.kept.sum() == 20_001 and list(copies.doc_id[copies.kept]) == [0]
+    assert copies.task.value_counts().max() < len(copies) / 3
+
+
 @pytest.mark.parametrize("operator", [exact_copies, near_copies])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(table(spark, DOCUMENTS, [])).collect() == []

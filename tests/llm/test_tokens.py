@@ -1,5 +1,6 @@
 """Both encoders agree with their libraries, and the token store gives back what was written."""
 
+import time
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
@@ -157,6 +158,14 @@ def test_a_shared_prefix_is_searched_once():
     assert steps.hits + steps.misses == len(trie_nodes)
 
 
+def test_words_of_half_a_million_characters_take_linear_time():
+    model = PieceModel(content_of(queries.PIECE_MODEL))
+    texts, started = pa.array(["語彙" * 250_000, "言葉" * 250_000]), time.process_time()
+
+    assert model.decode(model.encode(texts)) == texts
+    assert time.process_time() - started < 15
+
+
 def test_odd_rows_are_encoded_and_decoded(spark):
     path = vocabulary_path(queries.PIECE_MODEL)
     library = SentencePieceProcessor(model_proto=content_of(queries.PIECE_MODEL))
