@@ -19,6 +19,7 @@ from kudoscope.jobs import ingest
 from kudoscope.jobs.maintenance import reactions_since
 from kudoscope.plans import follows, lists, polling
 from kudoscope.plans.requests import follow_requests, home_list_requests, list_requests
+from kudoscope.scratch import materialize
 from kudoscope.settings import Settings
 from kudoscope.sources.arrivals import new_arrivals
 from kudoscope.sources.landing import Landing
@@ -42,7 +43,7 @@ def write_list_requests(
     A caller that keeps the store's counts by name can pass them, which spares the scan.
     """
     if name_counts is None:
-        name_counts = lists.count_by_name(warehouse.reactions())
+        name_counts = materialize(lists.count_by_name(warehouse.reactions()))
     users = lists.list_members(name_counts, warehouse.excluded(), settings.min_share)
     requests = home_list_requests(users, warehouse.instances())
     return Outbox(warehouse, settings.as_of).replace(LIST_ADD, requests)

@@ -5,17 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kudoscope.scratch import materialize
-
 _SALTS = 1024
 
 
 def with_share(counts: DataFrame, amount: str, name: str) -> DataFrame:
     """Add each row's fraction of the sum of `amount`; null if that sum is zero.
 
-    The counts are written down, or else their total would compute them a second time.
+    `counts` is read twice, so it should be a stored table.
     """
-    counts = materialize(counts)
     total = counts.agg(F.sum(amount)).scalar()
     return counts.withColumn(name, F.try_divide(amount, total))
 

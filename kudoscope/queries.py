@@ -23,6 +23,7 @@ from kudoscope.reports import (
     polls,
     tuning,
 )
+from kudoscope.scratch import materialize
 from kudoscope.settings import DEFAULTS, Settings
 from kudoscope.sources.instances import home_accounts
 from kudoscope.sources.warehouse import Warehouse
@@ -53,14 +54,14 @@ def recent_reactions(spark: SparkSession, folder: str, settings: Settings = DEFA
 def list_candidates(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The users for the regulars list, those with most reactions first."""
     store = Warehouse(spark, folder)
-    counts = lists.count_by_name(store.reactions())
+    counts = materialize(lists.count_by_name(store.reactions()))
     return largest_first(lists.list_candidates(counts, store.excluded(), settings.min_share))
 
 
 def reaction_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's share of all reactions under each name, before the minimum is applied."""
     store = Warehouse(spark, folder)
-    counts = lists.count_by_name(store.reactions())
+    counts = materialize(lists.count_by_name(store.reactions()))
     return largest_first(lists.reaction_shares(counts, store.excluded()))
 
 
