@@ -35,7 +35,10 @@ _CACHE_ENTRIES = 1 << 18
 
 
 def encode_pieces(documents: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
-    """`(doc_id, ids)` for every row, without a shuffle. The ids are those of SentencePiece itself.
+    """`(doc_id, ids)` for every row, without a shuffle.
+
+    The ids are those of SentencePiece itself, except that a unigram model may settle ties another
+    way, and that a model without byte fallback gives one unknown id for each unknown character.
 
     With `verify`, the ids are decoded again, and `round_trip` tells whether that gave the text.
     It does unless the model normalises the text, lacks a character and has no byte fallback, or
