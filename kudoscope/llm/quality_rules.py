@@ -23,12 +23,15 @@ class QualityRules:
         tail_probability: A document is an outlier if normal data lie as far out this rarely.
             Statistics of real prose have heavier tails, so more than this share is rejected.
         min_peers: The fewest different documents from which a covariance is trusted.
+        noisy_words: The statistics of a short text vary by chance. The covariance is widened in
+            inverse proportion to the number of words, and is doubled at this many.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     tail_probability: float = 1e-6
     min_peers: int = 30
+    noisy_words: int = 20
 
 
 def _coordinates() -> list[tuple[Column, float]]:
@@ -78,9 +81,10 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     chosen = materialize(top_per_group(offered, ["origin"], ["breadth"], 1))
 
     limit = chi_square_quantile(1 - rules.tail_probability, len(coordinates)) ** 0.5
+    widening = 1 + rules.noisy_words / F.greatest("n_words", F.lit(1))
     return (
         split_join(measured, chosen, "origin", "left")
-        .withColumn("distance", F.round(F.sqrt(estimator.squared_distance()), 6))
+        .withColumn("distance", F.round(F.sqrt(estimator.squared_distance() / widening), 6))
         .select(
             *counted.drop("origin").columns,
             "base_failed",

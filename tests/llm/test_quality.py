@@ -1,7 +1,7 @@
 """The text statistics, the robust quality rules and the quality classifier."""
 
 import re
-from itertools import combinations
+from itertools import combinations, islice, permutations, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from kudoscope.llm.robust_covariance import RobustCovariance, chi_square_quantil
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_DOCUMENTS,
+    SYLLABLES,
     in_order,
     odd_documents,
     prose,
@@ -59,12 +60,19 @@ def test_documents_are_held_against_their_own_language_and_source(spark):
     def tabular(seed):
         return prose(seed).replace(" ", " | ")
 
+    def choppy(words):
+        """The same odd shares at any length: chance in a short text, but not in a long one."""
+        sentences = starmap("{}{} {}{}.".format, permutations(SYLLABLES["en"], 4))
+        return " ".join(map(str.capitalize, islice(sentences, words // 2)))
+
     rows = [(n, prose(n), "en", "stories") for n in range(60)]
     rows += [(100 + n, tabular(n), "en", "tables") for n in range(40)]
     rows += [(200, prose("a"), "en", None), (201, prose("b"), None, "rare")]
+    rows += [(202, choppy(10), "en", "stories")]
     outliers = [(300 + n, prose(n).upper(), "en", "stories") for n in range(25)]
     outliers += [(400, tabular("flood"), "en", "stories")] * 200
     outliers += [(401, prose("c"), "en", "tables"), (402, prose("d").upper(), None, None)]
+    outliers += [(403, choppy(300), "en", "stories")]
 
     verdicts = judge_quality(table(spark, DOCUMENTS, rows + outliers)).toPandas()
     assert not verdicts.base_failed.any() and len(verdicts) == len(rows + outliers)
