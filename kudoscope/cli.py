@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from types import ModuleType
 from zoneinfo import ZoneInfo
 
@@ -15,6 +16,7 @@ from kudoscope.catalog import ACTION_RESULTS, NOTE_RESPONSES, REACTION_RESPONSES
 from kudoscope.jobs import chart, current, cycle, erasure, ingest, maintenance, reach, run_log
 from kudoscope.session import build_session
 from kudoscope.settings import DEFAULTS, Settings
+from kudoscope.sources.arrivals import new_arrivals
 from kudoscope.sources.landing import Landing
 from kudoscope.sources.warehouse import Warehouse
 from kudoscope.streaming import ledger, loading, poller, reactors
@@ -38,6 +40,12 @@ class _Run:
     def stream(self, spec: TableSpec) -> DataFrame:
         return self.landing.stream(spec, self.options.files_per_batch)
 
+    def on_new(self, job: Callable[..., DataFrame], *kinds: TableSpec) -> DataFrame:
+        """Run a job on the responses that have landed since it last ended well."""
+        name, as_of = self.options.name, self.settings.as_of
+        with new_arrivals(self.store, self.landing, name, as_of, kinds) as arrivals:
+            return job(self.store, *(self.landing.read(kind, arrivals) for kind in kinds))
+
 
 _JOBS: dict[str, Callable[[_Run], DataFrame]] = {
     "cycle": lambda run: cycle.weekly_cycle(
@@ -54,16 +62,14 @@ _JOBS: dict[str, Callable[[_Run], DataFrame]] = {
     "backfill-reactions": lambda run: cycle.load_reactions(
         run.store, run.landing, run.settings, all_notes=True
     ),
-    "classify": lambda run: ingest.classify_responses(
-        run.store, run.landing.read(NOTE_RESPONSES), run.landing.read(REACTION_RESPONSES)
+    "classify": lambda run: run.on_new(
+        ingest.classify_responses, NOTE_RESPONSES, REACTION_RESPONSES
     ),
     "outbox": lambda run: cycle.write_outbox(run.store, run.settings),
     "chart": lambda run: chart.write_histogram(run.store),
-    "note-edits": lambda run: current.upsert_note_edits(
-        run.store, run.landing.read(NOTE_RESPONSES)
-    ),
-    "user-directory": lambda run: current.upsert_user_directory(
-        run.store, run.landing.read(REACTION_RESPONSES), run.settings.home_host
+    "note-edits": lambda run: run.on_new(current.upsert_note_edits, NOTE_RESPONSES),
+    "user-directory": lambda run: run.on_new(
+        partial(current.upsert_user_directory, home_host=run.settings.home_host), REACTION_RESPONSES
     ),
     "reach": lambda run: reach.reach_by_period(
         reach.write_daily_reach(run.store, run.settings.zone, run.options.first_day)

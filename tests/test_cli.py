@@ -1,6 +1,7 @@
 """The command line, from landed files to an outbox."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -30,7 +31,7 @@ def fresh_store(spark, tmp_path):
     return store
 
 
-@pytest.mark.parametrize("command", ["job cycle", "stream monitor"])
+@pytest.mark.parametrize("command", ["job cycle", "job incremental-cycle", "stream monitor"])
 def test_a_first_run_needs_no_stores(spark, fresh_store, command):
     main([fresh_store.root, *command.split(), *RULES], spark)
 
@@ -45,6 +46,28 @@ def test_landed_files_stand_in_for_an_archive(spark, fresh_store, capsys, comman
     assert "u1" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("job", "value", "shown_again"),
+    [("classify", "n1", False), ("note-edits", "hello", True), ("user-directory", "ann", True)],
+)
+def test_a_job_reads_each_landed_file_once(spark, fresh_store, capsys, job, value, shown_again):
+    main([fresh_store.root, "job", job], spark)
+    assert value in capsys.readouterr().out
+    # Deliberately corrupted, so that reading them again would fail their checksums.
+    for file in Path(fresh_store.landing.root).glob("*/*/part-*"):
+        file.write_text("damaged")
+
+    main([fresh_store.root, "job", job], spark)
+    assert (value in capsys.readouterr().out) == shown_again
+
+
+def test_users_are_erased_into_a_new_folder(spark, messy_folder, tmp_path):
+    main([messy_folder, "erase", f"{messy_folder}/excluded_users.parquet", str(tmp_path)], spark)
+
+    users = bag(Warehouse(spark, tmp_path).reactions(), "userid")
+    assert ("u1",) in users and ("u3",) not in users
+
+
 def test_a_query_is_written_whole(spark, messy_folder, tmp_path):
     output = str(tmp_path / "result")
     main([messy_folder, "query", "follow_candidates", *RULES, "--output", output], spark)

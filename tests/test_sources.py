@@ -112,7 +112,7 @@ def test_sql_parameters_are_values_and_never_text(spark, messy_folder):
 
 
 def test_sql_reaches_the_current_rows_of_any_table_and_needs_no_other(spark, tmp_path):
-    store = Warehouse(spark, tmp_path)
+    store = Warehouse(spark, tmp_path / "odd [name] 100%")
     for value in (1, 2):
         store.keyed_table(PAIRS).upsert(pairs(spark, ("ann", value)))
         bars = pairs(spark, ("ann", 10 * value)).toDF("username", "num")
