@@ -8,7 +8,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -106,18 +106,25 @@ def stream_poll_outages(
 
 
 def _bad_runs(minutes: DataFrame) -> DataFrame:
-    # The sessions are formed from one row per bad minute, so from 1,440 rows a day at most. Their
-    # gap is longer than one minute and shorter than two, which joins only consecutive minutes.
+    """Runs are formed day by day. Only those that touch midnight, two a day at most, then meet."""
+    bad = minutes.where(2 * F.col("failures") > F.col("responses"))
+    single = bad.withColumns({"started_at": F.col("minute"), "minutes": F.lit(1)})
+    daily = _join_adjacent(single, within=floor_instant("started_at", _DAY))
+    day = int(_DAY.total_seconds())
+    into_day = F.pmod(F.unix_seconds("started_at"), day)
+    is_inside_day = (into_day > 0) & (into_day + F.col("minutes") * _MINUTE.seconds < day)
+    return _join_adjacent(daily, within=F.when(is_inside_day, F.col("started_at")))
+
+
+def _join_adjacent(runs: DataFrame, within: Column) -> DataFrame:
+    # A session reaches half a minute past its run, and so takes in only a run that follows at once.
+    reach = F.make_interval(secs=(F.col("minutes") + 0.5) * _MINUTE.seconds)
+    sums = (F.sum(name).alias(name) for name in ("minutes", "responses", "failures"))
     return (
-        minutes.where(2 * F.col("failures") > F.col("responses"))
-        .groupBy(F.session_window("minute", "90 seconds"))
-        .agg(
-            F.min("minute").alias("started_at"),
-            F.count("*").alias("minutes"),
-            F.sum("responses").alias("responses"),
-            F.sum("failures").alias("failures"),
-        )
-        .drop("session_window")
+        runs.withColumn("within", within)
+        .groupBy("within", F.session_window("started_at", reach))
+        .agg(F.min("started_at").alias("started_at"), *sums)
+        .drop("within", "session_window")
     )
 
 

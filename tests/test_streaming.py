@@ -160,6 +160,22 @@ def test_a_late_response_joins_or_splits_outages_while_the_stream_runs(spark, tm
         query.stop()
 
 
+def test_outages_run_on_across_midnights_but_not_across_a_good_minute(spark, tmp_path):
+    store, midnight, day = Warehouse(spark, tmp_path), utc("2024-01-20T00:00:00"), 1440
+    spans = [(-9, 3), (-2, day + 4), (day + 3, 1), (2 * day - 2, 2), (2 * day + 1, 2), (3 * day, 1)]
+    polls = [
+        (f"n{minute % 2}", 500, None, midnight + timedelta(minutes=minute))
+        for first, length in spans
+        for minute in range(first, first + length)
+    ]
+    store.landing.land(REACTION_RESPONSES, frame(spark, catalog.RESPONSE, polls))
+    poller.stream_poll_outages(store, store.landing.stream(REACTION_RESPONSES)).awaitTermination()
+
+    assert ordered(store.read(catalog.POLL_OUTAGES).orderBy("started_at")) == [
+        (midnight + timedelta(minutes=first), n, n, n, min(n, 2)) for first, n in spans
+    ]
+
+
 def test_reactions_wait_for_their_note(spark, tmp_path):
     store, landing = Warehouse(spark, tmp_path), Landing(spark, f"{tmp_path}/landing")
 
