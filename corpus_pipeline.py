@@ -5,8 +5,11 @@ all that the stage before it kept. All but the last return the columns of `docs`
 No rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kudoscope import build_session
 from kudoscope.llm.quality_rules import judge_quality
 from kudoscope.llm.queries import (
     copies_ignoring_white_space,
@@ -15,6 +18,7 @@ from kudoscope.llm.queries import (
     verified_pieces,
 )
 from kudoscope.llm.simhash import near_copies
+from kudoscope.llm.stages import write_stages
 from kudoscope.llm.verdicts import kept_documents, kept_documents_once
 from kudoscope.scratch import materialize
 
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), supersedes=docs)
     return last(spark, docs, sf_dir)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like `run`, but keep each stage's result below `output`, and resume from those it holds."""
+    return write_stages(STAGES, read_table(spark, sf_dir, "documents"), sf_dir, output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the results go; name it again to resume a run")
+    arguments = parser.parse_args()
+    for name, folder in build(build_session(), arguments.tables, arguments.output).items():
+        print(name, folder)
