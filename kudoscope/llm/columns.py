@@ -37,8 +37,3 @@ def constant_vector(values: np.ndarray) -> Column:
 def total(numbers: Column) -> Column:
     """The sum of an array of doubles."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
-
-def once(value: Column) -> Column:
-    """`value` as a generator, which the optimizer cannot inline into a loop over an array."""
-    return F.explode(F.array(value))

@@ -10,6 +10,7 @@ from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -34,6 +35,8 @@ _BLOCKS = frozenset(
     option p pre section summary table td th tr ul""".split()
 )
 _FURNITURE = frozenset("aside button dialog footer menu nav select svg template".split())
+# Elements that divide a page without saying what they hold.
+_BOXES = ("div", "td")
 # Words in a class, id or role that mark an element as furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
@@ -55,12 +58,18 @@ class Region(IntEnum):
 
 
 class Line(NamedTuple):
-    """The text of one block, with references decoded and white space made single spaces."""
+    """The text of one block, with references decoded and white space made single spaces.
+
+    `shared_boxes` counts the boxes that hold both this line and the one before. `box_style` is
+    equal for lines whose boxes, from the outermost in, have the same classes, ids and roles.
+    """
 
     text: str
-    region: Region
-    is_furniture: bool
-    is_headline: bool
+    region: Region = Region.UNMARKED
+    is_furniture: bool = False
+    is_headline: bool = False
+    shared_boxes: int = 0
+    box_style: int = 0
 
 
 class ParsedPage(NamedTuple):
@@ -120,6 +129,8 @@ class _Scanner:
         self._names = [""]
         self._open: Counter[str] = Counter()
         self._article_begun = False
+        self._box_styles = [0]
+        self._shared_boxes = 0
 
     def end_line(self) -> None:
         pending, self.pending = self.pending, []
@@ -130,7 +141,9 @@ class _Scanner:
                 unlinked = "".join([part for part, inside in pending if not inside.link])
                 has_link = any(inside.link for _, inside in pending)
                 is_furniture = has_link and not any(map(str.isalnum, unlinked))
-            self.lines.append(Line(text, scope.region, is_furniture, scope.headline))
+            boxes = self._shared_boxes, self._box_styles[-1]
+            self.lines.append(Line(text, scope.region, is_furniture, scope.headline, *boxes))
+            self._shared_boxes = len(self._box_styles) - 1
             self._article_begun |= scope.region == Region.ARTICLE and not is_furniture
 
     def open(self, name: str, source: str) -> None:
@@ -159,6 +172,8 @@ class _Scanner:
         self.scopes.append(scope)
         self._names.append(name)
         self._open[name] += 1
+        if name in _BOXES:
+            self._box_styles.append(crc32(f"<{name} {labels!a}".encode(), self._box_styles[-1]))
 
     def close(self, name: str) -> None:
         if name in _BLOCKS:
@@ -169,6 +184,9 @@ class _Scanner:
                 closed = self._names.pop()
                 self.scopes.pop()
                 self._open[closed] -= 1
+                if closed in _BOXES:
+                    self._box_styles.pop()
+                    self._shared_boxes = min(self._shared_boxes, len(self._box_styles) - 1)
             self._cross(inner, self.scopes[-1])
 
     def _cross(self, left: _Scope, entered: _Scope) -> None:

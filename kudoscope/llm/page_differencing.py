@@ -7,6 +7,7 @@ Only hashes of lines are sorted and compared. The pages are read a second time t
 deletions, which spares the cluster a copy of them.
 """
 
+import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain, islice
@@ -14,20 +15,19 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from kudoscope.llm.columns import once, or_empty
+from kudoscope.llm.columns import or_empty
 from kudoscope.llm.html_lines import Line, Region, parse_html
+from kudoscope.llm.main_region import keep_lines, main_lines
 from kudoscope.llm.tasks import map_column
 from kudoscope.llm.urls import host_of, path_of
 from kudoscope.operators.joins import split_join
 from kudoscope.operators.sequences import with_running_sums
 from kudoscope.scratch import materialize
 
-_LINES = "lines ARRAY<STRUCT<text: STRING, region: INT, is_headline: BOOLEAN>>"
-
 
 def extract_main_text(
     pages: DataFrame, partners: int = 3, trust_markup: bool = True, run_pages: int = 256
@@ -44,6 +44,8 @@ def extract_main_text(
     mends both where a page declares its parts. Declared furniture is left out. A line of a declared
     article goes only if a full set of partners and all other pages nearby have it. And an article
     or main region that has the headline, or half of what is left, excludes the lines outside it.
+    Where none is declared, the smallest box with the headline and over half of what is left does,
+    together with the boxes of its style.
 
     Null or empty HTML gives the empty text. A page without a host, or alone on its host, has no
     partners. Ids are only passed on, so they may be null; repeated rows each get the same text.
@@ -56,15 +58,15 @@ def extract_main_text(
         for html in htmls.to_pylist():
             lines = parse_html(html).lines
             if trust_markup:
-                yield [line for line in lines if not line.is_furniture]
+                yield keep_lines(lines, (not line.is_furniture for line in lines))
             else:
-                yield [Line(line.text, Region.UNMARKED, False, False) for line in lines]
+                yield [Line(line.text) for line in lines]
 
     def signatures(htmls: pa.Array) -> list[Sequence]:
         return [[list(map(_signature, lines)) for lines in lines_of(htmls)]]
 
-    def texts(htmls: pa.Array) -> list[Sequence]:
-        return [[[(x.text, x.region, x.is_headline) for x in lines] for lines in lines_of(htmls)]]
+    def packed(htmls: pa.Array) -> list[Sequence]:
+        return [[json.dumps(lines, ensure_ascii=False) for lines in lines_of(htmls)]]
 
     located = pages.select(
         "page_id", "url", host_of("url"), path_of("url"), or_empty("html").alias("html")
@@ -72,8 +74,11 @@ def extract_main_text(
     hosted = located.where(F.col("host") != "").select("host", "path", "version", "html")
     signed = map_column(hosted, "html", "signatures ARRAY<BIGINT>", signatures)
     shared = _shared_lines(signed.where(F.size("signatures") > 0).distinct(), partners, run_pages)
-    lined = map_column(located.drop("host", "path"), "html", _LINES, texts)
-    return _remaining_text(split_join(lined, materialize(shared), "version", "left"))
+    lined = map_column(located.drop("host", "path"), "html", "lines STRING", packed)
+    compared = split_join(lined, materialize(shared), "version", "left").select(
+        "page_id", "url", F.struct("lines", F.coalesce("shared", F.array())).alias("page")
+    )
+    return map_column(compared, "page", "text STRING, shared_lines INT", _remaining_texts)
 
 
 def _signature(line: Line) -> int:
@@ -173,33 +178,12 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
     return row
 
 
-def _remaining_text(pages: DataFrame) -> DataFrame:
+def _remaining_texts(pages: pa.StructArray) -> list[Sequence]:
     """Delete the shared lines, and narrow what is left to the region that holds the main text."""
-
-    def size_from(region: Region) -> Column:
-        inside = F.filter("lines", lambda line: line.region >= region.value)
-        return F.aggregate(inside, F.lit(0), lambda size, line: size + F.octet_length(line.text))
-
-    def holds_the_text(region: Region) -> Column:
-        has_half = size_from(region) >= size_from(Region.UNMARKED) / 2
-        return (F.col("headline_region") >= region.value) | has_half
-
-    def stays(line: Column) -> Column:
-        is_the_headline = line.is_headline & (line.region == F.col("headline_region"))
-        return is_the_headline | (line.region >= F.col("text_region"))
-
-    numbers = F.transform("lines", lambda _, number: number)
-    left = F.array_except(numbers, F.coalesce("shared", F.array()))
-    headlines = F.filter("lines", lambda line: line.is_headline)
-    declared = (F.when(holds_the_text(each), each.value) for each in (Region.ARTICLE, Region.MAIN))
-    return (
-        pages.withColumn("lines", F.transform(left, lambda number: F.col("lines")[number]))
-        .withColumn("headline_region", once(F.array_max(headlines["region"])))
-        .withColumn("text_region", once(F.coalesce(*declared, F.lit(Region.UNMARKED.value))))
-        .select(
-            "page_id",
-            "url",
-            F.array_join(F.filter("lines", stays)["text"], " ").alias("text"),
-            F.zeroifnull(F.array_size("shared")).alias("shared_lines"),
-        )
-    )
+    texts, counts = [], []
+    for packed, shared in zip(*(column.to_pylist() for column in pages.flatten())):
+        lines, gone = json.loads(packed), set(shared)
+        left = keep_lines(map(Line._make, lines), (at not in gone for at in range(len(lines))))
+        texts.append(" ".join([line.text for line in main_lines(left)]))
+        counts.append(len(gone))
+    return [texts, counts]
