@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from kudoscope.llm.alignment import common_subsequence
 from kudoscope.llm.columns import or_empty
 from kudoscope.llm.html_lines import Line, Region, parse_html
 from kudoscope.llm.main_region import keep_lines, main_lines
@@ -140,44 +141,6 @@ def _template_lines(page: dict, neighbours: list[dict], partners: int) -> list[i
     return sorted(outside | inside)
 
 
-def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
-    """The places in `ours` of a longest subsequence that it has in common with `theirs`."""
-    common = set(ours).intersection(theirs)
-    places = [place for place, item in enumerate(ours) if item in common]
-    aligned = _align([ours[place] for place in places], [item for item in theirs if item in common])
-    return [places[index] for index in aligned]
-
-
-def _align(ours: list[int], theirs: list[int]) -> list[int]:
-    """Hirschberg's alignment (1975), which needs linear memory, after taking equal ends off."""
-    head = _equal_start(ours, theirs)
-    tail = _equal_start(ours[head:][::-1], theirs[head:][::-1])
-    end = len(ours) - tail
-    ours, theirs = ours[head:end], theirs[head : len(theirs) - tail]
-    if len(ours) <= 1 or not theirs:
-        inner = [0] if ours and ours[0] in theirs else []
-    else:
-        half = len(ours) // 2
-        forward = _lengths(ours[:half], theirs)
-        cut = int(np.argmax(forward + _lengths(ours[half:][::-1], theirs[::-1])[::-1]))
-        later = _align(ours[half:], theirs[cut:])
-        inner = _align(ours[:half], theirs[:cut]) + [half + index for index in later]
-    return [*range(head), *(head + index for index in inner), *range(end, end + tail)]
-
-
-def _equal_start(ours: list[int], theirs: list[int]) -> int:
-    differing = (place for place, (a, b) in enumerate(zip(ours, theirs)) if a != b)
-    return next(differing, min(len(ours), len(theirs)))
-
-
-def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
-    """How long a subsequence `ours` has in common with each prefix of `theirs`."""
-    items, row = np.array(theirs), np.zeros(len(theirs) + 1, np.int32)
-    for item in ours:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (items == item)))
-    return row
-
-
 def _remaining_texts(pages: pa.StructArray) -> list[Sequence]:
     """Delete the shared lines, and narrow what is left to the region that holds the main text."""
     texts, counts = [], []
