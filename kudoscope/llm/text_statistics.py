@@ -1,9 +1,8 @@
 """Counts over whole texts, on which the quality rules and the quality classifier rest."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -28,43 +27,72 @@ _WORD_COUNTS = (
     "n_lines",
     "n_dup_lines",
 )
-# The bytes that begin no code point of a word: white space and UTF-8 continuation bytes.
-_UNCOUNTED_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 
-def _windows(words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
-    return zip(*(islice(words, skip, None) for skip in range(_WINDOW_WORDS)))
+def _pair_numbers(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs of two columns of 32-bit numbers."""
+    return np.unique(first.astype(np.int64) << 32 | second, return_inverse=True)[1].astype(np.int32)
 
 
-def _words_in_repeats(words: list[bytes]) -> int:
-    counts = Counter(_windows(words))
-    if len(counts) > len(words) - _WINDOW_WORDS:
-        return 0
-    covered = reach = 0
-    for end, window in enumerate(_windows(words), _WINDOW_WORDS):
-        if counts[window] > 1:
-            covered += min(_WINDOW_WORDS, end - reach)
-            reach = end
-    return covered
+class _Parts:
+    """The words or the lines of a batch of texts, as numbers. Blank ones are left out.
 
+    Two parts have the same number if they are equal and in the same text. Each method returns one
+    count per text.
+    """
 
-def _count_words(text: bytes) -> tuple[int, ...]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    return (
-        len(words),
-        len(text.translate(None, _UNCOUNTED_BYTES)),
-        len(set(words)),
-        _words_in_repeats(words),
-        len(lines),
-        len(lines) - len(set(lines)),
-    )
+    def __init__(self, split: pa.ListArray) -> None:
+        parts = split.flatten().dictionary_encode()
+        is_filled = pc.match_substring_regex(parts.dictionary, f"[^{WHITE_SPACE}]")
+        filled = is_filled.take(parts.indices)
+        spellings = parts.indices.filter(filled).to_numpy()
+        self._text_count = len(split)
+        self._owners = pc.list_parent_indices(split).filter(filled).to_numpy().astype(np.int32)
+        self._lengths = pc.utf8_length(parts.dictionary).to_numpy()[spellings]
+        self._numbers = _pair_numbers(self._owners, spellings)
+
+    def count(self) -> np.ndarray:
+        return self._per_text(self._owners)
+
+    def code_points(self) -> np.ndarray:
+        return self._per_text(self._owners, self._lengths)
+
+    def distinct(self) -> np.ndarray:
+        owners = np.empty(self._numbers.max(initial=-1) + 1, np.int32)
+        owners[self._numbers] = self._owners
+        return self._per_text(owners)
+
+    def in_repeats(self, width: int) -> np.ndarray:
+        """The parts in any window of `width` that is found twice or more.
+
+        A window is numbered as the pair of two shorter ones that cover it. Those that reach
+        across texts do no harm, since no two of them are equal.
+        """
+        windows, reached = self._numbers, 1
+        while step := min(reached, width - reached):
+            windows, reached = _pair_numbers(windows[:-step], windows[step:]), reached + step
+        repeated = (np.bincount(windows) > 1)[windows]
+        covered = np.zeros(len(self._numbers), bool)
+        for skip in range(width):
+            covered[skip : skip + len(repeated)] |= repeated
+        return self._per_text(self._owners[covered])
+
+    def _per_text(self, owners: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owners, amounts, self._text_count).astype(np.int64)
 
 
 def _count(texts: pa.Array) -> list[Sequence]:
-    by_word = zip(*map(_count_words, texts.cast(pa.large_binary()).to_pylist()))
-    by_class = (pc.count_substring_regex(texts, pattern) for pattern in _CHARACTER_CLASSES.values())
-    return [*by_word, *by_class]
+    words = _Parts(pc.ascii_split_whitespace(texts))
+    lines = _Parts(pc.split_pattern(texts, "\n"))
+    return [
+        words.count(),
+        words.code_points(),
+        words.distinct(),
+        words.in_repeats(_WINDOW_WORDS),
+        lines.count(),
+        lines.count() - lines.distinct(),
+        *(pc.count_substring_regex(texts, pattern) for pattern in _CHARACTER_CLASSES.values()),
+    ]
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:

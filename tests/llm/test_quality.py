@@ -1,5 +1,6 @@
 """The text statistics, the robust quality rules and the quality classifier."""
 
+import random
 import re
 from itertools import combinations, islice, permutations, starmap
 
@@ -18,6 +19,7 @@ from kudoscope.llm.quality_classifier import (
 )
 from kudoscope.llm.quality_rules import judge_quality
 from kudoscope.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from kudoscope.llm.text_statistics import text_statistics
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_DOCUMENTS,
@@ -56,6 +58,20 @@ def test_base_statistics_match_brute_force_and_decide_alone_in_a_tiny_corpus(spa
     assert found == in_order((*row, not row[-1], None) for row in expected)
 
 
+def test_the_counts_of_a_text_owe_nothing_to_its_neighbours_in_a_batch(spark):
+    rng, parts = random.Random(0), ["a ", "a ", "b\n", "é", "\u00a0", "\x1c", "\n", "\r\v\f\t"]
+    texts = ["".join(rng.choices(parts[: rng.randint(1, 8)], k=n % 40)) for n in range(2000)]
+    rows = table(spark, "doc_id BIGINT, text STRING", enumerate(texts))
+
+    found = rows_of(text_statistics(rows), "doc_id", *BASE[:-1], "n_distinct_words")
+    assert found == in_order(
+        (n, *plain_statistics(text)[:-1], len(set(text.encode().split())))
+        for n, text in enumerate(texts)
+    )
+    blank = text_statistics(table(spark, "text STRING", [(None,), ("",), (" \n",)]))
+    assert {count for row in blank.collect() for count in row} == {0}
+
+
 def test_documents_are_held_against_their_own_language_and_source(spark):
     def tabular(seed):
         return prose(seed).replace(" ", " | ")
