@@ -9,7 +9,7 @@ deletions, which spares the cluster a copy of them.
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice
 from os.path import commonprefix
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from kudoscope.llm.alignment import common_subsequence
 from kudoscope.llm.columns import or_empty
@@ -29,6 +29,9 @@ from kudoscope.operators.joins import split_join
 from kudoscope.operators.sequences import with_running_sums
 from kudoscope.scratch import materialize
 
+# The pages of one host with the same lines are compared as one.
+_PAGE = ["host", "digest"]
+
 
 def extract_main_text(
     pages: DataFrame, partners: int = 3, trust_markup: bool = True, run_pages: int = 256
@@ -36,9 +39,10 @@ def extract_main_text(
     """`(page_id, url, text, shared_lines)` for every row; the lines left are joined by spaces.
 
     A page is paired with the `partners` nearest pages of its host in the order of their paths, and
-    loses the lines that it shares with most of them; `shared_lines` counts those. A page that has
-    all of its lines is a copy, not a partner. A host is worked on in runs of `run_pages`, which
-    overlap, so neither its size nor that number changes the result.
+    loses the lines that it shares with most of them; `shared_lines` counts those. Pages with the
+    same lines count as one, at the least of their paths, so no number of copies can crowd out the
+    partners. Nor is a page a partner if it has all of the other's lines. A host is worked on in
+    runs of `run_pages`, which overlap, so neither its size nor that number changes the result.
 
     Differencing cannot see furniture that changes from page to page, such as adverts and reader
     comments, and it would delete a sentence that two articles happen to share. `trust_markup`
@@ -48,9 +52,10 @@ def extract_main_text(
     Where none is declared, the smallest box with the headline and over half of what is left does,
     together with the boxes of its style.
 
-    Null or empty HTML gives the empty text. A page without a host, or alone on its host, has no
-    partners. Ids are only passed on, so they may be null; repeated rows each get the same text.
-    Other columns are ignored, and no rows give no rows.
+    Null or empty HTML gives the empty text, and very long HTML is read and aligned whole. A page
+    without a host, or alone on its host, has no partners. Pages with equal paths are ordered by a
+    hash of their lines. Ids are only passed on, so they may be null; repeated rows each get the
+    same text. Other columns are ignored, and no rows give no rows.
     """
     if not 1 <= partners <= run_pages // 2:
         raise ValueError("partners must lie between 1 and half of run_pages")
@@ -64,19 +69,25 @@ def extract_main_text(
                 yield [Line(line.text) for line in lines]
 
     def signatures(htmls: pa.Array) -> list[Sequence]:
-        return [[list(map(_signature, lines)) for lines in lines_of(htmls)]]
+        signed = [list(map(_signature, lines)) for lines in lines_of(htmls)]
+        return [list(map(_digest, signed)), signed]
 
     def packed(htmls: pa.Array) -> list[Sequence]:
-        return [[json.dumps(lines, ensure_ascii=False) for lines in lines_of(htmls)]]
-
-    located = pages.select(
-        "page_id", "url", host_of("url"), path_of("url"), or_empty("html").alias("html")
-    ).withColumn("version", F.unhex(F.md5(F.concat_ws("#", "host", "path", "html"))))
-    hosted = located.where(F.col("host") != "").select("host", "path", "version", "html")
-    signed = map_column(hosted, "html", "signatures ARRAY<BIGINT>", signatures)
-    shared = _shared_lines(signed.where(F.size("signatures") > 0).distinct(), partners, run_pages)
-    lined = map_column(located.drop("host", "path"), "html", "lines STRING", packed)
-    compared = split_join(lined, materialize(shared), "version", "left").select(
+        parsed = list(lines_of(htmls))
+        digests = [_digest(map(_signature, lines)) for lines in parsed]
+        return [digests, [json.dumps(lines, ensure_ascii=False) for lines in parsed]]
+
+    located = pages.select("page_id", "url", host_of("url"), or_empty("html").alias("html"))
+    hosted = located.where(F.col("host") != "").select("host", path_of("url"), "html")
+    distinct = (
+        map_column(hosted, "html", "digest BINARY, signatures ARRAY<BIGINT>", signatures)
+        .where(F.size("signatures") > 0)
+        .groupBy(_PAGE)
+        .agg(F.min("path").alias("path"), F.any_value("signatures").alias("signatures"))
+    )
+    shared = materialize(_shared_lines(distinct, partners, run_pages))
+    lined = map_column(located, "html", "digest BINARY, lines STRING", packed)
+    compared = split_join(lined, shared, _PAGE, "left").select(
         "page_id", "url", F.struct("lines", F.coalesce("shared", F.array())).alias("page")
     )
     return map_column(compared, "page", "text STRING, shared_lines INT", _remaining_texts)
@@ -87,9 +98,13 @@ def _signature(line: Line) -> int:
     return xxh3_64_intdigest(line.text.encode()) >> 2 << 1 | (line.region == Region.ARTICLE)
 
 
+def _digest(signatures: Iterable[int]) -> bytes:
+    return xxh3_128_digest(np.fromiter(signatures, "<i8").tobytes())
+
+
 def _shared_lines(pages: DataFrame, partners: int, run_pages: int) -> DataFrame:
-    """`(version, shared)`, the numbers of the lines to delete, for the pages that have any."""
-    # Looking further than needed lets a page pass over its copies.
+    """`(host, digest, shared)`, the numbers of the lines to delete, for the pages with any."""
+    # Looking further than needed lets a page pass over longer versions of itself.
     reach = 2 * partners
 
     def compare(table: pa.Table) -> pa.Table:
@@ -99,25 +114,25 @@ def _shared_lines(pages: DataFrame, partners: int, run_pages: int) -> DataFrame:
             hashes, row["in_article"] = np.divmod(signatures.values.to_numpy(), 2)
             row["lines"] = hashes.tolist()
         found = [
-            {"version": row["version"], "shared": shared}
+            {"host": row["host"], "digest": row["digest"], "shared": shared}
             for index, row in enumerate(rows)
             if row["place"] // run_pages == row["run"]
             and (shared := _template_lines(row, _nearest(rows, index, reach), partners))
         ]
-        schema = pa.schema({"version": run["version"].type, "shared": pa.list_(pa.int32())})
+        schema = run.select(_PAGE).schema.append(pa.field("shared", pa.list_(pa.int32())))
         return pa.Table.from_pylist(found, schema)
 
-    placed, _ = with_running_sums(pages, ["host", "path", "version"], place=F.lit(1))
+    placed, _ = with_running_sums(pages, ["host", "path", "digest"], place=F.lit(1))
     runs = (F.floor((F.col("place") + step) / run_pages) for step in (-reach, 0, reach))
     return (
         placed.withColumn("run", F.explode(F.array_distinct(F.array(*runs))))
         .groupBy("run")
-        .applyInArrow(compare, "version BINARY, shared ARRAY<INT>")
+        .applyInArrow(compare, "host STRING, digest BINARY, shared ARRAY<INT>")
     )
 
 
 def _nearest(rows: list[dict], index: int, reach: int) -> list[dict]:
-    """The pages of the same host within reach, without copies; the longest common path first."""
+    """The possible partners within reach; the one with the longest common path first."""
     page, lines = rows[index], set(rows[index]["lines"])
     around = range(max(index - reach, 0), min(index + reach + 1, len(rows)))
     others = [
@@ -126,8 +141,7 @@ def _nearest(rows: list[dict], index: int, reach: int) -> list[dict]:
         if rows[other]["host"] == page["host"] and not lines.issubset(rows[other]["lines"])
     ]
     others.sort(key=lambda i: (-len(commonprefix([page["path"], rows[i]["path"]])), abs(i - index)))
-    # Copies of one partner are a single witness.
-    return list({tuple(rows[other]["lines"]): rows[other] for other in others}.values())
+    return [rows[other] for other in others]
 
 
 def _template_lines(page: dict, neighbours: list[dict], partners: int) -> list[int]:
