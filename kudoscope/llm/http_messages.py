@@ -13,6 +13,19 @@ _CHUNK_START = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:[ ;][^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # As far as browsers look for a declared character set.
 _CHARSET_SEARCH_BYTES = 1024
+# The character sets that browsers read as a wider one, by Python's names (WHATWG Encoding).
+_WIDER_CHARSETS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "tis-620": "cp874",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "euc_kr": "cp949",
+    "shift_jis": "cp932",
+}
+# Codecs that Python has and browsers refuse. Some of them take quadratic time.
+_NO_CHARSETS = ("idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-7")
 # zlib's window settings for "gzip or zlib frame" and for "no frame".
 _ANY_FRAME, _NO_FRAME = 47, -15
 
@@ -61,12 +74,24 @@ class Response(NamedTuple):
             return body.decode("utf-8-sig", "replace")
         if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
             return body.decode("utf-16", "replace")
-        declared = _CHARSET.search(self.field("content-type").encode())
-        declared = declared or _CHARSET.search(body, 0, _CHARSET_SEARCH_BYTES)
-        try:
-            return body.decode(declared[1].decode() if declared else "utf-8", "replace")
-        except (LookupError, UnicodeError):
-            return body.decode("utf-8", "replace")
+        sent = _charset(self.field("content-type").encode())
+        in_markup = _charset(body[:_CHARSET_SEARCH_BYTES])
+        # Markup that could be searched as ASCII is in no wide encoding, whatever it says.
+        if in_markup and in_markup.startswith(("utf-16", "utf-32")):
+            in_markup = None
+        return body.decode(sent or in_markup or "utf-8", "replace")
+
+
+def _charset(text: bytes) -> str | None:
+    """The codec for the character set that `text` declares, if there is a usable one."""
+    if not (declared := _CHARSET.search(text)):
+        return None
+    try:
+        name = codecs.lookup(declared[1].decode()).name
+        b"text".decode(name, "replace")
+    except (LookupError, UnicodeError):
+        return None
+    return None if name in _NO_CHARSETS else _WIDER_CHARSETS.get(name, name)
 
 
 def _inflate(body: bytes, coding: str, limit: int) -> bytes:

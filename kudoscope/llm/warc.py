@@ -27,6 +27,8 @@ _LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d{1,18})\s*$", re.IGNORECASE | r
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _GZIP_MAGIC, _GZIP_FRAME = b"\x1f\x8b", 31
 _CHUNK_BYTES, _LONGEST_HEADER = 1 << 14, 1 << 20
+# Hadoop's names for the scheme that Arrow knows only as `s3`.
+_HADOOP_S3 = re.compile("^s3[an](?=://)")
 
 
 def parse_fields(header: str) -> list[tuple[str, str]]:
@@ -35,6 +37,11 @@ def parse_fields(header: str) -> list[tuple[str, str]]:
     return [(name.strip(), value.strip()) for name, colon, value in parts if colon]
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI from Spark, in the form that Arrow's file systems take."""
+    return _HADOOP_S3.sub("s3", uri)
+
+
 def read_warc(spark: SparkSession, path: str, max_block_bytes: int = 1 << 30) -> DataFrame:
     """`(file, offset, header, block, error)` for the `.warc` and `.warc.gz` files below `path`.
 
@@ -45,7 +52,7 @@ def read_warc(spark: SparkSession, path: str, max_block_bytes: int = 1 << 30) ->
 
     def read_files(rows: Iterator[tuple[str]]) -> Iterator[tuple]:
         for (uri,) in rows:
-            file_system, location = FileSystem.from_uri(uri)
+            file_system, location = FileSystem.from_uri(arrow_uri(uri))
             with file_system.open_input_stream(location, compression=None) as raw:
                 stream = io.BufferedReader(raw, 1 << 20)
                 if stream.peek(2).startswith(_GZIP_MAGIC):
@@ -128,7 +135,7 @@ def write_warc(records: DataFrame, path: str, compression_level: int = 6) -> int
     def write_file(rows: Iterator[tuple[str, bytes]]) -> Iterator[tuple[int]]:
         if (first := next(rows, None)) is None:
             return
-        file_system, folder = FileSystem.from_uri(uri)
+        file_system, folder = FileSystem.from_uri(arrow_uri(uri))
         unfinished, count = f"{folder}/.{uuid.uuid4().hex}.open", 0
         with file_system.open_output_stream(unfinished, None, buffer_size=1 << 20) as stream:
             for count, (header, block) in enumerate(chain([first], rows), 1):

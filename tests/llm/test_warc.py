@@ -7,7 +7,7 @@ from base64 import b32encode
 
 import pytest
 
-from kudoscope.llm.warc import parse_fields, read_warc, write_warc
+from kudoscope.llm.warc import arrow_uri, parse_fields, read_warc, write_warc
 from kudoscope.llm.warc_derivatives import build_derivatives, derive_records
 from tests.llm.corpus import in_order, rows_of, table, with_clashes
 
@@ -78,6 +78,10 @@ def test_odd_responses(spark):
         "declared": (http(b"caf\xe9", "Content-Type: text/html; charset=ISO-8859-1"), "café"),
         "in markup": (http(b"<meta charset='cp1252'>\x80"), "€"),
         "no such charset": (http(b"\xff", "Content-Type: text/html; charset=zip"), "\ufffd"),
+        "wider": (http(b"<meta charset=latin1>\x93quoted\x94"), "“quoted”"),
+        "not wide": (http("<meta charset=utf-16>é".encode()), "é"),
+        "bad header": (http(b"<meta charset=koi8-r>\xc4", "Content-Type: ;charset=none"), "д"),
+        "no charset at all": (http(b"<meta charset=unicode_escape>\\x41"), "\\x41"),
         "plain": (http(b"<b>\n", "content-type: text/plain"), "<b>\n"),
         "empty": (http(b""), ""),
         "long": (http(b"<p>word" * 400_000), "\n".join(["word"] * 400_000)),
@@ -124,6 +128,11 @@ def test_files_give_back_their_records(spark, tmp_path):
     assert read_warc(spark, f"{tmp_path}/none").collect() == []
 
 
+def test_hadoops_names_for_s3_are_translated_for_arrow():
+    assert {arrow_uri(f"{scheme}://a/b") for scheme in ("s3", "s3a", "s3n")} == {"s3://a/b"}
+    assert arrow_uri("hdfs://a/s3a://b") == "hdfs://a/s3a://b"
+
+
 def test_damaged_files_still_give_the_derivatives_of_their_whole_records(spark, tmp_path):
     a, b, c, d = (serialised(*record(name, http(name.encode()))) for name in "abcd")
     source, target = tmp_path / "crawl", f"{tmp_path}/derived"
