@@ -31,9 +31,9 @@ def exact_copies(
     grouped by their bytes, so a collision, which can be crafted, merges nothing. Groups are
     reduced before each shuffle and rejoined by joins that split a hot key.
 
-    A null text counts as empty. A null id ranks after all others. Repeated rows are copies of one
-    another: each gets a result row, and exactly one row of a group is `kept`. Other columns are
-    ignored, and no rows give no rows.
+    A null text counts as empty, and a very long one is hashed and compared whole. A null id ranks
+    after all others. Repeated rows are copies of one another: each gets a result row, and exactly
+    one row of a group is `kept`. Other columns are ignored, and no rows give no rows.
     """
     text = or_empty("text")
     preference = [(-F.length(text)).alias("shortness")] if prefer_longest else []

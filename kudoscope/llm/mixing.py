@@ -68,7 +68,8 @@ class Mixture:
     def rates(self) -> DataFrame:
         """`(doc_id, n_tokens, domain, posteriors, rate, copies)` for each row that was fitted.
 
-        `domain` is the likeliest one. `posteriors` lists each named domain with its probability.
+        `domain` is the likeliest one, or of tied ones the first that the classifier was given.
+        `posteriors` lists each named domain with its probability.
         """
         domains = self._classifier.domains
         names = F.lit([name for name in domains if name is not None]).cast("array<string>")
@@ -113,9 +114,10 @@ def fit_mixture(
     `tolerance` of its target, as a share of all targets. Where that cannot be had, it ends with a
     warning once a plain step lowers the loss by less than that share.
 
-    A null or empty text has no tokens and the prior memberships. Ids only seed the draw, so they
-    may be null; repeated rows each count, and get the same copies. Other columns are ignored, and
-    no rows give no rows.
+    A null or empty text has no tokens and the prior memberships. A very long one counts with all
+    its words, and is taken whole or not at all. Ids only seed the draw, so they may be null;
+    repeated rows each count, and get the same copies. Other columns are ignored, and no rows give
+    no rows.
     """
     if min(weights.values(), default=-1) < 0 or not any(weights.values()) or max_rate < 1:
         raise ValueError("weights are nonnegative and not all zero, and max_rate is 1 or more")

@@ -87,10 +87,11 @@ def score_quality(documents: DataFrame, labels: DataFrame, **options: float) ->
 
     The texts are read once. `options` go to `fit_quality_classifier`.
 
-    A null text is scored as an empty one. Labels that are null, or have a null or unknown id, are
-    ignored; several labels of one id are averaged. With labels of one kind only, every score is
-    that label, and with none it is 0.5. Rows with null or repeated ids are scored like all others.
-    Other columns are ignored, and no rows give no rows.
+    A null text is scored as an empty one, and a very long one by the statistics of all of it.
+    Labels that are null, or have a null or unknown id, are ignored; several labels of one id are
+    averaged. With labels of one kind only, every score is that label, and with none it is 0.5.
+    Equal texts get equal scores, also where ids are null or repeated. Other columns are ignored,
+    and no rows give no rows.
     """
     described = materialize(describe(documents))
     targets = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))

@@ -62,9 +62,10 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     language against the corpus; `peers` says which. If even the corpus is too small, the distance
     is null and the base rules decide alone.
 
-    A null text has no words. A null language or source is a value like any other. Ids play no
-    part, so they may be null; repeated rows each get the same verdict. Other columns are ignored,
-    and no rows give no rows.
+    A null or empty text has no words, and a very long one is counted whole. A value right at a
+    limit passes. A null language or source is a value like any other. Ids play no part, so they
+    may be null; repeated rows each get the same verdict. Other columns are ignored, and no rows
+    give no rows.
     """
     coordinates, least_spreads = zip(*_coordinates())
     estimator = RobustCovariance(least_spreads)

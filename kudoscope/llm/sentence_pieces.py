@@ -44,8 +44,9 @@ def encode_pieces(documents: DataFrame, model_file: str, verify: bool = False) -
     It does unless the model normalises the text, lacks a character and has no byte fallback, or
     the text holds U+2581, which stands for a space.
 
-    A null or empty text has no ids. Ids of documents are only passed on, so they may be null or
-    repeated. Other columns are ignored, and no rows give no rows.
+    A null or empty text has no ids, and a very long text or word is encoded whole. Of paths with
+    tied scores, that with the longer last piece wins. Ids of documents are only passed on, so they
+    may be null or repeated. Other columns are ignored, and no rows give no rows.
     """
     model = SharedVocabulary.read(documents.sparkSession, model_file, PieceModel)
 

@@ -54,10 +54,11 @@ def near_copies(
     fingerprint is given as 16 hex digits. `key_blocks` and `bucket_size` change only the cost;
     see `close_pairs`. Equal fingerprints are searched once, however many documents have them.
 
-    A text with fewer words than a shingle is one shingle. A null text, or one without words, has
-    the fingerprint zero and is linked like any other. A null id names a component only if it has
-    no other. Repeated rows each get a result row, and exactly one row of a component is `kept`.
-    Other columns are ignored, and no rows give no rows.
+    A text with fewer words than a shingle is one shingle, and in a very long text every shingle
+    votes. A bit with tied votes is clear. A null text, or one without words, has the fingerprint
+    zero and is linked like any other. A null id names a component only if it has no other.
+    Repeated rows each get a result row, and exactly one row of a component is `kept`. Other
+    columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")

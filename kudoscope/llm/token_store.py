@@ -142,7 +142,8 @@ class TokenStore:
         The texts are shuffled once, into ranges of ids, and the tokens never. With
         `special_as_text`, the spelling of a special token inside a text is ordinary text.
 
-        A null or empty text is just the end id. Null ids come last. Rows with equal ids are all
+        A null or empty text is just the end id. A very long one stays one row, even if that makes
+        its row group larger than the layout asks. Null ids come last. Rows with equal ids are all
         written, in the order of their texts' hashes. Other columns are ignored, and no rows give
         an empty store.
         """

@@ -43,9 +43,9 @@ def judge_urls(
     that with the longer host, and then a block. Where none fits, `rule` is null and the URL is
     blocked if its probability is above `threshold`.
 
-    A URL that is null or lacks `://` has an empty host and path, and the model judges those. Ids
-    are only passed on, so they may be null or repeated. Other columns are ignored, and no rows
-    give no rows.
+    A URL that is null, empty or lacks `://` has an empty host and path, and the model judges those.
+    Of a very long one, every n-gram counts. Ids are only passed on, so they may be null; repeated
+    rows each get the same verdict. Other columns are ignored, and no rows give no rows.
     """
     ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict))
 

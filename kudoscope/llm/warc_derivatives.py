@@ -41,8 +41,9 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = _MAX_INFLATED_B
     `max_inflated_bytes`. Nothing is shuffled.
 
     Rows that are no responses, or have a null header, give nothing. A null block counts as empty.
-    An empty page gives an empty conversion. A response without an id is given one from its
-    content. Repeated rows give repeated records. Other columns are ignored; no rows give no rows.
+    An empty page gives an empty conversion, and a very long one is converted whole. Of a field
+    that comes twice, the first counts. A response without an id is given one from its content.
+    Repeated rows give repeated records. Other columns are ignored; no rows give no rows.
     """
 
     def derive(rows: Iterator[tuple[str, bytes | None]]) -> Iterator[tuple]:
