@@ -1,8 +1,8 @@
 """From raw documents to training tokens.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on
-all that the stage before it kept. All but the last return the columns of `docs`, extra ones too.
-No rows give no rows.
+all that the stage before it kept. All but the last return the columns of `docs`, extra ones too,
+whatever their names. Texts are taken whole, however long. No rows give no rows.
 """
 
 import argparse
@@ -24,27 +24,43 @@ from kudoscope.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts.
+
+    A null id, language or source is no reason to drop a row. Repeated rows stay or go together.
+    """
     return kept_documents(docs, judge_quality(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts differ in white space at most. Null counts as empty."""
+    """Keep one row of those whose texts differ in white space at most. Null counts as empty.
+
+    The longest text stays, then the smallest id, with null ids last. Of repeated rows, one stays.
+    """
     return kept_documents_once(docs, copies_ignoring_white_space(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash component. Texts without words all lie in the same one."""
+    """Keep one row of each SimHash component. Null and wordless texts all lie in the same one.
+
+    The smallest id stays, with null ids last. Of repeated rows, one stays.
+    """
     return kept_documents_once(docs, near_copies(docs, shingle_words=3, max_distance=2))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat rows, so that the languages get their shares of the same total."""
+    """Thin out or repeat rows, so that the languages get their shares of the same total.
+
+    Languages are predicted from the texts, so any other column may be null. A null or empty text
+    adds no tokens and has the prior memberships. Repeated rows are each drawn equally often.
+    """
     return language_mixture(docs, sf_dir).sample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`(doc_id, ids, round_trip, n_tokens)` for each row, and so for each copy that was drawn."""
+    """`(doc_id, ids, round_trip, n_tokens)` for each row, and so for each copy that was drawn.
+
+    A null or empty text has no tokens. A null id is passed on.
+    """
     return verified_pieces(docs)
 
 
