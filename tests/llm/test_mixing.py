@@ -88,6 +88,14 @@ def test_a_sample_repeats_each_row_as_drawn_without_python_or_a_shuffle(spark, c
     assert not any(node in plan_of(sample) for node in ("Python", "Arrow", "Exchange"))
 
 
+def test_of_tied_domains_the_first_that_was_named_is_the_likeliest(spark):
+    labelled = table(spark, LABELLED, [("same words", "a"), ("same words", "b")])
+    documents = table(spark, DOCUMENTS, [(1, "same words"), (2, None)])
+    mixture = fit_mixture(documents, fit_domain_classifier(labelled, ["b", "a"]), {"a": 1, "b": 1})
+
+    assert bag(mixture.rates(), "domain", "copies") == {("b", 1): 2}
+
+
 def test_without_labels_or_rows_nothing_changes(spark, classifier):
     blind = fit_domain_classifier(table(spark, LABELLED, []), ["en"])
     unchanged = fit_mixture(odd_documents(spark), blind, {"en": 1}).rates()

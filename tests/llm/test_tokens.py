@@ -148,6 +148,16 @@ def test_unigram_pieces_have_the_best_score_of_all_segmentations():
     assert model.encode(pa.array(words[-4:])).to_pylist() == library.encode(words[-4:])
 
 
+def test_of_tied_paths_the_one_with_the_longer_last_piece_wins():
+    content = content_of(queries.PIECE_MODEL) + AS_UNIGRAM
+    library = SentencePieceProcessor(model_proto=content)
+    # Each run of up to sixteen spaces is a piece, and all of them have the same score.
+    ((_, packed),) = PieceModel(content).segment([" " * 20])
+
+    pieces = library.id_to_piece(np.frombuffer(packed, "<i4").tolist())
+    assert list(map(len, pieces)) == [4, 16]
+
+
 def test_a_shared_prefix_is_searched_once():
     model = PieceModel(content_of(queries.PIECE_MODEL))
     words = [" internal", " inter", " interning", " into", " international"]

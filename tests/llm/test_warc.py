@@ -113,6 +113,14 @@ def test_wrong_digests_missing_parts_and_repeats(spark):
     assert derive_records(records.limit(0)).collect() == []
 
 
+def test_the_first_of_two_equally_named_fields_counts(spark):
+    block = http(b"<b>", "Content-Type: text/plain", "Content-Type: image/png")
+    source = record("first", block, "response", "WARC-Record-ID: <urn:second>")
+
+    _, conversion = derive_records(table(spark, RECORDS, [source])).collect()
+    assert (conversion.refers_to, conversion.block) == ("<urn:first>", b"<b>")
+
+
 def test_files_give_back_their_records(spark, tmp_path):
     inner = serialised(*record("inner", b"looks like a record"))
     rows = [record("a", inner), record("b", b""), record("c", bytes(range(256)) * 20_000)] * 2
