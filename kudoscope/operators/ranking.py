@@ -23,8 +23,13 @@ def largest_first(counts: DataFrame) -> DataFrame:
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
-    """Note the partition that each row is read in, for `sort_evenly`."""
-    return rows.withColumn("_origin", F.spark_partition_id())
+    """Tell repeated rows apart by a hash of their place in the input, for `sort_evenly`.
+
+    Adaptive execution sizes its tasks by compressed bytes, and copies compress to almost nothing.
+    The hash does not, so a flood of copies is split in joins and sorts like any other hot key.
+    `rows` must not have been shuffled, or a repeated task could find them in other places.
+    """
+    return rows.withColumn("_origin", F.xxhash64(F.monotonically_increasing_id()))
 
 
 def sort_evenly(rows: DataFrame, *order: str) -> DataFrame:

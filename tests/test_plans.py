@@ -1,6 +1,7 @@
 """The physical plans have the shapes that large and skewed tables need."""
 
 import re
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from kudoscope import Warehouse, catalog, dry_runs, queries
 from kudoscope.operators import similarity
 from kudoscope.operators.joins import matching, prefilter
-from kudoscope.plans import facts, responses
+from kudoscope.operators.ranking import sort_evenly
+from kudoscope.plans import facts, follows, responses
 from tests.support import configured, frame, plan_of
 
 # Nothing is broadcast, and a few kilobytes count as an oversized partition.
@@ -48,6 +50,31 @@ def test_a_viral_note_is_split_over_many_tasks(spark):
     assert tasks.value_counts().max() < 90_000 / 15
 
 
+def test_copies_of_one_reaction_are_split_in_the_join_and_in_the_sort(spark, monkeypatch):
+    def noting_the_join_task(pairs, *order):
+        return sort_evenly(pairs.withColumn("join_task", F.spark_partition_id()), *order)
+
+    monkeypatch.setattr(follows, "sort_evenly", noting_the_join_task)
+    key = F.when(F.col("id") < 30_000, 0).otherwise(F.col("id") % 5000).cast("string")
+    columns = dict.fromkeys(["noteid", "userid", "username", "host"], key)
+    reactions = spark.range(0, 90_000, 1, 18).withColumns(columns)
+    notes = spark.range(5000).selectExpr(
+        "string(id) AS noteid", "timestamp_seconds(id) AS timestamp", "'' AS text"
+    )
+    # Compressed, the copies alone stay below these sizes.
+    sizes = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k",
+    }
+    with configured(spark, AS_IF_LARGE | sizes):
+        pairs = follows.recent_reactions(notes, reactions, datetime.fromtimestamp(0, UTC))
+        tasks = pairs.select("join_task", F.spark_partition_id().alias("sort_task")).toPandas()
+
+    assert len(tasks) == 90_000
+    assert max(tasks[step].value_counts().max() for step in tasks) < 30_000 / 3
+
+
 def test_too_many_keys_to_broadcast_still_thin_out_the_history(spark):
     history = spark.range(50_000).select("id", F.md5(F.hex("id")).alias("key"))
 
