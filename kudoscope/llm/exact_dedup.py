@@ -28,8 +28,9 @@ def exact_copies(
     digest of the normalised text, for comparisons with other corpora.
 
     A first pass groups the MD5 hashes alone. Only the texts that share a hash are read again and
-    grouped by their bytes, so a collision, which can be crafted, merges nothing. Groups are
-    reduced before each shuffle and rejoined by joins that split a hot key.
+    compared byte for byte, first within each partition, so a partition shuffles one text however
+    many copies it has. A group that proves to hold a collision, which can be crafted, is divided
+    by its bytes. Verdicts reach the rows by joins that split a hot key.
 
     A null text counts as empty, and a very long one is hashed and compared whole. A null id ranks
     after all others. Repeated rows are copies of one another: each gets a result row, and exactly
@@ -38,32 +39,40 @@ def exact_copies(
     text = or_empty("text")
     preference = [(-F.length(text)).alias("shortness")] if prefer_longest else []
     content = normalise(text) if normalise else text
+    # The generator keeps a filter on the hash from being pushed down with copies of `normalise`.
     hashed = documents.select(
-        "doc_id", row_key(), seniority(*preference), content.cast("binary").alias("content")
-    ).select("*", F.md5("content").alias("hash"))
-    sha256 = F.sha2("content", 256).alias("text_sha256")
-
-    hashes = materialize(hashed.select("doc_id", "row_key", "hash", sha256))
-    shared = materialize(hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    alone = split_join(hashes, shared, "hash", "left_anti").select(
         "doc_id",
-        F.col("doc_id").alias("keep_id"),
-        F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"),
-        "text_sha256",
-        "row_key",
-    )
+        row_key(),
+        seniority(*preference),
+        F.explode(F.array(content.cast("binary"))).alias("content"),
+    ).withColumns({"hash": F.md5("content"), "text_sha256": F.sha2("content", 256)})
 
-    suspects = materialize(matching(hashed, shared, "hash"))
-    groups = suspects.groupBy("hash", "content").agg(
-        F.min("seniority").alias("keeper"), F.count("*").alias("group_size")
-    )
-    compared = split_join(suspects, groups, ["hash", "content"]).select(
+    hashes = materialize(hashed.drop("content"))
+    groups = materialize(_groups(hashes, "hash"))
+    variants = matching(hashed.select("hash", "content"), groups, "hash").distinct()
+    collisions = materialize(variants.groupBy("hash").count().where("count > 1").select("hash"))
+    if collisions.isEmpty():
+        return _verdicts(hashes, groups, "hash")
+
+    sound = split_join(hashes, collisions, "hash", "left_anti")
+    colliding = materialize(matching(hashed, collisions, "hash"))
+    divided = _verdicts(colliding, _groups(colliding, "content"), "content")
+    return _verdicts(sound, groups, "hash").unionByName(divided)
+
+
+def _groups(rows: DataFrame, key: str) -> DataFrame:
+    """The `keeper` and the `group_size` of every key that several rows have."""
+    summary = F.min("seniority").alias("keeper"), F.count("*").alias("group_size")
+    return rows.groupBy(key).agg(*summary).where("group_size > 1")
+
+
+def _verdicts(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    keeper = F.coalesce("keeper", "seniority")
+    return split_join(rows, groups, key, "left").select(
         "doc_id",
-        F.col("keeper.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("seniority.place") == F.col("keeper.place")).alias("kept"),
-        sha256,
+        keeper.doc_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (F.col("seniority.place") == keeper.place).alias("kept"),
+        "text_sha256",
         "row_key",
     )
-    return alone.unionByName(compared)

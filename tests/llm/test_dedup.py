@@ -68,6 +68,13 @@ def test_a_hash_collision_merges_nothing_and_the_smallest_id_stays(spark):
     ]
 
 
+def test_a_collision_leaves_the_other_groups_as_they_are(spark):
+    documents = odd_documents(spark, *zip([20, None, 22], COLLIDING * 2))
+    found = bag(queries.copies_ignoring_white_space(documents).drop("row_key"))
+
+    assert found == stated_copies(documents)
+
+
 def test_one_row_of_each_text_is_kept_with_all_its_columns(spark):
     documents = odd_documents(spark)
     kept = kept_documents_once(documents, exact_copies(documents))
