@@ -8,8 +8,10 @@ deletions, which spares the cluster a copy of them.
 """
 
 import json
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import chain, islice
 from os.path import commonprefix
 
@@ -17,16 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from kudoscope.llm.alignment import common_subsequence
 from kudoscope.llm.columns import or_empty
-from kudoscope.llm.html_lines import Line, Region, parse_html
+from kudoscope.llm.html_lines import Line, parse_html
 from kudoscope.llm.main_region import keep_lines, main_lines
+from kudoscope.llm.page_versions import CopyTest, are_near_copies, signature, unpacked, with_places
 from kudoscope.llm.tasks import map_column
 from kudoscope.llm.urls import host_of, path_of
 from kudoscope.operators.joins import split_join
-from kudoscope.operators.sequences import with_running_sums
+from kudoscope.operators.ranking import top_per_group
 from kudoscope.scratch import materialize
 
 # The pages of one host with the same lines are compared as one.
@@ -40,9 +43,13 @@ def extract_main_text(
 
     A page is paired with the `partners` nearest pages of its host in the order of their paths, and
     loses the lines that it shares with most of them; `shared_lines` counts those. Pages with the
-    same lines count as one, at the least of their paths, so no number of copies can crowd out the
-    partners. Nor is a page a partner if it has all of the other's lines. A host is worked on in
-    runs of `run_pages`, which overlap, so neither its size nor that number changes the result.
+    same lines count as one, at the least of their paths, and so do near copies that lie side by
+    side, though each keeps its own text. A page is no partner if it is a near copy of the other or
+    has all of its lines; the search goes past any number of those. A host is worked on in runs of
+    `run_pages`, which overlap, so neither its size nor that number changes the result.
+
+    Short articles in a large template can pass for near copies. If no other page reveals their
+    template, those that are not copies beyond doubt are compared with each other.
 
     Differencing cannot see furniture that changes from page to page, such as adverts and reader
     comments, and it would delete a sentence that two articles happen to share. `trust_markup`
@@ -69,21 +76,28 @@ def extract_main_text(
                 yield [Line(line.text) for line in lines]
 
     def signatures(htmls: pa.Array) -> list[Sequence]:
-        signed = [list(map(_signature, lines)) for lines in lines_of(htmls)]
-        return [list(map(_digest, signed)), signed]
+        parsed = list(lines_of(htmls))
+        signed = [list(map(signature, lines)) for lines in parsed]
+        sizes = [[len(line.text) for line in lines] for lines in parsed]
+        return [list(map(_digest, signed)), signed, sizes]
 
     def packed(htmls: pa.Array) -> list[Sequence]:
         parsed = list(lines_of(htmls))
-        digests = [_digest(map(_signature, lines)) for lines in parsed]
+        digests = [_digest(map(signature, lines)) for lines in parsed]
         return [digests, [json.dumps(lines, ensure_ascii=False) for lines in parsed]]
 
     located = pages.select("page_id", "url", host_of("url"), or_empty("html").alias("html"))
     hosted = located.where(F.col("host") != "").select("host", path_of("url"), "html")
+    schema = "digest BINARY, signatures ARRAY<BIGINT>, sizes ARRAY<INT>"
     distinct = (
-        map_column(hosted, "html", "digest BINARY, signatures ARRAY<BIGINT>", signatures)
+        map_column(hosted, "html", schema, signatures)
         .where(F.size("signatures") > 0)
         .groupBy(_PAGE)
-        .agg(F.min("path").alias("path"), F.any_value("signatures").alias("signatures"))
+        .agg(
+            F.min("path").alias("path"),
+            F.any_value("signatures").alias("signatures"),
+            F.any_value("sizes").alias("sizes"),
+        )
     )
     shared = materialize(_shared_lines(distinct, partners, run_pages))
     lined = map_column(located, "html", "digest BINARY, lines STRING", packed)
@@ -93,55 +107,123 @@ def extract_main_text(
     return map_column(compared, "page", "text STRING, shared_lines INT", _remaining_texts)
 
 
-def _signature(line: Line) -> int:
-    """A 62-bit hash of the line, followed by one bit that tells whether it is in an article."""
-    return xxh3_64_intdigest(line.text.encode()) >> 2 << 1 | (line.region == Region.ARTICLE)
-
-
 def _digest(signatures: Iterable[int]) -> bytes:
     return xxh3_128_digest(np.fromiter(signatures, "<i8").tobytes())
 
 
 def _shared_lines(pages: DataFrame, partners: int, run_pages: int) -> DataFrame:
     """`(host, digest, shared)`, the numbers of the lines to delete, for the pages with any."""
-    # Looking further than needed lets a page pass over longer versions of itself.
-    reach = 2 * partners
-
-    def compare(table: pa.Table) -> pa.Table:
-        run = table.sort_by("place")
-        rows = run.drop_columns("signatures").to_pylist()
-        for row, signatures in zip(rows, run["signatures"]):
-            hashes, row["in_article"] = np.divmod(signatures.values.to_numpy(), 2)
-            row["lines"] = hashes.tolist()
-        found = [
-            {"host": row["host"], "digest": row["digest"], "shared": shared}
-            for index, row in enumerate(rows)
-            if row["place"] // run_pages == row["run"]
-            and (shared := _template_lines(row, _nearest(rows, index, reach), partners))
-        ]
-        schema = run.select(_PAGE).schema.append(pa.field("shared", pa.list_(pa.int32())))
-        return pa.Table.from_pylist(found, schema)
-
-    placed, _ = with_running_sums(pages, ["host", "path", "digest"], place=F.lit(1))
-    runs = (F.floor((F.col("place") + step) / run_pages) for step in (-reach, 0, reach))
+    placed = with_places(pages, are_near_copies, run_pages)
+    shared = _search(placed, partners, are_near_copies)
+
+    spans = placed.groupBy("place").agg((F.min("path") < F.max("path")).alias("several_paths"))
+    merged = split_join(placed, spans.where("several_paths"), "place", "left_semi")
+    doubtful = materialize(merged.join(shared, _PAGE, "left_anti").select(pages.columns))
+    if doubtful.isEmpty():
+        return shared
+    are_copies = partial(are_near_copies, beyond_doubt=True)
+    placed = with_places(doubtful, are_copies, run_pages)
+    return shared.unionByName(_search(placed, partners, are_copies))
+
+
+def _search(placed: DataFrame, partners: int, are_copies: CopyTest) -> DataFrame:
+    """Compare each page with the leaders of the places around its own.
+
+    The reach grows for a page until each side has given it enough partners or the host has ended.
+    """
+    leaders = placed.where("leads").drop("run")
+    ends = leaders.groupBy("host").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    nearby = reach = 2 * partners
+    around = F.sequence(F.min("place") - reach, F.max("place") + reach).alias("place")
+    offers = placed.groupBy("run").agg(around).withColumn("place", F.explode("place"))
+    pages, settled = placed, []
+    while True:
+        offered = split_join(offers, leaders, "place")
+        compared = _compare(pages, offered, partners, reach, are_copies)
+        left = (F.col("before") < partners) & (F.col("place") - reach > F.col("first"))
+        right = (F.col("after") < partners) & (F.col("place") + reach < F.col("last"))
+        compared = materialize(split_join(compared, ends, "host").withColumn("short", left | right))
+        settled.append(compared.where("NOT short AND size(shared) > 0").select(*_PAGE, "shared"))
+        if compared.where("short").isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        reach *= 16
+        pages = placed.join(compared.where("short"), _PAGE, "left_semi")
+        pages = materialize(pages.withColumn("run", F.col("row")))
+        offers = _distant_offers(pages, leaders, nearby, reach, are_copies)
+
+
+def _compare(
+    pages: DataFrame, offered: DataFrame, partners: int, reach: int, are_copies: CopyTest
+) -> DataFrame:
+    """Each page's `shared` lines, and how many possible partners lie `before` and `after` it."""
+
+    def compare(run: pa.Table) -> pa.Table:
+        rows = run.sort_by("place").to_pylist()
+        leaders = [unpacked(row) for row in rows if row["offered"]]
+        places, found = [leader["place"] for leader in leaders], []
+        for page in (unpacked(dict(row)) for row in rows if not row["offered"]):
+            place = page["place"]
+            span = slice(bisect_left(places, place - reach), bisect_right(places, place + reach))
+            others = _nearest(page, leaders[span], are_copies)
+            before = sum(other["place"] < place for other in others)
+            after, shared = len(others) - before, _template_lines(page, others, partners)
+            found.append((page["host"], page["digest"], place, before, after, shared))
+        added = [("before", pa.int32()), ("after", pa.int32()), ("shared", pa.list_(pa.int32()))]
+        schema = pa.schema([*run.select([*_PAGE, "place"]).schema, *added])
+        return pa.table(list(map(list, zip(*found))), schema)
+
+    schema = "host STRING, digest BINARY, place BIGINT, before INT, after INT, shared ARRAY<INT>"
     return (
-        placed.withColumn("run", F.explode(F.array_distinct(F.array(*runs))))
+        pages.withColumn("offered", F.lit(False))
+        .unionByName(offered.withColumn("offered", F.lit(True)))
         .groupBy("run")
-        .applyInArrow(compare, "host STRING, digest BINARY, shared ARRAY<INT>")
+        .applyInArrow(compare, schema)
     )
 
 
-def _nearest(rows: list[dict], index: int, reach: int) -> list[dict]:
-    """The possible partners within reach; the one with the longest common path first."""
-    page, lines = rows[index], set(rows[index]["lines"])
-    around = range(max(index - reach, 0), min(index + reach + 1, len(rows)))
-    others = [
-        other
-        for other in around
-        if rows[other]["host"] == page["host"] and not lines.issubset(rows[other]["lines"])
-    ]
-    others.sort(key=lambda i: (-len(commonprefix([page["path"], rows[i]["path"]])), abs(i - index)))
-    return [rows[other] for other in others]
+def _distant_offers(
+    pages: DataFrame, leaders: DataFrame, count: int, reach: int, are_copies: CopyTest
+) -> DataFrame:
+    """`(run, place)` of each page's `count` nearest possible partners on either side, in reach."""
+
+    def suit(pairs: pa.StructArray) -> list[Sequence]:
+        sides = (map(unpacked, side.to_pylist()) for side in pairs.flatten())
+        return [[_is_partner(page, other, are_copies) for page, other in zip(*sides)]]
+
+    content = F.struct("host", "path", "place", "signatures", "sizes")
+    stretch = F.floor(F.col("place") / reach)
+    stretches = F.explode(F.sequence(stretch - 1, stretch + 1))
+    seeking = pages.select("host", "run", content.alias("page"), stretches.alias("stretch"))
+    standing = leaders.select("host", "place", content.alias("other"), stretch.alias("stretch"))
+    pairs = (
+        split_join(standing, seeking, ["host", "stretch"])
+        .withColumn("step", F.col("place") - F.col("page.place"))
+        .where(F.abs("step") <= reach)
+        .select("run", "place", "step", F.struct("page", "other").alias("pair"))
+    )
+    suited = map_column(pairs, "pair", "suits BOOLEAN", suit).where("suits")
+    sided = suited.withColumns({"side": F.col("step") > 0, "step": F.abs("step")})
+    return top_per_group(sided, ["run", "side"], ["step"], count).select("run", "place")
+
+
+def _is_partner(page: dict, other: dict, are_copies: CopyTest) -> bool:
+    return (
+        other["host"] == page["host"]
+        and other["place"] != page["place"]
+        and not set(page["lines"]).issubset(other["lines"])
+        and not are_copies(page, other)
+    )
+
+
+def _nearest(page: dict, leaders: list[dict], are_copies: CopyTest) -> list[dict]:
+    """The possible partners among `leaders`; the one with the longest common path first."""
+
+    def distance(other: dict) -> tuple[int, int]:
+        common_path = commonprefix([page["path"], other["path"]])
+        return -len(common_path), abs(other["place"] - page["place"])
+
+    others = (other for other in leaders if _is_partner(page, other, are_copies))
+    return sorted(others, key=distance)
 
 
 def _template_lines(page: dict, neighbours: list[dict], partners: int) -> list[int]:
