@@ -6,21 +6,24 @@ WITH latest AS (
     QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY request_key)
 ), elements AS (
     SELECT accountid, fetched_at, generate_subscripts(items, 1) AS place,
-           unnest(items) ->> 'createdAt' AS created_at
+           unnest(items) ->> 'id' AS id, unnest(items) ->> 'createdAt' AS created_at
     FROM latest
 ), dated AS (
-    SELECT accountid, place, epoch_us(fetched_at) - epoch_us(
+    SELECT accountid, id, place, epoch_us(fetched_at) - epoch_us(
                CASE WHEN regexp_matches(created_at, 'T.*[Z+-]')
                     THEN TRY_CAST(created_at AS TIMESTAMPTZ)
                     ELSE timezone('UTC', TRY_CAST(created_at AS TIMESTAMP)) END) AS age
     FROM elements
+), distinct_notes AS (
+    SELECT accountid, age, min(place) AS place
+    FROM dated WHERE age IS NOT NULL GROUP BY accountid, id, age
+), older_half AS (
+    FROM distinct_notes QUALIFY age >= quantile_disc(age, 0.5) OVER (PARTITION BY accountid)
+), in_order AS (
+    FROM older_half QUALIFY age = min(age) OVER (PARTITION BY accountid ORDER BY place DESC)
 ), ends AS (
-    SELECT accountid, least(
-        arg_max(age, place),
-        list_reduce(list(age ORDER BY age)[(count(*) + 1) // 2:],
-                    lambda so_far, next: CASE WHEN next <= 2 * so_far THEN next ELSE so_far END)
-    ) AS reach
-    FROM dated WHERE age IS NOT NULL GROUP BY accountid
+    SELECT accountid, CASE WHEN ages[-1] > 2 * ages[-2] THEN ages[-2] ELSE ages[-1] END AS reach
+    FROM (SELECT accountid, list(age ORDER BY place) AS ages FROM in_order GROUP BY accountid)
 ), stored AS (
     SELECT accountid, noteid, max(timestamp) AS timestamp
     FROM notelist WHERE noteid IS NOT NULL GROUP BY accountid, noteid

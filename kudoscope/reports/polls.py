@@ -1,5 +1,7 @@
 """What the polls reveal about the stores, and about the poller itself."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,27 +83,35 @@ def reaction_timeline(responses: DataFrame, notes: DataFrame, page_size: int) ->
 def _page_reach() -> Column:
     """How far back the dated elements of a page reach; null if it has none.
 
-    A note that was published late sits among newer ones, with a much older date. So the reach grows
-    from the median age only while the next age is at most twice as great, and never beyond the age
-    of the last dated element.
+    A page reaches to the end of its newest-first order, across any pause in posting. A note that
+    was published late sits among newer ones, and one that is dated ahead among older ones; neither
+    counts. Nor does a last note that is over twice as old as the one before it in that order, since
+    a late note at the very end looks the same.
     """
-    times = F.array_compact(F.transform("items.createdAt", lambda text: parse_instant(text)))
-    ages = F.transform(times, lambda time: F.unix_micros("fetched_at") - F.unix_micros(time))
+
+    def dated(item: Column) -> Column:
+        age = F.unix_micros("fetched_at") - F.unix_micros(parse_instant(item["createdAt"]))
+        return F.struct(item["id"].alias("id"), age.alias("age"))
+
+    def older_half(ages: Column) -> Column:
+        median = F.get(F.sort_array(ages), F.floor((F.size(ages) - 1) / 2).cast("int"))
+        return _once(median, lambda median: F.filter(ages, lambda age: age >= median))
 
     def oldest_credible(ages: Column) -> Column:
-        ascending = F.sort_array(ages)
-        median = F.get(ascending, F.floor((F.size(ages) - 1) / 2).cast("int"))
-        grown = F.aggregate(
-            ascending,
-            median,
-            lambda reach, age: F.greatest(reach, F.when(age <= 2 * reach, age)),
-        )
-        return F.least(grown, F.try_element_at(ages, F.lit(-1)))
+        last = F.try_element_at(ages, F.lit(-1))
+        previous = F.try_element_at(F.filter(ages, lambda age: age <= last), F.lit(-2))
+        return F.when(last > 2 * previous, previous).otherwise(last)
 
-    age = F.transform(F.array(ages), oldest_credible)[0]
+    ages = F.array_compact(F.array_distinct(F.transform("items", dated))["age"])
+    age = _once(_once(ages, older_half), oldest_credible)
     return F.timestamp_micros(F.unix_micros("fetched_at") - age)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def deleted_notes(responses: DataFrame, notes: DataFrame, page_size: int) -> DataFrame:
     """The stored notes that their account's latest usable poll should show, but does not.
 

@@ -4,7 +4,7 @@ import json
 from datetime import date, timedelta
 
 from kudoscope import queries
-from tests.support import configured, notes_body, ordered, reactions_body, utc, write_folder
+from tests.support import configured, notes_body, ordered, reactions_body, stated, utc, write_folder
 
 HOME = "home.example"
 POLLED_AT = utc("2024-01-27T04:00:00")
@@ -42,6 +42,35 @@ def test_deletions_are_found_as_far_back_as_each_page_vouches(spark, tmp_path):
     )
 
 
+def test_a_full_page_reaches_across_a_pause_in_posting(spark, tmp_path):
+    recent, older = range(1, 61), range(300, 700, 10)
+    # Per account: the ages in hours on its page, and those of the deleted notes that it reveals.
+    cases = {
+        "pause": ([*recent, *older], [200, 305, 685]),
+        "two older": ([*range(1, 99), 300, 310], [200, 305]),
+        "late inside": ([*recent, *older[:37], 5000, 6000, 690], [200, 305, 685]),
+        "late at the end": ([*recent, *older[:39], 5000], [200, 305]),
+        "late and repeated": ([*recent, *older[:38], 5000, 5000], [200, 305]),
+        "dated ahead": ([*recent, *older[:39], -5], [200, 305]),
+    }
+    pages = {
+        key: notes_body(*[(f"n{age}", "", hours_ago(age).isoformat()) for age in ages])
+        for key, (ages, _) in cases.items()
+    }
+    stored = (1, 200, 305, 685, 695, 4000)
+    folder = write_folder(
+        tmp_path,
+        notelist=[("", f"n{age}", hours_ago(age), key) for key in cases for age in stored],
+        note_responses=[(key, 200, page, POLLED_AT) for key, page in pages.items()],
+    )
+
+    expected = sorted(
+        (key, f"n{age}", hours_ago(age), POLLED_AT) for key in cases for age in cases[key][1]
+    )
+    assert sorted(ordered(queries.deleted_notes(spark, folder))) == expected
+    assert sorted(ordered(stated("deleted_notes", folder))) == expected
+
+
 def test_a_reaction_lies_between_the_last_whole_page_without_it_and_its_first(spark, tmp_path):
     def body(*reactions):
         return json.dumps([{"type": emoji, "user": {"id": user}} for user, emoji in reactions])
