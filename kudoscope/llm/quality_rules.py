@@ -12,6 +12,9 @@ from kudoscope.operators.joins import split_join
 from kudoscope.operators.ranking import top_per_group
 from kudoscope.scratch import materialize
 
+# How many standard deviations lie between the quartiles of normal data.
+_NORMAL_QUARTILE_RANGE = 1.349
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -35,21 +38,50 @@ class QualityRules:
 
 
 def _coordinates() -> list[tuple[Column, float]]:
-    """The transformed statistics, each with the least spread that it is taken to have.
+    """The transformed statistics of characters, each with the least spread it is taken to have.
 
-    Most documents have no symbols and no repeats at all, so those spreads cannot be estimated
-    from the typical half, and are set wider.
+    Most documents have no symbols at all, so that spread cannot be estimated from the typical
+    half, and is set wider.
     """
     return [
         (log_word_length(), 0.05),
         (root_share("n_capitals", "word_chars"), 0.03),
         (root_share("n_punctuation", "word_chars"), 0.03),
         (root_share("n_symbols", "word_chars"), 0.04),
-        (root_share("n_repeat_words", "n_words"), 0.10),
-        (root_share("n_dup_lines", "n_lines"), 0.15),
     ]
 
 
+def _repetition_coordinates(passed: DataFrame, min_peers: int) -> list[tuple[Column, float]]:
+    """Repeated words and duplicate lines, with least spreads from the documents that have any.
+
+    Their quartiles give the spread, which is kept wide enough to put their median within three
+    spreads of zero. A wide preset serves for fewer than `min_peers` of them. It is also the
+    ceiling, so that much repetitive junk cannot make room for itself.
+
+    A duplicate line mostly repeats words too. So that it does not count twice, the pair is
+    shortened until it lies only as far out as the stronger of the two.
+    """
+    shares = [root_share("n_repeat_words", "n_words"), root_share("n_dup_lines", "n_lines")]
+    spreads = [0.10, 0.15]
+    summaries = (
+        passed.drop("doc_id", "row_key", "origin")
+        .where(F.greatest(*shares) > 0)
+        .distinct()
+        .select(F.posexplode(F.array(*shares)).alias("index", "share"))
+        .where(F.col("share") > 0)
+        .groupBy("index")
+        # Rounded, so that the quartiles need a thousand counters however large the corpus is.
+        .agg(F.count("*"), F.percentile(F.ceil(1000 * F.col("share")) / 1000, [0.25, 0.5, 0.75]))
+    )
+    for index, count, (lower, median, upper) in summaries.collect():
+        if count >= min_peers:
+            spread = max((upper - lower) / _NORMAL_QUARTILE_RANGE, median / 3)
+            spreads[index] = min(spread, spreads[index])
+    scaled = [share / spread for share, spread in zip(shares, spreads)]
+    shortening = F.zeroifnull(F.try_divide(F.greatest(*scaled), F.hypot(*scaled)))
+    return [(share * shortening, spread) for share, spread in zip(shares, spreads)]
+
+
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Every row's `doc_id`, `row_key`, text statistics, `base_failed`, `distance` and `kept`.
 
@@ -67,13 +99,14 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     may be null; repeated rows each get the same verdict. Other columns are ignored, and no rows
     give no rows.
     """
-    coordinates, least_spreads = zip(*_coordinates())
-    estimator = RobustCovariance(least_spreads)
     origin = F.array(F.col("lang").cast("string"), F.col("source").cast("string")).alias("origin")
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     counted = materialize(text_statistics(documents.select("doc_id", row_key(), origin, "text")))
+    repetition = _repetition_coordinates(counted.where(~base_failed), rules.min_peers)
+    coordinates, least_spreads = zip(*_coordinates(), *repetition)
+    estimator = RobustCovariance(least_spreads)
     measured = counted.withColumns({"base_failed": base_failed, "point": F.array(*coordinates)})
 
     points = _with_peer_groups(measured.where("NOT base_failed")).select("group", "point")

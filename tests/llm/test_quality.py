@@ -97,6 +97,26 @@ def test_documents_are_held_against_their_own_language_and_source(spark):
     assert [peers[0], peers[200], peers[201]] == ['["en","stories"]', '["en"]', "[]"]
 
 
+def test_mostly_duplicate_lines_are_rejected_where_other_texts_repeat_only_a_few(spark):
+    def with_duplicates(seed, count):
+        """Made-up prose in three long lines, then three one-word lines and their duplicates."""
+        words = prose(seed, 400).split()
+        lines = [" ".join(words[start::3]) for start in range(3)]
+        short = ["then", "here", "anon"]
+        return "\n".join([*lines, *short, *random.Random(seed).choices(short, k=count)])
+
+    rows = [(n, with_duplicates(n, 0), "en", "plain") for n in range(40)]
+    rows += [(n, with_duplicates(n, n % 2) + "\nend\nof\nit", "en", "a") for n in range(40, 120)]
+    rows += [(200, with_duplicates(200, 1), "en", "plain")]
+    body, refrain = (" ".join(prose(words, words).split()) for words in (400, 40))
+    rows += [(201, "\n".join([refrain, body, refrain]), "en", "plain")]
+    rows += [(300, with_duplicates(300, 24), "en", "plain")]
+
+    verdicts = judge_quality(table(spark, DOCUMENTS, rows)).toPandas()
+    assert not verdicts.base_failed.any()
+    assert list(verdicts.doc_id[~verdicts.kept]) == [300]
+
+
 def test_the_rules_keep_sound_sample_documents_and_reject_junk(spark, sample_folder):
     labels = queries.read_table(spark, sample_folder, "labels")
     verdicts = queries.quality_outliers(spark, sample_folder).join(labels, "doc_id").toPandas()
