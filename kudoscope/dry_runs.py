@@ -113,7 +113,7 @@ def incremental_cycle(
         day_end = local_midnight(day + timedelta(days=1), settings.zone)
         due = F.col("fetched_at") < day_end if day in days else F.lit(True)
         for spec in (NOTE_RESPONSES, REACTION_RESPONSES):
-            branch.landing.land(spec, archive.read(spec).where(due & ~landed))
+            branch.landing.land(spec, archive.read(spec).where(due & ~landed), compress=True)
         log = run_log.incremental_cycle(branch, branch.landing, replace(settings, as_of=day))
         landed = due
     return log

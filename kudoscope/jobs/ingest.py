@@ -15,7 +15,6 @@ from kudoscope import catalog
 from kudoscope.catalog import TableSpec
 from kudoscope.concurrency import side_by_side
 from kudoscope.operators.joins import matching, prefilter, unseen
-from kudoscope.operators.ranking import first_seen
 from kudoscope.plans.facts import REACTION_KEY
 from kudoscope.plans.responses import (
     NOTES,
@@ -136,9 +135,9 @@ def _store(
     def append_unseen() -> DataFrame:
         store = warehouse.table(spec)
         noteids = materialize(sightings.select("noteid").distinct())
+        new = unseen(sightings, prefilter(store.read(), noteids, "noteid"), key, "fetched_at")
         # `distinct` removes copies of a response. Repeats in one body differ in position and stay.
-        new = unseen(sightings, prefilter(store.read(), noteids, "noteid"), key).distinct()
-        return store.append(first_seen(new, key, "fetched_at"))
+        return store.append(new.distinct())
 
     set_aside = partial(_set_aside_failures, warehouse, pages)
     return side_by_side(warehouse.spark, append_unseen, set_aside)[0]

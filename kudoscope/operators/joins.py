@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kudoscope.operators.ranking import first_seen
+
 # What a row of one string takes in Spark's own format, besides the string.
 _ROW_OVERHEAD_BYTES = 24
 # A row of a bitmap: its index and one word of bits.
@@ -29,11 +31,17 @@ def split_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key is not in `stored`; null matches null."""
-    held = stored.select([F.col(key).alias(f"_held_{key}") for key in keys]).distinct()
-    same = [F.col(key).eqNullSafe(F.col(f"_held_{key}")) for key in keys]
-    return batch.join(held, same, "left_anti")
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The rows of `batch` whose key is not in `stored`; null matches null.
+
+    With an `order`, only the `first_seen` rows of each such key. Stored rows are ranked ahead of
+    the batch, so one shuffle answers both questions and leaves the result partitioned by key.
+    """
+    # Numbered, the copies of a stored row do not tie, so each task sends only one of them.
+    held = stored.select(*keys, F.monotonically_increasing_id().alias("_held"))
+    both = batch.unionByName(held, allowMissingColumns=True)
+    first = first_seen(both, keys, F.asc_nulls_last("_held"), *order)
+    return first.where(F.isnull("_held")).drop("_held")
 
 
 def prefilter(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -55,7 +55,7 @@ def top_per_group(
     return first_rows(rows, *keys)
 
 
-def first_seen(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """For each key, all rows of its earliest time. Later ones are dropped before the shuffle."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(time))
+def first_seen(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """For each key, all rows that tie for first. Later ones are dropped before the shuffle."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

@@ -11,6 +11,9 @@ from kudoscope.operators.joins import split_join
 
 REACTION_KEY = ["noteid", "userid"]
 
+# From this share of all rows on, the copies of one reaction would overload a task.
+_FLOOD_SHARE = 0.005
+
 
 def exclude_users(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     """The rows whose `userid` is neither null nor in `excluded`."""
@@ -28,13 +31,19 @@ def distinct_reactions(reactions: DataFrame) -> DataFrame:
 
 
 def with_copies(reactions: DataFrame, *further: str) -> DataFrame:
-    """Each complete `(noteid, userid, *further)` once, with its number of rows as `copies`.
+    """The complete `(noteid, userid, *further)`, with `copies` that add up to each one's rows.
 
-    A compacted row already has `copies`, and stands for that many.
+    A compacted row already has `copies`, and stands for that many. Merging all repeats would
+    shuffle the whole table to save a few rows. So a first pass with a fixed number of counters
+    finds every reaction that floods the table, and those are merged; others may still repeat.
     """
-    copies = F.sum("copies") if "copies" in reactions.columns else F.count("*")
-    complete = reactions.dropna(subset=REACTION_KEY)
-    return complete.groupBy(*REACTION_KEY, *further).agg(copies.alias("copies"))
+    columns, pair = [*REACTION_KEY, *further], F.xxhash64(*REACTION_KEY)
+    copies = F.col("copies") if "copies" in reactions.columns else F.lit(1).cast("long")
+    rows = reactions.dropna(subset=REACTION_KEY).select(*columns, copies.alias("copies"))
+    suspects = rows.select(pair.alias("pair")).freqItems(["pair"], _FLOOD_SHARE).first()[0]
+    floods = pair.isin(suspects)
+    merged = rows.where(floods).groupBy(*columns).agg(F.sum("copies").alias("copies"))
+    return rows.where(~floods).unionByName(merged)
 
 
 def reactions_per_note(reactions: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def recent_reactions(notes: DataFrame, reactions: DataFrame, cutoff: datetime) -
 def count_pairs(notes: DataFrame, reactions: DataFrame, *note_columns: str) -> DataFrame:
     """`num`, the pairs of a note row and a reaction row, per user and value of `note_columns`.
 
-    Repeats on both sides become weights first, so the join never multiplies rows.
+    Repeated notes and floods of one reaction become weights, so the join never multiplies rows.
     """
     weights = notes.groupBy("noteid", *note_columns).agg(F.count("*").alias("note_copies"))
     return (

@@ -13,6 +13,8 @@ from kudoscope.sources import files
 
 _RAW_LINE = "raw_line"
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A gzip file is read by a single task, so a large partition is written as several.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": "10000"}
 
 
 class Landing:
@@ -57,10 +59,15 @@ class Landing:
         pattern = files.pattern_for(self.root, spec.name)
         return _keep_unreadable(reader.load(pattern, **_read_options(spec)))
 
-    def land(self, spec: TableSpec, records: DataFrame, name: str | None = None) -> None:
-        """Add records as one arrival. Streams get its files in the order of the partitions."""
+    def land(
+        self, spec: TableSpec, records: DataFrame, name: str | None = None, compress: bool = False
+    ) -> None:
+        """Add records as one arrival. Streams get its files in the order of the partitions.
+
+        With `compress` the JSON lines are gzipped, which every reader here undoes by itself.
+        """
         folder, unique = self._folder(spec), uuid.uuid4().hex
-        writer = records.write.option("timeZone", "UTC")
+        writer = records.write.options(timeZone="UTC", **(_COMPRESSED if compress else {}))
         writer.json(f"{folder}/_{unique}", timestampFormat=_MICROSECOND_FORMAT)
         # Streams go by modification time, and tasks finish in any order.
         now = time.time_ns() // 1_000_000
