@@ -27,8 +27,8 @@ from kudoscope.streaming import ledger, loading, poller, reactors
 
 
 def _land(branch: Warehouse, *specs: TableSpec) -> Landing:
-    """Put archived responses, unchanged, back into the form in which they landed."""
-    steps = [partial(branch.landing.land, spec, branch.read(spec)) for spec in specs]
+    """Land archived responses again, unchanged. As plain JSON they would dwarf the archive."""
+    steps = [partial(branch.landing.land, spec, branch.read(spec), compress=True) for spec in specs]
     side_by_side(branch.spark, *steps)
     return branch.landing
 

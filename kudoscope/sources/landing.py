@@ -79,7 +79,7 @@ class Landing:
     def replay(self, spec: TableSpec, responses: DataFrame) -> None:
         """Land archived responses so that a stream meets them in the order of `fetched_at`."""
         count = max(responses.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
-        self.land(spec, responses.repartitionByRange(count, "fetched_at"))
+        self.land(spec, responses.repartitionByRange(count, "fetched_at"), compress=True)
 
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"

@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from kudoscope import Warehouse, dry_runs
@@ -31,6 +32,11 @@ def test_responses_that_land_week_by_week_are_compressed(spark, tmp_path, monkey
     assert_lands_compressed(spark, tmp_path, monkeypatch, dry_runs.incremental_cycle)
 
 
+@pytest.mark.parametrize("dry_run", [dry_runs.account_cycle, dry_runs.stream_ingest_notes])
+def test_an_archive_that_lands_at_once_is_compressed(spark, tmp_path, monkeypatch, dry_run):
+    assert_lands_compressed(spark, tmp_path, monkeypatch, dry_run)
+
+
 def test_the_first_sightings_of_new_keys_take_one_shuffle(spark):
     sightings = [("old", 0), ("new", 1), ("new", 1), ("new", 2), (None, 3), (None, 4)]
     batch = frame(spark, "key STRING, time INT", sightings)
