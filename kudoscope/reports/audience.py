@@ -1,9 +1,10 @@
 """Who the reactions come from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kudoscope.operators.joins import split_join
+from kudoscope.operators.partitions import task_count
 from kudoscope.operators.ranking import top_per_group
 from kudoscope.operators.sequences import with_running_sums
 from kudoscope.plans import facts
@@ -42,27 +43,41 @@ def account_top_reactors(
 def host_breakdown(reactions: DataFrame, excluded: DataFrame, home_host: str) -> DataFrame:
     """Reactions, users and notes per server, per origin (`home` or `remote`) and overall.
 
-    Users and notes are each reduced to one row per server before the rollup copies any rows.
+    Users and notes are each reduced to one row per server. Of an id's rows, one is marked to count
+    for each origin and one for the total, so the rollup only adds up the servers' figures.
     """
     taken = facts.counted_reactions(reactions, excluded)
-    origin = F.when(F.col("host") == home_host, "home").otherwise("remote").alias("origin")
-    level = F.get(F.lit(["host", "origin", "all"]), F.grouping("origin") + F.grouping("host"))
+    origin = F.when(F.col("host") == home_host, "home").otherwise("remote")
     both_ids = F.create_map(F.lit(True), "userid", F.lit(False), "noteid")
-    is_user = F.col("is_user")
+    is_user, previous = F.col("is_user"), F.col("previous")
     ids = (
-        taken.select(origin, "host", F.explode(both_ids).alias("is_user", "id"))
-        .groupBy("origin", "host", "is_user", "id")
+        taken.select("host", F.explode(both_ids).alias("is_user", "id"))
+        .groupBy("host", "is_user", "id")
         .agg(F.count_if(is_user).alias("reactions"))
+        .repartition(task_count(reactions.sparkSession, reactions.count()), "is_user", "id")
+        .withColumn("origin", origin)
     )
-    finest = ["is_user", "id", "origin", "host"]
+    of_id = Window.partitionBy("is_user", "id").orderBy("origin")
+    # Levels are numbered from 0, the host, and a row counts in those up to its `reach`.
+    reach = F.when(previous.isNull(), 2).when(previous != F.col("origin"), 1).otherwise(0)
+    by_host = (
+        ids.withColumn("previous", F.lag("origin").over(of_id))
+        .groupBy("origin", "host", "is_user", reach.alias("reach"))
+        .agg(F.sum("reactions").alias("reactions"), F.count("*").alias("ids"))
+    )
+    height = F.col("height")
+    counted = F.when(height <= F.col("reach"), F.col("ids")).otherwise(0)
     levels = materialize(
-        ids.groupingSets([finest, finest[:-1], finest[:-2]], *finest)
-        .agg(level.alias("level"), F.sum("reactions").alias("reactions"))
-        .groupBy("level", "origin", "host")
+        by_host.select("*", F.posexplode(F.lit(["host", "origin", "all"])).alias("height", "level"))
+        .groupBy(
+            "level",
+            F.when(height < 2, F.col("origin")).alias("origin"),
+            F.when(height < 1, F.col("host")).alias("host"),
+        )
         .agg(
             F.sum("reactions").alias("reactions"),
-            F.count_if(is_user).alias("users"),
-            F.count_if(~is_user).alias("notes"),
+            F.sum(F.when(is_user, counted)).alias("users"),
+            F.sum(F.when(~is_user, counted)).alias("notes"),
         )
     )
     return levels.withColumn("share", F.col("reactions") / levels.agg(F.max("reactions")).scalar())

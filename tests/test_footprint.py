@@ -1,20 +1,28 @@
 """What the jobs put on disk, and what one task has to hold, stay small on large tables."""
 
 import gzip
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from kudoscope import Warehouse, dry_runs
+from kudoscope.operators import partitions
 from kudoscope.operators.joins import unseen
 from kudoscope.plans import facts
+from kudoscope.reports import audience
+from kudoscope.scratch import materialize
 from tests.samples import CUTOFF, messy_tables
 from tests.support import bag, configured, frame, notes_body, plan_of, write_folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def most_partitions(plan: str) -> int:
+    return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), ", plan)))
+
+
 def assert_lands_compressed(spark, folder: Path, monkeypatch, dry_run) -> None:
     body = notes_body(*[(f"n{number}", "text", None) for number in range(100)])
     polls = [(f"account{number}", 200, body, CUTOFF) for number in range(20)]
@@ -56,3 +64,25 @@ def test_only_floods_of_copies_are_shuffled_to_be_merged(spark):
     assert weighted.copies[weighted.noteid == "-1"].tolist() == [10_000]
     assert weighted.groupby("noteid").copies.sum().drop("-1").tolist() == [2] * 10_000
     assert len(weighted) > 19_000
+
+
+def test_ids_are_not_copied_for_each_level_and_more_rows_get_more_tasks(spark, monkeypatch):
+    def noting_the_plan(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    plans = []
+    monkeypatch.setattr(audience, "materialize", noting_the_plan)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    rows = [(f"n{n}", f"u{u}", host) for n in range(10) for u in range(20) for host in "abc"]
+    reactions = frame(spark, "noteid STRING, userid STRING, host STRING", rows)
+    result = audience.host_breakdown(reactions, frame(spark, "userid STRING", []), "b")
+
+    assert bag(result, "level", "origin", "reactions", "users", "notes") == {
+        ("host", "home", 200, 20, 10): 1,
+        ("host", "remote", 200, 20, 10): 2,
+        ("origin", "home", 200, 20, 10): 1,
+        ("origin", "remote", 400, 20, 10): 1,
+        ("all", None, 600, 20, 10): 1,
+    }
+    assert "Expand" not in plans[0] and most_partitions(plans[0]) >= 60
