@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.functions.times import local_date
+from kudoscope.operators import partitions
 from kudoscope.operators.joins import split_join
 
 REACTION_KEY = ["noteid", "userid"]
@@ -26,8 +27,16 @@ def counted_reactions(reactions: DataFrame, excluded: DataFrame) -> DataFrame:
 
 
 def distinct_reactions(reactions: DataFrame) -> DataFrame:
-    """Each complete `(noteid, userid)` once."""
-    return reactions.select(REACTION_KEY).dropna().distinct()
+    """Each complete `(noteid, userid)` once.
+
+    Nearly all pairs differ, so a task must hold about as many as it is given. More than one task's
+    worth are therefore dealt out by their number, once floods of copies are merged.
+    """
+    pairs, rows = reactions.select(REACTION_KEY).dropna(), reactions.count()
+    if rows > partitions.ROWS_PER_TASK:
+        tasks = partitions.task_count(reactions.sparkSession, rows)
+        pairs = with_copies(pairs).select(REACTION_KEY).repartition(tasks, *REACTION_KEY)
+    return pairs.distinct()
 
 
 def with_copies(reactions: DataFrame, *further: str) -> DataFrame:

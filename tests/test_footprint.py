@@ -11,7 +11,7 @@ from kudoscope import Warehouse, dry_runs
 from kudoscope.operators import partitions
 from kudoscope.operators.joins import unseen
 from kudoscope.plans import facts
-from kudoscope.reports import audience
+from kudoscope.reports import audience, estimates
 from kudoscope.scratch import materialize
 from tests.samples import CUTOFF, messy_tables
 from tests.support import bag, configured, frame, notes_body, plan_of, write_folder
@@ -86,3 +86,17 @@ def test_ids_are_not_copied_for_each_level_and_more_rows_get_more_tasks(spark, m
         ("all", None, 600, 20, 10): 1,
     }
     assert "Expand" not in plans[0] and most_partitions(plans[0]) >= 60
+
+
+def test_more_reactions_are_made_distinct_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
+    pairs = [(f"n{note}", f"u{user}") for note in range(50) for user in range(200)]
+    dirt = [pairs[0]] * 5000 + pairs[:1000] + [(None, "u0"), ("n0", None)]
+    reactions = frame(spark, "noteid STRING, userid STRING", pairs + dirt)
+
+    tasks = bag(facts.distinct_reactions(reactions).select(F.spark_partition_id()))
+    assert tasks.total() == len(pairs) and max(tasks.values()) <= 500
+    assert bag(estimates.count_quantiles(reactions), "subject", "population", "num") == {
+        ("note", 50, 200): 6,
+        ("user", 200, 50): 6,
+    }
