@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kudoscope.network.circles import communities_of
-from kudoscope.operators.joins import split_join
+from kudoscope.operators.joins import prefilter, split_join
+from kudoscope.operators.partitions import task_count
 from kudoscope.operators.ranking import top_per_group
 from kudoscope.operators.sequences import explode_count, in_blocks, with_position
 from kudoscope.plans.facts import reaction_flows
@@ -31,29 +32,55 @@ def recommend_accounts(
     included, so reading each chart `n + 1 + k` deep is enough. The work is linear in the contacts.
     """
     earlier = notes.where(F.col("timestamp") < F.lit(before))
-    contacts = materialize(reaction_flows(earlier, reactions))
+    contacts = materialize(reaction_flows(earlier, prefilter(reactions, earlier, "noteid")))
     both_charts = F.array(F.concat(F.lit(_COMMUNITY), "community"), F.lit(_OVERALL))
-    readers = communities_of(contacts).select(
-        F.col("member").alias("userid"), F.explode(both_charts).alias("chart")
+    depths = contacts.groupBy("userid").agg((F.count("*") + 1 + k).alias("depth"))
+    readers = materialize(
+        communities_of(contacts)
+        .withColumnRenamed("member", "userid")
+        .join(depths, "userid")
+        .select("userid", "depth", F.explode(both_charts).alias("chart"))
     )
-    counts = contacts.groupBy("userid").agg(F.count("*").alias("contacts"))
-    lookups = explode_count(readers.join(counts, "userid"), F.col("contacts") + 1 + k, "rank")
-    # Spark takes exploded rows to be as few as before, and must not broadcast them.
-    charts = _charts(contacts, readers).hint("merge")
+    tasks = task_count(notes.sparkSession, readers.agg(F.sum("depth")).first()[0] or 0)
+    pair = ["userid", "accountid"]
     offers = (
-        split_join(lookups, charts, ["chart", "rank"])
+        _read_charts(readers, _charts(contacts, readers), tasks)
         .where(F.col("accountid") != F.col("userid"))
-        .groupBy("userid", "accountid")
+        .select(*pair, "rank", (F.col("chart") != _OVERALL).alias("in_community"))
+        # A contact joins the offers as a row without a rank, and rules out its account.
+        .unionByName(contacts.select(pair), allowMissingColumns=True)
+        .repartition(tasks, *pair)
+        .groupBy(pair)
         .agg(
-            F.min(F.when(F.col("chart") != _OVERALL, F.col("rank"))).alias("community_rank"),
+            F.min(F.when(F.col("in_community"), F.col("rank"))).alias("community_rank"),
             F.min("rank").alias("rank"),
+            F.bool_or(F.isnull("rank")).alias("is_contact"),
         )
-        .join(contacts, ["userid", "accountid"], "left_anti")
+        .where(~F.col("is_contact"))
     )
     best = top_per_group(offers, ["userid"], [F.asc_nulls_last("community_rank"), "rank"], k)
     return best.select("userid", "position", "accountid")
 
 
+def _read_charts(readers: DataFrame, charts: DataFrame, tasks: int) -> DataFrame:
+    """`(userid, chart, rank, accountid)`: the first `depth` entries of each reader's chart.
+
+    Everyone reads the top of the overall chart. So the readers are dealt into shards, and each
+    shard gets its own copy of a chart, as deep as any of its readers goes.
+    """
+    readers = readers.withColumn("shard", F.pmod(F.xxhash64("userid"), F.lit(tasks)))
+    shards = readers.groupBy("chart", "shard").agg(F.max("depth").alias("depth"))
+    lookups, wanted = (explode_count(rows, F.col("depth"), "rank") for rows in (readers, shards))
+    key = ["chart", "shard", "rank"]
+    # Spark takes exploded rows to be as few as before, and must not broadcast them.
+    entries = split_join(wanted, charts.hint("merge"), ["chart", "rank"])
+    return (
+        lookups.repartition(tasks, *key)
+        .join(entries.repartition(tasks, *key).hint("merge"), key)
+        .select("userid", "chart", "rank", "accountid")
+    )
+
+
 def _charts(contacts: DataFrame, readers: DataFrame) -> DataFrame:
     """`(chart, rank, accountid)`, by the number of the chart's readers who react to each."""
     votes = (

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kudoscope import Warehouse, dry_runs
+from kudoscope.models import recommendations
 from kudoscope.operators import partitions
 from kudoscope.operators.joins import unseen
 from kudoscope.plans import facts
@@ -88,6 +89,19 @@ def test_ids_are_not_copied_for_each_level_and_more_rows_get_more_tasks(spark, m
     assert "Expand" not in plans[0] and most_partitions(plans[0]) >= 60
 
 
+def test_the_top_of_a_chart_that_everyone_reads_is_spread_over_all_tasks(spark):
+    depths = [(f"u{user}", "overall", 2 if user else 9) for user in range(5000)]
+    readers = frame(spark, "userid STRING, chart STRING, depth BIGINT", depths)
+    entries = [("overall", rank, f"a{rank}") for rank in range(1, 5)]
+    charts = frame(spark, "chart STRING, rank BIGINT, accountid STRING", entries)
+
+    offers = recommendations._read_charts(readers, charts, tasks=50)
+    offers = offers.withColumn("task", F.spark_partition_id()).toPandas()
+    assert dict(offers.accountid.value_counts()) == {"a1": 5000, "a2": 5000, "a3": 1, "a4": 1}
+    assert not offers.duplicated(["userid", "accountid"]).any()
+    assert offers.task.value_counts().max() < 1000
+
+
 def test_more_reactions_are_made_distinct_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
     pairs = [(f"n{note}", f"u{user}") for note in range(50) for user in range(200)]
